@@ -132,9 +132,10 @@ class _Report:
         if groups is None:
             return union_all(rows).groupBy(*keys).agg(*values)
         listed = groups.select(*keys, F.lit(True).alias("_listed"))
-        return union_all([*rows, listed]).groupBy(*keys).agg(*values, F.max("_listed").alias("_listed")).where("_listed")
+        totals = union_all([*rows, listed]).groupBy(*keys).agg(*values, F.max("_listed").alias("_listed"))
+        return totals.where("_listed")
 
-    def _contributions(self, fact: str | Measure, role: str, parts: list[Aggregate], keys: tuple[str, ...]) -> DataFrame:
+    def _contributions(self, fact: str | Measure, role: str, parts: list[Aggregate], keys: Sequence[str]) -> DataFrame:
         """Rows of one fact with their group's keys and what they add to each aggregate."""
         shifts = [shift for shift in dict.fromkeys(part.shift for part in parts) if shift is not Shift.NONE]
         grain = periods.grain_for([*self.period, *self.date_filters], shifted=bool(shifts))
@@ -167,8 +168,9 @@ class _Report:
         self, rows: DataFrame, parts: list[Aggregate], shifts: list[Shift], labels: list[str], grain: tuple[str, ...]
     ) -> DataFrame:
         """Sum the rows per day or month, then repeat each sum for its own period and for those that read it."""
-        distinct = [self.slots[part] for part in parts if part.function is count_distinct_or_null]
-        sums = [part.function(self.slots[part]).alias(self.slots[part]) for part in parts if self.slots[part] not in distinct]
+        functions = {self.slots[part]: part.function for part in parts}
+        distinct = [slot for slot, function in functions.items() if function is count_distinct_or_null]
+        sums = [function(slot).alias(slot) for slot, function in functions.items() if slot not in distinct]
         summed = rows.groupBy(*labels, *grain, *distinct).agg(F.count("*"), *sums)
 
         shown = self._calendar().where(self._is_shown())

@@ -65,7 +65,8 @@ def period_readers(
     periods = days.groupBy(*(attribute(name).alias(name) for name in period)).agg(F.collect_list("date").alias("_days"))
     reads = periods.select(*period, each_of({"_shift": shift.name, "_read": _days_read(shift)} for shift in shifts))
     pairs = reads.select(F.struct("_shift", *period).alias("_reader"), F.explode("_read").alias("_day"))
-    return dated(pairs.where(span.holds("_day")), "_day").groupBy(*grain).agg(F.collect_set("_reader").alias("_readers"))
+    in_calendar = dated(pairs.where(span.holds("_day")), "_day")
+    return in_calendar.groupBy(*grain).agg(F.collect_set("_reader").alias("_readers"))
 
 
 def _months_back(day: Column, months: int) -> Column:

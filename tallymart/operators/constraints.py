@@ -97,9 +97,10 @@ def orphan_counts(tables: Mapping[str, DataFrame], foreign_keys: Sequence[Foreig
     used = union_all(
         _value_counts(tables[name], [link for link in foreign_keys if link.table == name]) for name in children
     )
+    parents = {link.target: (tables[link.parent], F.col(link.parent_column)) for link in foreign_keys}
     known = union_all(
-        tables[link.parent].select(F.lit(target).alias("target"), F.col(link.parent_column).cast("string").alias("value"))
-        for target, link in {link.target: link for link in foreign_keys}.items()
+        rows.select(F.lit(target).alias("target"), key.cast("string").alias("value"))
+        for target, (rows, key) in parents.items()
     )
     checked = used.join(known.distinct().withColumn("is_known", F.lit(True)), ["target", "value"], "left")
     every_link = constant_rows(

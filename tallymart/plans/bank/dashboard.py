@@ -109,9 +109,8 @@ def read_extract(spark: SparkSession, path: str, year: int = REPORT_YEAR) -> Dat
     """The figures of a published document as rows of section, label, measure and amount."""
     record = "map<string, string>"
     label_fields = {"monthly": "period", "regional": "region", "opex_breakdown": "subcategory"}
-    schema = ", ".join(
-        [*(f"{name} array<{record}>" for name in label_fields), f"year_summary map<string, {record}>, budget_{year} {record}"]
-    )
+    lists = ", ".join(f"{name} array<{record}>" for name in label_fields)
+    schema = f"{lists}, year_summary map<string, {record}>, budget_{year} {record}"
     labelled = {
         **{name: _by_label(name, field) for name, field in label_fields.items()},
         "year_summary": F.col("year_summary"),

@@ -96,7 +96,8 @@ def refresh_model(spark: SparkSession, delivery: str, model: str | None = None)
     bank report can be run on `model`.
     """
     location = model or new_folder(spark, "bank-model")
-    loads = [partial(load, spark, delivery, location) for load in (ingest_actuals, ingest_budget, ingest_accounts, ingest_branches)]
+    jobs = (ingest_actuals, ingest_budget, ingest_accounts, ingest_branches)
+    loads = [partial(job, spark, delivery, location) for job in jobs]
     run_together(spark, [*loads, partial(schema.DIM_DATE.replace, calendar_rows(spark), location)])
     books = read_star(spark, location).complete().with_unknown("branch_id", "account_id")
     return evaluate(bank_model(books), HEADLINE_MEASURES, by=["year", "region"])

@@ -71,7 +71,8 @@ def monthly_budget(accounts: DataFrame, branches: DataFrame, assumptions: Assump
     if fits_broadcast(accounts, copies=assumptions.span.months):
         lines = F.broadcast(lines)
     # Each branch turns into many rows, so the branches are dealt out over the cluster first.
-    spread = branches.select("branch_id").repartition(branches.sparkSession.sparkContext.defaultParallelism, "branch_id")
+    cores = branches.sparkSession.sparkContext.defaultParallelism
+    spread = branches.select("branch_id").repartition(cores, "branch_id")
     budget = for_each_month(spread, assumptions.span).join(lines, ["year", "month"])
     return schema.FACT_BUDGET.conform(budget)
 

@@ -110,11 +110,12 @@ def rolling_revenue(spark: SparkSession, data_dir: str | None = None, span: Mont
     )
     # The window sees one row per month of the span.
     recent = Window.orderBy("year_month").rowsBetween(-2, Window.currentRow)
+    recent_mean_mm = rounded_ratio(F.sum("actual").over(recent), F.count("*").over(recent) * 1_000_000, 2)
     return months.select(
         "year_month",
         millions("actual", 2).alias("actual_rev_mm"),
         millions("budget", 2).alias("budget_rev_mm"),
-        rounded_ratio(F.sum("actual").over(recent), F.count("*").over(recent) * 1_000_000, 2).alias("rolling_3m_avg_mm"),
+        recent_mean_mm.alias("rolling_3m_avg_mm"),
         _variance_pct().alias("monthly_var_pct"),
     ).orderBy("year_month")
 
@@ -196,10 +197,10 @@ def net_income_by_branch_type(spark: SparkSession, data_dir: str | None = None,
 def cost_to_income(spark: SparkSession, data_dir: str | None = None, year: int = REPORT_YEAR) -> DataFrame:
     """Operating expenses in percent of revenue for each region that has both, most efficient first."""
     totals = open_books(spark, data_dir).of_years(year).of_categories(REVENUE, OPEX).actual_totals("region", "category")
-    category = F.col("category")
+    revenue, opex = (sum_if(F.col("category") == category, "actual") for category in (REVENUE, OPEX))
     return (
         totals.groupBy("region")
-        .agg(sum_if(category == REVENUE, "actual").alias("revenue"), F.abs(sum_if(category == OPEX, "actual")).alias("cost"))
+        .agg(revenue.alias("revenue"), F.abs(opex).alias("cost"))
         .dropna(subset=["revenue", "cost"])
         .select(
             "region",

@@ -269,7 +269,8 @@ FROM entries WHERE amount IS NOT NULL GROUP BY ALL
 
 def _variance_columns(line: str, actual: str, budget: str, by_size: bool = False) -> str:
     ratio = _change(f"abs({actual})", f"abs({budget})") if by_size else _change(actual, budget)
-    return f"{money(budget)} AS {line}_budget, {money(minus(actual, budget))} AS {line}_variance, {ratio} AS {line}_ratio"
+    variance = money(minus(actual, budget))
+    return f"{money(budget)} AS {line}_budget, {variance} AS {line}_variance, {ratio} AS {line}_ratio"
 
 
 BUDGET_VARIANCE = f"""
@@ -384,7 +385,8 @@ _DRIVERS = """drivers AS (
                             WHEN 'D&A' THEN [1, 1.08, 1.08 * 1.10] WHEN 'Tax' THEN [1, 1.06, 1.06 * 1.08]
                             ELSE [1, 1.07, 1.07 * 1.09] END AS growth
     FROM bank_accounts)"""
-_DAILY_PLAN = "base_daily::DECIMAL(20,2) * p_l_sign * growth[year(day) - 2021] * coalesce(season_factors[month(day)], 1)"
+_DAILY_PLAN = """base_daily::DECIMAL(20,2) * p_l_sign * growth[year(day) - 2021]
+    * coalesce(season_factors[month(day)], 1)"""
 
 MONTHLY_BUDGET = f"""
 WITH {_DRIVERS}

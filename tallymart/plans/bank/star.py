@@ -94,7 +94,8 @@ def load_star(
     replace_tables(contents, location)
 
     def accounted(fact: Table, quarantine: Table, amount: str) -> DataFrame:
-        rows = union_all([fact.read(spark, location).withColumn("outcome", F.lit(LOADED)), quarantine.read(spark, location)])
+        loaded = fact.read(spark, location).withColumn("outcome", F.lit(LOADED))
+        rows = loaded.unionByName(quarantine.read(spark, location))
         return rows.groupBy(F.lit(fact.name).alias("table_name"), "outcome").agg(
             F.count("*").alias("row_count"), money_or_zero(F.sum(amount)).alias("total_amount")
         )

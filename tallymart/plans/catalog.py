@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.functions.conditions import Condition
@@ -11,6 +11,8 @@ from tallymart.operators.frames import each_of, union_all
 from tallymart.plans.bank import measures as bank
 from tallymart.plans.gym import measures as gym
 
+Filters = Mapping[str, Condition]
+
 # Per model: its measures, how to open it, and the grouping used when the caller names none.
 MODELS = {
     "bank": (bank.MEASURES, bank.open_bank_model, ("region", "year_month")),
@@ -23,7 +25,7 @@ def evaluate_measures(
     data_dir: str | None = None,
     measures: Sequence[str] | None = None,
     by: Sequence[str] | None = None,
-    filters: Mapping[str, Condition] | None = None,
+    filters: Filters | None = None,
     date_role: str | None = None,
 ) -> DataFrame:
     """Evaluate measures by name, by default all of them per month and region or plan.
@@ -46,12 +48,10 @@ def evaluate_measures(
 
 
 def _lengthen(wide: DataFrame, model: str, by: Sequence[str]) -> DataFrame:
-    def typed(name: str, wanted: bool, data_type: str) -> Column:
-        return (F.col(name) if wanted else F.lit(None)).cast(data_type)
+    def figure(name: str, data_type: str) -> dict[str, object]:
+        value, text = (F.lit(None), F.col(name)) if data_type == "string" else (F.col(name), F.lit(None))
+        return {"measure": name, "value": value.cast("double"), "text": text.cast("string")}
 
     group = F.to_json(F.struct(*by), {"ignoreNullFields": "false"}) if by else F.lit("{}")
-    figures = each_of(
-        {"measure": name, "value": typed(name, kind != "string", "double"), "text": typed(name, kind == "string", "string")}
-        for name, kind in wide.dtypes[len(by) :]
-    )
+    figures = each_of(figure(name, data_type) for name, data_type in wide.dtypes[len(by) :])
     return wide.withColumn("slice", group).select(F.lit(model).alias("model"), "slice", figures)

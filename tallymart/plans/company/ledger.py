@@ -122,7 +122,9 @@ def finance_kpi(spark: SparkSession, data_dir: str | None = None) -> DataFrame:
     lines = mart.ledger().where((F.col("scenario") == ACTUAL) & (F.col("fiscal_period") == period))
     by_type = roll_up(lines, [mart.dimension(DIM_ACCOUNTS)], ["account_type"], amount="amount_usd")
     types = {"revenue": "Revenue", "cogs": "COGS", "opex": "OpEx"}
-    totals = by_type.agg(*(money(sum_if(F.col("account_type") == t, "amount")).alias(name) for name, t in types.items()))
+    totals = by_type.agg(
+        *(money(sum_if(F.col("account_type") == kind, "amount")).alias(name) for name, kind in types.items())
+    )
     gross_profit = money(F.col("revenue") - F.col("cogs"))
     ebitda = money(gross_profit - F.col("opex"))
     return totals.select(

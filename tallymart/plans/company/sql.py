@@ -113,7 +113,7 @@ INVENTORY_FACTS = f"""
 WITH {_STOCK}
 SELECT inv_key, product_key, warehouse_key, supplier_key, {date_key("snapshot_date")} AS snapshot_date_key,
        quantity_on_hand, coalesce(quantity_on_order, 0) AS quantity_on_order,
-       greatest(quantity_on_hand - coalesce(quantity_reserved, 0), 0) AS quantity_available, unit_cost,
+       greatest(quantity_on_hand::BIGINT - coalesce(quantity_reserved, 0), 0)::INT AS quantity_available, unit_cost,
        CAST(worth AS DECIMAL(18,2)) AS inventory_value, reorder_point,
        quantity_on_hand < reorder_point AS is_below_reorder, cover AS days_of_supply,
        quantity_on_hand = 0 AS stockout_flag
@@ -260,10 +260,10 @@ shown AS (
            if(is_debit_normal IS FALSE, 1, -1) AS side, sum(amount_usd) AS spent
     FROM booked WHERE scenario = 'Actual' GROUP BY ALL),
 compared AS (
-    SELECT * EXCLUDE (side, spent), {money("side * spent")} AS actual_signed,
-           {money(f"side * (SELECT {_BUDGET} FROM booked b WHERE b.pl_line = s.pl_line AND b.fiscal_period = s.fiscal_period)")}
-               AS budget_signed,
-    FROM shown s)
+    SELECT * EXCLUDE (side, spent, allowed), {money("side * spent")} AS actual_signed,
+           {money("side * allowed")} AS budget_signed
+    FROM shown LEFT JOIN (SELECT pl_line, fiscal_period, {_BUDGET} AS allowed FROM booked GROUP BY ALL)
+    USING (pl_line, fiscal_period))
 SELECT *, {money("actual_signed - coalesce(budget_signed, 0)")} AS variance,
        {percent("actual_signed - budget_signed", "abs(budget_signed)", 2)} AS variance_pct
 FROM compared

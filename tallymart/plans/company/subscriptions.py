@@ -166,7 +166,8 @@ def at_risk_customers(
     mart = open_mart(spark, data_dir)
     month = _latest_month(mart, policy)
     active = _active_in(mart.subscriptions_with_customer(), month, policy)
-    active = _with_attributes(_with_attributes(active, mart, DIM_PLANS, "plan_name"), mart, DIM_SEGMENTS, "segment_name")
+    active = _with_attributes(active, mart, DIM_PLANS, "plan_name")
+    active = _with_attributes(active, mart, DIM_SEGMENTS, "segment_name")
     return (
         SAAS_USAGE.with_defaults(active.join(mart.readings_in(month), "subscription_key", "left"))
         .orderBy(F.asc_nulls_last("feature_usage_score"), F.desc("mrr"), "subscription_key")
@@ -189,7 +190,8 @@ def at_risk_customers(
 
 def _latest_by_segment(mart: Mart, policy: SnapshotPolicy, *figures: Column) -> DataFrame:
     active = _active_in(mart.subscriptions(), _latest_month(mart, policy), policy)
-    active = _with_attributes(_with_attributes(active, mart, DIM_PLANS, "tier"), mart, DIM_SEGMENTS, "segment_name")
+    active = _with_attributes(active, mart, DIM_PLANS, "tier")
+    active = _with_attributes(active, mart, DIM_SEGMENTS, "segment_name")
     return active.groupBy("segment_name", "tier").agg(*figures, money(F.sum("mrr")).alias("total_mrr"))
 
 

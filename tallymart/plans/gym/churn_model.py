@@ -111,7 +111,9 @@ def train(members: DataFrame) -> ChurnModel:
     features = np.hstack(blocks)
 
     training_sets = (values["fold"] != fold for fold in range(FOLDS))
-    weights = np.array([_fit_logistic(features[seen], values["members"][seen], values["churned"][seen]) for seen in training_sets])
+    weights = np.array(
+        [_fit_logistic(features[seen], values["members"][seen], values["churned"][seen]) for seen in training_sets]
+    )
     intercepts, *per_signal = np.hsplit(weights, np.cumsum([block.shape[1] for block in blocks[:-1]]))
     effects = {signal: part @ encoding.T for (signal, encoding), part in zip(encodings.items(), per_signal)}
     return ChurnModel(intercepts.ravel(), effects)

@@ -4,6 +4,8 @@ Members are placed in time by their signup date unless a measure or the caller c
 default `ytd_churned` counts this year's joiners who have left since, and by churn date this year's leavers.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -122,9 +124,11 @@ MEASURES: dict[str, Measure] = {
 
 def gym_model(members: DataFrame, calendar: MonthSpan = CALENDAR_SPAN) -> Model:
     """The measures over these enriched members, any column of which can be grouped and filtered by."""
-    return Model(
-        members.sparkSession, MEASURES, members.columns, DATE_ROLES, calendar, lambda fact, role, _: dated(members, role)
-    )
+
+    def read(fact: str, date_role: str, columns: Sequence[str]) -> DataFrame:
+        return dated(members, date_role)
+
+    return Model(members.sparkSession, MEASURES, members.columns, DATE_ROLES, calendar, read)
 
 
 def open_gym_model(spark: SparkSession, data_dir: str | None = None, calendar: MonthSpan = CALENDAR_SPAN) -> Model:

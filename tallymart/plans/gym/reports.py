@@ -189,22 +189,23 @@ def revenue_impact(spark: SparkSession, data_dir: str | None = None) -> DataFram
     return (
         open_members(spark, data_dir)
         .where(is_churned() & F.col("churn_date").isNotNull())
-        .groupBy(F.trunc("churn_date", "month").alias("start"))
+        .withColumns({"year": F.year("churn_date"), "month": F.month("churn_date")})
+        .groupBy("year", "month")
         .agg(
+            month_name(F.make_date("year", "month", F.lit(1))).alias("month_name"),
             F.count("*").alias("members_churned"),
             money(F.sum("monthly_fee")).alias("mrr_lost"),
             money(F.sum("total_revenue")).alias("ltv_lost"),
             rounded_mean("tenure_months", 1).alias("avg_tenure_lost"),
         )
-        .select(F.year("start").alias("year"), F.month("start").alias("month"), month_name("start").alias("month_name"), "*")
-        .drop("start")
         .orderBy("year", "month")
     )
 
 
 def _cohorts(members: DataFrame) -> DataFrame:
     """One row per signup month, with its size and a column retained_<n> per milestone."""
-    retained = (F.count_if(is_active() | (F.col("tenure_months") >= n)).alias(f"retained_{n}") for n in TENURE_MILESTONES)
+    tenure = F.col("tenure_months")
+    retained = (F.count_if(is_active() | (tenure >= n)).alias(f"retained_{n}") for n in TENURE_MILESTONES)
     return (
         members.where(F.col("signup_date").isNotNull())
         .groupBy(F.trunc("signup_date", "month").alias("start"))
@@ -235,7 +236,8 @@ def cohort_retention(spark: SparkSession, data_dir: str | None = None) -> DataFr
 def cohort_heatmap(spark: SparkSession, data_dir: str | None = None) -> DataFrame:
     """`cohort_retention` as a matrix: a row per signup month and a column of percentages per milestone."""
     cells = (percent(f"retained_{n}", "members_in_cohort", 1).alias(f"m{n}") for n in TENURE_MILESTONES)
-    return _cohorts(open_members(spark, data_dir)).select("signup_cohort", "members_in_cohort", *cells).orderBy("signup_cohort")
+    cohorts = _cohorts(open_members(spark, data_dir))
+    return cohorts.select("signup_cohort", "members_in_cohort", *cells).orderBy("signup_cohort")
 
 
 def demographics(spark: SparkSession, data_dir: str | None = None) -> DataFrame:
@@ -293,5 +295,9 @@ def mrr_trend(spark: SparkSession, data_dir: str | None = None) -> DataFrame:
     )
     closing = F.sum(F.col("mrr_won") - F.col("mrr_lost")).over(Window.partitionBy("membership_plan").orderBy("start"))
     return months.select(
-        "membership_plan", year_month("start").alias("year_month"), "mrr_won", "mrr_lost", money(closing).alias("closing_mrr")
+        "membership_plan",
+        year_month("start").alias("year_month"),
+        "mrr_won",
+        "mrr_lost",
+        money(closing).alias("closing_mrr"),
     )

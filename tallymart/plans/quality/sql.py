@@ -11,7 +11,9 @@ def _union(statements: Iterable[str]) -> str:
     return "\nUNION ALL\n".join(statements)
 
 
-TABLE_ROW_COUNTS = _union(f"SELECT '{feed.name}' AS table_name, count(*) AS row_count FROM {feed.name}" for feed in FEEDS)
+TABLE_ROW_COUNTS = _union(
+    f"SELECT '{feed.name}' AS table_name, count(*) AS row_count FROM {feed.name}" for feed in FEEDS
+)
 
 DUPLICATE_KEYS = _union(
     f"""SELECT '{table}' AS table_name, '{key}' AS key_column, {key}::VARCHAR AS key_value, count(*) AS row_count,
@@ -38,7 +40,8 @@ _PARENTS = {
 }
 
 ORPHANS = _union(
-    f"""SELECT '{table}' AS table_name, '{column}' AS column_name, (SELECT count({column}) FROM {table}) AS checked_rows,
+    f"""SELECT '{table}' AS table_name, '{column}' AS column_name,
+           (SELECT count({column}) FROM {table}) AS checked_rows,
            count({column}) AS orphan_rows, count(DISTINCT {column}) AS orphan_values
     FROM {table} WHERE {column} NOT IN {_PARENTS[column]}"""
     for table, columns in {
