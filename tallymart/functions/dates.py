@@ -85,8 +85,13 @@ def year_month(day: Value) -> Column:
 
 
 def year_month_of(year: Value = "year", month: Value = "month") -> Column:
-    """A year and a month number as yyyy-MM."""
-    return F.when(column(year).isNotNull(), F.format_string("%04d-%02d", year, month))
+    """A year and a month number as yyyy-MM, also where the numbers make no date."""
+    return F.concat(_zero_padded(year, 4), F.lit("-"), _zero_padded(month, 2))
+
+
+def _zero_padded(number: Value, width: int) -> Column:
+    text = column(number).cast("string")
+    return F.when(column(number).between(0, 10 ** (width - 1)), F.lpad(text, width, "0")).otherwise(text)
 
 
 def month_name(day: Value) -> Column:

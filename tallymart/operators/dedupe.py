@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymart.operators.frames import union_all
@@ -14,15 +14,14 @@ from tallymart.sources.storage import materialize
 MAX_CLAIMS_IN_ORDER = 500_000
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """The first row of each key. `order_by` must tell a key's rows apart and hold no nulls.
+def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str]) -> DataFrame:
+    """The first row of each key. `order_by` must tell a key's rows apart.
 
-    This is an aggregate rather than a window, so every task thins out its own copies before the shuffle.
-    Each column is picked on its own, which lets Spark skip the ones that the caller does not use.
+    Spark applies this rank limit in every task before the shuffle (a partial WindowGroupLimit), so even a key
+    with a third of all rows arrives as one row per task. It also carries only the columns that the caller uses.
     """
-    order = F.col(order_by[0]) if len(order_by) == 1 else F.struct(*order_by)
-    firsts = [F.min_by(name, order).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*firsts)
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
+    return rows.withColumn("_position", position).where(F.col("_position") == 1).drop("_position")
 
 
 def without_taken_keys(rows: DataFrame, holders: DataFrame, keys: Sequence[str]) -> DataFrame:

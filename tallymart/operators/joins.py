@@ -12,39 +12,58 @@ HOT_KEY_SHARE = 0.001
 def fits_broadcast(rows: DataFrame, copies: int = 1) -> bool:
     """Whether that many copies of the rows stay within spark.sql.autoBroadcastJoinThreshold.
 
-    The size is the planner's, taken from the files behind the rows, so no job runs.
+    The bound is the whole size of the files behind the rows, with no credit for filters or unused columns.
+    No job runs, and rows that do not come from files never fit.
     """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) * copies <= limit
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(sources.apply(n).computeStats().sizeInBytes()) for n in range(sources.size()))
+    return size * copies <= limit
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """An equi-join in which null keys match each other, as they do in groupBy. The keys are the left's."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+    return _join(left, right, keys, how, nullable=keys)
 
 
 def look_up(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", match_nulls: bool = False
 ) -> DataFrame:
-    """Join unaggregated rows to a lookup that has one row per key.
+    """Join unaggregated rows to a lookup that has one row per key; `how` is left, inner, left_semi or left_anti.
 
     A lookup that fits is broadcast. Otherwise one pass over the keys finds the hot ones. Their rows are dealt
     out over all shuffle partitions and their lookup rows copied to each, so no task gets a whole hot key.
     """
+    nullable = keys if match_nulls else ()
+    if fits_broadcast(lookup):
+        return _join(rows, F.broadcast(lookup), keys, how, nullable)
 
-    def join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
-        return join_null_safe(left, right, on, how) if match_nulls else left.join(right, on, how)
+    dealt, copies = _spread_hot_keys(rows, lookup.withColumn("_found", F.lit(True)), keys)
+    # Spark would move a semi- or anti-join to before the dealing, so these are spelt as inner and outer joins.
+    joined = _join(dealt, copies, [*keys, "_slot"], "left" if how in ("left", "left_anti") else "inner", nullable)
+    if how == "left_anti":
+        joined = joined.where(F.col("_found").isNull())
+    return joined.select(*rows.columns) if how in ("left_semi", "left_anti") else joined.drop("_slot", "_found")
 
-    if fits_broadcast(lookup):
-        return join(rows, F.broadcast(lookup), list(keys))
 
+def _spread_hot_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Both sides partitioned by `_slot`: one slot for an ordinary key, and every slot for a hot one."""
     fingerprint = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    hot = rows.select(fingerprint.alias("key")).stat.freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ways = F.when(fingerprint.isin(hot), partitions).otherwise(1)
-    # Salting by input partition also separates exact copies, and gives a retried task the same salt.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % ways)
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return join(salted, copies, [*keys, "_salt"]).drop("_salt")
+    frequent = rows.select(fingerprint.alias("key")).stat.freqItems(["key"], HOT_KEY_SHARE).first()[0]
+    is_hot = fingerprint.isin(frequent)
+    slots = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    own_slot = F.pmod(fingerprint, F.lit(slots)).cast("int")
+    # Dealing by input partition also separates exact copies, and gives a retried task the same slots.
+    dealt = rows.withColumn("_slot", F.when(is_hot, F.spark_partition_id() % slots).otherwise(own_slot))
+    wanted = F.when(is_hot, F.sequence(F.lit(0), F.lit(slots - 1))).otherwise(F.array(own_slot))
+    copies = lookup.withColumn("_slot", F.explode(wanted))
+    return dealt.repartitionById(slots, "_slot"), copies.repartitionById(slots, "_slot")
+
+
+def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, nullable: Sequence[str]) -> DataFrame:
+    renamed = {key: f"_right_{key}" for key in keys}
+    matches = [
+        F.col(key).eqNullSafe(F.col(other)) if key in nullable else F.col(key) == F.col(other)
+        for key, other in renamed.items()
+    ]
+    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())

@@ -10,13 +10,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallymart.functions.dates import MonthSpan
 from tallymart.functions.numeric import or_zero
 from tallymart.operators import constraints
 from tallymart.operators.calendar import with_daily_count
 from tallymart.operators.dedupe import first_on_every_key, without_taken_keys
-from tallymart.operators.frames import union_all
+from tallymart.operators.frames import constant_rows, union_all
 from tallymart.plans.company import rules, schema
 from tallymart.plans.company.mart import open_mart
 from tallymart.plans.company.rules import SNAPSHOTS, SnapshotPolicy
@@ -28,6 +29,7 @@ from tallymart.sources.tables import Table
 log = logging.getLogger(__name__)
 
 CUSTOMER_KEYS = ("customer_key", "customer_id")
+SUMMARY_COLUMNS = "table_name string, offered_rows bigint, row_count bigint, ignored_rows bigint"
 
 
 def _store(table: Table, rows: DataFrame, warehouse: str | None) -> DataFrame:
@@ -117,8 +119,7 @@ def load_warehouse(
     if reset:
         for tables in (schema.FACTS, schema.DIMENSIONS):
             run_together(spark, (partial(table.replace, table.empty(spark), location) for table in tables))
-    # A DataFrame keeps the file listing it was created with, so these go on showing the state before the load.
-    before = {table.name: table.read(spark, location) for table in schema.TABLES if table.exists(spark, location)}
+    before = _stored_counts(spark, location)
 
     run_together(
         spark,
@@ -135,8 +136,19 @@ def load_warehouse(
     if findings := schema.LOAD_FINDINGS.read(spark, location).count():
         log.warning("%d warehouse constraints are broken; see %s", findings, schema.LOAD_FINDINGS.path(location))
 
-    after = {table.name: table.read(spark, location) for table in schema.TABLES}
-    return _load_summary(_offered_counts(spark, source, policy), before, after)
+    offered, after = run_together(
+        spark, [partial(_offered_counts, spark, source, policy), partial(_stored_counts, spark, location)]
+    )
+    sizes = (
+        {
+            "table_name": name,
+            "offered_rows": offered[name],
+            "row_count": after[name],
+            "ignored_rows": offered[name] - (after[name] - before.get(name, 0)),
+        }
+        for name in sorted(after)
+    )
+    return constant_rows(spark, sizes).to(StructType.fromDDL(SUMMARY_COLUMNS))
 
 
 def validate(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -167,8 +179,8 @@ def calendar_with_orders(
     return with_daily_count(rules.calendar_rows(spark, span), "full_date", span, orders, "order_date", "order_count")
 
 
-def _offered_counts(spark: SparkSession, data_dir: str, policy: SnapshotPolicy) -> DataFrame:
-    """table_name and row_count of the rows that the feeds offer to each table."""
+def _offered_counts(spark: SparkSession, data_dir: str, policy: SnapshotPolicy) -> dict[str, int]:
+    """The rows that the feeds offer to each table."""
     master_data, subscriptions = feeds.MASTER_DATA.read(spark, data_dir), feeds.SAAS_SUBSCRIPTIONS.read(spark, data_dir)
     offered = {
         schema.DIM_DATE: rules.calendar_rows(spark, schema.CALENDAR_SPAN),
@@ -181,20 +193,13 @@ def _offered_counts(spark: SparkSession, data_dir: str, policy: SnapshotPolicy)
     }
     snapshots = rules.snapshot_spans(subscriptions, policy).agg(
         F.lit(schema.FACT_MONTHLY_SNAPSHOT.name).alias("table_name"),
-        F.sum(F.col("last_month") - F.col("first_month") + 1).alias("row_count"),
+        or_zero(F.sum(F.col("last_month") - F.col("first_month") + 1)).alias("row_count"),
     )
-    return constraints.row_counts({table.name: rows for table, rows in offered.items()}).unionByName(snapshots)
-
-
-def _load_summary(offered: DataFrame, before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
-    moments = [offered.withColumn("moment", F.lit("offered"))]
-    for moment, tables in (("before", before), ("after", after)):
-        if tables:
-            moments.append(constraints.row_counts(tables).withColumn("moment", F.lit(moment)))
-    counts = union_all(moments).groupBy("table_name").pivot("moment", ["offered", "before", "after"]).sum("row_count")
-    return counts.select(
-        "table_name",
-        or_zero("offered").alias("offered_rows"),
-        F.col("after").alias("row_count"),
-        (or_zero("offered") - (F.col("after") - or_zero("before"))).alias("ignored_rows"),
-    ).orderBy("table_name")
+    counts = constraints.row_counts({table.name: rows for table, rows in offered.items()})
+    return dict(counts.unionByName(snapshots).collect())
+
+
+def _stored_counts(spark: SparkSession, warehouse: str) -> dict[str, int]:
+    """The rows in each table that exists."""
+    tables = {table.name: table.read(spark, warehouse) for table in schema.TABLES if table.exists(spark, warehouse)}
+    return dict(constraints.row_counts(tables).collect()) if tables else {}

@@ -43,14 +43,9 @@ def _points(value: Column, full_at: int, most: int) -> Column:
 
 def _former_members(members: DataFrame) -> DataFrame:
     """The last churned row of each member id that has no active row, since those who rejoined need no call."""
-    rows = members.where(is_churned() | is_active()).select(
-        *SHOWN_COLUMNS,
-        is_churned().alias("has_left"),
-        F.col("churn_date").isNull().alias("is_undated"),
-        or_zero(-F.unix_date("churn_date")).alias("age"),
-    )
-    latest = first_per_key(rows, ["member_id"], ["has_left", "is_undated", "age", "member_row"])
-    return latest.where("has_left").select(*SHOWN_COLUMNS)
+    active_then_latest = [is_churned(), F.desc_nulls_last("churn_date"), "member_row"]
+    current = first_per_key(members.where(is_churned() | is_active()), ["member_id"], active_then_latest)
+    return current.where(is_churned()).select(*SHOWN_COLUMNS)
 
 
 def win_back_list(spark: SparkSession, data_dir: str | None = None, as_of: date = AS_OF) -> DataFrame:

@@ -3,6 +3,7 @@
 A delivery is either a folder of UTF-8 files or the archive of such a folder, the `landing_lines` feed. Both
 are read as lines (file_name, line_no, line_text). Lines rather than Spark's CSV reader are the starting point
 because each file may order its columns differently, and because a rejected line is kept as it was written.
+A folder may also hold .xlsx workbooks, whose sheets then count as if they had been exported.
 """
 
 from collections.abc import Callable
@@ -19,6 +20,7 @@ from tallymart.operators.joins import look_up
 from tallymart.sources.feeds import LANDING_LINES
 from tallymart.sources.storage import materialize, new_folder, resolve_data_dir, scratch_folder
 from tallymart.sources.tables import Table, replace_tables
+from tallymart.sources.workbooks import find_workbooks, sheet_lines
 
 LINE_COLUMNS = ("file_name", "line_no", "line_text")
 QUARANTINE_COLUMNS = f"{LANDING_LINES.columns}, reason string"
@@ -80,6 +82,8 @@ def read_cells(spark: SparkSession, delivery: str, layout: Layout, scratch: str)
     else:
         files = spark.read.text(delivery, pathGlobFilter=f"{layout.prefix}*")
         lines = _numbered_lines(files, scratch) if layout.heading_lines else _plain_lines(files)
+        if layout.separator == "\t" and (workbooks := find_workbooks(spark, delivery)).inputFiles():
+            lines = lines.unionByName(materialize(sheet_lines(workbooks, layout.prefix), scratch))
     return _cells_by_header(lines, layout, scratch) if layout.column_name else cells_by_position(lines, layout)
 
 
@@ -104,26 +108,29 @@ def check_lines(cells: DataFrame, layout: Layout, skip: Column | None = None) ->
     Lines without any value are skipped, as are those whose text cells meet `skip`. A line is rejected for a
     malformed cell, for a missing NOT NULL cell, or together with its whole file for a wrong header.
     """
-    typed = {field.name: parse_cell(F.col(field.name), field.dataType) for field in layout.schema}
+    texts = {name: F.col(name) for name in layout.schema.names}
+    values = {name: F.col(f"_typed_{name}") for name in texts}
     faults = []
     for field in layout.schema:
-        text = F.col(field.name)
+        text, value = texts[field.name], values[field.name]
         if not field.nullable:
             faults.append(F.when(text.isNull(), f"missing {field.name}"))
         if not isinstance(field.dataType, StringType):
-            faults.append(F.when(text.isNotNull() & typed[field.name].isNull(), f"malformed {field.name}"))
-
-    is_blank = F.coalesce(*layout.schema.names).isNull()
-    is_skipped = is_blank if skip is None else is_blank | F.coalesce(skip, F.lit(False))
-    reason = F.when(~F.col("header_ok"), "wrong header").when(~is_skipped, F.coalesce(*faults))
-    checked = cells.select(
-        *LINE_COLUMNS,
-        *(value.alias(name) for name, value in typed.items()),
-        reason.alias("reason"),
-        is_skipped.alias("_is_skipped"),
+            faults.append(F.when(text.isNotNull() & value.isNull(), f"malformed {field.name}"))
+
+    is_blank = F.coalesce(*texts.values()).isNull()
+    verdict = (
+        F.when(~F.col("header_ok"), "wrong header")
+        .when(is_blank if skip is None else is_blank | skip, SKIPPED)
+        .otherwise(F.coalesce(*faults, F.lit(ACCEPTED)))
     )
-    outcome = F.when(F.col("reason").isNotNull(), REJECTED).when(F.col("_is_skipped"), SKIPPED).otherwise(ACCEPTED)
-    return checked.select("*", _computed_once(outcome).alias("outcome")).drop("_is_skipped")
+    typed = cells.withColumns({f"_typed_{f.name}": parse_cell(texts[f.name], f.dataType) for f in layout.schema})
+    checked = typed.select(*LINE_COLUMNS, *(values[name].alias(name) for name in values), verdict.alias("_verdict"))
+    is_rejected = ~F.col("_verdict").isin(ACCEPTED, SKIPPED)
+    outcome = F.when(is_rejected, REJECTED).otherwise(F.col("_verdict"))
+    # Filters are not pushed through a generator, so those on the outcome do not parse the line a second time.
+    judged = checked.select("*", each_of([{"outcome": outcome, "reason": F.when(is_rejected, F.col("_verdict"))}]))
+    return judged.drop("_verdict")
 
 
 def accepted(lines: DataFrame) -> DataFrame:
@@ -139,21 +146,18 @@ def quarantine_of(table: Table) -> Table:
     return Table(f"quarantine_{table.name}", QUARANTINE_COLUMNS)
 
 
-def _computed_once(value: Column) -> Column:
-    """The value as the output of a generator, so that later filters read it instead of computing it again."""
-    return F.explode(F.array(value))
-
-
 def _split(layout: Layout) -> Column:
     """A line's cells; whatever follows the declared ones stays together as one more."""
     return F.split("line_text", layout.separator, len(layout.schema) + 1)
 
 
 def _pick_cells(lines: DataFrame, layout: Layout, position_of: Callable[[int], Column]) -> DataFrame:
+    """`position_of` gives the place in the line of the layout's n-th column."""
+    names = layout.schema.names
     split = lines.select("*", _split(layout).alias("_cells"))
-    cells = {name: F.trim(F.get("_cells", position_of(n))) for n, name in enumerate(layout.schema.names)}
-    trimmed = split.select(*LINE_COLUMNS, "header_ok", each_of([cells]))
-    return trimmed.withColumns({name: F.when(F.col(name) != "", F.col(name)) for name in cells})
+    cells = (F.trim(F.get("_cells", position_of(n))).alias(name) for n, name in enumerate(names))
+    trimmed = split.select(*LINE_COLUMNS, "header_ok", *cells)
+    return trimmed.withColumns({name: F.when(F.col(name) != "", F.col(name)) for name in names})
 
 
 def _cells_by_header(lines: DataFrame, layout: Layout, scratch: str) -> DataFrame:
@@ -167,8 +171,9 @@ def _cells_by_header(lines: DataFrame, layout: Layout, scratch: str) -> DataFram
         .where(F.sort_array("names") == F.lit(sorted(wanted)))
         .select("file_name", positions.alias("_positions"))
     )
-    body = look_up(lines.where(F.col("line_no") > layout.heading_lines), materialize(headers, scratch), ["file_name"])
-    body = body.withColumn("header_ok", F.col("_positions").isNotNull())
+    lines = look_up(lines, materialize(headers, scratch), ["file_name"])
+    header_ok = F.col("_positions").isNotNull()
+    body = lines.where((F.col("line_no") > layout.heading_lines) | ~header_ok).withColumn("header_ok", header_ok)
     return _pick_cells(body, layout, F.col("_positions").getItem)
 
 

@@ -6,11 +6,9 @@ from dataclasses import dataclass, field
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymart.operators.constraints import ForeignKey
-from tallymart.operators.joins import join_null_safe
 from tallymart.session import run_together
 from tallymart.sources.storage import child, exists
 
@@ -83,16 +81,6 @@ class Table:
         stored = self.read_or_empty(rows.sparkSession, location)
         self.append(rows.join(stored, list(self.key), "left_anti"), location)
 
-    def partitions_after_upsert(self, changes: DataFrame, location: str) -> DataFrame:
-        """The new content of the partitions that the changes touch, for `replace_partitions`.
-
-        A change replaces the stored row with its key, which must lie in the same partition.
-        """
-        touched = [row[0] for row in changes.select(self.partition_by).distinct().collect()]
-        stored = self.read_or_empty(changes.sparkSession, location).where(F.col(self.partition_by).isin(touched))
-        unchanged = join_null_safe(stored, changes.select(*self.key), self.key, "left_anti")
-        return unchanged.unionByName(self.conform(changes))
-
     def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
         writer = self.conform(rows).write.format("parquet").mode(mode)
         return writer.partitionBy(self.partition_by) if self.partition_by else writer

@@ -1,0 +1,116 @@
+"""Sheets of .xlsx workbooks as tab-separated lines.
+
+A workbook is a zip archive and cannot be split, so one task reads it. The format bounds that work at about a
+million rows per sheet, and many workbooks are read in parallel.
+"""
+
+import io
+import re
+import sys
+import zipfile
+from collections.abc import Iterator
+from datetime import date, timedelta
+from itertools import batched
+from xml.etree import ElementTree
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+
+from tallymart.sources.feeds import LANDING_LINES
+
+ROWS_PER_BATCH = 10_000
+RELATIONSHIP_ID = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
+# The built-in number formats that show a date or a percentage.
+BUILT_IN_FORMATS = {
+    "9": "0%",
+    "10": "0.00%",
+    "14": "mm-dd-yy",
+    "15": "d-mmm-yy",
+    "16": "d-mmm",
+    "17": "mmm-yy",
+    "22": "m/d/yy h:mm",
+}
+
+# The reader travels with its tasks, so that executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def find_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder's workbooks, without the lock files that spreadsheet programs leave beside them."""
+    return spark.read.format("binaryFile").option("pathGlobFilter", "[!~]*.xlsx").load(folder)
+
+
+def sheet_lines(workbooks: DataFrame, prefix: str) -> DataFrame:
+    """The lines of the sheets whose lower-cased name starts with `prefix`, with file_name '<sheet>@<workbook>'.
+
+    line_no is the row number. Dates read yyyy-MM-dd, and numbers that are shown as percentages read like '22.5%'.
+    """
+
+    def read(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (row for batch in files for row in batch.to_pylist()):
+            with zipfile.ZipFile(io.BytesIO(file["content"])) as archive:
+                lines = _Workbook(archive).lines(prefix, file["path"].rpartition("/")[2])
+                yield from (pa.RecordBatch.from_pylist(list(some)) for some in batched(lines, ROWS_PER_BATCH))
+
+    return workbooks.select("path", "content").mapInArrow(read, LANDING_LINES.columns)
+
+
+def _text(item: ElementTree.Element) -> str:
+    return "".join(part.text or "" for part in item.findall("{*}t") + item.findall("{*}r/{*}t"))
+
+
+def _column_number(reference: str) -> int:
+    """1 for 'A7', 28 for 'AB7'."""
+    letters = reference.rstrip("0123456789")
+    return sum((ord(letter) - ord("A") + 1) * 26**place for place, letter in enumerate(reversed(letters)))
+
+
+class _Workbook:
+    def __init__(self, archive: zipfile.ZipFile):
+        self.archive = archive
+        self.strings = [_text(item) for item in self._find("sharedStrings.xml", "{*}si")]
+        custom = {item.get("numFmtId"): item.get("formatCode") for item in self._find("styles.xml", "{*}numFmts/*")}
+        styles = self._find("styles.xml", "{*}cellXfs/*")
+        codes = ((BUILT_IN_FORMATS | custom).get(style.get("numFmtId"), "") for style in styles)
+        # Quoted, bracketed and escaped parts of a format are decoration and say nothing about the value.
+        self.formats = [re.sub(r'"[^"]*"|\[[^]]*]|\\.', "", code).lower() for code in codes] or [""]
+        counts_from_1904 = any(item.get("date1904") in ("1", "true") for item in self._find("workbook.xml", "*"))
+        self.day_zero = date(1904, 1, 1) if counts_from_1904 else date(1899, 12, 30)
+
+    def lines(self, prefix: str, workbook_name: str) -> Iterator[dict]:
+        parts = {link.get("Id"): link.get("Target") for link in self._find("_rels/workbook.xml.rels", "*")}
+        for sheet in self._find("workbook.xml", "{*}sheets/*"):
+            name, part = sheet.get("name").lower(), parts[sheet.get(RELATIONSHIP_ID)]
+            if name.startswith(prefix):
+                for number, text in self._rows(part[1:] if part.startswith("/") else f"xl/{part}"):
+                    yield {"file_name": f"{name}@{workbook_name}", "line_no": number, "line_text": text}
+
+    def _find(self, part: str, path: str) -> list[ElementTree.Element]:
+        name = f"xl/{part}"
+        return ElementTree.fromstring(self.archive.read(name)).findall(path) if name in self.archive.namelist() else []
+
+    def _rows(self, part: str) -> Iterator[tuple[int, str]]:
+        number = 0
+        for _, row in ElementTree.iterparse(self.archive.open(part)):
+            if row.tag.endswith("}row"):
+                number, cells = int(row.get("r", number + 1)), []
+                for cell in row.findall("{*}c"):
+                    cells += [""] * (_column_number(cell.get("r", "")) - 1 - len(cells))
+                    cells.append(re.sub(r"[\t\r\n]", " ", self._value(cell)))
+                yield number, "\t".join(cells)
+                row.clear()
+
+    def _value(self, cell: ElementTree.Element) -> str:
+        kind, stored = cell.get("t", "n"), cell.findtext("{*}v", "")
+        if kind == "inlineStr":
+            return "".join(map(_text, cell.findall("{*}is")))
+        if kind not in ("n", "s") or not stored:
+            return stored
+        if kind == "s":
+            return self.strings[int(stored)]
+        number, shown_as = float(stored), self.formats[int(cell.get("s", 0))]
+        if "d" in shown_as or "y" in shown_as:
+            return (self.day_zero + timedelta(int(number))).isoformat()
+        # Fifteen digits are what a spreadsheet shows; more would turn 24.99 into 24.989999999999998.
+        return f"{number * 100:.15g}%" if "%" in shown_as else f"{number:.15g}"

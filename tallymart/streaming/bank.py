@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.dates import MonthSpan, year_month_of
 from tallymart.functions.numeric import money_or_zero, or_zero, sum_if
-from tallymart.plans.bank.books import read_feeds
+from tallymart.plans.bank.books import Books, read_feeds
 from tallymart.plans.bank.ingest import ACTUAL_FILES, MODEL_ACTUALS, check_actual_lines, with_period
 from tallymart.plans.bank.schema import CALENDAR_SPAN
 from tallymart.session import run_together
 from tallymart.sources import deliveries
 from tallymart.sources.deliveries import ACCEPTED, REJECTED, SKIPPED
 from tallymart.sources.feeds import BANK_ACTUALS
-from tallymart.sources.storage import materialize, new_folder, resolve_data_dir
+from tallymart.sources.storage import new_folder, resolve_data_dir
 from tallymart.sources.tables import Table
-from tallymart.streaming.batches import CATCH_UP, Pace, run_stream, upsert_batch
+from tallymart.streaming.batches import CATCH_UP, Batch, Pace, run_stream
 
 
 def _by_batch(table: Table) -> Table:
@@ -43,6 +43,28 @@ BUDGET_TRACKING = Table(
 )
 
 OUTCOMES = (ACCEPTED, REJECTED, SKIPPED)
+CELL = ["branch_id", "year", "month", "category"]
+
+
+def _store_lines(batch: Batch) -> None:
+    lines, outcome = batch.rows.persist(), F.col("outcome")
+    tallies = lines.groupBy("file_name").agg(
+        *(F.count_if(outcome == name).alias(f"{name}_lines") for name in OUTCOMES),
+        sum_if(outcome == ACCEPTED, "amount").alias("total_amount"),
+    )
+    contents = {
+        STREAMED_ACTUALS: with_period(deliveries.accepted(lines)),
+        STREAMED_QUARANTINE: deliveries.rejected(lines),
+        FILE_TALLIES: tallies,
+    }
+    writes = (
+        partial(table.replace_partitions, rows.withColumn("load_batch", F.lit(batch.id)), batch.target)
+        for table, rows in contents.items()
+    )
+    try:
+        run_together(batch.spark, writes)
+    finally:
+        lines.unpersist()
 
 
 def ingest_files(
@@ -53,28 +75,9 @@ def ingest_files(
     Returns the tally of every file so far: its accepted, rejected and skipped lines and the amount accepted.
     """
     location = target or new_folder(spark, "bank-file-stream")
-
-    def store(lines: DataFrame, batch_id: int, scratch: str) -> None:
-        outcome = F.col("outcome")
-        tallies = lines.groupBy("file_name").agg(
-            *(F.count_if(outcome == name).alias(f"{name}_lines") for name in OUTCOMES),
-            sum_if(outcome == ACCEPTED, "amount").alias("total_amount"),
-        )
-        contents = {
-            STREAMED_ACTUALS: with_period(deliveries.accepted(lines)),
-            STREAMED_QUARANTINE: deliveries.rejected(lines),
-            FILE_TALLIES: tallies,
-        }
-        batch = {table: rows.withColumn("load_batch", F.lit(batch_id)) for table, rows in contents.items()}
-        lines.persist()
-        try:
-            run_together(spark, (partial(table.replace_partitions, rows, location) for table, rows in batch.items()))
-        finally:
-            lines.unpersist()
-
     landed = deliveries.stream_lines(spark, resolve_data_dir(spark, delivery), ACTUAL_FILES, pace.max_bytes_per_batch)
     checked = check_actual_lines(deliveries.cells_by_position(landed, ACTUAL_FILES))
-    run_stream(checked, "actual_files", location, pace, store)
+    run_stream(checked, "actual_files", location, pace, _store_lines)
     return (
         FILE_TALLIES.read_or_empty(spark, location)
         .groupBy("file_name")
@@ -85,6 +88,19 @@ def ingest_files(
     )
 
 
+def _against_budget(totals: DataFrame, books: Books) -> DataFrame:
+    """Running totals of known branches with their budget, of which only the months in question are summed."""
+    # At most one row per month of the span.
+    months = F.broadcast(totals.select("year", "month").distinct())
+    budget = replace(books, budget=books.budget.join(months, ["year", "month"], "left_semi")).budget_totals(*CELL)
+    return (
+        totals.join(books.branches, "branch_id", "left_semi")
+        .join(budget.withColumnRenamed("budget", "budget_amount"), CELL, "left")
+        .withColumns({"year_month": year_month_of(), "variance": F.col("actual_amount") - or_zero("budget_amount")})
+        .hint("rebalance", "year_month")
+    )
+
+
 def track_budget(
     spark: SparkSession,
     data_dir: str | None = None,
@@ -99,29 +115,16 @@ def track_budget(
     """
     source = resolve_data_dir(spark, data_dir)
     location = target or new_folder(spark, "budget-tracking")
-    postings = BANK_ACTUALS.stream(spark, source, pace.max_bytes_per_batch)
-    books = replace(read_feeds(spark, source), actuals=with_period(postings)).complete().within(span)
-    cell = ["branch_id", "year", "month", "category"]
-
-    def store(batch: DataFrame, batch_id: int, scratch: str) -> None:
-        changed = materialize(batch, scratch)
-        static = read_feeds(changed.sparkSession, source).complete().within(span)
-        # At most one row per month of the span.
-        months = F.broadcast(changed.select("year", "month").distinct())
-        budget = replace(static, budget=static.budget.join(months, ["year", "month"], "left_semi")).budget_totals(*cell)
-        rows = changed.join(static.branches, "branch_id", "left_semi").join(budget, cell, "left")
-        tracked = rows.withColumns(
-            {
-                "year_month": year_month_of(),
-                "budget_amount": F.col("budget"),
-                "variance": F.col("actual_amount") - or_zero("budget"),
-            }
-        )
-        upsert_batch(spark, location, batch_id, [BUDGET_TRACKING], lambda: {BUDGET_TRACKING: tracked})
 
+    def store(batch: Batch) -> None:
+        changed, current = batch.computed(), read_feeds(batch.spark, source).complete().within(span)
+        batch.upsert([BUDGET_TRACKING], lambda stage: stage(BUDGET_TRACKING, _against_budget(changed, current)))
+
+    postings = with_period(BANK_ACTUALS.stream(spark, source, pace.max_bytes_per_batch))
+    books = replace(read_feeds(spark, source), actuals=postings).complete().within(span)
     totals = (
         books.actuals.join(books.accounts.select("account_id", "category"), "account_id")
-        .groupBy(*cell)
+        .groupBy(*CELL)
         .agg(F.count("*").alias("postings"), F.sum("amount").alias("actual_amount"))
     )
     run_stream(totals, BUDGET_TRACKING.name, location, pace, store)

@@ -8,9 +8,9 @@ from tallymart.functions.numeric import money, percent
 from tallymart.operators.frames import each_of, union_all
 from tallymart.plans.company import rules
 from tallymart.sources.feeds import SAAS_SUBSCRIPTIONS, SAAS_USAGE, SALES_ORDERS
-from tallymart.sources.storage import materialize, new_folder, resolve_data_dir
+from tallymart.sources.storage import new_folder, resolve_data_dir
 from tallymart.sources.tables import Table
-from tallymart.streaming.batches import CATCH_UP, Pace, run_stream, upsert_batch
+from tallymart.streaming.batches import CATCH_UP, Batch, Pace, Stage, run_stream
 
 # An order stays in the partition of the batch that first brought it, so a batch normally only adds its own.
 ORDERS = Table(
@@ -87,6 +87,15 @@ def _revised_months(winners: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def _store_orders(batch: Batch) -> None:
+    def prepare(stage: Stage) -> None:
+        orders, months = (table.read_or_empty(batch.spark, batch.target) for table in (ORDERS, SUPPLIER_MONTHS))
+        winners = stage(ORDERS, _winning_orders(batch.rows, orders, batch.id))
+        stage(SUPPLIER_MONTHS, _revised_months(winners, months))
+
+    batch.upsert([ORDERS, SUPPLIER_MONTHS], prepare)
+
+
 def track_otif(
     spark: SparkSession, data_dir: str | None = None, target: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -96,23 +105,29 @@ def track_otif(
     lowest arrival_no counts even if files are read out of order. Returns the supplier months.
     """
     location = target or new_folder(spark, "order-stream")
-
-    def store(arrivals: DataFrame, batch_id: int, scratch: str) -> None:
-        session = arrivals.sparkSession
-
-        def changes() -> dict[Table, DataFrame]:
-            winners = materialize(_winning_orders(arrivals, ORDERS.read_or_empty(session, location), batch_id), scratch)
-            months = _revised_months(winners, SUPPLIER_MONTHS.read_or_empty(session, location))
-            return {ORDERS: winners, SUPPLIER_MONTHS: months}
-
-        upsert_batch(spark, location, batch_id, [ORDERS, SUPPLIER_MONTHS], changes)
-
     feed = SALES_ORDERS.stream(spark, resolve_data_dir(spark, data_dir), pace.max_bytes_per_batch)
-    run_stream(feed, SUPPLIER_MONTHS.name, location, pace, store)
+    run_stream(feed, SUPPLIER_MONTHS.name, location, pace, _store_orders)
     # A supplier month whose orders have all been displaced stays behind with a count of 0.
     return SUPPLIER_MONTHS.read_or_empty(spark, location).where(F.col("total_orders") > 0).drop("order_year")
 
 
+def _with_risk(readings: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """The current readings of active subscriptions, with their risk level."""
+    return (
+        readings.select("subscription_key", "reading.*")
+        .join(subscriptions.where(F.col("churn_date").isNull()), "subscription_key")
+        .withColumns(
+            {
+                "year_month": year_month(month_start(-F.col("staleness"))),
+                "risk_level": rules.usage_risk_level(),
+                "bucket": F.pmod(F.xxhash64("subscription_key"), F.lit(USAGE_RISK_BUCKETS)),
+            }
+        )
+        .transform(USAGE_RISK.conform)
+        .hint("rebalance", "bucket")
+    )
+
+
 def track_usage_risk(
     spark: SparkSession, data_dir: str | None = None, target: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -124,17 +139,9 @@ def track_usage_risk(
     source = resolve_data_dir(spark, data_dir)
     location = target or new_folder(spark, "usage-stream")
 
-    def store(batch: DataFrame, batch_id: int, scratch: str) -> None:
-        changed = materialize(batch.select("subscription_key", "reading.*"), scratch)
-        active = SAAS_SUBSCRIPTIONS.read(changed.sparkSession, source).where(F.col("churn_date").isNull())
-        current = changed.join(active, "subscription_key").withColumns(
-            {
-                "year_month": year_month(month_start(-F.col("staleness"))),
-                "risk_level": rules.usage_risk_level(),
-                "bucket": F.pmod(F.xxhash64("subscription_key"), F.lit(USAGE_RISK_BUCKETS)),
-            }
-        )
-        upsert_batch(spark, location, batch_id, [USAGE_RISK], lambda: {USAGE_RISK: current})
+    def store(batch: Batch) -> None:
+        current = _with_risk(batch.computed(), SAAS_SUBSCRIPTIONS.read(batch.spark, source))
+        batch.upsert([USAGE_RISK], lambda stage: stage(USAGE_RISK, current))
 
     readings = SAAS_USAGE.with_defaults(SAAS_USAGE.stream(spark, source, pace.max_bytes_per_batch))
     reading = F.struct((-month_index("usage_date")).alias("staleness"), "usage_key", *rules.USAGE_COLUMNS)

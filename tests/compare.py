@@ -1,6 +1,8 @@
 """Comparing Spark results with DuckDB's and with each other."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -50,3 +52,10 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """Some or all columns as tuples, sorted with nulls first."""
     chosen = frame.select(*columns) if columns else frame
     return sorted(map(tuple, chosen.collect()), key=lambda row: [(value is not None, value) for value in row])
+
+
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
+    """What `explain` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain(mode)
+    return printed.getvalue()

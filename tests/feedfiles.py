@@ -77,6 +77,10 @@ def write_files(folder: Path, files: Mapping[str, Iterable[str]]) -> str:
 def archived_files(data_dir: str) -> dict[str, list[str]]:
     """The text files that a location's landing_lines feed stands for."""
     files = {}
-    for row in pq.read_table(FEEDS_BY_NAME["landing_lines"].path(data_dir)).sort_by("line_no").to_pylist():
+    for row in sorted(feed_rows(data_dir, "landing_lines"), key=lambda row: row["line_no"]):
         files.setdefault(row["file_name"], []).append(row["line_text"])
     return files
+
+
+def feed_rows(data_dir: str, feed: str) -> list[dict]:
+    return pq.read_table(FEEDS_BY_NAME[feed].path(data_dir)).to_pylist()
