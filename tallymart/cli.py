@@ -118,7 +118,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     job, rows, folder, file_format = (options.pop(name) for name in ("job", "show", "save", "save_as"))
     try:
         result = job(SparkSession.getActiveSession() or build_session(), **options)
-    except (FileNotFoundError, IsADirectoryError, ValueError) as error:
+    except (OSError, ValueError) as error:
         print(f"tallymart: {error}", file=sys.stderr)
         return 1
     if folder:

@@ -114,6 +114,11 @@ def is_month_end(day: Value) -> Column:
     return F.last_day(day) == column(day)
 
 
+def distinct_days_of_month(day: Value) -> Column:
+    """Aggregate: the number of distinct dates in a group that lies within one month, without a distinct shuffle."""
+    return F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1), F.dayofmonth(day) - 1)))
+
+
 def sunday_week(day: Value) -> Column:
     """The week number where 1 January is in week 1 and every later Sunday starts a week."""
     days_before_new_year = F.dayofweek(F.trunc(day, "year")) - 1

@@ -5,13 +5,15 @@ level is the median of a branch's months once both are taken out, so a closure o
 does not drag the next year down, as it does when last year's figures are simply repeated.
 """
 
+import math
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymart.functions.dates import MonthSpan, year_month_of
-from tallymart.functions.numeric import sum_if
+from tallymart.functions.numeric import or_zero
 from tallymart.operators.calendar import for_each_month
 from tallymart.operators.frames import each_of
 from tallymart.plans.bank.books import open_books
@@ -19,6 +21,8 @@ from tallymart.plans.bank.schema import REPORT_YEAR, REVENUE
 from tallymart.sources.storage import materialize, new_folder, scratch_folder
 from tallymart.sources.tables import Table
 
+RATIO_LIMIT = 3.0
+
 FORECAST = Table(
     "revenue_forecast",
     """branch_id string, year_month string, actual_revenue decimal(28,2), prior_year_revenue decimal(28,2),
@@ -42,31 +46,54 @@ class Pattern:
         return season * F.pow(F.lit(self.growth), F.col("year") - forecast_year)
 
 
-def _positive_ratio(numerator, denominator) -> float:
-    """A factor, or the neutral 1 where history is missing or its totals are not positive."""
-    return float(numerator / denominator) if (numerator or 0) > 0 and (denominator or 0) > 0 else 1.0
+def _ratio_to(base: Column) -> Column:
+    """A month's revenue as a multiple of the base, limited so that no freak month dominates a mean."""
+    ratio = F.col("actual").cast("double") / base.cast("double")
+    limited = F.least(F.greatest(ratio, F.lit(1 / RATIO_LIMIT)), F.lit(RATIO_LIMIT))
+    return F.when((F.col("actual") > 0) & (base > 0), limited)
+
+
+def _moments(effect: str) -> Column:
+    """Aggregate: count, sum and sum of squares. As decimals they do not depend on the order of adding."""
+    value = F.col(effect).cast("decimal(9,8)")
+    return F.array(*(or_zero(total).cast("double") for total in (F.count(value), F.sum(value), F.sum(value * value))))
+
+
+def _credible_means(moments: np.ndarray) -> np.ndarray:
+    """Each sample's mean, shrunk towards 0 as far as the scatter within the samples could explain it."""
+    count, total, squares = moments.T
+    seen, freedom = count > 0, np.maximum(count - 1, 0).sum()
+    if not freedom:
+        return np.zeros(len(moments))
+    means = total / np.maximum(count, 1)
+    noise = max((squares - total * means).sum(), 0) / freedom / np.maximum(count, 1)
+    # Chance alone makes the squared means as large as the noise; only what is two deviations above that counts.
+    signal = (means**2 - noise * (1 + 2 * math.sqrt(2 / seen.sum())))[seen].mean()
+    return means * signal / (signal + noise) if signal > 0 else np.zeros(len(moments))
 
 
 def fit_pattern(history: DataFrame) -> Pattern:
     """Learn season and growth from the `actual` revenue per branch, year and month.
 
     Months are compared with their own branch and year, and years only in months that a branch has in both, so
-    branches that open or close bias neither. The sums are decimal, which makes the fit repeatable.
+    branches that open or close bias neither. Thin or erratic history leaves the factors near a neutral 1.
     """
     own_year = Window.partitionBy("branch_id").orderBy("year").rangeBetween(0, 0)
-    year_before = Window.partitionBy("branch_id").orderBy(F.col("year") * 12 + F.col("month")).rangeBetween(-12, -12)
-    months = (
-        history.withColumns({"usual": F.avg("actual").over(own_year), "earlier": F.max("actual").over(year_before)})
-        .groupBy("month")
-        .agg(
-            *(F.sum(name).alias(name) for name in ("actual", "usual", "earlier")),
-            sum_if(F.col("earlier").isNotNull(), "actual").alias("later"),
-        )
-        .collect()
+    year_before = Window.partitionBy("branch_id").orderBy(_position()).rangeBetween(-12, -12)
+    effects = history.select(
+        "month",
+        (_ratio_to(F.avg("actual").over(own_year)) - 1).alias("season"),
+        F.log(_ratio_to(F.max("actual").over(year_before))).alias("growth"),
     )
-    season = {row.month: _positive_ratio(row.actual, row.usual) for row in months}
-    growth = _positive_ratio(sum(row.later or 0 for row in months), sum(row.earlier or 0 for row in months))
-    return Pattern(tuple(season.get(month, 1.0) for month in range(1, 13)), growth)
+    season, growth = np.zeros((12, 3)), np.zeros((12, 3))
+    for month, *moments in effects.groupBy("month").agg(_moments("season"), _moments("growth")).collect():
+        season[month - 1], growth[month - 1] = moments
+    (log_growth,) = _credible_means(growth.sum(axis=0, keepdims=True))
+    return Pattern(tuple((1 + _credible_means(season)).tolist()), math.exp(log_growth))
+
+
+def _position() -> Column:
+    return F.col("year") * 12 + F.col("month")
 
 
 def forecast_year(monthly: DataFrame, year: int) -> DataFrame:
@@ -76,14 +103,13 @@ def forecast_year(monthly: DataFrame, year: int) -> DataFrame:
     # A branch has at most twelve rows per year, which bounds both the median and the map.
     branches = monthly.groupBy("branch_id").agg(
         F.median(F.when(is_history, F.col("actual") / pattern.factor(year))).alias("level"),
-        F.map_from_entries(F.collect_list(F.struct(F.col("year") * 12 + F.col("month"), "actual"))).alias("posted"),
+        F.map_from_entries(F.collect_list(F.struct(_position(), "actual"))).alias("posted"),
     )
-    position = F.col("year") * 12 + F.col("month")
     return for_each_month(branches.where(F.col("level").isNotNull()), MonthSpan.of_years(year)).select(
         "branch_id",
         year_month_of().alias("year_month"),
-        F.try_element_at("posted", position).alias("actual_revenue"),
-        F.try_element_at("posted", position - 12).alias("prior_year_revenue"),
+        F.try_element_at("posted", _position()).alias("actual_revenue"),
+        F.try_element_at("posted", _position() - 12).alias("prior_year_revenue"),
         (F.col("level") * pattern.factor(year)).alias("forecast_revenue"),
     )
 

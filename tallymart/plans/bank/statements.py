@@ -6,14 +6,22 @@ A figure without any rows behind it is null rather than 0.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymart.functions.dates import MonthSpan, year_month_of
+from tallymart.functions.dates import (
+    MonthSpan,
+    distinct_days_of_month,
+    month_index,
+    month_start,
+    year_month,
+    year_month_of,
+)
 from tallymart.functions.numeric import money, or_zero
-from tallymart.measures import Shift, count_rows, evaluate, formula
+from tallymart.measures import evaluate
 from tallymart.operators.calendar import for_each_month
 from tallymart.operators.frames import union_all
+from tallymart.operators.joins import look_up
 from tallymart.plans.bank.books import Books, open_books
 from tallymart.plans.bank.measures import MEASURES, bank_model, open_bank_model
-from tallymart.plans.bank.schema import CALENDAR_SPAN
+from tallymart.plans.bank.schema import CALENDAR_SPAN, REVENUE
 
 
 def income_statement(spark: SparkSession, data_dir: str | None = None) -> DataFrame:
@@ -63,12 +71,32 @@ def time_comparisons(spark: SparkSession, data_dir: str | None = None, span: Mon
 def rolling_daily_revenue(
     spark: SparkSession, data_dir: str | None = None, span: MonthSpan = CALENDAR_SPAN
 ) -> DataFrame:
-    """At each month's end, every branch's mean daily revenue over the days it had any in the last three months."""
-    books = open_books(spark, data_dir).within(span)
-    revenue_days = count_rows(MEASURES["revenue"]).shifted(Shift.TRAILING_3_MONTHS)
-    measures = {"revenue_days": formula(or_zero, revenue_days), "avg_daily_revenue": "avg_daily_revenue"}
-    by = ["branch_id", "year_month"]
-    return evaluate(bank_model(books, span), measures, by, groups=_every_branch_month(books, span))
+    """At each month's end, every branch's mean daily revenue over the days it had any in the last three months.
+
+    This is the measure avg_daily_revenue. A mean of daily totals needs only their sum and number, so a month's
+    days are kept as the bits of one integer and the shuffle carries branch months instead of branch days.
+    """
+    books = open_books(spark, data_dir).within(span).of_categories(REVENUE)
+    revenue = look_up(books.actuals, books.accounts.select("account_id"), ["account_id"], "left_semi")
+    months = revenue.groupBy("branch_id", month_index("posting_date").alias("month")).agg(
+        F.sum("amount").alias("revenue"), distinct_days_of_month("posting_date").alias("days")
+    )
+    shown_in = F.explode(F.sequence("month", F.col("month") + 2))
+    trailing = (
+        months.withColumn("month", shown_in)
+        .groupBy("branch_id", year_month(month_start("month")).alias("year_month"))
+        .agg(F.sum("revenue").cast("double").alias("revenue"), F.sum("days").alias("days"))
+    )
+    return (
+        _every_branch_month(books, span)
+        .join(trailing, ["branch_id", "year_month"], "left")
+        .select(
+            "branch_id",
+            "year_month",
+            or_zero("days").alias("revenue_days"),
+            (F.col("revenue") / F.col("days")).alias("avg_daily_revenue"),
+        )
+    )
 
 
 def branch_vs_region(spark: SparkSession, data_dir: str | None = None, span: MonthSpan = CALENDAR_SPAN) -> DataFrame:

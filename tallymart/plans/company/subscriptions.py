@@ -35,19 +35,19 @@ def _tiered_spans(mart: Mart, policy: SnapshotPolicy) -> DataFrame:
     return _with_attributes(rules.snapshot_spans(mart.subscriptions(), policy), mart, DIM_PLANS, "tier")
 
 
-def _churn_per_month(spans: DataFrame, by: list[str], policy: SnapshotPolicy) -> DataFrame:
-    customers = distinct_per_month(spans, by, "customer_key", policy.span.first_index, "total_customers")
+def _churn_per_month(spans: DataFrame, by: str, policy: SnapshotPolicy) -> DataFrame:
+    customers = distinct_per_month(spans, [by], "customer_key", policy.span.first_index, "total_customers")
     snapshots = (
-        spans.groupBy(*by, "first_month", "last_month", "churn_month")
+        spans.groupBy(by, "first_month", "last_month", "churn_month")
         .agg(F.count("*").alias("subscriptions"), F.sum("mrr").alias("mrr"))
         .withColumn("month", each_month())
-        .groupBy(*by, "month")
+        .groupBy(by, "month")
         .agg(
             or_zero(sum_if(rules.is_churned_in_month(), "subscriptions")).alias("churned_customers"),
             money(F.sum("mrr")).alias("total_mrr"),
         )
     )
-    return join_null_safe(snapshots, customers, [*by, "month"], "inner").withColumns(
+    return join_null_safe(snapshots, customers, [by, "month"], "inner").withColumns(
         {
             "year_month": year_month(month_start("month")),
             "churn_rate_pct": percent("churned_customers", "total_customers", 2),
@@ -65,7 +65,7 @@ def monthly_churn_rate(
     """
     day = month_start("month")
     return (
-        _churn_per_month(_tiered_spans(open_mart(spark, data_dir), policy), ["tier"], policy)
+        _churn_per_month(_tiered_spans(open_mart(spark, data_dir), policy), "tier", policy)
         .select(
             F.year(day).alias("year"),
             F.month(day).alias("month_num"),
@@ -86,10 +86,17 @@ def churn_rate_grid(spark: SparkSession, data_dir: str | None = None, policy: Sn
 
     A tier has a null rate in months without subscriptions, which a chart draws as a gap.
     """
-    spans = _tiered_spans(open_mart(spark, data_dir), policy)
-    per_tier = _churn_per_month(spans, ["tier"], policy).select("year_month", "tier", "churn_rate_pct")
-    overall = _churn_per_month(spans, [], policy).select("year_month", F.col("churn_rate_pct").alias("all_tiers_pct"))
-    return fill_grid(per_tier, "tier", "year_month").join(overall, "year_month")
+    own_tier_and_all = F.explode(F.array(F.struct("tier"), F.lit(None)))
+    spans = _tiered_spans(open_mart(spark, data_dir), policy).withColumn("series", own_tier_and_all)
+    rates = _churn_per_month(spans, "series", policy).select("year_month", "series", "churn_rate_pct")
+    is_all = F.col("series").isNull()
+    overall = F.max(F.when(is_all, F.col("churn_rate_pct"))).over(Window.partitionBy("year_month"))
+    return (
+        fill_grid(rates, "series", "year_month")
+        .withColumn("all_tiers_pct", overall)
+        .where(~is_all)
+        .select("year_month", "series.tier", "churn_rate_pct", "all_tiers_pct")
+    )
 
 
 def _retention(mart: Mart, policy: SnapshotPolicy) -> DataFrame:

@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The JVM does not compile larger methods, which the plan for a wide sheet would otherwise have.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A dashboard or a stream runs the same few hundred generated classes again and again; keep them compiled.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -36,6 +36,13 @@ def entries(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def require_replaceable(spark: SparkSession, folder: str) -> None:
+    """Refuse to overwrite a folder that holds anything but the part files and partitions of an earlier output."""
+    names = entries(spark, folder) if exists(spark, folder) else []
+    if foreign := [name for name in names if not name.startswith("part-") and "=" not in name]:
+        raise FileExistsError(f"'{folder}' is not an earlier output, as it holds '{foreign[0]}'. Choose another place.")
+
+
 def resolve_data_dir(spark: SparkSession, data_dir: str | None = None) -> str:
     """The data location: the argument, else $TALLYMART_DATA_DIR, else ./data. It must exist."""
     location = str(data_dir or os.environ.get(DATA_DIR_VARIABLE) or DEFAULT_DATA_DIR)

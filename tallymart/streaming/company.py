@@ -40,10 +40,7 @@ COUNTED_COLUMNS = ("supplier_key", "order_date", "net_revenue", "is_otif")
 
 def _winning_orders(arrivals: DataFrame, stored: DataFrame, batch_id: int) -> DataFrame:
     """The batch's orders that are new, or that arrived before the stored version, which they hold as `displaced`."""
-    lowest, highest = arrivals.agg(F.min("so_key"), F.max("so_key")).first()
-    known = stored.where(F.col("so_key").between(lowest, highest)).select(
-        "so_key", F.struct("arrival_no", "load_batch", *COUNTED_COLUMNS).alias("displaced")
-    )
+    known = stored.select("so_key", F.struct("arrival_no", "load_batch", *COUNTED_COLUMNS).alias("displaced"))
     return (
         rules.order_facts(arrivals)
         .join(known, "so_key", "left")
@@ -89,9 +86,8 @@ def _revised_months(winners: DataFrame, stored: DataFrame) -> DataFrame:
 
 def _store_orders(batch: Batch) -> None:
     def prepare(stage: Stage) -> None:
-        orders, months = (table.read_or_empty(batch.spark, batch.target) for table in (ORDERS, SUPPLIER_MONTHS))
-        winners = stage(ORDERS, _winning_orders(batch.rows, orders, batch.id))
-        stage(SUPPLIER_MONTHS, _revised_months(winners, months))
+        winners = stage(ORDERS, _winning_orders(batch.rows, ORDERS.read_key_range(batch.rows, batch.target), batch.id))
+        stage(SUPPLIER_MONTHS, _revised_months(winners, SUPPLIER_MONTHS.read_or_empty(batch.spark, batch.target)))
 
     batch.upsert([ORDERS, SUPPLIER_MONTHS], prepare)
 

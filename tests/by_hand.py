@@ -43,7 +43,7 @@ class View:
     def shows(self, day: date | None) -> bool:
         if self.days is not None:
             return day in self.days
-        return all((day and part(day)) in self.allowed[name] for name, part in DATE_PARTS.items() if name in self.allowed)
+        return all((day and DATE_PARTS[name](day)) in self.allowed[name] for name in self.allowed.keys() & DATE_PARTS)
 
     def rows(self, fact: str) -> list[dict]:
         tests = [(name, values) for name, values in self.allowed.items() if name not in DATE_PARTS]

@@ -1,6 +1,7 @@
 import csv
 import json
 import math
+import random
 from datetime import date
 from decimal import Decimal
 
@@ -129,7 +130,8 @@ def test_exported_budget_files_hold_the_budget(spark, sample, tmp_path):
 
 
 def test_budget_follows_the_callers_assumptions(spark, tmp_path):
-    assumptions = planning.Assumptions(MonthSpan("2030-12", "2031-01"), {"Revenue": ("1.5",)}, business_days_per_month=20)
+    span = MonthSpan("2030-12", "2031-01")
+    assumptions = planning.Assumptions(span, {"Revenue": ("1.5",)}, business_days_per_month=20)
     budget = planning.export_budget(spark, books(tmp_path / "feeds"), str(tmp_path), assumptions)
     expected = [("2030-12", -200), ("2030-12", 2000), ("2031-01", -300), ("2031-01", 3000)]
     assert rows_of(budget, "period", "budget_amount") == expected
@@ -145,7 +147,8 @@ def test_dashboard_document(spark, tmp_path):
     assert months == [("2024-01", 4, 8), ("2024-02", 2, 0)]
     assert document["regional"][0].items() >= {"region": "North", "a_Revenue": 6, "a_D&A": 0}.items()
     assert document["opex_breakdown"] == [{"subcategory": "Personnel", "amount": -2}]
-    assert document["year_summary"]["2024"] == {"rev": 6, "prov": 0, "opex": -1, "da": 0, "tax": 0, "ni": 5, "ebitda": 5}
+    this_year = document["year_summary"]["2024"]
+    assert this_year == {"rev": 6, "prov": 0, "opex": -1, "da": 0, "tax": 0, "ni": 5, "ebitda": 5}
     assert document["budget_2024"].items() >= {"Revenue": 7, "ni": 7}.items()
 
 
@@ -174,6 +177,14 @@ def test_forecast_recovers_level_season_and_growth_despite_a_closure(spark, tmp_
         assert row.forecast_revenue == pytest.approx(revenue(row.branch_id, 2024, int(row.year_month[5:])), rel=1e-4)
 
 
+def test_pure_noise_teaches_hardly_any_season(spark):
+    dice = random.Random(2)
+    cells = [(f"B{n}", year, month) for n in range(5) for year in (2022, 2023) for month in range(1, 13)]
+    rows = [(*cell, Decimal(dice.randint(10, 200))) for cell in cells]
+    history = spark.createDataFrame(rows, "branch_id string, year int, month int, actual decimal(28,2)")
+    assert forecast.fit_pattern(history).season == pytest.approx([1] * 12, abs=0.1)
+
+
 @pytest.mark.parametrize("data", ["sample", "large_sample"])
 def test_forecast_beats_repeating_the_prior_year(spark, request, tmp_path, data):
     errors = forecast.forecast_errors(spark, request.getfixturevalue(data), str(tmp_path))

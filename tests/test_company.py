@@ -156,13 +156,15 @@ def test_watchlist_on_the_warehouse_takes_customer_details_from_the_dimension(sp
     details = ["customer_id", "full_name", "country"]
     watchlist = subscriptions.at_risk_customers(spark, loaded)
     assert_same(watchlist.drop(*details), run_sql(sql.AT_RISK_CUSTOMERS, awkward).drop_columns(details))
-    assert set(rows_of(watchlist, *details)) <= {(None,) * 3, *rows_of(schema.DIM_CUSTOMERS.read(spark, loaded), *details)}
+    customers = rows_of(schema.DIM_CUSTOMERS.read(spark, loaded), *details)
+    assert set(rows_of(watchlist, *details)) <= {(None, None, None), *customers}
 
 
 def test_row_counts_list_a_loaded_warehouse_in_name_order(spark, awkward, loaded):
     counts = dict(map(tuple, table_row_counts(spark, loaded).collect()))
     assert list(counts) == sorted([*(table.name for table in schema.TABLES), "load_findings"])
-    assert all(counts[row["table_name"]] == row["row_count"] for row in run_sql(sql.WAREHOUSE_SIZES, awkward).to_pylist())
+    for expected in run_sql(sql.WAREHOUSE_SIZES, awkward).to_pylist():
+        assert counts[expected["table_name"]] == expected["row_count"]
 
 
 def test_publishing_again_changes_only_the_generation_time(spark, awkward, tmp_path, monkeypatch):

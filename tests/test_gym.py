@@ -14,7 +14,8 @@ def sheet(folder, *rows: dict) -> str:
 
 
 def test_few_visits_raise_the_score_but_do_not_admit_to_the_watchlist(spark, tmp_path):
-    feeds = sheet(tmp_path, {"avg_monthly_visits": 0}, {"nps_score": -1}, {"nps_score": -1, "avg_monthly_visits": 2}, {})
+    absent, critical = {"avg_monthly_visits": 2}, {"nps_score": -1}
+    feeds = sheet(tmp_path, absent, critical, absent | critical, {})
     assert rows_of(reports.at_risk_watchlist(spark, feeds), "member_id", "risk_score") == [("M1", 2), ("M2", 3)]
     assert rows_of(reports.at_risk_watchlist(spark, feeds, top=1), "member_id") == [("M2",)]
 

@@ -79,7 +79,8 @@ def test_measures_match_brute_force(spark, feeds, model, by, filters, role):
 
     def group_of(fact: dict) -> tuple:
         day = fact[view.role]
-        return tuple(day and by_hand.DATE_PARTS[name](day) if name in by_hand.DATE_PARTS else fact.get(name) for name in by)
+        dated = fact | {name: day and part(day) for name, part in by_hand.DATE_PARTS.items()}
+        return tuple(dated.get(name) for name in by)
 
     groups = [tuple(row[name] for name in by) for row in rows]
     assert len(groups) == len(set(groups))

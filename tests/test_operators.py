@@ -25,7 +25,7 @@ def test_broadcast_needs_files_within_the_threshold(spark, tmp_path, settings):
 
 def test_lookup_spreads_a_hot_key_over_all_tasks(spark, settings, nothing_fits):
     settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    rows = spark.range(24_000, numPartitions=8).select(F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("k"))
+    rows = spark.range(24_000, numPartitions=8).selectExpr("if(id % 2 = 0, 0, id) AS k")
     lookup = spark.range(12_000).select(F.col("id").cast("int").alias("k"), (F.col("id") + 1).alias("next"))
 
     joined = look_up(rows, lookup, ["k"]).withColumn("task", F.spark_partition_id()).collect()
@@ -100,7 +100,8 @@ def test_grid_treats_null_as_a_label_and_a_position(spark):
 
 
 def test_grid_of_the_latest_positions_keeps_series_that_ended_earlier(spark):
-    cells = spark.createDataFrame([("old", 1, 10), ("new", 5, 20), ("new", 9, 30)], "series string, axis int, value int")
+    rows = [("old", 1, 10), ("new", 5, 20), ("new", 9, 30)]
+    cells = spark.createDataFrame(rows, "series string, axis int, value int")
     expected = [("new", 5, 20), ("new", 9, 30), ("old", 5, None), ("old", 9, None)]
     assert rows_of(fill_grid(cells, "series", "axis", latest=2)) == expected
 

@@ -83,10 +83,22 @@ def test_replacing_a_table_or_only_its_partitions(spark, tmp_path, settings):
     assert rows_of(ITEMS.read(spark, tmp_path), "id") == [(2,), (4,)]
 
 
+def test_a_folder_with_other_files_is_never_overwritten(spark, tmp_path):
+    precious = tmp_path / "items" / "notes.txt"
+    precious.parent.mkdir()
+    precious.write_text("keep me")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        ITEMS.replace(items(spark), tmp_path)
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write_csv(items(spark), str(precious.parent))
+    assert precious.read_text() == "keep me"
+
+
 def test_document_keeps_order_nulls_cents_and_any_text(spark, tmp_path, settings):
     settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
     path = tmp_path / "new" / "folder" / "report.json"
-    odd = spark.createDataFrame([('Zoë "確認"\n', Decimal("1234567890123456.10"), None)], "a string, b decimal(28,2), c int")
+    record = {"a": 'Zoë "確認"\n', "b": Decimal("1234567890123456.10"), "c": None}
+    odd = spark.createDataFrame([record], "a string, b decimal(28,2), c int")
     sections = {"many": spark.range(100).orderBy("id", ascending=False), "none": spark.range(0), "one": odd}
 
     write_document(spark, str(path), {"stale": spark.range(5)})
@@ -96,7 +108,7 @@ def test_document_keeps_order_nulls_cents_and_any_text(spark, tmp_path, settings
         "title": "Ü",
         "many": [{"id": n} for n in reversed(range(100))],
         "none": [],
-        "one": {"a": 'Zoë "確認"\n', "b": Decimal("1234567890123456.10"), "c": None},
+        "one": record,
     }
     assert storage.entries(spark, str(path.parent)) == ["report.json"]
 

@@ -63,8 +63,9 @@ def test_shuffled_batches_and_a_stop_in_mid_write_change_nothing(spark, awkward,
     source.deliver(rows[0::3])
     job(spark, source.location, target)
     source.deliver(rows[1::3])
+    unwritten = (company.SUPPLIER_MONTHS, bank.FILE_TALLIES)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
-        stop_after(patch, Table, "replace_partitions", lambda table: table in (company.SUPPLIER_MONTHS, bank.FILE_TALLIES))
+        stop_after(patch, Table, "replace_partitions", lambda table: table in unwritten)
         job(spark, source.location, target)
     source.deliver(rows[2::3])
 
@@ -72,7 +73,8 @@ def test_shuffled_batches_and_a_stop_in_mid_write_change_nothing(spark, awkward,
 
 
 def order(arrival: int, key: int, day: str, supplier: int | None) -> dict:
-    return {"arrival_no": arrival, "so_key": key, "order_date": day, "supplier_key": supplier, "quantity": 1, "unit_price": 5}
+    value = {"quantity": 1, "unit_price": 5}
+    return {"arrival_no": arrival, "so_key": key, "order_date": day, "supplier_key": supplier, **value}
 
 
 def test_an_earlier_arrival_displaces_the_stored_order_exactly_once(spark, empty, tmp_path, monkeypatch):
