@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator, Sequence
 from datetime import date
 from types import ModuleType
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymart.functions.dates import MonthSpan
@@ -118,11 +119,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     job, rows, folder, file_format = (options.pop(name) for name in ("job", "show", "save", "save_as"))
     try:
         result = job(SparkSession.getActiveSession() or build_session(), **options)
-    except (OSError, ValueError) as error:
+        if folder:
+            result.write.save(folder, file_format, header=True)
+        else:
+            result.show(rows, truncate=False)
+    except (OSError, ValueError, AnalysisException) as error:
         print(f"tallymart: {error}", file=sys.stderr)
         return 1
-    if folder:
-        result.write.save(folder, file_format, header=True)
-    else:
-        result.show(rows, truncate=False)
     return 0

@@ -1,13 +1,14 @@
 """Keeping the first of several rows that claim the same key."""
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymart.operators.frames import union_all
 from tallymart.operators.joins import look_up
+from tallymart.session import run_together
 from tallymart.sources.storage import materialize
 
 # The most claims that one task settles one after another.
@@ -36,35 +37,57 @@ def first_on_every_key(
 ) -> DataFrame:
     """The rows that a table with several unique keys would keep if they were inserted one by one.
 
-    A row is kept unless an earlier *kept* row shares one of its keys, so an ignored row blocks nothing and
-    a row's fate can hang on a chain of any length. Each pass keeps, in parallel, the claims that come first
-    on all their keys and discards those they block; for real data a pass or two settles everything. A long
-    chain would lose only two links per pass, so once few claims are left or the passes stall, the earliest
-    open claims are settled in order. The result is exact either way.
+    A row is kept unless an earlier *kept* row shares one of its keys, so an ignored row blocks nothing and a
+    row's fate can hang on a chain of any length. Only the first row of each combination of keys has a claim,
+    and most claims share no key with another. Just the rest are worked through.
 
-    `order` is a unique integer column. The passes write their state to `folder`, which the result reads.
+    `order` is a unique integer column. Intermediate tables go to `folder`, and the result reads them.
     """
     claims = materialize(rows.groupBy(*keys).agg(F.min(order).alias(order)), folder)
-    open_count = claims.count()
-    kept = [claims.limit(0)]
-    in_order = False
+    marked = _mark_contested(claims, keys, folder)
+    contested = materialize(marked.where("_contested").drop("_contested"), folder)
+    kept = union_all([marked.where(~F.col("_contested")), *_settle(contested, keys, order, folder, max_in_order)])
+    return rows.join(kept.select(order), order, "left_semi")
+
+
+def _mark_contested(claims: DataFrame, keys: Sequence[str], folder: str) -> DataFrame:
+    """The claims with `_contested`: whether another claim wants one of their keys too."""
+
+    def shared_values(key: str) -> DataFrame:
+        counts = claims.groupBy(key).agg((F.count("*") > 1).alias(f"_shared_{key}"))
+        return materialize(counts.where(f"_shared_{key}"), folder)
+
+    marked = claims
+    for key, shared in zip(keys, run_together(claims.sparkSession, (partial(shared_values, key) for key in keys))):
+        marked = look_up(marked, shared, [key])
+    is_contested = F.coalesce(*(f"_shared_{key}" for key in keys), F.lit(False))
+    return marked.select(*claims.columns, is_contested.alias("_contested"))
+
+
+def _settle(claims: DataFrame, keys: Sequence[str], order: str, folder: str, max_in_order: int) -> Iterator[DataFrame]:
+    """The claims that win, pass by pass. After each pass the claims that its winners block are discarded.
+
+    A parallel pass picks the claims that come first on all their keys, which also settles a hot key at once.
+    A long chain would lose only two links that way, so once few claims are left or the passes stall, the
+    earliest open claims are settled in order. The result is exact either way.
+    """
+    open_count, in_order = claims.count(), False
     while open_count:
         if in_order:
-            settled = _settle_in_order(_earliest(claims, order, open_count, max_in_order), keys, order)
+            found = _settle_in_order(_earliest(claims, order, open_count, max_in_order), keys, order)
         else:
-            settled = _uncontested(claims, keys, order)
-        kept.append(materialize(settled, folder))
+            found = _first_everywhere(claims, keys, order)
+        winners = materialize(found, folder)
+        yield winners
         if in_order and open_count <= max_in_order:
-            break
-        claims = materialize(without_taken_keys(claims, kept[-1], keys), folder)
+            return
+        claims = materialize(without_taken_keys(claims, winners, keys), folder)
         count_before, open_count = open_count, claims.count()
         stalled = open_count * 2 > count_before and not in_order
         in_order = stalled or open_count <= max_in_order
-    return rows.join(union_all(kept).select(order), order, "left_semi")
 
 
-def _uncontested(claims: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """The claims that come first on each of their keys."""
+def _first_everywhere(claims: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     firsts = (claims.groupBy(key).agg(F.min(order).alias(order)) for key in keys)
     return reduce(lambda left, right: left.join(right, order), firsts)
 

@@ -36,3 +36,8 @@ def test_measures_are_filtered_and_saved(spark, sample, tmp_path, monkeypatch):
 def test_missing_location_is_a_clear_error(spark, tmp_path, capsys):
     assert cli.main(["quality", "table-row-counts", "--data-dir", str(tmp_path / "nowhere")]) == 1
     assert "There is no data at" in capsys.readouterr().err
+
+
+def test_missing_feed_is_a_clear_error(spark, tmp_path, capsys):
+    assert cli.main(["gym", "churn-kpis", "--data-dir", str(tmp_path)]) == 1
+    assert "gym_members.parquet" in capsys.readouterr().err
