@@ -4,6 +4,8 @@ Money stays decimal from source to result, so totals do not depend on how the da
 rounded from their exact value, half away from zero, and only then turned into doubles.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,20 +43,23 @@ def scaled_ratio(numerator: Value, denominator: Value, digits: int) -> Column:
     """The ratio rounded to `digits` decimals, as a whole number of tenths of its last decimal.
 
     Integer division keeps one digit more than is asked for. That digit alone decides the rounding, so a tie
-    is never made or lost on the way. The numerator must be a long or a decimal; a zero divisor gives null.
+    is never made or lost on the way. Both sides must be integers or decimals; a zero divisor gives null.
     """
     divisor = F.nullif(denominator, F.lit(0))
-    return F.round(F.call_function("div", column(numerator) * 10 ** (digits + 1), divisor), -1)
+    return F.round(F.call_function("div", column(numerator) * Decimal(10 ** (digits + 1)), divisor), -1)
 
 
 def rounded_ratio(numerator: Value, denominator: Value, digits: int) -> Column:
     """numerator / denominator to `digits` decimals; null for a zero divisor."""
-    return scaled_ratio(numerator, denominator, digits) / 10.0 ** (digits + 1)
+    # A ratio this large would overflow the long, and has no decimals left to round as a double.
+    unrounded = F.try_divide(column(numerator).cast("double"), denominator)
+    is_huge = F.abs(unrounded) >= 10.0 ** (17 - digits)
+    return F.when(is_huge, unrounded).otherwise(scaled_ratio(numerator, denominator, digits) / 10.0 ** (digits + 1))
 
 
 def percent(part: Value, whole: Value, digits: int) -> Column:
     """100 * part / whole to `digits` decimals; null for a zero whole."""
-    return rounded_ratio(column(part) * 100, whole, digits)
+    return rounded_ratio(column(part) * Decimal(100), whole, digits)
 
 
 def percent_change(current: Value, base: Value, digits: int) -> Column:

@@ -44,11 +44,12 @@ class Measure(ABC):
         return self
 
     def where(self, **pins: Condition) -> "Measure":
-        """Pin columns. A pin replaces the report's grouping and filters on its column, and keeps all others."""
+        """Pin attributes other than dates. A pin replaces the report's grouping and filters on its own column."""
+        pins = {name: tuple(wanted) if isinstance(wanted, (list, set)) else wanted for name, wanted in pins.items()}
         return self.map_aggregates(lambda part: replace(part, pins=tuple({**pins, **dict(part.pins)}.items())))
 
     def ignoring(self, *columns: str) -> "Measure":
-        """Disregard the report's grouping and filters on these columns."""
+        """Disregard the report's grouping and filters on these attributes, which cannot be dates."""
         return self.map_aggregates(lambda part: replace(part, ignored=part.ignored | set(columns)))
 
     def shifted(self, shift: Shift) -> "Measure":

@@ -67,7 +67,11 @@ def evaluate(
         measure = model.measures[measure] if isinstance(measure, str) else measure
         chosen[name] = measure.sliced(by, filters).dated_by(date_role or model.date_roles[0])
 
-    report = _Report(model, tuple(by), filters, [part for measure in chosen.values() for part in measure.aggregates()])
+    parts = [part for measure in chosen.values() for part in measure.aggregates()]
+    overridden = {name for part in parts for name in (*dict(part.pins), *part.ignored)}
+    _require("attribute to pin or ignore", sorted(overridden), model.attributes)
+
+    report = _Report(model, tuple(by), filters, parts)
     values = (measure.build(lambda part: F.col(report.slots[part])).alias(name) for name, measure in chosen.items())
     result = report.aggregate(groups).select(*by, *values)
     amounts = [name for name in chosen if isinstance(result.schema[name].dataType, DecimalType)]
@@ -98,10 +102,11 @@ class _Report:
         self.slots = {part: f"_value{number}" for number, part in enumerate(dict.fromkeys(parts))}
 
     def aggregate(self, groups: DataFrame | None) -> DataFrame:
+        """One row per group. Aggregates form levels by the grouping columns that they keep."""
         levels = _grouped(self.slots, self._keys_of)
         own = levels.pop(self.by, [])
         if groups is None:
-            own += self._row_counts([part for parts in levels.values() for part in parts], needed=not own)
+            own += self._presence([part for parts in levels.values() for part in parts], needed=not own)
         result = self._totals(own, self.by, groups)
         for keys, parts in levels.items():
             totals = self._totals(parts, keys)
@@ -115,17 +120,21 @@ class _Report:
     def _keys_of(self, part: Aggregate) -> tuple[str, ...]:
         return tuple(name for name in self.by if name in DATE_ATTRIBUTES or not part.disregards(name))
 
-    def _row_counts(self, coarser: list[Aggregate], needed: bool) -> list[Aggregate]:
-        """Counts that list the groups on behalf of aggregates that do not tell them apart."""
+    def _presence(self, coarser: list[Aggregate], needed: bool) -> list[Aggregate]:
+        """Aggregates that merely list the groups with fact rows, for those that do not tell the groups apart.
+
+        If no measure reads a fact at all, the groups are those of the model's first measure.
+        """
         sources = dict.fromkeys(source for part in coarser for source in part.stored_facts())
         if needed and not sources:
             first = next(iter(self.model.measures.values())).dated_by(self.model.date_roles[0])
             sources = next(first.aggregates()).stored_facts()
-        counts = [Aggregate(fact, F.max, "TRUE", role=role) for fact, role in sources]
-        self.slots.update({count: f"_found{number}" for number, count in enumerate(counts)})
-        return counts
+        markers = [Aggregate(fact, F.max, "TRUE", role=role) for fact, role in sources]
+        self.slots.update({marker: f"_found{number}" for number, marker in enumerate(markers)})
+        return markers
 
     def _totals(self, parts: list[Aggregate], keys: tuple[str, ...], groups: DataFrame | None = None) -> DataFrame:
+        """One level's aggregates. Listed `groups` ride along in the same shuffle instead of being joined."""
         sources = _grouped(parts, lambda part: (part.fact, part.role))
         rows = [self._contributions(fact, role, some, keys) for (fact, role), some in sources.items()]
         values = [part.function(F.col(self.slots[part])).alias(self.slots[part]) for part in parts]
@@ -153,6 +162,7 @@ class _Report:
     def _read(
         self, fact: str | Measure, role: str, parts: list[Aggregate], labels: list[str], grain: tuple[str, ...]
     ) -> DataFrame:
+        """The calendar, a measure's daily values or one of the model's facts, with the columns in use."""
         if fact == CALENDAR:
             return self._calendar()
         if isinstance(fact, Measure):

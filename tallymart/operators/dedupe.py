@@ -1,7 +1,8 @@
 """Keeping the first of several rows that claim the same key."""
 
-from collections.abc import Iterator, Sequence
-from functools import partial, reduce
+import math
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,8 +12,8 @@ from tallymart.operators.joins import look_up
 from tallymart.session import run_together
 from tallymart.sources.storage import materialize
 
-# The most claims that one task settles one after another.
-MAX_CLAIMS_IN_ORDER = 500_000
+# About how many contested claims one task walks through.
+CLAIMS_PER_TASK = 250_000
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str]) -> DataFrame:
@@ -33,7 +34,7 @@ def without_taken_keys(rows: DataFrame, holders: DataFrame, keys: Sequence[str])
 
 
 def first_on_every_key(
-    rows: DataFrame, keys: Sequence[str], order: str, folder: str, max_in_order: int = MAX_CLAIMS_IN_ORDER
+    rows: DataFrame, keys: Sequence[str], order: str, folder: str, per_task: int = CLAIMS_PER_TASK
 ) -> DataFrame:
     """The rows that a table with several unique keys would keep if they were inserted one by one.
 
@@ -46,7 +47,7 @@ def first_on_every_key(
     claims = materialize(rows.groupBy(*keys).agg(F.min(order).alias(order)), folder)
     marked = _mark_contested(claims, keys, folder)
     contested = materialize(marked.where("_contested").drop("_contested"), folder)
-    kept = union_all([marked.where(~F.col("_contested")), *_settle(contested, keys, order, folder, max_in_order)])
+    kept = union_all([marked.where(~F.col("_contested")), *_settle(contested, keys, order, folder, per_task)])
     return rows.join(kept.select(order), order, "left_semi")
 
 
@@ -64,56 +65,41 @@ def _mark_contested(claims: DataFrame, keys: Sequence[str], folder: str) -> Data
     return marked.select(*claims.columns, is_contested.alias("_contested"))
 
 
-def _settle(claims: DataFrame, keys: Sequence[str], order: str, folder: str, max_in_order: int) -> Iterator[DataFrame]:
+def _settle(claims: DataFrame, keys: Sequence[str], order: str, folder: str, per_task: int) -> Iterator[DataFrame]:
     """The claims that win, pass by pass. After each pass the claims that its winners block are discarded.
 
-    A parallel pass picks the claims that come first on all their keys, which also settles a hot key at once.
-    A long chain would lose only two links that way, so once few claims are left or the passes stall, the
-    earliest open claims are settled in order. The result is exact either way.
+    A pass cuts the open claims into stretches of the order, one per task, and decides every claim that does not
+    hang on an earlier stretch. So the first stretch is always decided in full, a chain takes at most one pass per
+    stretch that it runs through, and a hot key is settled as soon as one of its claims wins.
     """
-    open_count, in_order = claims.count(), False
-    while open_count:
-        if in_order:
-            found = _settle_in_order(_earliest(claims, order, open_count, max_in_order), keys, order)
-        else:
-            found = _first_everywhere(claims, keys, order)
-        winners = materialize(found, folder)
+    while stretches := math.ceil(claims.count() / per_task):
+        placed = claims
+        for key in keys:
+            earliest = claims.groupBy(key).agg(F.min(order).alias(f"_earliest_{key}"))
+            placed = look_up(placed, earliest, [key])
+        placed = placed.repartitionByRange(stretches, order).sortWithinPartitions(order)
+        winners = materialize(placed.mapInArrow(_stretch_judge(keys, order), placed.schema), folder)
         yield winners
-        if in_order and open_count <= max_in_order:
+        if stretches == 1:
             return
         claims = materialize(without_taken_keys(claims, winners, keys), folder)
-        count_before, open_count = open_count, claims.count()
-        stalled = open_count * 2 > count_before and not in_order
-        in_order = stalled or open_count <= max_in_order
 
 
-def _first_everywhere(claims: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    firsts = (claims.groupBy(key).agg(F.min(order).alias(order)) for key in keys)
-    return reduce(lambda left, right: left.join(right, order), firsts)
+def _stretch_judge(keys: Sequence[str], order: str) -> Callable:
+    """A task that walks one stretch of claims in order and returns those that are sure to win."""
 
-
-def _earliest(claims: DataFrame, order: str, count: int, at_most: int) -> DataFrame:
-    """Up to `at_most` claims from the start of the order. No later claim can change their fate."""
-    if count <= at_most:
-        return claims
-    # Aim for three quarters of the allowance, with a rank error of at most the remaining quarter.
-    accuracy = min(4 * count // at_most + 1, 2**31 - 1)
-    cutoff = claims.agg(F.percentile_approx(order, 0.75 * at_most / count, accuracy)).scalar()
-    return claims.where(F.col(order) <= cutoff)
-
-
-def _settle_in_order(claims: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Walk a bounded set of claims in order, keeping those whose keys are all still free."""
-
-    def keep_free(batches):
-        taken = set()
+    def sure_winners(batches):
+        start, taken, in_doubt = None, set(), set()
         for batch in batches:
-            is_free = []
-            for values in zip(*(batch.column(key).to_pylist() for key in keys)):
-                wanted = set(enumerate(values))
-                is_free.append(taken.isdisjoint(wanted))
-                if is_free[-1]:
-                    taken |= wanted
-            yield batch.filter(is_free)
-
-    return claims.repartition(1).sortWithinPartitions(order).mapInArrow(keep_free, claims.schema)
+            wins = []
+            for claim in batch.to_pylist():
+                start = claim[order] if start is None else start
+                wanted = {(key, claim[key]) for key in keys}
+                is_blocked = not taken.isdisjoint(wanted)
+                must_wait = not in_doubt.isdisjoint(wanted) or any(claim[f"_earliest_{key}"] < start for key in keys)
+                if not is_blocked:
+                    (in_doubt if must_wait else taken).update(wanted)
+                wins.append(not is_blocked and not must_wait)
+            yield batch.filter(wins)
+
+    return sure_winners

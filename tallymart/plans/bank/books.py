@@ -101,7 +101,7 @@ def _without_nulls(rows: DataFrame, columns: list[str]) -> DataFrame:
     return rows.where(all_of(F.col(name).isNotNull() for name in columns))
 
 
-def read_feeds(spark: SparkSession, data_dir: str) -> Books:
+def read_feeds(spark: SparkSession, data_dir: str | None) -> Books:
     """The feeds as delivered, under the column names of the star."""
     return Books(
         actuals=feeds.BANK_ACTUALS.read(spark, data_dir).withColumns(

@@ -40,6 +40,9 @@ class Assumptions:
     business_days_per_month: int = 22
 
 
+BASE_CASE = Assumptions()
+
+
 def _growth(assumptions: Assumptions) -> Column:
     """The exact growth of a row's `category` from the plan's first year to the row's `year`."""
     years = assumptions.span.years
@@ -62,7 +65,7 @@ def _account_months(accounts: DataFrame, assumptions: Assumptions) -> DataFrame:
     )
 
 
-def monthly_budget(accounts: DataFrame, branches: DataFrame, assumptions: Assumptions = Assumptions()) -> DataFrame:
+def monthly_budget(accounts: DataFrame, branches: DataFrame, assumptions: Assumptions = BASE_CASE) -> DataFrame:
     """The budget of every branch, account and month. All branches get the same amounts."""
     amount = F.round(F.col("daily_amount") * assumptions.business_days_per_month, 2).cast("decimal(14,2)")
     lines = _account_months(accounts, assumptions).select(
@@ -78,7 +81,7 @@ def monthly_budget(accounts: DataFrame, branches: DataFrame, assumptions: Assump
 
 
 def export_budget(
-    spark: SparkSession, data_dir: str, output: str | None = None, assumptions: Assumptions = Assumptions()
+    spark: SparkSession, data_dir: str | None = None, output: str | None = None, assumptions: Assumptions = BASE_CASE
 ) -> DataFrame:
     """Build the monthly budget, replace the CSV files in `<output>/budget_monthly` with it and return its rows.
 
@@ -90,7 +93,9 @@ def export_budget(
     return budget
 
 
-def daily_plan_grid(spark: SparkSession, data_dir: str, assumptions: Assumptions = Assumptions()) -> DataFrame:
+def daily_plan_grid(
+    spark: SparkSession, data_dir: str | None = None, assumptions: Assumptions = BASE_CASE
+) -> DataFrame:
     """The unrounded plan of every day, region and category beside what was actually posted.
 
     A branch's plan for an account and day is a product of an account, a branch and a weekday factor. Sums of such

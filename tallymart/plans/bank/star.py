@@ -47,7 +47,9 @@ def calendar_rows(spark: SparkSession, span: MonthSpan = CALENDAR_SPAN) -> DataF
     )
 
 
-def calendar_with_postings(spark: SparkSession, data_dir: str, span: MonthSpan = CALENDAR_SPAN) -> DataFrame:
+def calendar_with_postings(
+    spark: SparkSession, data_dir: str | None = None, span: MonthSpan = CALENDAR_SPAN
+) -> DataFrame:
     """The bank's calendar, with the number of feed rows posted on each day, usable or not."""
     postings = BANK_ACTUALS.read(spark, data_dir)
     return with_daily_count(calendar_rows(spark, span), "date_key", span, postings, "posting_date", "actual_rows")

@@ -44,17 +44,17 @@ def load_calendar(spark: SparkSession, warehouse: str | None = None) -> DataFram
     return _store(schema.DIM_DATE, rules.calendar_rows(spark, schema.CALENDAR_SPAN), warehouse)
 
 
-def load_master_dimension(spark: SparkSession, data_dir: str, table: Table, warehouse: str | None = None) -> DataFrame:
+def _load_from_master(spark: SparkSession, data_dir: str | None, table: Table, warehouse: str | None) -> DataFrame:
     """Load one of the seven dimensions that the master data export holds."""
     return _store(table, rules.master_rows(feeds.MASTER_DATA.read(spark, data_dir), table), warehouse)
 
 
-def load_products(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def load_products(spark: SparkSession, data_dir: str | None = None, warehouse: str | None = None) -> DataFrame:
     """Load dim_products, where each product has its gross margin in percent of its price."""
-    return load_master_dimension(spark, data_dir, schema.DIM_PRODUCTS, warehouse)
+    return _load_from_master(spark, data_dir, schema.DIM_PRODUCTS, warehouse)
 
 
-def load_customers(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def load_customers(spark: SparkSession, data_dir: str | None = None, warehouse: str | None = None) -> DataFrame:
     """Load dim_customers from the subscription feed, keeping both customer_key and customer_id unique.
 
     Subscriptions are offered in their order of arrival; subscription_key shows which one a customer came from.
@@ -69,14 +69,14 @@ def load_customers(spark: SparkSession, data_dir: str, warehouse: str | None = N
     return table.read(spark, location)
 
 
-def load_subscriptions(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def load_subscriptions(spark: SparkSession, data_dir: str | None = None, warehouse: str | None = None) -> DataFrame:
     """Load fact_subscriptions: one row per subscription, with its lifecycle dates and status."""
     rows = rules.subscription_facts(feeds.SAAS_SUBSCRIPTIONS.read(spark, data_dir))
     return _store(schema.FACT_SUBSCRIPTIONS, rows, warehouse)
 
 
 def load_snapshots(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, policy: SnapshotPolicy = SNAPSHOTS
+    spark: SparkSession, data_dir: str | None = None, warehouse: str | None = None, policy: SnapshotPolicy = SNAPSHOTS
 ) -> DataFrame:
     """Load fact_monthly_snapshot: each subscription month by month, with its churn state, spend and usage."""
     subscriptions, usage = feeds.SAAS_SUBSCRIPTIONS.read(spark, data_dir), feeds.SAAS_USAGE.read(spark, data_dir)
@@ -84,18 +84,18 @@ def load_snapshots(
     return _store(schema.FACT_MONTHLY_SNAPSHOT, rows, warehouse).drop("snapshot_year")
 
 
-def load_ledger(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def load_ledger(spark: SparkSession, data_dir: str | None = None, warehouse: str | None = None) -> DataFrame:
     """Load fact_gl_entries: each ledger line once, partitioned by fiscal period."""
     return _store(schema.FACT_GL_ENTRIES, rules.ledger_facts(feeds.GL_ENTRIES.read(spark, data_dir)), warehouse)
 
 
-def load_orders(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def load_orders(spark: SparkSession, data_dir: str | None = None, warehouse: str | None = None) -> DataFrame:
     """Load fact_sales_orders: each order as it first arrived, with revenue, margin and delivery flags."""
     rows = rules.order_facts(feeds.SALES_ORDERS.read(spark, data_dir))
     return _store(schema.FACT_SALES_ORDERS, rows, warehouse).drop("order_year")
 
 
-def load_inventory(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def load_inventory(spark: SparkSession, data_dir: str | None = None, warehouse: str | None = None) -> DataFrame:
     """Load fact_inventory_snapshot: each stock count once, with its value, days of supply and alerts."""
     rows = rules.inventory_facts(feeds.INVENTORY_COUNTS.read(spark, data_dir))
     return _store(schema.FACT_INVENTORY_SNAPSHOT, rows, warehouse)
@@ -126,7 +126,7 @@ def load_warehouse(
         [
             partial(load_customers, spark, source, location),
             partial(load_calendar, spark, location),
-            *(partial(load_master_dimension, spark, source, table, location) for table in schema.MASTER_DIMENSIONS),
+            *(partial(_load_from_master, spark, source, table, location) for table in schema.MASTER_DIMENSIONS),
         ],
     )
     fact_loads = (partial(load_snapshots, policy=policy), load_subscriptions, load_ledger, load_orders, load_inventory)

@@ -5,7 +5,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymart.sources.storage import child, exists
+from tallymart.sources.storage import child, exists, resolve_data_dir
 
 
 @dataclass(frozen=True)
@@ -22,9 +22,9 @@ class Feed:
     def exists(self, spark: SparkSession, data_dir: str) -> bool:
         return exists(spark, self.path(data_dir))
 
-    def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The rows as delivered."""
-        return spark.read.schema(self.columns).parquet(self.path(data_dir))
+    def read(self, spark: SparkSession, data_dir: str | None) -> DataFrame:
+        """The rows as delivered, from the configured data location if none is given."""
+        return spark.read.schema(self.columns).parquet(self.path(data_dir or resolve_data_dir(spark)))
 
     def stream(self, spark: SparkSession, data_dir: str, max_bytes_per_batch: int) -> DataFrame:
         """The rows as a stream of the feed's files, oldest first."""

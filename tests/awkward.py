@@ -10,6 +10,7 @@ from pathlib import Path
 
 from tests.feedfiles import RECEIVED, landing_lines, write_feeds
 
+# The last two labels sort differently by code point and by UTF-16 unit.
 LABELS = ["North", "north", "North ", "", "Süd", 'say "hi", twice', "All", "確認", "😀", "￮"]
 AMOUNTS = [0, 0.5, 1.5, -2.5, 0.01, 3, 3.06, 100, 102, 98, -100, -102, 5000, 145_000, -145_000, 250_000, 999_999_999.99]
 BRANCHES = ["B1", "B2", "B3", "B4", "b1 ", "", 'a,"b"\nc']
@@ -22,7 +23,7 @@ MEMBER_HEADINGS = (
     "Satisfaction Score,NPS Score,Payment Failures,Is Churned,Churn Date,Churn Reason"
 ).split(",")
 BROKEN_CELLS = [
-    *("", "  ", "n/a", "1e3", "+5", "-", "1.", ".5", "1.234", "٣", "1234567890", "1234567890123", "5 ", "5 "),
+    *("", "  ", "n/a", "1e3", "+5", "-", "1.", ".5", "1.234", "٣", "1234567890", "1234567890123", "5\xa0", "5\u2028"),
     *("2023-02-29", "2024-2-3", "0000-01-01", "2024-01-01T00", '"7"', "007", "-0", "date"),
 ]
 

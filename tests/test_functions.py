@@ -43,6 +43,12 @@ def test_ratios_of_very_large_totals_stay_exact(apply):
     assert apply(numeric.percent("a", "b", 1), "a decimal(28,2), b decimal(28,2)", rows) == [0.1, 0.0]
 
 
+def test_ratios_do_not_overflow(apply):
+    assert apply(numeric.percent("a", "b", 2), "a long, b long", [(2**62, 2**62)]) == [100.0]
+    huge = [(Decimal(10**20), Decimal("0.01"))]
+    assert apply(numeric.percent("a", "b", 2), "a decimal(28,2), b decimal(28,2)", huge) == [pytest.approx(1e24)]
+
+
 def test_ratio_is_null_for_a_zero_or_missing_side(apply):
     assert apply(numeric.percent("a", "b", 1), "a long, b long", [(1, 0), (1, None), (None, 1)]) == [None] * 3
 

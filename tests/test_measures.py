@@ -118,6 +118,15 @@ def test_callers_can_compose_measures_and_filter_with_tests(spark, feeds):
     assert found.share == pytest.approx(float(100 * part / whole))
 
 
+def test_pins_take_lists_but_not_dates(spark, feeds):
+    model, everything = bank.open_bank_model(spark, feeds), bank.MEASURES["total_actual"]
+    pinned = {"own": everything.where(category=["Revenue", "Provision"]), "built_in": "net_revenue"}
+    found = evaluate(model, pinned).first()
+    assert found.own == found.built_in
+    with pytest.raises(ValueError, match="to pin or ignore year"):
+        evaluate(model, {"all_time": everything.ignoring("year")}, by=["year"])
+
+
 def test_measures_of_one_fact_share_one_scan(spark, feeds):
     names = ["total_members", "ltv", "net_promoter_score", "ytd_revenue", "mrr_mom_change"]
     assert plan_of(evaluate(gym.open_gym_model(spark, feeds), names, ["state", "year_month"])).count("FileScan") == 1

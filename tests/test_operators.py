@@ -78,18 +78,20 @@ def tangle(size: int) -> list[tuple]:
 
 
 @pytest.mark.parametrize(
-    "rows, max_in_order",
+    "rows, per_task",
     [
         ([(1, 1, "A"), (2, 1, "B"), (3, 2, "B")], 100),
         (chain(3001), 5000),
         (chain(120), 50),
         (tangle(300), 20),
+        ([(-n, key, code) for n, key, code in chain(60)] + [(n + 1, 99, f"hot{n}") for n in range(60)], 25),
+        ([], 10),
     ],
-    ids=["ignored row blocks nothing", "long chain", "chain longer than one task may take", "tangle"],
+    ids=["ignored row blocks nothing", "long chain", "chain over several tasks", "tangle", "hot key", "nothing"],
 )
-def test_first_on_every_key_equals_inserting_one_by_one(spark, tmp_path, rows, max_in_order):
+def test_first_on_every_key_equals_inserting_one_by_one(spark, tmp_path, rows, per_task):
     offered = spark.createDataFrame(rows, "n long, key long, code string")
-    kept = first_on_every_key(offered, ["key", "code"], "n", str(tmp_path), max_in_order)
+    kept = first_on_every_key(offered, ["key", "code"], "n", str(tmp_path), per_task)
     assert rows_of(kept, "n", "key", "code") == insert_one_by_one(rows)
 
 
