@@ -32,14 +32,9 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def null_counts(table: str, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """For each of the columns, the table's total_rows and its null_rows."""
-    counts = rows.agg(F.count("*").alias("_rows"), *(F.count(name).alias(name) for name in columns))
-    total = F.col("_rows")
-    return counts.select(
-        each_of(
-            {"table_name": table, "column_name": name, "total_rows": total, "null_rows": total - F.col(name)}
-            for name in columns
-        )
-    )
+    counts = rows.selectExpr("count(*) AS total_rows", *(f"count(*) - count(`{name}`) AS `{name}`" for name in columns))
+    by_column = counts.unpivot("total_rows", list(columns), "column_name", "null_rows")
+    return by_column.select(F.lit(table).alias("table_name"), "column_name", "total_rows", "null_rows")
 
 
 def text_lengths(table: str, rows: DataFrame, widths: Mapping[str, int]) -> DataFrame:

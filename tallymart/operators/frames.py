@@ -13,9 +13,13 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def each_of(records: Iterable[Mapping[str, object]]) -> Column:
-    """A generator for `select`: one output row per record, whose values are columns or constants."""
-    structs = (F.struct(*(F.lit(value).alias(name) for name, value in record.items())) for record in records)
-    return F.inline(F.array(*structs))
+    """A generator for `select`: one output row per record.
+
+    The values are columns or constants, and each field must have the same type in all records.
+    """
+    first, *others = records
+    values = (F.lit(record[name]) for record in (first, *others) for name in first)
+    return F.stack(F.lit(1 + len(others)), *values).alias(*first)
 
 
 def constant_rows(spark: SparkSession, records: Iterable[Mapping[str, object]]) -> DataFrame:

@@ -132,12 +132,13 @@ def load_warehouse(
     fact_loads = (partial(load_snapshots, policy=policy), load_subscriptions, load_ledger, load_orders, load_inventory)
     run_together(spark, (partial(load, spark, source, location) for load in fact_loads))
 
-    schema.LOAD_FINDINGS.replace(validate(spark, location), location)
-    if findings := schema.LOAD_FINDINGS.read(spark, location).count():
-        log.warning("%d warehouse constraints are broken; see %s", findings, schema.LOAD_FINDINGS.path(location))
-
-    offered, after = run_together(
-        spark, [partial(_offered_counts, spark, source, policy), partial(_stored_counts, spark, location)]
+    _, offered, after = run_together(
+        spark,
+        [
+            partial(_record_findings, spark, location),
+            partial(_offered_counts, spark, source, policy),
+            partial(_stored_counts, spark, location),
+        ],
     )
     sizes = (
         {
@@ -179,6 +180,12 @@ def calendar_with_orders(
     return with_daily_count(rules.calendar_rows(spark, span), "full_date", span, orders, "order_date", "order_count")
 
 
+def _record_findings(spark: SparkSession, warehouse: str) -> None:
+    schema.LOAD_FINDINGS.replace(validate(spark, warehouse), warehouse)
+    if findings := schema.LOAD_FINDINGS.read(spark, warehouse).count():
+        log.warning("%d warehouse constraints are broken; see %s", findings, schema.LOAD_FINDINGS.path(warehouse))
+
+
 def _offered_counts(spark: SparkSession, data_dir: str, policy: SnapshotPolicy) -> dict[str, int]:
     """The rows that the feeds offer to each table."""
     master_data, subscriptions = feeds.MASTER_DATA.read(spark, data_dir), feeds.SAAS_SUBSCRIPTIONS.read(spark, data_dir)
