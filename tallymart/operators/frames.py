@@ -23,5 +23,10 @@ def each_of(records: Iterable[Mapping[str, object]]) -> Column:
 
 
 def constant_rows(spark: SparkSession, records: Iterable[Mapping[str, object]]) -> DataFrame:
-    """A few constant rows, built inside the JVM so that no Python worker has to start."""
-    return spark.range(1, numPartitions=1).select(each_of(records))
+    """A few constant rows, built inside the JVM so that no Python worker has to start. Integers become longs."""
+
+    def typed(value: object) -> object:
+        return F.lit(value).cast("long") if type(value) is int else value
+
+    rows = each_of({name: typed(value) for name, value in record.items()} for record in records)
+    return spark.range(1, numPartitions=1).select(rows)

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot from this share of the rows, so there are never more than a thousand hot keys.
-HOT_KEY_SHARE = 0.001
+# A key is hot once it would fill half a shuffle partition. No smaller share than this counts, which bounds the
+# list of hot keys.
+SMALLEST_HOT_SHARE = 0.0001
 
 
 def fits_broadcast(rows: DataFrame, copies: int = 1) -> bool:
@@ -15,7 +16,7 @@ def fits_broadcast(rows: DataFrame, copies: int = 1) -> bool:
     The bound is the whole size of the files behind the rows, with no credit for filters or unused columns.
     No job runs, and rows that do not come from files never fit.
     """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    limit = _sql_settings(rows).autoBroadcastJoinThreshold()
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     size = sum(int(sources.apply(n).computeStats().sizeInBytes()) for n in range(sources.size()))
     return size * copies <= limit
@@ -46,12 +47,17 @@ def look_up(
     return joined.select(*rows.columns) if how in ("left_semi", "left_anti") else joined.drop("_slot", "_found")
 
 
+def _sql_settings(rows: DataFrame):
+    """The session's SQL settings as Spark itself reads them, with units and fallbacks resolved."""
+    return rows.sparkSession._jsparkSession.sessionState().conf()
+
+
 def _spread_hot_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Both sides partitioned by `_slot`: one slot for an ordinary key, and every slot for a hot one."""
     fingerprint = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    frequent = rows.select(fingerprint.alias("key")).stat.freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    is_hot = fingerprint.isin(frequent)
-    slots = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slots = _sql_settings(rows).numShufflePartitions()
+    hot_share = max(0.5 / slots, SMALLEST_HOT_SHARE)
+    is_hot = fingerprint.isin(rows.select(fingerprint.alias("key")).stat.freqItems(["key"], hot_share).first()[0])
     own_slot = F.pmod(fingerprint, F.lit(slots)).cast("int")
     # Dealing by input partition also separates exact copies, and gives a retried task the same slots.
     dealt = rows.withColumn("_slot", F.when(is_hot, F.spark_partition_id() % slots).otherwise(own_slot))

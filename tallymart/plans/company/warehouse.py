@@ -10,7 +10,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallymart.functions.dates import MonthSpan
 from tallymart.functions.numeric import or_zero
@@ -29,7 +28,6 @@ from tallymart.sources.tables import Table
 log = logging.getLogger(__name__)
 
 CUSTOMER_KEYS = ("customer_key", "customer_id")
-SUMMARY_COLUMNS = "table_name string, offered_rows bigint, row_count bigint, ignored_rows bigint"
 
 
 def _store(table: Table, rows: DataFrame, warehouse: str | None) -> DataFrame:
@@ -78,7 +76,10 @@ def load_subscriptions(spark: SparkSession, data_dir: str | None = None, warehou
 def load_snapshots(
     spark: SparkSession, data_dir: str | None = None, warehouse: str | None = None, policy: SnapshotPolicy = SNAPSHOTS
 ) -> DataFrame:
-    """Load fact_monthly_snapshot: each subscription month by month, with its churn state, spend and usage."""
+    """Load fact_monthly_snapshot: each subscription month by month, with its churn state, spend and usage.
+
+    A stored snapshot takes no later reading, so end the policy's span with the last month whose usage is complete.
+    """
     subscriptions, usage = feeds.SAAS_SUBSCRIPTIONS.read(spark, data_dir), feeds.SAAS_USAGE.read(spark, data_dir)
     rows = rules.snapshot_facts(subscriptions, usage, policy)
     return _store(schema.FACT_MONTHLY_SNAPSHOT, rows, warehouse).drop("snapshot_year")
@@ -149,7 +150,7 @@ def load_warehouse(
         }
         for name in sorted(after)
     )
-    return constant_rows(spark, sizes).to(StructType.fromDDL(SUMMARY_COLUMNS))
+    return constant_rows(spark, sizes)
 
 
 def validate(spark: SparkSession, warehouse: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import json
 import uuid
 from collections.abc import Collection, Mapping
-from contextlib import closing
+from contextlib import closing, contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,14 +28,9 @@ def write_document(
     compute and serialise all sections side by side; their output is then only streamed into one file, which
     takes the place of an earlier document in a single rename. Missing folders are created.
     """
-    file_system, target = hadoop_path(spark, path)
-    if file_system.isDirectory(target):
-        raise IsADirectoryError(f"The document path '{path}' is a folder")
-    draft = target.suffix(f".{uuid.uuid4().hex}.draft")
-
     with scratch_folder(spark) as scratch:
         run_together(spark, (partial(_write_records, rows, child(scratch, name)) for name, rows in sections.items()))
-        with closing(file_system.create(draft, False)) as out:
+        with _replacing(spark, path) as out:
             constants = [f"{json.dumps(name)}:{json.dumps(value)}," for name, value in (fields or {}).items()]
             out.write("".join(["{", *constants]).encode())
             for position, name in enumerate(sections):
@@ -44,7 +39,6 @@ def write_document(
                 _copy_records(spark, child(scratch, name), out)
                 out.write(ending.encode())
             out.write(b"}\n")
-    _rename_over(spark, file_system, draft, target)
 
 
 def read_document(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -69,6 +63,21 @@ def _copy_records(spark: SparkSession, folder: str, out) -> None:
             copy(records, out, COPY_BUFFER_BYTES, False)
 
 
+@contextmanager
+def _replacing(spark: SparkSession, path: str):
+    """A stream to a new draft beside the path, which takes the path's place once it is complete."""
+    file_system, target = hadoop_path(spark, path)
+    if file_system.isDirectory(target):
+        raise IsADirectoryError(f"The document path '{path}' is a folder")
+    draft = target.suffix(f".{uuid.uuid4().hex}.draft")
+    try:
+        with closing(file_system.create(draft, False)) as out:
+            yield out
+        _rename_over(spark, file_system, draft, target)
+    finally:
+        file_system.delete(draft, False)
+
+
 def _rename_over(spark: SparkSession, file_system, source, target) -> None:
     rename = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
     options = spark.sparkContext._gateway.new_array(rename, 1)

@@ -130,7 +130,7 @@ def track_usage_risk(
     """Keep the current usage and risk level of every active subscription, and return the table.
 
     The current reading is the first of the latest month, whenever it arrives. It is all the state that the
-    stream holds for a subscription.
+    stream holds for a subscription. Whether a subscription is active is checked when its reading comes in.
     """
     source = resolve_data_dir(spark, data_dir)
     location = target or new_folder(spark, "usage-stream")

@@ -85,6 +85,20 @@ def test_margins_are_null_while_an_account_type_has_no_entries(spark, small_ledg
     assert rows_of(ledger.finance_kpi(spark, small_ledger)) == [("FY2025-Q1", 110, None, None, None, None, None)]
 
 
+def test_an_undelivered_order_is_unknown_in_the_fact_but_counts_against_the_rate(spark, tmp_path):
+    states = [("2024-01-05", True), ("2024-01-06", True), (None, True), (None, False)]
+    orders = [
+        {"arrival_no": n, "so_key": n, "promised_date": "2024-01-05", "delivery_date": day, "is_in_full": in_full}
+        for n, (day, in_full) in enumerate(states)
+    ]
+    resent = orders[0] | {"arrival_no": 9, "is_in_full": False}
+    feeds = write_feeds(tmp_path, sales_orders=[resent, *orders])
+
+    flags = rows_of(warehouse.load_orders(spark, feeds), "so_key", "is_on_time", "is_otif")
+    assert flags == [(0, True, True), (1, False, False), (2, None, None), (3, None, False)]
+    assert rows_of(supply.supply_chain_kpi(spark, feeds), "total_orders", "otif_rate_pct") == [(4, 25.0)]
+
+
 @pytest.mark.parametrize("data", ["large_sample", "awkward"])
 def test_estimated_reach_is_close_to_the_exact_count(spark, request, data):
     location = request.getfixturevalue(data)

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymart.operators.dedupe import first_on_every_key, first_per_key
+from tallymart.operators.frames import constant_rows
 from tallymart.operators.grids import fill_grid
 from tallymart.operators.joins import fits_broadcast, look_up
 from tallymart.operators.ranking import roc_auc, with_rank
@@ -14,6 +15,11 @@ from tallymart.sources.storage import materialize
 from tests.compare import plan_of, rows_of
 
 
+def test_constant_rows_hold_small_and_very_large_counts_together(spark):
+    counts = constant_rows(spark, [{"name": "large", "rows": 5 * 10**12}, {"name": "small", "rows": 3}])
+    assert rows_of(counts) == [("large", 5 * 10**12), ("small", 3)]
+
+
 def test_broadcast_needs_files_within_the_threshold(spark, tmp_path, settings):
     stored = materialize(spark.range(1000, numPartitions=1), str(tmp_path))
     assert fits_broadcast(stored)

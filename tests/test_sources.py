@@ -113,6 +113,15 @@ def test_document_keeps_order_nulls_cents_and_any_text(spark, tmp_path, settings
     assert storage.entries(spark, str(path.parent)) == ["report.json"]
 
 
+def test_a_failed_publication_leaves_the_earlier_document_alone(spark, tmp_path):
+    path = tmp_path / "report.json"
+    write_document(spark, str(path), {"rows": spark.range(1)})
+    with pytest.raises(TypeError):
+        write_document(spark, str(path), {"rows": spark.range(2)}, fields={"not_json": object()})
+    assert json.loads(path.read_text()) == {"rows": [{"id": 0}]}
+    assert storage.entries(spark, str(tmp_path)) == ["report.json"]
+
+
 def test_document_does_not_take_the_place_of_a_folder(spark, tmp_path):
     with pytest.raises(IsADirectoryError):
         write_document(spark, str(tmp_path), {"rows": spark.range(1)})

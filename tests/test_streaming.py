@@ -2,6 +2,8 @@
 
 import random
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from itertools import count
 from pathlib import Path
 
@@ -101,3 +103,21 @@ def test_files_landing_in_a_folder_are_each_ingested_once(spark, awkward, tmp_pa
     assert_same(tallies, run_sql(sql.FILE_TALLIES, awkward))
     assert_same(bank.STREAMED_ACTUALS.read(spark, target).drop("load_batch"), run_sql(INGESTED_ACTUALS, awkward))
     assert bank.STREAMED_QUARANTINE.read(spark, target).count() == tallies.groupBy().sum("rejected_lines").first()[0]
+
+
+def test_a_running_stream_picks_up_files_until_it_is_stopped(spark, tmp_path):
+    delivery = write_files(tmp_path / "delivery", {"actual_1.csv": ["2024-01-01,B1,1,5"]})
+    upload = Path(write_files(tmp_path / "upload", {"actual_2.csv": ["2024-01-02,B1,1,7"]}), "actual_2.csv")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(bank.ingest_files, spark, delivery, str(tmp_path / "target"), Pace("1 second"))
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            try:
+                query.processAllAvailable()
+                upload.rename(Path(delivery, upload.name))
+                query.processAllAvailable()
+            finally:
+                query.stop()
+
+    assert rows_of(running.result(), "file_name", "total_amount") == [("actual_1.csv", 5), ("actual_2.csv", 7)]
