@@ -46,6 +46,14 @@ def test_a_cluster_must_name_its_shared_folder():
         storage.shared_folder(cluster({}))
 
 
+def test_a_local_session_without_a_shared_folder_makes_one_once():
+    chosen = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert storage.shared_folder(session) == storage.shared_folder(session)
+    assert Path(chosen[-1]).is_dir()
+
+
 def test_scratch_folder_is_removed_even_after_a_failure(spark):
     with pytest.raises(ZeroDivisionError), storage.scratch_folder(spark) as scratch:
         storage.materialize(spark.range(3), scratch)
