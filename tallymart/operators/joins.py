@@ -1,25 +1,42 @@
 """Joins that check what they broadcast and that hold up when one key has a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key is hot once it would fill half a shuffle partition. No smaller share than this counts, which bounds the
 # list of hot keys.
 SMALLEST_HOT_SHARE = 0.0001
+# Counters per key that could be hot. With these, a key's estimated count is off by less than a fifth of the limit.
+COUNTERS_PER_HOT_KEY = 20
+
+# Compressed files can hold many more rows than their size suggests, so beyond a small size the rows are counted too.
+MAX_BROADCAST_ROWS = 500_000
+UNCOUNTED_BYTES = 1 << 18
 
 
 def fits_broadcast(rows: DataFrame, copies: int = 1) -> bool:
     """Whether that many copies of the rows stay within spark.sql.autoBroadcastJoinThreshold.
 
     The bound is the whole size of the files behind the rows, with no credit for filters or unused columns.
-    No job runs, and rows that do not come from files never fit.
+    Rows that do not come from files never fit, nor do more than MAX_BROADCAST_ROWS.
     """
     limit = _sql_settings(rows).autoBroadcastJoinThreshold()
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     size = sum(int(sources.apply(n).computeStats().sizeInBytes()) for n in range(sources.size()))
-    return size * copies <= limit
+    if size * copies > limit:
+        return False
+    return size * copies <= UNCOUNTED_BYTES or rows.count() * copies <= MAX_BROADCAST_ROWS
+
+
+def hot_values(rows: DataFrame, value: Column, share: float) -> list:
+    """The values that about this share of the rows or more hold, from one pass with a bounded number of counters."""
+    most = math.ceil(1 / share)
+    top = F.call_function("approx_top_k", value, F.lit(most), F.lit(most * COUNTERS_PER_HOT_KEY))
+    counted, total = rows.agg(top, F.count("*")).first()
+    return [found for found, count in counted if count > 1 and count >= share * total]
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -56,8 +73,7 @@ def _spread_hot_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) ->
     """Both sides partitioned by `_slot`: one slot for an ordinary key, and every slot for a hot one."""
     fingerprint = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
     slots = _sql_settings(rows).numShufflePartitions()
-    hot_share = max(0.5 / slots, SMALLEST_HOT_SHARE)
-    is_hot = fingerprint.isin(rows.select(fingerprint.alias("key")).stat.freqItems(["key"], hot_share).first()[0])
+    is_hot = fingerprint.isin(hot_values(rows, fingerprint, max(0.5 / slots, SMALLEST_HOT_SHARE)))
     own_slot = F.pmod(fingerprint, F.lit(slots)).cast("int")
     # Dealing by input partition also separates exact copies, and gives a retried task the same slots.
     dealt = rows.withColumn("_slot", F.when(is_hot, F.spark_partition_id() % slots).otherwise(own_slot))

@@ -1,10 +1,13 @@
 """Locations on any file system that Spark can reach, and working folders that every executor shares."""
 
+import atexit
 import os
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,6 +39,20 @@ def entries(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+class Footprint(NamedTuple):
+    bytes: int = 0
+    files: int = 0
+
+
+def footprint(spark: SparkSession, folder: str) -> Footprint:
+    """The size and number of the files below a folder, which need not exist."""
+    file_system, path = hadoop_path(spark, folder)
+    if not file_system.exists(path):
+        return Footprint()
+    summary = file_system.getContentSummary(path)
+    return Footprint(summary.getLength(), summary.getFileCount())
+
+
 def require_replaceable(spark: SparkSession, folder: str) -> None:
     """Refuse to overwrite a folder that holds anything but the part files and partitions of an earlier output."""
     names = entries(spark, folder) if exists(spark, folder) else []
@@ -54,14 +71,19 @@ def resolve_data_dir(spark: SparkSession, data_dir: str | None = None) -> str:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the cluster names for checkpoints. Only a local session may go without one."""
+    """The folder that the cluster names for checkpoints.
+
+    Only a local session may go without one. It gets a temporary folder, which lasts as long as the process.
+    """
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallymart-"))
+    folder = tempfile.mkdtemp(prefix="tallymart-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
@@ -82,6 +104,15 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
         file_system.delete(path, True)
 
 
+@contextmanager
+def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows, held by the executors from their first use until the block ends, for writing to several tables."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def materialize(rows: DataFrame, folder: str) -> DataFrame:
     """Write rows to a new table in the folder and read them back.
 
@@ -90,3 +121,10 @@ def materialize(rows: DataFrame, folder: str) -> DataFrame:
     path = child(folder, uuid.uuid4().hex)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def replace_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write a result as a table in place of an earlier one, and read it back."""
+    require_replaceable(rows.sparkSession, path)
+    rows.write.parquet(path, mode="overwrite")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -6,10 +6,10 @@ from dataclasses import dataclass, field
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymart.operators.constraints import ForeignKey
+from tallymart.operators.key_ranges import near_keys
 from tallymart.session import run_together
 from tallymart.sources.storage import child, exists, require_replaceable
 
@@ -62,15 +62,6 @@ class Table:
     def read_or_empty(self, spark: SparkSession, location: str) -> DataFrame:
         return self.read(spark, location) if self.exists(spark, location) else self.empty(spark)
 
-    def read_key_range(self, rows: DataFrame, location: str) -> DataFrame:
-        """The stored rows whose leading key lies in the range of these rows'.
-
-        Where keys rise over time, Parquet statistics then spare a new batch from reading most of the table.
-        """
-        key = F.col(self.key[0])
-        lowest, highest = rows.agg(F.min(key), F.max(key)).first()
-        return self.read_or_empty(rows.sparkSession, location).where(key.between(lowest, highest))
-
     def replace(self, rows: DataFrame, location: str) -> None:
         """Make these rows the table's whole content."""
         require_replaceable(rows.sparkSession, self.path(location))
@@ -87,10 +78,14 @@ class Table:
         writer = self._writer(rows, "append").option("mapreduce.job.application.attempt.id", attempt)
         writer.save(self.path(location))
 
-    def insert_or_ignore(self, rows: DataFrame, location: str) -> None:
-        """Add those of the rows, one per key, whose key is not stored yet. Stored rows never change."""
+    def insert_or_ignore(self, rows: DataFrame, location: str, source: DataFrame | None = None) -> None:
+        """Add those of the rows, one per key, whose key is not stored yet. Stored rows never change.
+
+        The leading key must be an integer. If the rows are costly to compute, its values are read from their `source`.
+        """
         if self.exists(rows.sparkSession, location):
-            rows = rows.join(self.read_key_range(rows, location), list(self.key), "left_anti")
+            stored = near_keys(self.read(rows.sparkSession, location), source or rows, self.key[0])
+            rows = rows.join(stored, list(self.key), "left_anti")
         self.append(rows, location)
 
     def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from tallymart.session import build_session
+from tallymart.sources.feeds import Feed
 from tests.awkward import write_awkward_feeds
 from tests.feedfiles import write_feeds
 
@@ -38,20 +39,48 @@ def settings(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def rows_scanned(spark, monkeypatch):
+    """Start counting the rows that are read from a feed; the count is the `value` of what this returns."""
+
+    def watch(watched: Feed):
+        counter, read = spark.sparkContext.accumulator(0), Feed.read
+
+        def count(batches):
+            for batch in batches:
+                counter.add(len(batch))
+                yield batch
+
+        def read_counting(feed, *arguments):
+            rows = read(feed, *arguments)
+            return rows.mapInArrow(count, rows.schema) if feed == watched else rows
+
+        monkeypatch.setattr(Feed, "read", read_counting)
+        return counter
+
+    return watch
+
+
 @pytest.fixture
 def nothing_fits(settings):
     """Behave as if every table were too large to broadcast."""
     settings("spark.sql.autoBroadcastJoinThreshold", -1)
 
 
+def _data_set(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def sample() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _data_set("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _data_set("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -42,6 +42,11 @@ def _typed(value, data_type: pa.DataType):
     return date.fromisoformat(value) if pa.types.is_date(data_type) and isinstance(value, str) else value
 
 
+def records(columns: str, *rows: tuple, **constants) -> list[dict]:
+    """Rows written as a small table under space-separated column names."""
+    return [dict(zip(columns.split(), row, strict=True)) | constants for row in rows]
+
+
 def feed_table(feed: Feed, rows: Iterable[Mapping]) -> pa.Table:
     """Rows in the feed's schema. Dates may be text, decimals any number, and columns left out are null."""
     declared = (column.split() for column in re.split(r",\s+", feed.columns))
