@@ -1,19 +1,20 @@
 """Keeping the first of several rows that claim the same key."""
 
-import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymart.functions.conditions import all_of
+from tallymart.operators.chains import CLAIMS_PER_TASK, settle_chains
 from tallymart.operators.frames import union_all
 from tallymart.operators.joins import look_up
 from tallymart.session import run_together
 from tallymart.sources.storage import materialize
 
-# About how many contested claims one task walks through.
-CLAIMS_PER_TASK = 250_000
+# Rounds of joins go on while each leaves at most this share of the claims open, so their work adds up to linear.
+OPEN_SHARE_PER_ROUND = 0.75
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str]) -> DataFrame:
@@ -66,40 +67,21 @@ def _mark_contested(claims: DataFrame, keys: Sequence[str], folder: str) -> Data
 
 
 def _settle(claims: DataFrame, keys: Sequence[str], order: str, folder: str, per_task: int) -> Iterator[DataFrame]:
-    """The claims that win, pass by pass. After each pass the claims that its winners block are discarded.
+    """The claims that win, round by round.
 
-    A pass cuts the open claims into stretches of the order, one per task, and decides every claim that does not
-    hang on an earlier stretch. So the first stretch is always decided in full, a chain takes at most one pass per
-    stretch that it runs through, and a hot key is settled as soon as one of its claims wins.
+    A claim that is the earliest on all its keys wins, and the claims that it blocks are discarded. That ends ordinary
+    conflicts and hot keys in a few rounds. What it hardly shortens are long chains, which are then walked in order.
     """
-    while stretches := math.ceil(claims.count() / per_task):
+    before = claims.count()
+    while before:
         placed = claims
         for key in keys:
-            earliest = claims.groupBy(key).agg(F.min(order).alias(f"_earliest_{key}"))
-            placed = look_up(placed, earliest, [key])
-        placed = placed.repartitionByRange(stretches, order).sortWithinPartitions(order)
-        winners = materialize(placed.mapInArrow(_stretch_judge(keys, order), placed.schema), folder)
+            placed = look_up(placed, claims.groupBy(key).agg(F.min(order).alias(f"_earliest_{key}")), [key])
+        is_earliest = all_of(F.coalesce(f"_earliest_{key}", order) == F.col(order) for key in keys)
+        winners = materialize(placed.where(is_earliest).select(*claims.columns), folder)
         yield winners
-        if stretches == 1:
-            return
         claims = materialize(without_taken_keys(claims, winners, keys), folder)
-
-
-def _stretch_judge(keys: Sequence[str], order: str) -> Callable:
-    """A task that walks one stretch of claims in order and returns those that are sure to win."""
-
-    def sure_winners(batches):
-        start, taken, in_doubt = None, set(), set()
-        for batch in batches:
-            wins = []
-            for claim in batch.to_pylist():
-                start = claim[order] if start is None else start
-                wanted = {(key, claim[key]) for key in keys}
-                is_blocked = not taken.isdisjoint(wanted)
-                must_wait = not in_doubt.isdisjoint(wanted) or any(claim[f"_earliest_{key}"] < start for key in keys)
-                if not is_blocked:
-                    (in_doubt if must_wait else taken).update(wanted)
-                wins.append(not is_blocked and not must_wait)
-            yield batch.filter(wins)
-
-    return sure_winners
+        if (after := claims.count()) > OPEN_SHARE_PER_ROUND * before:
+            yield settle_chains(claims, keys, order, folder, per_task)
+            return
+        before = after

@@ -1,13 +1,16 @@
 import random
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tallymart.operators import chains, dedupe
 from tallymart.operators.dedupe import first_on_every_key, first_per_key
 from tallymart.operators.frames import constant_rows
 from tallymart.operators.grids import fill_grid
-from tallymart.operators.joins import fits_broadcast, look_up
+from tallymart.operators.joins import fits_broadcast, hot_values, look_up
+from tallymart.operators.key_ranges import near_keys
 from tallymart.operators.ranking import roc_auc, with_rank
 from tallymart.operators.spans import distinct_per_month
 from tallymart.operators.stars import Dimension, roll_up
@@ -29,6 +32,29 @@ def test_broadcast_needs_files_within_the_threshold(spark, tmp_path, settings):
     assert not fits_broadcast(stored.limit(1))
 
 
+def test_many_rows_do_not_fit_however_well_they_compress(spark, tmp_path):
+    assert not fits_broadcast(materialize(spark.range(1_500_000), str(tmp_path)))
+
+
+def test_only_values_with_a_real_share_are_hot(spark):
+    rows, key = spark.range(50_000, numPartitions=4), F.col("id")
+    assert hot_values(rows, key, 0.5 / 2000) == hot_values(rows.limit(0), key, 0.1) == []
+    assert hot_values(rows, F.when(key % 100 == 0, -1).otherwise(key), 0.5 / 2000) == [-1]
+
+
+def test_one_old_key_does_not_widen_the_read(spark, tmp_path):
+    stored = materialize(spark.range(100_000, numPartitions=50), str(tmp_path))
+
+    def rows_read(keys: list[int]) -> int:
+        found = near_keys(stored, spark.createDataFrame([(key,) for key in keys], "id long"), "id")
+        assert sorted(row.id for row in found.collect()) == [key for key in keys if key < 100_000]
+        plan = found._jdf.queryExecution().executedPlan().executedPlan().plan()
+        return plan.collectLeaves().head().longMetric("numOutputRows").value()
+
+    recent = list(range(99_900, 100_100))
+    assert (rows_read(recent), rows_read([7, *recent])) == (2000, 4000)
+
+
 def test_lookup_spreads_a_hot_key_over_all_tasks(spark, settings, nothing_fits):
     settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = spark.range(24_000, numPartitions=8).selectExpr("if(id % 2 = 0, 0, id) AS k")
@@ -91,9 +117,11 @@ def tangle(size: int) -> list[tuple]:
         (chain(120), 50),
         (tangle(300), 20),
         ([(-n, key, code) for n, key, code in chain(60)] + [(n + 1, 99, f"hot{n}") for n in range(60)], 25),
+        ([(7 * n + own, key + 100 * own, f"{code}-{own}") for own in range(7) for n, key, code in chain(30 + own)], 30),
+        ([(n + 100 * own, key + 100 * own, f"{code}-{own}") for own in range(5) for n, key, code in chain(22)], 20),
         ([], 10),
     ],
-    ids=["ignored row blocks nothing", "long chain", "chain over several tasks", "tangle", "hot key", "nothing"],
+    ids=["ignored row", "long chain", "several tasks", "tangle", "hot key", "woven chains", "chains apart", "nothing"],
 )
 def test_first_on_every_key_equals_inserting_one_by_one(spark, tmp_path, rows, per_task):
     offered = spark.createDataFrame(rows, "n long, key long, code string")
@@ -101,6 +129,32 @@ def test_first_on_every_key_equals_inserting_one_by_one(spark, tmp_path, rows, p
     assert rows_of(kept, "n", "key", "code") == insert_one_by_one(rows)
 
 
+def test_ordinary_conflicts_are_settled_by_joins_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(dedupe, "settle_chains")
+    rows = [(n + 10 * own, key + 10 * own, f"{code}-{own}") for own in range(30) for n, key, code in chain(own % 6)]
+    rows += [(1000 + n, -1, f"hot{n}") for n in range(100)]
+    offered = spark.createDataFrame(rows, "n long, key long, code string")
+    kept = first_on_every_key(offered, ["key", "code"], "n", str(tmp_path))
+    assert rows_of(kept, "n", "key", "code") == insert_one_by_one(rows)
+
+
+def test_doubling_a_chain_doubles_the_rows_walked_and_written(spark, tmp_path, monkeypatch):
+    walked, walk = spark.sparkContext.accumulator(0), chains._walker(["key", "code"])
+
+    def walk_counting(claims, inbox):
+        walked.add(len(claims) + len(inbox))
+        return walk(claims, inbox)
+
+    def work(length: int) -> int:
+        walked.value, folder = 0, tmp_path / str(length)
+        offered = spark.createDataFrame(chain(length), "n long, key long, code string")
+        assert first_on_every_key(offered, ["key", "code"], "n", str(folder), per_task=100).count() == length / 2
+        return walked.value + sum(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet"))
+
+    monkeypatch.setattr(chains, "_walker", lambda keys: walk_counting)
+    assert work(800) == pytest.approx(2 * work(400), rel=0.05)
+
+
 def test_grid_treats_null_as_a_label_and_a_position(spark):
     cells = spark.createDataFrame([("a", "x", 1), (None, None, 2)], "series string, axis string, value int")
     expected = [(None, None, 2), (None, "x", None), ("a", None, None), ("a", "x", 1)]
