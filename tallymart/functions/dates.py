@@ -56,6 +56,11 @@ class MonthSpan:
         """Whether a date lies in the span, in a form that Parquet scans can push down."""
         return column(day).between(F.lit(self.first_day), F.lit(self.last_day))
 
+    def holds_month(self, year: Value = "year", month: Value = "month") -> Column:
+        """Whether a year and a month number name a month of the span."""
+        index = column(year).cast("long") * 12 + column(month) - 1
+        return column(month).between(1, 12) & index.between(self.first_index, self.last_index)
+
 
 def date_key(day: Value) -> Column:
     """A date as a yyyyMMdd integer."""

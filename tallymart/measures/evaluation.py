@@ -7,7 +7,9 @@ are summed per day or month first, and each of these sums is then handed to the
 
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from datetime import MAXYEAR, MINYEAR
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +20,8 @@ from tallymart.functions.dates import MonthSpan
 from tallymart.functions.numeric import money
 from tallymart.measures import periods
 from tallymart.measures.definitions import CALENDAR, Aggregate, Measure, count_distinct_or_null
-from tallymart.measures.periods import DATE_ATTRIBUTES, Shift
-from tallymart.operators.calendar import days
+from tallymart.measures.periods import DATE_ATTRIBUTES, DAY_GRAIN, MONTH_GRAIN, DateAttribute, Shift
+from tallymart.operators.calendar import days, days_of_years
 from tallymart.operators.frames import union_all
 from tallymart.operators.joins import join_null_safe
 
@@ -29,15 +31,21 @@ class Model:
     """Facts, the attributes they can be sliced by, and the measures defined on them.
 
     `read(fact, date_role, columns)` returns the fact's values with at least those attribute and date columns
-    (year, month, date). Time shifts only see the days of `calendar`. The first of `date_roles` is the default.
+    (year, month, date). The first of `date_roles` is the default. `monthly_facts` have no date: a group of days sees
+    each month that it touches once and whole.
+
+    A `calendar` limits all measures to its months, shifted or not. Without one no fact is left out, and a report's
+    periods are made of every day of each year that has facts.
     """
 
     spark: SparkSession
     measures: Mapping[str, Measure]
     attributes: Collection[str]
     date_roles: Sequence[str]
-    calendar: MonthSpan
+    calendar: MonthSpan | None
     read: Callable[[str, str, Sequence[str]], DataFrame]
+    monthly_facts: Collection[str] = ()
+    date_attributes: Mapping[str, DateAttribute] = field(default_factory=DATE_ATTRIBUTES.copy)
 
 
 def evaluate(
@@ -57,7 +65,7 @@ def evaluate(
     groups:    the values of `by` to report. By default, those for which some measure finds rows.
     """
     filters = dict(filters or {})
-    _require("attribute", [*by, *filters], [*model.attributes, *DATE_ATTRIBUTES])
+    _require("attribute", [*by, *filters], [*model.attributes, *model.date_attributes])
     _require("date role", [date_role] if date_role else [], model.date_roles)
     named = dict(measures) if isinstance(measures, Mapping) else {name: name for name in measures}
     _require("measure", [name for name in named.values() if isinstance(name, str)], model.measures)
@@ -96,9 +104,10 @@ class _Report:
     def __init__(self, model: Model, by: tuple[str, ...], filters: Mapping[str, Condition], parts: list[Aggregate]):
         self.model = model
         self.by = by
-        self.period = [name for name in by if name in DATE_ATTRIBUTES]
-        self.filters = {name: condition for name, condition in filters.items() if name not in DATE_ATTRIBUTES}
-        self.date_filters = {name: condition for name, condition in filters.items() if name in DATE_ATTRIBUTES}
+        self.dates = model.date_attributes
+        self.period = {name: self.dates[name].column() for name in by if name in self.dates}
+        self.filters = {name: condition for name, condition in filters.items() if name not in self.dates}
+        self.date_filters = {name: condition for name, condition in filters.items() if name in self.dates}
         self.slots = {part: f"_value{number}" for number, part in enumerate(dict.fromkeys(parts))}
 
     def aggregate(self, groups: DataFrame | None) -> DataFrame:
@@ -118,7 +127,7 @@ class _Report:
         return result
 
     def _keys_of(self, part: Aggregate) -> tuple[str, ...]:
-        return tuple(name for name in self.by if name in DATE_ATTRIBUTES or not part.disregards(name))
+        return tuple(name for name in self.by if name in self.dates or not part.disregards(name))
 
     def _presence(self, coarser: list[Aggregate], needed: bool) -> list[Aggregate]:
         """Aggregates that merely list the groups with fact rows, for those that do not tell the groups apart.
@@ -147,8 +156,11 @@ class _Report:
     def _contributions(self, fact: str | Measure, role: str, parts: list[Aggregate], keys: Sequence[str]) -> DataFrame:
         """Rows of one fact with their group's keys and what they add to each aggregate."""
         shifts = [shift for shift in dict.fromkeys(part.shift for part in parts) if shift is not Shift.NONE]
-        grain = periods.grain_for([*self.period, *self.date_filters], shifted=bool(shifts))
-        labels = [name for name in keys if name not in DATE_ATTRIBUTES]
+        in_use = (self.dates[name] for name in (*self.period, *self.date_filters))
+        grain = periods.grain_for(in_use, by_month=bool(shifts or self.model.calendar))
+        if grain == DAY_GRAIN and isinstance(fact, str) and fact in self.model.monthly_facts:
+            grain, shifts = MONTH_GRAIN, [Shift.NONE, *shifts]
+        labels = [name for name in keys if name not in self.dates]
         # Daily values have had the filters applied already.
         filters = {} if isinstance(fact, Measure) else self.filters
 
@@ -164,7 +176,7 @@ class _Report:
     ) -> DataFrame:
         """The calendar, a measure's daily values or one of the model's facts, with the columns in use."""
         if fact == CALENDAR:
-            return self._calendar()
+            return self._calendar
         if isinstance(fact, Measure):
             by = list(dict.fromkeys([*labels, *(name for part in parts for name, _ in part.pins), "date"]))
             daily = evaluate(self.model, {"value": fact}, by, self.filters, role)
@@ -172,21 +184,27 @@ class _Report:
         # Every level asks for the same columns, so that Spark can reuse the fact's shuffle between them.
         used = [name for part in self.slots if part.fact == fact for name in (part.value, *dict(part.pins))]
         attributes = [name for name in (*self.by, *self.filters, *used) if name in self.model.attributes]
-        return self.model.read(fact, role, [*dict.fromkeys(attributes), *grain])
+        rows = self.model.read(fact, role, [*dict.fromkeys(attributes), *grain])
+        return rows.where(self.model.calendar.holds_month()) if self.model.calendar else rows
 
     def _hand_to_readers(
         self, rows: DataFrame, parts: list[Aggregate], shifts: list[Shift], labels: list[str], grain: tuple[str, ...]
     ) -> DataFrame:
-        """Sum the rows per day or month, then repeat each sum for its own period and for those that read it."""
+        """Sum the rows per day or month, then repeat each sum for its own period and for those that read it.
+
+        If Shift.NONE is among the shifts, a sum's own periods are looked up in the calendar like the others.
+        """
         functions = {self.slots[part]: part.function for part in parts}
         distinct = [slot for slot, function in functions.items() if function is count_distinct_or_null]
         sums = [function(slot).alias(slot) for slot, function in functions.items() if slot not in distinct]
         summed = rows.groupBy(*labels, *grain, *distinct).agg(F.count("*"), *sums)
 
-        shown = self._calendar().where(self._is_shown())
-        readers = periods.period_readers(shown, self.model.calendar, self.period, shifts, grain)
-        itself = F.when(self._is_shown(), F.struct(F.lit(Shift.NONE.name).alias("_shift"), *self._own_period()))
-        everyone = F.coalesce(F.array_append("_readers", itself), F.array(itself))
+        shown = self._calendar.where(self._is_shown())
+        readers = periods.period_readers(shown, self.period, shifts, grain)
+        everyone = F.col("_readers")
+        if Shift.NONE not in shifts:
+            itself = F.when(self._is_shown(), F.struct(F.lit(Shift.NONE.name).alias("_shift"), *self._own_period()))
+            everyone = F.coalesce(F.array_append(everyone, itself), F.array(itself))
         handed = summed.join(F.broadcast(readers), list(grain), "left").withColumn("_reader", F.explode(everyone))
         shift = F.col("_reader._shift")
         return handed.where(shift.isNotNull()).select(
@@ -195,12 +213,23 @@ class _Report:
             *(F.when(shift == part.shift.name, F.col(self.slots[part])).alias(self.slots[part]) for part in parts),
         )
 
+    @cached_property
     def _calendar(self) -> DataFrame:
-        return periods.dated(days(self.model.spark, self.model.calendar), "date")
+        spark, span = self.model.spark, self.model.calendar
+        return periods.dated(days(spark, span) if span else days_of_years(spark, self._years_with_facts()), "date")
+
+    def _years_with_facts(self) -> list[int]:
+        """The years of all the model's facts by their default date, and by any other date that the report uses."""
+        defined = (measure.dated_by(self.model.date_roles[0]) for measure in self.model.measures.values())
+        parts = [*self.slots, *(part for measure in defined for part in measure.aggregates())]
+        roles = {self.model.date_roles[0], *(role for part in self.slots for _, role in part.stored_facts())}
+        sources = sorted({(fact, role) for part in parts for fact, role in part.stored_facts() if role in roles})
+        years = union_all(self.model.read(fact, role, ["year"]).select("year") for fact, role in sources)
+        return [row.year for row in years.where(F.col("year").between(MINYEAR, MAXYEAR)).distinct().collect()]
 
     def _own_period(self) -> list[Column]:
-        return [periods.attribute(name).alias(name) for name in self.period]
+        return [label.alias(name) for name, label in self.period.items()]
 
     def _is_shown(self) -> Column:
         """Whether a row's date passes the report's date filters."""
-        return all_of(meets(periods.attribute(name), condition) for name, condition in self.date_filters.items())
+        return all_of(meets(self.dates[name].column(), condition) for name, condition in self.date_filters.items())

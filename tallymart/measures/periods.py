@@ -1,30 +1,49 @@
 """Date attributes to group and filter measures by, and the time shifts that compare periods."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from enum import Enum
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.functions import dates
-from tallymart.functions.dates import MonthSpan
 from tallymart.operators.frames import each_of
 
 YEAR_GRAIN = ("year",)
 MONTH_GRAIN = ("year", "month")
 DAY_GRAIN = ("year", "month", "date")
 
-# Each date attribute, with the fact columns it needs and how it follows from them.
+
+class DateAttribute(NamedTuple):
+    """The date columns that a fact needs for the attribute, and how it follows from them."""
+
+    grain: tuple[str, ...]
+    column: Callable[[], Column]
+
+
+def quarter() -> Column:
+    return F.ceil(F.col("month") / 3).cast("int")
+
+
+def month_name() -> Column:
+    """The month's full name; null for a number that is no month."""
+    month = F.col("month")
+    return F.when(month.between(1, 12), dates.month_name(F.make_date(F.lit(2000), month, F.lit(1))))
+
+
 DATE_ATTRIBUTES = {
-    "year": (YEAR_GRAIN, lambda: F.col("year")),
-    "quarter": (MONTH_GRAIN, lambda: F.ceil(F.col("month") / 3).cast("int")),
-    "month": (MONTH_GRAIN, lambda: F.col("month")),
-    "year_month": (MONTH_GRAIN, dates.year_month_of),
-    "date": (DAY_GRAIN, lambda: F.col("date")),
-    "day_of_week": (DAY_GRAIN, lambda: dates.day_name("date")),
-    "week_num": (DAY_GRAIN, lambda: dates.sunday_week("date")),
-    "is_weekend": (DAY_GRAIN, lambda: dates.is_weekend("date")),
-    "is_month_end": (DAY_GRAIN, lambda: dates.is_month_end("date")),
+    "year": DateAttribute(YEAR_GRAIN, lambda: F.col("year")),
+    "quarter": DateAttribute(MONTH_GRAIN, quarter),
+    "quarter_label": DateAttribute(MONTH_GRAIN, lambda: F.concat(F.lit("Q"), quarter(), F.lit(" "), "year")),
+    "month": DateAttribute(MONTH_GRAIN, lambda: F.col("month")),
+    "month_name": DateAttribute(MONTH_GRAIN, month_name),
+    "year_month": DateAttribute(MONTH_GRAIN, dates.year_month_of),
+    "date": DateAttribute(DAY_GRAIN, lambda: F.col("date")),
+    "day_of_week": DateAttribute(DAY_GRAIN, lambda: dates.day_name("date")),
+    "week_num": DateAttribute(DAY_GRAIN, lambda: dates.sunday_week("date")),
+    "is_weekend": DateAttribute(DAY_GRAIN, lambda: dates.is_weekend("date")),
+    "is_month_end": DateAttribute(DAY_GRAIN, lambda: dates.is_month_end("date")),
 }
 
 
@@ -33,20 +52,14 @@ class Shift(Enum):
 
     NONE = "the period itself"
     YEAR_TO_DATE = "1 January up to the period's last day"
-    PRIOR_YEAR = "the same days a year earlier"
+    PRIOR_YEAR = "the days that fall in the period a year later, 29 February on the 28th"
     PRIOR_MONTH = "the whole month before the period's first day"
     TRAILING_3_MONTHS = "the three months up to the period's last day"
 
 
-def grain_for(attributes: Collection[str], shifted: bool) -> tuple[str, ...]:
-    """The coarsest date columns of a fact from which these attributes, and any time shift, can be told."""
-    grains = [DATE_ATTRIBUTES[name][0] for name in attributes if name in DATE_ATTRIBUTES]
-    return max([*grains, MONTH_GRAIN if shifted else ()], key=len)
-
-
-def attribute(name: str) -> Column:
-    """A date attribute or any other column of a fact."""
-    return DATE_ATTRIBUTES[name][1]() if name in DATE_ATTRIBUTES else F.col(name)
+def grain_for(attributes: Iterable[DateAttribute], by_month: bool) -> tuple[str, ...]:
+    """The coarsest date columns of a fact from which these attributes, and if asked its month, can be told."""
+    return max([*(attribute.grain for attribute in attributes), MONTH_GRAIN if by_month else ()], key=len)
 
 
 def dated(rows: DataFrame, day: str) -> DataFrame:
@@ -55,18 +68,18 @@ def dated(rows: DataFrame, day: str) -> DataFrame:
 
 
 def period_readers(
-    days: DataFrame, span: MonthSpan, period: Sequence[str], shifts: Collection[Shift], grain: Sequence[str]
+    days: DataFrame, period: Mapping[str, Column], shifts: Collection[Shift], grain: Sequence[str]
 ) -> DataFrame:
-    """For each day or month of the calendar, `_readers`: the (_shift, period) pairs whose measures read it.
+    """For each day or month that is read, `_readers`: the (_shift, period) pairs whose measures read any of it.
 
     `days` are the dated calendar days that the report shows, and `period` the date attributes it groups them by.
-    The result has at most one row per calendar day, whatever the size of the facts.
+    The result has at most one row per day of the calendar and of the years before its own, whatever the facts' size.
     """
-    periods = days.groupBy(*(attribute(name).alias(name) for name in period)).agg(F.collect_list("date").alias("_days"))
+    labels = (label.alias(name) for name, label in period.items())
+    periods = days.groupBy(*labels).agg(F.collect_list("date").alias("_days"))
     reads = periods.select(*period, each_of({"_shift": shift.name, "_read": _days_read(shift)} for shift in shifts))
     pairs = reads.select(F.struct("_shift", *period).alias("_reader"), F.explode("_read").alias("_day"))
-    in_calendar = dated(pairs.where(span.holds("_day")), "_day")
-    return in_calendar.groupBy(*grain).agg(F.collect_set("_reader").alias("_readers"))
+    return dated(pairs, "_day").groupBy(*grain).agg(F.collect_set("_reader").alias("_readers"))
 
 
 def _months_back(day: Column, months: int) -> Column:
@@ -77,10 +90,13 @@ def _months_back(day: Column, months: int) -> Column:
 
 def _days_read(shift: Shift) -> Column:
     first, last = F.array_min("_days"), F.array_max("_days")
+    if shift is Shift.NONE:
+        return F.col("_days")
     if shift is Shift.YEAR_TO_DATE:
         return F.sequence(F.trunc(last, "year"), last)
     if shift is Shift.PRIOR_YEAR:
-        return F.flatten(F.transform("_days", lambda day: F.sequence(F.add_months(day, -12), _months_back(day, 12))))
+        days = F.filter("_days", lambda day: (F.month(day) != 2) | (F.dayofmonth(day) != 29))
+        return F.flatten(F.transform(days, lambda day: F.sequence(F.add_months(day, -12), _months_back(day, 12))))
     if shift is Shift.PRIOR_MONTH:
         start = F.add_months(F.trunc(first, "month"), -1)
         return F.sequence(start, F.last_day(start))

@@ -1,5 +1,7 @@
 """Rows for the days and months of a span."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,13 @@ def days(spark: SparkSession, span: MonthSpan, name: str = "date") -> DataFrame:
     return spark.range(count, numPartitions=1).select(day.alias(name))
 
 
+def days_of_years(spark: SparkSession, years: Iterable[int]) -> DataFrame:
+    """One row, `date`, for each day of these years."""
+    listed = spark.range(1, numPartitions=1).select(F.explode(F.lit(sorted(years)).cast("array<int>")).alias("year"))
+    first, last = (F.make_date("year", F.lit(month), F.lit(day)) for month, day in ((1, 1), (12, 31)))
+    return listed.select(F.explode(F.sequence(first, last)).alias("date"))
+
+
 def for_each_month(rows: DataFrame, span: MonthSpan) -> DataFrame:
     """Every row once for each month of the span, with that month's `year` and `month`."""
     index = F.col("_month_index")

@@ -130,8 +130,15 @@ def _by_label(records: str, label_field: str) -> Column:
     return F.map_from_arrays(F.transform(records, lambda record: record[label_field]), records)
 
 
+def _if_budgeted(line: str, text: Column) -> Column:
+    return F.when(F.col(f"{line}_budget").isNotNull(), text)
+
+
 def kpi_cards(spark: SparkSession, data_dir: str | None = None) -> DataFrame:
-    """The text of the executive cards for each year: revenue, EBITDA and net income against their budgets."""
+    """The text of the executive cards for each year: revenue, EBITDA and net income against their budgets.
+
+    A figure that is missing shows a dash, and so do both variances of a line without a budget.
+    """
     lines = ("revenue", "ebitda", "net_income")
     measures = ["year_label", *(line + suffix for line in lines for suffix in ("", "_budget", "_variance", "_ratio"))]
     cards = evaluate(open_bank_model(spark, data_dir), measures, by=["year"]).select(
@@ -141,8 +148,8 @@ def kpi_cards(spark: SparkSession, data_dir: str | None = None) -> DataFrame:
                 "card": line,
                 "actual": millions_label(line),
                 "budget": millions_label(f"{line}_budget"),
-                "variance": millions_label(f"{line}_variance", signed=True),
-                "variance_pct": percent_label(F.col(f"{line}_ratio") * 100, signed=True),
+                "variance": _if_budgeted(line, millions_label(f"{line}_variance", signed=True)),
+                "variance_pct": _if_budgeted(line, percent_label(F.col(f"{line}_ratio") * 100, signed=True)),
             }
             for line in lines
         ),

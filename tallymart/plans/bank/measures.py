@@ -1,6 +1,6 @@
 """The bank's 48 measures. Variances are actual less budget, so a positive one is good for costs as well."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,12 +9,23 @@ from pyspark.sql import functions as F
 from tallymart.functions.blanks import divide, minus, relative_change
 from tallymart.functions.dates import MonthSpan
 from tallymart.measures import Measure, Model, Shift, daily_average, distinct_count, formula, selected_year, total
+from tallymart.measures.periods import DATE_ATTRIBUTES, MONTH_GRAIN, YEAR_GRAIN, DateAttribute, month_name, quarter
 from tallymart.plans.bank import schema
 from tallymart.plans.bank.books import Books, open_books
 
 ACCOUNT_ATTRIBUTES = ("account_id", "account_code", "account_name", "category", "subcategory", "p_l_sign")
 BRANCH_ATTRIBUTES = ("branch_id", "branch_name", "region", "city", "branch_type", "opened_year")
 
+# The labels of the bank's calendar. Its fiscal year is the calendar year.
+CALENDAR_LABELS = {
+    "fiscal_year": DateAttribute(YEAR_GRAIN, lambda: F.concat(F.lit("FY"), "year")),
+    "fiscal_quarter": DateAttribute(MONTH_GRAIN, lambda: F.concat(F.lit("FY"), "year", F.lit(" Q"), quarter())),
+    "month_name": DateAttribute(MONTH_GRAIN, lambda: F.substring(month_name(), 1, 3)),
+}
+
+# The usual subcategories of interest and fee income in a chart of accounts.
+INTEREST_LABEL, FEE_LABEL = "Net Interest", "Fee & Commission"
+
 # A figure within this fraction of its budget is on target.
 TOLERANCE = Decimal("0.02")
 
@@ -51,6 +62,14 @@ def _year_label(year: Column) -> Column:
     return F.coalesce(F.concat(F.lit("FY"), year), F.lit("All Years"))
 
 
+def income_measures(interest_label: str = INTEREST_LABEL, fee_label: str = FEE_LABEL) -> dict[str, Measure]:
+    """Interest and fee income, for a chart of accounts that files them under these subcategories."""
+    return {
+        "net_interest_income": _revenue.where(subcategory=interest_label),
+        "fee_income": _revenue.where(subcategory=fee_label),
+    }
+
+
 MEASURES: dict[str, Measure] = {
     # Income statement
     "total_actual": _actual,
@@ -92,8 +111,7 @@ MEASURES: dict[str, Measure] = {
     "cost_to_income": formula(divide, _cost, _revenue),
     "ebitda_margin": formula(divide, _ebitda, _revenue),
     "net_income_margin": formula(divide, _net_income, _revenue),
-    "net_interest_income": _revenue.where(subcategory="Net Interest"),
-    "fee_income": _revenue.where(subcategory="Fee & Commission"),
+    **income_measures(),
     "trading_revenue": _revenue.where(subcategory="Trading"),
     "personnel_cost": _opex.where(subcategory="Personnel"),
     "technology_cost": _opex.where(subcategory="Technology"),
@@ -110,21 +128,35 @@ MEASURES: dict[str, Measure] = {
 }
 
 
-def bank_model(books: Books, calendar: MonthSpan = schema.CALENDAR_SPAN) -> Model:
-    """The measures over these books. By day, a month's budget stands on its first day."""
+def bank_model(books: Books, calendar: MonthSpan | None = None, measures: Mapping[str, Measure] = MEASURES) -> Model:
+    """The measures over these books, all of them or those of a calendar."""
 
     def read(fact: str, date_role: str, columns: Sequence[str]) -> DataFrame:
         if fact == "budget":
-            rows, value = books.budget, {"budget": "budget_amount"}
-            day = F.concat_ws("-", "year", "month", F.lit(1)).try_cast("date")
-        else:
-            rows, value, day = books.actuals, {"actual": "amount"}, F.col(date_role)
-        return books.totals(rows.withColumn("date", day) if "date" in columns else rows, *columns, **value)
-
-    attributes = (*ACCOUNT_ATTRIBUTES, *BRANCH_ATTRIBUTES)
-    return Model(books.actuals.sparkSession, MEASURES, attributes, ["posting_date"], calendar, read)
-
-
-def open_bank_model(spark: SparkSession, data_dir: str | None = None) -> Model:
+            return books.totals(books.budget, *columns, budget="budget_amount")
+        rows = books.actuals.withColumn("date", F.col(date_role)) if "date" in columns else books.actuals
+        return books.totals(rows, *columns, actual="amount")
+
+    return Model(
+        spark=books.actuals.sparkSession,
+        measures=measures,
+        attributes=(*ACCOUNT_ATTRIBUTES, *BRANCH_ATTRIBUTES),
+        date_roles=["posting_date"],
+        calendar=calendar,
+        read=read,
+        monthly_facts=["budget"],
+        date_attributes=DATE_ATTRIBUTES | CALENDAR_LABELS,
+    )
+
+
+def open_bank_model(
+    spark: SparkSession,
+    data_dir: str | None = None,
+    calendar: MonthSpan | None = None,
+    interest_label: str = INTEREST_LABEL,
+    fee_label: str = FEE_LABEL,
+) -> Model:
     """The measures over a location. Rows of unknown branches and accounts count, under null attributes."""
-    return bank_model(open_books(spark, data_dir).with_unknown("branch_id", "account_id"))
+    books = open_books(spark, data_dir).with_unknown("branch_id", "account_id")
+    measures = MEASURES | income_measures(interest_label, fee_label)
+    return bank_model(books.within(calendar) if calendar else books, calendar, measures)

@@ -20,7 +20,14 @@ from tallymart.operators.calendar import for_each_month
 from tallymart.operators.frames import union_all
 from tallymart.operators.joins import look_up
 from tallymart.plans.bank.books import Books, open_books
-from tallymart.plans.bank.measures import MEASURES, bank_model, open_bank_model
+from tallymart.plans.bank.measures import (
+    FEE_LABEL,
+    INTEREST_LABEL,
+    MEASURES,
+    bank_model,
+    income_measures,
+    open_bank_model,
+)
 from tallymart.plans.bank.schema import CALENDAR_SPAN, REVENUE
 
 
@@ -111,7 +118,7 @@ def branch_vs_region(spark: SparkSession, data_dir: str | None = None, span: Mon
         **{name: name for name in ("total_actual", "revenue", "net_income")},
         **{name: MEASURES[measure].ignoring("branch_id") for name, measure in of_region.items()},
     }
-    model = bank_model(open_books(spark, data_dir).within(span), span)
+    model = bank_model(open_books(spark, data_dir).within(span))
     return evaluate(model, measures, by=["branch_id", "year", "region"]).drop("total_actual")
 
 
@@ -133,18 +140,28 @@ def account_drilldown(spark: SparkSession, data_dir: str | None = None, span: Mo
     chart = books.accounts.withColumn("year", F.explode(F.lit(list(span.years))))
     measures = ["total_actual", "total_budget", "revenue", "opex", "net_income", "net_income_variance"]
     levels = (["year", "category", "subcategory"], ["year", "category"])
-    return union_all(evaluate(bank_model(yearly, span), measures, by, groups=chart) for by in levels)
+    return union_all(evaluate(bank_model(yearly), measures, by, groups=chart) for by in levels)
+
 
+def regional_scorecard(
+    spark: SparkSession,
+    data_dir: str | None = None,
+    span: MonthSpan = CALENDAR_SPAN,
+    interest_label: str = INTEREST_LABEL,
+    fee_label: str = FEE_LABEL,
+) -> DataFrame:
+    """Each region's margins, cost-to-income ratio and main income and cost lines, per year and over all years.
 
-def regional_scorecard(spark: SparkSession, data_dir: str | None = None, span: MonthSpan = CALENDAR_SPAN) -> DataFrame:
-    """Each region's margins, cost-to-income ratio and main income and cost lines, per year and over all years."""
+    The two labels are the subcategories of interest and fee income in the chart of accounts.
+    """
+    measures = MEASURES | income_measures(interest_label, fee_label)
     books = open_books(spark, data_dir).within(span).with_unknown("branch_id", "account_id")
     ratios = ("cost_to_income", "ebitda_margin", "net_income_margin")
     lines = ("net_interest_income", "fee_income", "trading_revenue", "personnel_cost", "technology_cost")
     scores = (
         books.actual_totals("region", "year", "category", "subcategory")
         .groupingSets([["region", "year"], ["region"]], "region", "year")
-        .agg(*(MEASURES[name].column().alias(name) for name in ("revenue", *ratios, *lines)))
+        .agg(*(measures[name].column().alias(name) for name in ("revenue", *ratios, *lines)))
     )
     year_label = MEASURES["year_label"].sliced(by=["year"], filtered=[]).column()
     return scores.select(

@@ -1,15 +1,23 @@
 """All 94 bank and gym measures behind one entry point, with results in one long format."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.functions.conditions import Condition
-from tallymart.measures import evaluate
+from tallymart.functions.dates import MonthSpan
+from tallymart.measures import Model, Shift, count_rows, evaluate
+from tallymart.measures.definitions import CALENDAR
 from tallymart.operators.frames import each_of, union_all
 from tallymart.plans.bank import measures as bank
+from tallymart.plans.bank.books import open_books
 from tallymart.plans.gym import measures as gym
+from tallymart.plans.gym.members import open_members
+from tallymart.session import run_together
+from tallymart.sources.storage import materialize, new_folder
 
 Filters = Mapping[str, Condition]
 
@@ -18,6 +26,12 @@ MODELS = {
     "bank": (bank.MEASURES, bank.open_bank_model, ("region", "year_month")),
     "gym": (gym.MEASURES, gym.open_gym_model, ("membership_plan", "year_month")),
 }
+# Per model: the calendar labels that its dashboards offer as slicers, and its measure of revenue.
+SLICERS = {
+    "bank": ("fiscal_year", "fiscal_quarter", "month_name", "day_of_week", "is_weekend"),
+    "gym": ("quarter_label", "month_name"),
+}
+REVENUE_MEASURES = {"bank": "revenue", "gym": "total_revenue_collected"}
 
 
 def evaluate_measures(
@@ -27,12 +41,14 @@ def evaluate_measures(
     by: Sequence[str] | None = None,
     filters: Filters | None = None,
     date_role: str | None = None,
+    calendar: MonthSpan | None = None,
 ) -> DataFrame:
     """Evaluate measures by name, by default all of them per month and region or plan.
 
     Returns one row per model, group and measure. `slice` is the group as a JSON object; a number stands in
     `value` and a label in `text`. The other arguments are those of `measures.evaluate`, which returns a typed
-    column per measure instead, and must suit every model that the measures come from.
+    column per measure instead, and must suit every model that the measures come from. All dates count unless a
+    `calendar` is given, which limits every measure to its months.
     """
     known = {name: model for model, (defined, _, _) in MODELS.items() for name in defined}
     if unknown := [name for name in measures or () if name not in known]:
@@ -42,11 +58,46 @@ def evaluate_measures(
     for model, (_, open_model, default_by) in MODELS.items():
         if names := [name for name in measures or known if known[name] == model]:
             grouping = default_by if by is None else by
-            wide = evaluate(open_model(spark, data_dir), names, grouping, filters, date_role)
+            wide = evaluate(open_model(spark, data_dir, calendar), names, grouping, filters, date_role)
             results.append(_lengthen(wide, model, grouping))
     return union_all(results)
 
 
+def calendar_slices(spark: SparkSession, data_dir: str | None = None) -> DataFrame:
+    """Revenue with its year to date, prior month, prior year and budget, for every label of the calendar slicers.
+
+    A label such as 'Monday' stands for its days in all years that have facts. The year to date ends on the last of
+    them, the prior month precedes the first, and the budget is that of every month they touch; the gym has none.
+    Each fact is scanned once, into totals per day or month that all slicers share.
+    """
+    books, folder = open_books(spark, data_dir).with_unknown("branch_id", "account_id"), new_folder(spark, "slices")
+    in_real_month = books.budget.where(F.col("month").between(1, 12))
+    totals = (
+        books.actuals.groupBy("account_id", "posting_date", "year", "month").agg(F.sum("amount").alias("amount")),
+        in_real_month.groupBy("account_id", "year", "month").agg(F.sum("budget_amount").alias("budget_amount")),
+        open_members(spark, data_dir).groupBy("signup_date").agg(F.sum("total_revenue").alias("total_revenue")),
+    )
+    actuals, budget, signups = run_together(spark, (partial(materialize, rows, folder) for rows in totals))
+    models = {"bank": bank.bank_model(replace(books, actuals=actuals, budget=budget)), "gym": gym.gym_model(signups)}
+    slices = (partial(_by_label, name, model, slicer) for name, model in models.items() for slicer in SLICERS[name])
+    return union_all(run_together(spark, slices))
+
+
+def _by_label(name: str, model: Model, slicer: str) -> DataFrame:
+    revenue = model.measures[REVENUE_MEASURES[name]]
+    measures = {
+        "revenue": revenue,
+        "revenue_ytd": revenue.shifted(Shift.YEAR_TO_DATE),
+        "revenue_pm": revenue.shifted(Shift.PRIOR_MONTH),
+        "revenue_py": revenue.shifted(Shift.PRIOR_YEAR),
+    }
+    if "revenue_budget" in model.measures:
+        measures["revenue_budget"] = "revenue_budget"
+    labels = evaluate(model, measures | {"days": count_rows(CALENDAR)}, by=[slicer]).where(F.col("days") > 0)
+    named = F.lit(name).alias("model"), F.lit(slicer).alias("slicer"), F.col(slicer).cast("string").alias("label")
+    return labels.select(*named, *measures)
+
+
 def _lengthen(wide: DataFrame, model: str, by: Sequence[str]) -> DataFrame:
     def figure(name: str, data_type: str) -> dict[str, object]:
         value, text = (F.lit(None), F.col(name)) if data_type == "string" else (F.col(name), F.lit(None))

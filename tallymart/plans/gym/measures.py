@@ -15,7 +15,7 @@ from tallymart.functions.labels import percent_label
 from tallymart.functions.numeric import or_zero, percent
 from tallymart.measures import Measure, Model, Shift, count_rows, daily_average, formula, mean, selected_value, total
 from tallymart.measures.periods import dated
-from tallymart.plans.gym.members import ACTIVE, CALENDAR_SPAN, CHURNED, HIGH_RISK, MEDIUM_RISK, open_members
+from tallymart.plans.gym.members import ACTIVE, CHURNED, HIGH_RISK, MEDIUM_RISK, open_members
 
 FACT = "members"
 DATE_ROLES = ("signup_date", "churn_date")
@@ -122,7 +122,7 @@ MEASURES: dict[str, Measure] = {
 }
 
 
-def gym_model(members: DataFrame, calendar: MonthSpan = CALENDAR_SPAN) -> Model:
+def gym_model(members: DataFrame, calendar: MonthSpan | None = None) -> Model:
     """The measures over these enriched members, any column of which can be grouped and filtered by."""
 
     def read(fact: str, date_role: str, columns: Sequence[str]) -> DataFrame:
@@ -131,6 +131,6 @@ def gym_model(members: DataFrame, calendar: MonthSpan = CALENDAR_SPAN) -> Model:
     return Model(members.sparkSession, MEASURES, members.columns, DATE_ROLES, calendar, read)
 
 
-def open_gym_model(spark: SparkSession, data_dir: str | None = None, calendar: MonthSpan = CALENDAR_SPAN) -> Model:
+def open_gym_model(spark: SparkSession, data_dir: str | None = None, calendar: MonthSpan | None = None) -> Model:
     """The measures over a location."""
     return gym_model(open_members(spark, data_dir), calendar)

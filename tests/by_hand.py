@@ -23,6 +23,11 @@ def days_between(first: date, last: date) -> list[date]:
     return [first + timedelta(n) for n in range((last - first).days + 1)]
 
 
+def whole_years(days: list[date | None]) -> list[date]:
+    years = sorted({day.year for day in days if day})
+    return [day for year in years for day in days_between(date(year, 1, 1), date(year, 12, 31))]
+
+
 def months_back(day: date, months: int, keep_month_end: bool = True) -> date:
     year, month = divmod(day.year * 12 + day.month - 1 - months, 12)
     length = calendar.monthrange(year, month + 1)[1]
@@ -48,6 +53,9 @@ class View:
     def rows(self, fact: str) -> list[dict]:
         tests = [(name, values) for name, values in self.allowed.items() if name not in DATE_PARTS]
         matching = (row for row in self.facts[fact] if all(row.get(name) in values for name, values in tests))
+        if fact == "budget":
+            months = {(day.year, day.month) for day in self.period()}
+            return [row for row in matching if (row["budget_year"], row["budget_month"]) in months]
         return [row for row in matching if self.shows(row[self.role])]
 
     def pin(self, **values) -> "View":
@@ -64,15 +72,17 @@ class View:
 
     def _moved(self, days_for) -> "View":
         period = self.period()
-        return replace(self, days=frozenset(days_for(period) if period else ()) & set(self.calendar))
+        return replace(self, days=frozenset(days_for(period) if period else ()))
 
     def ytd(self) -> "View":
         return self._moved(lambda days: days_between(date(days[-1].year, 1, 1), days[-1]))
 
     def prior_year(self) -> "View":
-        return self._moved(
-            lambda days: [d for day in days for d in days_between(months_back(day, 12, False), months_back(day, 12))]
-        )
+        def year_before(days):
+            earlier, own = days_between(days[0] - timedelta(366), days[-1]), set(days)
+            return [day for day in earlier if months_back(day, -12, keep_month_end=False) in own]
+
+        return self._moved(year_before)
 
     def prior_month(self) -> "View":
         def month_before(days):
@@ -129,7 +139,7 @@ def bank_view(data_dir: str) -> View:
     }
     for line in facts["budget"]:
         line.update(amount=line["budget_amount"], posting_date=date(line["budget_year"], line["budget_month"], 1))
-    return View(facts, days_between(date(2022, 1, 1), date(2024, 12, 31)), "posting_date")
+    return View(facts, whole_years([row["posting_date"] for rows in facts.values() for row in rows]), "posting_date")
 
 
 def bank_measures(view: View) -> dict:
@@ -189,7 +199,8 @@ def gym_view(data_dir: str) -> View:
         row["risk_tier"] = "High Risk" if risk > 5 else "Medium Risk" if risk > 2 else "Low Risk"
         fee, tenure = row["monthly_fee"], row["tenure_months"]
         row["paid"] = None if None in (fee, tenure) else fee * tenure
-    return View({"members": members}, days_between(date(2023, 10, 1), date(2025, 4, 30)), "signup_date")
+    days = [row[role] for row in members for role in ("signup_date", "churn_date")]
+    return View({"members": members}, whole_years(days), "signup_date")
 
 
 def gym_measures(view: View) -> dict:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymart.functions.blanks import share_pct
+from tallymart.functions.dates import MonthSpan
 from tallymart.measures import Shift, evaluate, formula
 from tallymart.plans.bank import measures as bank
 from tallymart.plans.catalog import evaluate_measures
@@ -15,6 +16,8 @@ from tallymart.plans.gym import measures as gym
 from tests import by_hand
 from tests.awkward import write_awkward_feeds
 from tests.compare import plan_of, rows_of
+from tests.feedfiles import records, write_feeds
+from tests.test_bank import books, budget_line, posting
 
 BY_HAND = {"bank": (by_hand.bank_view, by_hand.bank_measures), "gym": (by_hand.gym_view, by_hand.gym_measures)}
 MODELS = {"bank": bank.open_bank_model, "gym": gym.open_gym_model}
@@ -89,6 +92,53 @@ def test_measures_match_brute_force(spark, feeds, model, by, filters, role):
         assert_as_by_hand(model, view, {name: row.pop(name) for name in by}, row)
 
 
+def test_time_shifts_follow_the_facts_into_any_year(spark, tmp_path):
+    amounts = {"2021-11-30": 5, "2021-12-01": 3, "2025-01-31": 40, "2025-12-31": 20, "2026-01-01": 10}
+    model = bank.open_bank_model(spark, books(tmp_path, [posting(*row) for row in amounts.items()]))
+    found = evaluate(model, ["revenue", "revenue_ytd", "revenue_pm", "revenue_py", "year_label"], ["year_month"])
+    assert rows_of(found.where("revenue IS NOT NULL")) == [
+        ("2021-11", 5, 5, None, None, "FY2021"),
+        ("2021-12", 3, 8, 5, None, "FY2021"),
+        ("2025-01", 40, 40, None, None, "FY2025"),
+        ("2025-12", 20, 60, None, None, "FY2025"),
+        ("2026-01", 10, 10, 20, 40, "FY2026"),
+    ]
+
+
+def test_a_fall_from_the_month_before_is_shown_as_a_fall(spark, tmp_path):
+    signups = [(day,) for day in ("2021-07-01", "2021-07-02", "2021-07-03", "2021-08-01", "2026-01-01")]
+    feeds = write_feeds(tmp_path, gym_members=records("signup_date", *signups, member_id="M", is_churned="Yes"))
+    found = evaluate(gym.open_gym_model(spark, feeds), ["churn_mom_change", "ytd_churned"], ["year_month"])
+    expected = [("2021-07", 3, 3), ("2021-08", -2, 4), ("2021-09", -1, 4), ("2026-01", 1, 1), ("2026-02", -1, 1)]
+    assert rows_of(found.where("churn_mom_change IS NOT NULL")) == expected
+
+
+def test_a_calendar_limits_shifted_and_unshifted_measures_alike(spark, tmp_path):
+    feeds = books(tmp_path, [posting(f"2024-0{month}-15", 10**month) for month in (1, 2, 3, 4)])
+    found = evaluate_measures(spark, feeds, ["revenue", "revenue_ytd"], [], calendar=MonthSpan("2024-02", "2024-03"))
+    assert rows_of(found, "measure", "value") == [("revenue", 1100), ("revenue_ytd", 1100)]
+
+
+def test_days_see_the_whole_budget_of_each_month_they_touch(spark, tmp_path):
+    # 1 April 2024 is a Monday and 1 June a Saturday.
+    feeds = books(tmp_path, budget=[budget_line("2024-04", 100), budget_line("2024-06", 20)])
+    model = bank.open_bank_model(spark, feeds)
+    assert [row.total_budget for row in evaluate(model, ["total_budget"], ["day_of_week"]).collect()] == [120] * 7
+    assert rows_of(evaluate(model, ["total_budget"], ["is_weekend"])) == [(False, 120), (True, 120)]
+    days = {"date": [date(2024, 4, 17), date(2024, 4, 18), date(2024, 5, 1)]}
+    assert rows_of(evaluate(model, ["total_budget"], filters=days)) == [(100,)]
+
+
+def test_calendar_labels_group_and_filter(spark, tmp_path):
+    feeds = books(tmp_path / "bank", [posting("2023-05-01", 1), posting("2024-05-01", 2), posting("2024-06-01", 4)])
+    filters = {"fiscal_year": "FY2024", "month_name": "May"}
+    found = evaluate(bank.open_bank_model(spark, feeds), ["revenue", "revenue_py"], ["fiscal_quarter"], filters)
+    assert rows_of(found) == [("FY2024 Q2", 2, 1)]
+    feeds = write_feeds(tmp_path / "gym", gym_members=[{"member_id": "M", "signup_date": "2024-08-01"}])
+    found = evaluate(gym.open_gym_model(spark, feeds), ["total_members"], ["quarter_label", "month_name"])
+    assert rows_of(found) == [("Q3 2024", "August", 1)]
+
+
 def test_pinned_measure_alone_repeats_on_every_row_of_its_pinned_column(spark, feeds):
     model = bank.open_bank_model(spark, feeds)
     whole = evaluate(model, ["revenue"]).first().revenue
