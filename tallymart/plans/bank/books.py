@@ -125,8 +125,13 @@ def read_star(spark: SparkSession, location: str) -> Books:
     )
 
 
-def open_books(spark: SparkSession, data_dir: str | None) -> Books:
-    """The complete fact rows of a location. The facts have no key, so repeated rows all count."""
+def read_books(spark: SparkSession, data_dir: str | None) -> Books:
+    """All rows of a location, which holds either the feeds or a star or model."""
     location = resolve_data_dir(spark, data_dir)
     read = read_star if schema.FACT_ACTUAL.exists(spark, location) else read_feeds
-    return read(spark, location).complete()
+    return read(spark, location)
+
+
+def open_books(spark: SparkSession, data_dir: str | None) -> Books:
+    """The complete fact rows of a location. The facts have no key, so repeated rows all count."""
+    return read_books(spark, data_dir).complete()

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymart.functions.dates import year_month
+from tallymart.functions.dates import MonthSpan, year_month
 from tallymart.measures import evaluate
 from tallymart.operators.dedupe import first_per_key
 from tallymart.plans.bank import schema
@@ -89,15 +89,18 @@ def ingest_branches(spark: SparkSession, delivery: str, model: str | None = None
     return _ingest_dimension(spark, delivery, BRANCH_SHEETS, schema.DIM_BRANCH, model)
 
 
-def refresh_model(spark: SparkSession, delivery: str, model: str | None = None) -> DataFrame:
+def refresh_model(
+    spark: SparkSession, delivery: str, model: str | None = None, span: MonthSpan = schema.CALENDAR_SPAN
+) -> DataFrame:
     """Replace the whole model from a delivery, and return its headline measures per year and region.
 
-    Rows of unknown branches appear under a null region, so the totals still match the files. Afterwards every
-    bank report can be run on `model`.
+    Rows of unknown branches appear under a null region, so the totals still match the files. `span` is that
+    of dim_date. Afterwards the bank's reports and statements can be run on `model`. The planning jobs cannot, as
+    the sheets hold no planning drivers.
     """
     location = model or new_folder(spark, "bank-model")
     jobs = (ingest_actuals, ingest_budget, ingest_accounts, ingest_branches)
     loads = [partial(job, spark, delivery, location) for job in jobs]
-    run_together(spark, [*loads, partial(schema.DIM_DATE.replace, calendar_rows(spark), location)])
+    run_together(spark, [*loads, partial(schema.DIM_DATE.replace, calendar_rows(spark, span), location)])
     books = read_star(spark, location).complete().with_unknown("branch_id", "account_id")
     return evaluate(bank_model(books), HEADLINE_MEASURES, by=["year", "region"])

@@ -1,5 +1,7 @@
 """Loading the bank's star from its typed feeds, and exporting its postings."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,12 +13,12 @@ from tallymart.operators.calendar import days, with_daily_count
 from tallymart.operators.frames import union_all
 from tallymart.operators.joins import look_up
 from tallymart.plans.bank import schema
-from tallymart.plans.bank.books import Books, open_books, read_feeds
+from tallymart.plans.bank.books import Books, open_books, read_books, read_feeds
 from tallymart.plans.bank.schema import CALENDAR_SPAN, REPORT_YEAR
+from tallymart.session import run_together
 from tallymart.sources.exports import read_csv, write_csv
-from tallymart.sources.feeds import BANK_ACTUALS
-from tallymart.sources.storage import child, new_folder, resolve_data_dir
-from tallymart.sources.tables import Table, replace_tables
+from tallymart.sources.storage import child, computed_once, new_folder, resolve_data_dir
+from tallymart.sources.tables import Table
 
 LOADED = "loaded"
 
@@ -50,8 +52,8 @@ def calendar_rows(spark: SparkSession, span: MonthSpan = CALENDAR_SPAN) -> DataF
 def calendar_with_postings(
     spark: SparkSession, data_dir: str | None = None, span: MonthSpan = CALENDAR_SPAN
 ) -> DataFrame:
-    """The bank's calendar, with the number of feed rows posted on each day, usable or not."""
-    postings = BANK_ACTUALS.read(spark, data_dir)
+    """The bank's calendar, with the number of the location's rows posted on each day, usable or not."""
+    postings = read_books(spark, data_dir).actuals
     return with_daily_count(calendar_rows(spark, span), "date_key", span, postings, "posting_date", "actual_rows")
 
 
@@ -70,6 +72,12 @@ def _with_outcome(rows: DataFrame, table: Table, books: Books, in_calendar: Colu
     return rows.withColumn("outcome", outcome)
 
 
+def _store_fact(rows: DataFrame, fact: Table, quarantine: Table, location: str) -> None:
+    with computed_once(rows.select(*quarantine.schema.names)) as judged:
+        fact.replace(judged.where(F.col("outcome") == LOADED), location)
+        quarantine.replace(judged.where(F.col("outcome") != LOADED), location)
+
+
 def load_star(
     spark: SparkSession, data_dir: str | None = None, star: str | None = None, span: MonthSpan = CALENDAR_SPAN
 ) -> DataFrame:
@@ -83,17 +91,16 @@ def load_star(
     location = star or new_folder(spark, "bank-star")
     actuals = _with_outcome(books.actuals, schema.FACT_ACTUAL, books, span.holds("posting_date"))
     budget = _with_outcome(books.budget, schema.FACT_BUDGET, books, F.lit(True))
-    is_loaded = F.col("outcome") == LOADED
-    contents = {
-        schema.FACT_ACTUAL: actuals.where(is_loaded),
-        REFUSED_ACTUALS: actuals.where(~is_loaded),
-        schema.FACT_BUDGET: budget.where(is_loaded),
-        REFUSED_BUDGET: budget.where(~is_loaded),
-        schema.DIM_ACCOUNT: books.accounts,
-        schema.DIM_BRANCH: books.branches,
-        schema.DIM_DATE: calendar_rows(spark, span),
-    }
-    replace_tables(contents, location)
+    run_together(
+        spark,
+        [
+            partial(_store_fact, actuals, schema.FACT_ACTUAL, REFUSED_ACTUALS, location),
+            partial(_store_fact, budget, schema.FACT_BUDGET, REFUSED_BUDGET, location),
+            partial(schema.DIM_ACCOUNT.replace, books.accounts, location),
+            partial(schema.DIM_BRANCH.replace, books.branches, location),
+            partial(schema.DIM_DATE.replace, calendar_rows(spark, span), location),
+        ],
+    )
 
     def accounted(fact: Table, quarantine: Table, amount: str) -> DataFrame:
         loaded = fact.read(spark, location).withColumn("outcome", F.lit(LOADED))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymart.functions.dates import MonthSpan
 from tallymart.operators import constraints
 from tallymart.operators.calendar import days
 from tallymart.operators.constraints import ForeignKey
@@ -98,15 +99,18 @@ def duplicate_keys(spark: SparkSession, data_dir: str | None = None) -> DataFram
     )
 
 
-def orphans(spark: SparkSession, data_dir: str | None = None) -> DataFrame:
-    """For each foreign key of the bank and company feeds, how many rows and values point at nothing."""
+def orphans(spark: SparkSession, data_dir: str | None = None, span: MonthSpan = bank.CALENDAR_SPAN) -> DataFrame:
+    """For each foreign key of the bank and company feeds, how many rows and values point at nothing.
+
+    A posting's date points at the bank's calendar, which covers `span`.
+    """
     location = resolve_data_dir(spark, data_dir)
     master_data = feeds.MASTER_DATA.read(spark, location)
     used = {name for link in FOREIGN_KEYS for name in (link.table, link.parent)}
     tables = {
         **{feed.name: feed.read(spark, location) for feed in feeds.FEEDS if feed.name in used},
         **{table.name: master_rows(master_data, table) for table in company.MASTER_DIMENSIONS},
-        "bank_calendar": days(spark, bank.CALENDAR_SPAN),
+        "bank_calendar": days(spark, span),
     }
     return constraints.orphan_counts(tables, FOREIGN_KEYS)
 

@@ -3,7 +3,6 @@
 A delivery is either a folder of UTF-8 files or the archive of such a folder, the `landing_lines` feed. Both
 are read as lines (file_name, line_no, line_text). Lines rather than Spark's CSV reader are the starting point
 because each file may order its columns differently, and because a rejected line is kept as it was written.
-A folder may also hold .xlsx workbooks, whose sheets then count as if they had been exported.
 """
 
 from collections.abc import Callable
@@ -18,9 +17,8 @@ from tallymart.functions.parsing import parse_cell
 from tallymart.operators.frames import each_of
 from tallymart.operators.joins import look_up
 from tallymart.sources.feeds import LANDING_LINES
-from tallymart.sources.storage import materialize, new_folder, resolve_data_dir, scratch_folder
-from tallymart.sources.tables import Table, replace_tables
-from tallymart.sources.workbooks import find_workbooks, sheet_lines
+from tallymart.sources.storage import computed_once, materialize, new_folder, resolve_data_dir, scratch_folder
+from tallymart.sources.tables import Table
 
 LINE_COLUMNS = ("file_name", "line_no", "line_text")
 QUARANTINE_COLUMNS = f"{LANDING_LINES.columns}, reason string"
@@ -65,9 +63,11 @@ def ingest(
     location = location or new_folder(spark, "model")
     with scratch_folder(spark) as scratch:
         cells = read_cells(spark, source, layout, scratch)
-        lines = check(cells) if check else check_lines(cells, layout)
-        rows = finish(accepted(lines)) if finish else accepted(lines)
-        replace_tables({table: rows, quarantine_of(table): rejected(lines)}, location)
+        checked = check(cells) if check else check_lines(cells, layout)
+        text_if_rejected = F.when(F.col("outcome") == REJECTED, F.col("line_text"))
+        with computed_once(checked.withColumn("line_text", text_if_rejected)) as lines:
+            table.replace(finish(accepted(lines)) if finish else accepted(lines), location)
+            quarantine_of(table).replace(rejected(lines), location)
     return table.read(spark, location)
 
 
@@ -82,8 +82,6 @@ def read_cells(spark: SparkSession, delivery: str, layout: Layout, scratch: str)
     else:
         files = spark.read.text(delivery, pathGlobFilter=f"{layout.prefix}*")
         lines = _numbered_lines(files, scratch) if layout.heading_lines else _plain_lines(files)
-        if layout.separator == "\t" and (workbooks := find_workbooks(spark, delivery)).inputFiles():
-            lines = lines.unionByName(materialize(sheet_lines(workbooks, layout.prefix), scratch))
     return _cells_by_header(lines, layout, scratch) if layout.column_name else cells_by_position(lines, layout)
 
 

@@ -11,6 +11,7 @@ from tallymart.functions.dates import MonthSpan
 from tallymart.plans.bank import dashboard, forecast, ingest, planning, reports, schema, sql, star, statements
 from tallymart.sources.deliveries import quarantine_of
 from tallymart.sources.exports import read_csv
+from tallymart.sources.feeds import BANK_ACTUALS, LANDING_LINES
 from tests.cases import STATEMENTS
 from tests.compare import assert_same, plan_of, rows_of, run_sql
 from tests.feedfiles import archived_files, feed_rows, write_feeds, write_files
@@ -92,6 +93,27 @@ def test_refresh_from_a_folder_of_files_replaces_the_earlier_model(spark, awkwar
     assert total == headlines.groupBy().sum("total_actual").first()[0]
 
 
+def test_a_model_has_the_calendar_that_it_is_given(spark, tmp_path):
+    model, span = str(tmp_path / "model"), MonthSpan("2027-02", "2027-02")
+    ingest.refresh_model(spark, write_files(tmp_path / "new", {"actual_1.csv": ["2027-02-03,B1,1,5"]}), model, span)
+    assert schema.DIM_DATE.read(spark, model).count() == 28
+    posted = star.calendar_with_postings(spark, model, span).where("actual_rows > 0")
+    assert rows_of(posted, "date_key") == [(date(2027, 2, 3),)]
+
+
+@pytest.mark.parametrize("load, feed", [(ingest.ingest_actuals, LANDING_LINES), (star.load_star, BANK_ACTUALS)])
+def test_a_table_and_its_quarantine_share_one_scan(spark, awkward, rows_scanned, load, feed):
+    scanned = rows_scanned(feed)
+    load(spark, awkward).collect()
+    assert scanned.value == len(feed_rows(awkward, feed.name))
+
+
+def test_income_lines_follow_the_labels_of_the_chart_of_accounts(spark, tmp_path):
+    feeds, lines = books(tmp_path, [posting("2024-01-01", 7)]), ("net_interest_income", "fee_income")
+    assert rows_of(statements.regional_scorecard(spark, feeds, interest_label="Trading"), *lines) == [(7, None)] * 2
+    assert rows_of(statements.regional_scorecard(spark, feeds, fee_label="Trading"), *lines) == [(None, 7)] * 2
+
+
 def test_quarantine_names_the_line_and_the_reason(spark, tmp_path):
     # The faulty lines are made up for the test.
     header = "period,year,month,branch_id,account_id,budget_amount"
@@ -160,6 +182,7 @@ def test_cards_are_signed_and_show_a_dash_for_nothing(spark, tmp_path):
     assert ("FY2024", "revenue", "$12.3M", "$10.0M", "+$2.3M", "+23.4%") in cards
     assert ("FY2024", "ebitda", "$7.3M", "$10.0M", "-$2.7M", "-26.6%") in cards
     assert ("FY2023", "revenue", "—", "—", "—", "—") in cards
+    assert ("FY2023", "ebitda", "-$1.0M", "—", "—", "—") in cards
 
 
 def test_forecast_recovers_level_season_and_growth_despite_a_closure(spark, tmp_path):
