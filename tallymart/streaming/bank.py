@@ -15,9 +15,10 @@ from tallymart.session import run_together
 from tallymart.sources import deliveries
 from tallymart.sources.deliveries import ACCEPTED, REJECTED, SKIPPED
 from tallymart.sources.feeds import BANK_ACTUALS
-from tallymart.sources.storage import new_folder, resolve_data_dir
+from tallymart.sources.storage import computed_once, new_folder, resolve_data_dir
 from tallymart.sources.tables import Table
 from tallymart.streaming.batches import CATCH_UP, Batch, Pace, run_stream
+from tallymart.streaming.upserts import UpsertTable
 
 
 def _by_batch(table: Table) -> Table:
@@ -34,12 +35,11 @@ FILE_TALLIES = _by_batch(
         total_amount decimal(28,2)""",
     )
 )
-BUDGET_TRACKING = Table(
+BUDGET_TRACKING = UpsertTable(
     "budget_tracking",
     """branch_id string, year_month string, category string, postings bigint, actual_amount decimal(28,2),
     budget_amount decimal(28,2), variance decimal(28,2)""",
     key=("branch_id", "year_month", "category"),
-    partition_by="year_month",
 )
 
 OUTCOMES = (ACCEPTED, REJECTED, SKIPPED)
@@ -47,24 +47,22 @@ CELL = ["branch_id", "year", "month", "category"]
 
 
 def _store_lines(batch: Batch) -> None:
-    lines, outcome = batch.rows.persist(), F.col("outcome")
-    tallies = lines.groupBy("file_name").agg(
-        *(F.count_if(outcome == name).alias(f"{name}_lines") for name in OUTCOMES),
-        sum_if(outcome == ACCEPTED, "amount").alias("total_amount"),
-    )
-    contents = {
-        STREAMED_ACTUALS: with_period(deliveries.accepted(lines)),
-        STREAMED_QUARANTINE: deliveries.rejected(lines),
-        FILE_TALLIES: tallies,
-    }
-    writes = (
-        partial(table.replace_partitions, rows.withColumn("load_batch", F.lit(batch.id)), batch.target)
-        for table, rows in contents.items()
-    )
-    try:
+    outcome, number = F.col("outcome"), F.lit(batch.id)
+    with computed_once(batch.rows) as lines:
+        tallies = lines.groupBy("file_name").agg(
+            *(F.count_if(outcome == name).alias(f"{name}_lines") for name in OUTCOMES),
+            sum_if(outcome == ACCEPTED, "amount").alias("total_amount"),
+        )
+        contents = {
+            STREAMED_ACTUALS: with_period(deliveries.accepted(lines)),
+            STREAMED_QUARANTINE: deliveries.rejected(lines),
+            FILE_TALLIES: tallies,
+        }
+        writes = (
+            partial(table.replace_partitions, rows.withColumn("load_batch", number), batch.target)
+            for table, rows in contents.items()
+        )
         run_together(batch.spark, writes)
-    finally:
-        lines.unpersist()
 
 
 def ingest_files(
@@ -97,7 +95,7 @@ def _against_budget(totals: DataFrame, books: Books) -> DataFrame:
         totals.join(books.branches, "branch_id", "left_semi")
         .join(budget.withColumnRenamed("budget", "budget_amount"), CELL, "left")
         .withColumns({"year_month": year_month_of(), "variance": F.col("actual_amount") - or_zero("budget_amount")})
-        .hint("rebalance", "year_month")
+        .hint("rebalance")
     )
 
 
@@ -110,7 +108,7 @@ def track_budget(
 ) -> DataFrame:
     """Keep each branch's actuals against budget current per month and category, and return the table.
 
-    The stream's state holds one running total per row of that table. A batch rewrites only the months that it
+    The stream's state holds one running total per row of that table. A batch writes only the rows that it
     has postings for, so a late posting revises its own month.
     """
     source = resolve_data_dir(spark, data_dir)
@@ -118,7 +116,7 @@ def track_budget(
 
     def store(batch: Batch) -> None:
         changed, current = batch.computed(), read_feeds(batch.spark, source).complete().within(span)
-        batch.upsert([BUDGET_TRACKING], lambda stage: stage(BUDGET_TRACKING, _against_budget(changed, current)))
+        BUDGET_TRACKING.upsert(_against_budget(changed, current), batch)
 
     postings = with_period(BANK_ACTUALS.stream(spark, source, pace.max_bytes_per_batch))
     books = replace(read_feeds(spark, source), actuals=postings).complete().within(span)
@@ -128,4 +126,4 @@ def track_budget(
         .agg(F.count("*").alias("postings"), F.sum("amount").alias("actual_amount"))
     )
     run_stream(totals, BUDGET_TRACKING.name, location, pace, store)
-    return BUDGET_TRACKING.read_or_empty(spark, location)
+    return BUDGET_TRACKING.read(spark, location)

@@ -1,18 +1,11 @@
-"""Running a stream batch by batch, with exactly-once upserts into plain Parquet tables."""
+"""Running a stream batch by batch."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallymart.operators.joins import join_null_safe
-from tallymart.session import run_together
-from tallymart.sources.storage import child, hadoop_path, materialize, scratch_folder
-from tallymart.sources.tables import Table
-
-Stage = Callable[[Table, DataFrame], DataFrame]
+from tallymart.sources.storage import child, materialize, scratch_folder
 
 
 @dataclass(frozen=True)
@@ -43,47 +36,6 @@ class Batch:
         """The rows computed in full and just once, as those of an aggregation must be for its state to commit."""
         return materialize(self.rows, self.scratch)
 
-    def upsert(self, tables: Sequence[Table], prepare: Callable[[Stage], object]) -> None:
-        """Upsert into the tables, rewriting only the partitions that the changes touch.
-
-        `prepare(stage)` hands each table's changed rows to `stage(table, rows)`, which returns them as stored.
-        A change replaces the row with its key, which must lie in the same partition.
-
-        Everything is staged before any table is changed. If the job stops while that is being published, the
-        repeated batch publishes it again, instead of working from tables that are half changed. If it stops
-        afterwards, `prepare` runs again and must then change nothing more.
-        """
-        staging = child(self.target, "_staging", f"{tables[0].name}-{self.id}")
-        changed, kept = child(staging, "changed"), child(staging, "kept")
-        file_system, folder = hadoop_path(self.spark, staging)
-        _, ready = hadoop_path(self.spark, child(staging, "_READY"))
-        is_first_attempt = not file_system.exists(folder)
-
-        def stage(table: Table, rows: DataFrame) -> DataFrame:
-            rows.write.parquet(table.path(changed), mode="overwrite")
-            changes = self.spark.read.schema(rows.schema).parquet(table.path(changed))
-            if table.exists(self.spark, self.target):
-                self._rows_to_keep(table, changes).write.parquet(table.path(kept), mode="overwrite")
-            return changes
-
-        def publish(table: Table) -> None:
-            changes = table.conform(self.spark.read.parquet(table.path(changed)))
-            table.replace_partitions(changes.unionByName(table.read_or_empty(self.spark, kept)), self.target)
-
-        if not file_system.exists(ready):
-            prepare(stage)
-            file_system.create(ready).close()
-        run_together(self.spark, (partial(publish, table) for table in tables))
-        if is_first_attempt:
-            file_system.delete(ready, False)
-            file_system.delete(folder, True)
-
-    def _rows_to_keep(self, table: Table, changes: DataFrame) -> DataFrame:
-        """The stored rows that share a partition with the changes but are not replaced by them."""
-        touched = [row[0] for row in changes.select(table.partition_by).distinct().collect()]
-        stored = table.read(self.spark, self.target).where(F.col(table.partition_by).isin(touched))
-        return join_null_safe(stored, changes.select(*table.key), table.key, "left_anti")
-
 
 def run_stream(stream: DataFrame, name: str, target: str, pace: Pace, handle: Callable[[Batch], None]) -> None:
     """Hand the stream to `handle` batch by batch, carrying on from the checkpoint `name` in the target."""

@@ -1,52 +1,46 @@
 """The company's orders and usage readings as they arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.functions.dates import month_index, month_start, year_month
 from tallymart.functions.numeric import money, percent
 from tallymart.operators.frames import each_of, union_all
+from tallymart.operators.key_ranges import near_keys
 from tallymart.plans.company import rules
+from tallymart.session import run_together
 from tallymart.sources.feeds import SAAS_SUBSCRIPTIONS, SAAS_USAGE, SALES_ORDERS
-from tallymart.sources.storage import new_folder, resolve_data_dir
-from tallymart.sources.tables import Table
-from tallymart.streaming.batches import CATCH_UP, Batch, Pace, Stage, run_stream
-
-# An order stays in the partition of the batch that first brought it, so a batch normally only adds its own.
-ORDERS = Table(
-    "orders",
-    f"{SALES_ORDERS.columns}, net_revenue decimal(24,2), is_otif boolean, load_batch bigint",
-    key=("so_key",),
-    partition_by="load_batch",
-)
-SUPPLIER_MONTHS = Table(
+from tallymart.sources.storage import materialize, new_folder, resolve_data_dir
+from tallymart.streaming.batches import CATCH_UP, Batch, Pace, run_stream
+from tallymart.streaming.upserts import UpsertTable
+
+ORDERS = UpsertTable("orders", f"{SALES_ORDERS.columns}, net_revenue decimal(24,2), is_otif boolean", key=("so_key",))
+SUPPLIER_MONTHS = UpsertTable(
     "supplier_otif",
     """supplier_key bigint, year_month string, total_orders bigint, otif_count bigint, otif_rate_pct double,
-    total_revenue decimal(28,2), order_year int""",
+    total_revenue decimal(28,2)""",
     key=("supplier_key", "year_month"),
-    partition_by="order_year",
 )
-USAGE_RISK = Table(
+USAGE_RISK = UpsertTable(
     "usage_risk",
     """subscription_key bigint, customer_id string, mrr decimal(12,2), year_month string,
-    feature_usage_score decimal(5,2), logins_last_30d int, support_tickets int, risk_level string, bucket int""",
+    feature_usage_score decimal(5,2), logins_last_30d int, support_tickets int, risk_level string""",
     key=("subscription_key",),
-    partition_by="bucket",
 )
-USAGE_RISK_BUCKETS = 16
 
 COUNTED_COLUMNS = ("supplier_key", "order_date", "net_revenue", "is_otif")
 
 
-def _winning_orders(arrivals: DataFrame, stored: DataFrame, batch_id: int) -> DataFrame:
+def _winning_orders(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
     """The batch's orders that are new, or that arrived before the stored version, which they hold as `displaced`."""
-    known = stored.select("so_key", F.struct("arrival_no", "load_batch", *COUNTED_COLUMNS).alias("displaced"))
+    known = stored.select("so_key", F.struct("arrival_no", *COUNTED_COLUMNS).alias("displaced"))
     return (
         rules.order_facts(arrivals)
         .join(known, "so_key", "left")
         .where(F.col("displaced").isNull() | (F.col("arrival_no") < F.col("displaced.arrival_no")))
-        .withColumn("load_batch", F.coalesce("displaced.load_batch", F.lit(batch_id)))
-        .select(*ORDERS.schema.names, "displaced")
+        .select(*arrivals.columns, "net_revenue", "is_otif", "displaced")
     )
 
 
@@ -65,7 +59,6 @@ def _revised_months(winners: DataFrame, stored: DataFrame) -> DataFrame:
         .select(
             "supplier_key",
             year_month("order_date").alias("year_month"),
-            F.year("order_date").alias("order_year"),
             sign.alias("total_orders"),
             F.when(F.col("is_otif"), sign).otherwise(0).alias("otif_count"),
             money(sign * F.col("net_revenue")).alias("total_revenue"),
@@ -74,7 +67,7 @@ def _revised_months(winners: DataFrame, stored: DataFrame) -> DataFrame:
     )
     return (
         union_all([movements, stored])
-        .groupBy("supplier_key", "year_month", "order_year")
+        .groupBy("supplier_key", "year_month")
         .agg(
             *(F.sum(name).alias(name) for name in ("total_orders", "otif_count", "total_revenue")),
             F.max("is_changed").alias("is_changed"),
@@ -85,11 +78,9 @@ def _revised_months(winners: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _store_orders(batch: Batch) -> None:
-    def prepare(stage: Stage) -> None:
-        winners = stage(ORDERS, _winning_orders(batch.rows, ORDERS.read_key_range(batch.rows, batch.target), batch.id))
-        stage(SUPPLIER_MONTHS, _revised_months(winners, SUPPLIER_MONTHS.read_or_empty(batch.spark, batch.target)))
-
-    batch.upsert([ORDERS, SUPPLIER_MONTHS], prepare)
+    winners = materialize(_winning_orders(batch.rows, ORDERS.read_before(batch, keys=batch.rows)), batch.scratch)
+    months = _revised_months(winners, SUPPLIER_MONTHS.read_before(batch))
+    run_together(batch.spark, [partial(ORDERS.upsert, winners, batch), partial(SUPPLIER_MONTHS.upsert, months, batch)])
 
 
 def track_otif(
@@ -104,7 +95,7 @@ def track_otif(
     feed = SALES_ORDERS.stream(spark, resolve_data_dir(spark, data_dir), pace.max_bytes_per_batch)
     run_stream(feed, SUPPLIER_MONTHS.name, location, pace, _store_orders)
     # A supplier month whose orders have all been displaced stays behind with a count of 0.
-    return SUPPLIER_MONTHS.read_or_empty(spark, location).where(F.col("total_orders") > 0).drop("order_year")
+    return SUPPLIER_MONTHS.read(spark, location).where(F.col("total_orders") > 0)
 
 
 def _with_risk(readings: DataFrame, subscriptions: DataFrame) -> DataFrame:
@@ -112,15 +103,8 @@ def _with_risk(readings: DataFrame, subscriptions: DataFrame) -> DataFrame:
     return (
         readings.select("subscription_key", "reading.*")
         .join(subscriptions.where(F.col("churn_date").isNull()), "subscription_key")
-        .withColumns(
-            {
-                "year_month": year_month(month_start(-F.col("staleness"))),
-                "risk_level": rules.usage_risk_level(),
-                "bucket": F.pmod(F.xxhash64("subscription_key"), F.lit(USAGE_RISK_BUCKETS)),
-            }
-        )
-        .transform(USAGE_RISK.conform)
-        .hint("rebalance", "bucket")
+        .withColumn("year_month", year_month(month_start(-F.col("staleness"))))
+        .withColumn("risk_level", rules.usage_risk_level())
     )
 
 
@@ -136,11 +120,12 @@ def track_usage_risk(
     location = target or new_folder(spark, "usage-stream")
 
     def store(batch: Batch) -> None:
-        current = _with_risk(batch.computed(), SAAS_SUBSCRIPTIONS.read(batch.spark, source))
-        batch.upsert([USAGE_RISK], lambda stage: stage(USAGE_RISK, current))
+        changed = batch.computed()
+        subscriptions = near_keys(SAAS_SUBSCRIPTIONS.read(batch.spark, source), changed, "subscription_key")
+        USAGE_RISK.upsert(_with_risk(changed, subscriptions).hint("rebalance"), batch)
 
     readings = SAAS_USAGE.with_defaults(SAAS_USAGE.stream(spark, source, pace.max_bytes_per_batch))
     reading = F.struct((-month_index("usage_date")).alias("staleness"), "usage_key", *rules.USAGE_COLUMNS)
     latest = readings.groupBy("subscription_key").agg(F.min(reading).alias("reading"))
     run_stream(latest, USAGE_RISK.name, location, pace, store)
-    return USAGE_RISK.read_or_empty(spark, location).drop("bucket")
+    return USAGE_RISK.read(spark, location)

@@ -14,8 +14,9 @@ from pyspark.errors import StreamingQueryException
 from tallymart.plans.bank.sql import INGESTED_ACTUALS
 from tallymart.sources import feeds
 from tallymart.sources.tables import Table
-from tallymart.streaming import bank, company, sql
-from tallymart.streaming.batches import Batch, Pace
+from tallymart.streaming import bank, company, sql, upserts
+from tallymart.streaming.batches import Pace
+from tallymart.streaming.upserts import UpsertTable
 from tests.cases import STATEMENTS
 from tests.compare import assert_same, rows_of, run_sql
 from tests.feedfiles import archived_files, feed_rows, feed_table, write_files
@@ -68,6 +69,7 @@ def test_shuffled_batches_and_a_stop_in_mid_write_change_nothing(spark, awkward,
     unwritten = (company.SUPPLIER_MONTHS, bank.FILE_TALLIES)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
         stop_after(patch, Table, "replace_partitions", lambda table: table in unwritten)
+        stop_after(patch, UpsertTable, "upsert", lambda table: table in unwritten)
         job(spark, source.location, target)
     source.deliver(rows[2::3])
 
@@ -85,12 +87,54 @@ def test_an_earlier_arrival_displaces_the_stored_order_exactly_once(spark, empty
     company.track_otif(spark, source.location, target)
     source.deliver([order(1, 1, "2024-01-02", None), order(9, 2, "2025-01-01", 7)])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
-        stop_after(patch, Batch, "upsert")
+        stop_after(patch, UpsertTable, "upsert")
         company.track_otif(spark, source.location, target)
 
     assert rows_of(company.track_otif(spark, source.location, target)) == [(None, "2024-01", 2, 0, 0.0, 10)]
     assert rows_of(company.ORDERS.read(spark, target), "so_key", "arrival_no") == [(1, 1), (2, 6)]
-    assert not list(Path(target, "_staging").iterdir())
+    assert sorted(entry.name for entry in Path(target).iterdir()) == ["_checkpoints", "orders", "supplier_otif"]
+
+
+@pytest.mark.parametrize(
+    "job, feed",
+    [
+        (bank.track_budget, feeds.BANK_ACTUALS),
+        (company.track_otif, feeds.SALES_ORDERS),
+        (company.track_usage_risk, feeds.SAAS_USAGE),
+    ],
+    ids=["budget", "orders", "usage"],
+)
+def test_a_small_batch_leaves_the_stored_files_alone_and_writes_only_its_own_rows(spark, sample, tmp_path, job, feed):
+    rows = feed_rows(sample, feed.name)
+    source, target = GrowingFeed(sample, feed, tmp_path / "feeds"), tmp_path / "target"
+    source.deliver(rows[:-20])
+    job(spark, source.location, str(target))
+    before = set(target.rglob("*.parquet"))
+    source.deliver(rows[-20:])
+
+    assert_same(job(spark, source.location, str(target)), run_sql(STATEMENTS[job], sample))
+    after = set(target.rglob("*.parquet"))
+    assert before < after
+    assert sum(pq.read_metadata(file).num_rows for file in after - before) <= 3 * 20
+
+
+@pytest.mark.parametrize("owner, method", [(Table, "replace"), (UpsertTable, "upsert")], ids=["during", "after"])
+def test_a_stop_around_a_compaction_loses_nothing(spark, awkward, tmp_path, monkeypatch, owner, method):
+    monkeypatch.setattr(upserts, "FEW_CHANGE_BYTES", 0)
+    monkeypatch.setattr(upserts, "COMPACTION_SHARE", 0)
+    rows = sorted(feed_rows(awkward, "sales_orders"), key=lambda row: -row["arrival_no"])
+    source, target = GrowingFeed(awkward, feeds.SALES_ORDERS, tmp_path / "feeds"), str(tmp_path / "target")
+    source.deliver(rows[0::3])
+    company.track_otif(spark, source.location, target)
+    source.deliver(rows[1::3])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
+        stop_after(patch, owner, method)
+        company.track_otif(spark, source.location, target)
+    source.deliver(rows[2::3])
+
+    assert_same(company.track_otif(spark, source.location, target), run_sql(sql.SUPPLIER_MONTHS, awkward))
+    assert company.ORDERS.read(spark, target).count() == len({row["so_key"] for row in rows})
+    assert spark.read.parquet(f"{target}/orders/changes").isEmpty()
 
 
 def test_files_landing_in_a_folder_are_each_ingested_once(spark, awkward, tmp_path):
