@@ -68,6 +68,13 @@ def duplicate_keys(table: str, rows: DataFrame, key: str) -> DataFrame:
     )
 
 
+def repeated_values(table: str, rows: DataFrame, column: str) -> DataFrame:
+    """One row with `repeated_values`: how many of the column's non-null values several rows hold."""
+    holders = rows.where(F.col(column).isNotNull()).groupBy(column).count()
+    repeated = F.count_if(F.col("count") > 1).alias("repeated_values")
+    return holders.agg(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), repeated)
+
+
 def disallowed_values(table: str, rows: DataFrame, rules: Mapping[str, Condition]) -> DataFrame:
     """Each non-null bad_value that fails its column's rule, with its row_count. One scan checks all rules."""
     findings = each_of(

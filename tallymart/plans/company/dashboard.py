@@ -8,28 +8,35 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymart.functions.dates import MonthSpan
 from tallymart.functions.labels import NO_VALUE, millions_label, number_label, percent_label, thousands_label
 from tallymart.functions.numeric import MONEY, money, or_zero
-from tallymart.operators.frames import each_of, union_all
+from tallymart.operators.frames import constant_rows, each_of, union_all
 from tallymart.plans.company import ledger, subscriptions, supply
+from tallymart.plans.company.mart import open_mart
+from tallymart.plans.company.rules import SNAPSHOTS, SnapshotPolicy
+from tallymart.plans.company.schema import CALENDAR_SPAN
 from tallymart.session import run_together
-from tallymart.sources.documents import read_document, write_document
-from tallymart.sources.storage import child, new_folder, resolve_data_dir
+from tallymart.sources.documents import read_records, write_document
+from tallymart.sources.storage import child, new_folder, scratch_folder
 
 
 class Section(NamedTuple):
+    """A report of the document. `options` are those of `publish_dashboard` that it takes."""
+
     name: str
-    report: Callable[[SparkSession, str], DataFrame]
+    report: Callable[..., DataFrame]
     control_column: str
+    options: tuple[str, ...] = ()
 
 
 SECTIONS = (
-    Section("churn_monthly", subscriptions.monthly_churn_rate, "total_mrr"),
-    Section("churn_cohort", subscriptions.cohort_retention, "active_customers"),
-    Section("churn_mrr", subscriptions.mrr_summary, "total_mrr"),
+    Section("churn_monthly", subscriptions.monthly_churn_rate, "total_mrr", ("policy",)),
+    Section("churn_cohort", subscriptions.cohort_retention, "active_customers", ("policy",)),
+    Section("churn_mrr", subscriptions.mrr_summary, "total_mrr", ("policy",)),
     Section("churn_reasons", subscriptions.churn_by_reason, "mrr_lost"),
-    Section("at_risk", subscriptions.at_risk_customers, "mrr"),
-    Section("mrr_by_segment", subscriptions.mrr_by_segment, "total_mrr"),
+    Section("at_risk", subscriptions.at_risk_customers, "mrr", ("policy",)),
+    Section("mrr_by_segment", subscriptions.mrr_by_segment, "total_mrr", ("policy",)),
     Section("pl_summary", ledger.pl_summary, "actual_signed"),
     Section("revenue_trend", ledger.revenue_trend, "revenue"),
     Section("finance_kpi", ledger.finance_kpi, "revenue"),
@@ -37,44 +44,61 @@ SECTIONS = (
     Section("otif", supply.otif_summary, "total_revenue"),
     Section("inventory", supply.inventory_health, "total_inv_value"),
     Section("sc_kpi", supply.supply_chain_kpi, "total_revenue"),
-    Section("revenue_category", supply.revenue_by_category, "revenue"),
+    Section("revenue_category", supply.revenue_by_category, "revenue", ("span",)),
 )
 
 
-def publish_dashboard(spark: SparkSession, data_dir: str | None = None, output: str | None = None) -> DataFrame:
+def publish_dashboard(
+    spark: SparkSession,
+    data_dir: str | None = None,
+    output: str | None = None,
+    policy: SnapshotPolicy = SNAPSHOTS,
+    span: MonthSpan = CALENDAR_SPAN,
+) -> DataFrame:
     """Run the 14 reports side by side and write them as one JSON document, replacing an earlier one.
 
-    Returns each section's record_count and control_total as read back from the document, to reconcile it with
-    the books. Without `output`, the document goes to a new folder under spark.checkpoint.dir.
+    `policy` sets the months of the subscription reports, and `span` those of the revenue by category. Returns each
+    section's record_count and control_total as read back from the document, to reconcile it with the books.
+    Without `output`, the document goes to a new folder under spark.checkpoint.dir.
     """
-    source = resolve_data_dir(spark, data_dir)
+    mart, options = open_mart(spark, data_dir), {"policy": policy, "span": span}
     path = output or child(new_folder(spark, "dashboard"), "dashboard.json")
-    reports = run_together(spark, (partial(section.report, spark, source) for section in SECTIONS))
-    generated_at = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%fZ")
-    sections = {section.name: rows for section, rows in zip(SECTIONS, reports)}
-    write_document(spark, path, sections, fields={"generated_at": generated_at})
-    return control_totals(spark, path)
+    with scratch_folder(spark) as scratch:
+        shared = mart.for_many_reports(scratch)
 
+        def plan(section: Section) -> tuple[str, DataFrame]:
+            return section.name, section.report(spark, shared, **{name: options[name] for name in section.options})
 
-def control_totals(spark: SparkSession, path: str) -> DataFrame:
-    """Per section of a published document: its number of records and the sum of its control column."""
-    schema = ", ".join(f"{name} array<struct<{control}: {MONEY}>>" for name, _, control in SECTIONS)
+        sections = dict(run_together(spark, (partial(plan, section) for section in SECTIONS)))
+        generated_at = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%fZ")
+        write_document(spark, path, sections, fields={"generated_at": generated_at})
+    return control_totals(spark, path)
 
-    def total(values: Column) -> Column:
-        return F.aggregate(values, money(F.lit(0)), lambda so_far, value: money(so_far + or_zero(value)))
 
-    return read_document(spark, path, schema).select(
-        each_of(
-            {"section": name, "record_count": F.size(name).cast("long"), "control_total": total(F.col(name)[control])}
-            for name, _, control in SECTIONS
-        )
+def control_totals(spark: SparkSession, path: str) -> DataFrame:
+    """Per section of a published document as it is now: its number of records and the sum of its control column."""
+
+    def control_value(section: Section) -> Column:
+        parsed = F.from_json("record", f"{section.control_column} {MONEY}", {"mode": "FAILFAST"})
+        return F.when(F.col("section") == section.name, parsed[section.control_column])
+
+    with scratch_folder(spark) as scratch:
+        records = read_records(spark, path, scratch).groupBy("section")
+        figures = records.agg(F.count("*"), or_zero(F.sum(F.coalesce(*map(control_value, SECTIONS))))).collect()
+    totals = {section.name: (0, 0) for section in SECTIONS} | {name: (count, total) for name, count, total in figures}
+    return constant_rows(
+        spark,
+        (
+            {"section": name, "record_count": count, "control_total": money(F.lit(total))}
+            for name, (count, total) in totals.items()
+        ),
     )
 
 
-def _latest_churn(spark: SparkSession, data_dir: str | None) -> DataFrame:
+def _latest_churn(spark: SparkSession, data_dir: str | None, policy: SnapshotPolicy) -> DataFrame:
     """One row: the churn rate that ends the monthly report, that is of the last tier in the last month."""
     position = F.struct("year_month", F.col("tier").isNull(), "tier")
-    report = subscriptions.monthly_churn_rate(spark, data_dir)
+    report = subscriptions.monthly_churn_rate(spark, data_dir, policy)
     return report.agg(F.max(F.struct(position, "churn_rate_pct"))["churn_rate_pct"].alias("churn_rate_pct"))
 
 
@@ -83,7 +107,7 @@ def _graded(kpi: str, figure: str, test: Callable[[Column], Column], passed: str
     return {"kpi": kpi, "kpi_value": F.col(figure), "status": F.when(test(or_zero(figure)), passed).otherwise(failed)}
 
 
-def kpi_status(spark: SparkSession, data_dir: str | None = None) -> DataFrame:
+def kpi_status(spark: SparkSession, data_dir: str | None = None, policy: SnapshotPolicy = SNAPSHOTS) -> DataFrame:
     """The six headline percentages that have a target, each with its traffic light."""
     churn = [_graded("latest_churn_rate", "churn_rate_pct", lambda pct: pct <= 15, "green", "red")]
     finance = [
@@ -97,7 +121,7 @@ def kpi_status(spark: SparkSession, data_dir: str | None = None) -> DataFrame:
     ]
     return union_all(
         [
-            _latest_churn(spark, data_dir).select(each_of(churn)),
+            _latest_churn(spark, data_dir, policy).select(each_of(churn)),
             ledger.finance_kpi(spark, data_dir).select(each_of(finance)),
             supply.supply_chain_kpi(spark, data_dir).select(each_of(orders)),
         ]
@@ -110,7 +134,7 @@ def _cards(page: str, figures: DataFrame, texts: dict[str, Column]) -> DataFrame
     )
 
 
-def kpi_cards(spark: SparkSession, data_dir: str | None = None) -> DataFrame:
+def kpi_cards(spark: SparkSession, data_dir: str | None = None, policy: SnapshotPolicy = SNAPSHOTS) -> DataFrame:
     """The text of the headline cards on the churn, finance and supply pages; a dash where there is no figure."""
     recurring = {
         "active_customers": number_label("active_customers"),
@@ -119,6 +143,7 @@ def kpi_cards(spark: SparkSession, data_dir: str | None = None) -> DataFrame:
         "avg_engagement": percent_label("avg_engagement"),
         "avg_tenure": number_label("avg_tenure_months", 1, " mo"),
     }
+    churn = {"latest_churn_rate": percent_label("churn_rate_pct")}
     finance = {
         **{name: millions_label(name, 2) for name in ("revenue", "gross_profit", "ebitda")},
         **{name: percent_label(f"{name}_pct") for name in ("gp_margin", "ebitda_margin")},
@@ -130,8 +155,8 @@ def kpi_cards(spark: SparkSession, data_dir: str | None = None) -> DataFrame:
     }
     return union_all(
         [
-            _cards("churn", subscriptions.mrr_summary(spark, data_dir), recurring),
-            _cards("churn", _latest_churn(spark, data_dir), {"latest_churn_rate": percent_label("churn_rate_pct")}),
+            _cards("churn", subscriptions.mrr_summary(spark, data_dir, policy), recurring),
+            _cards("churn", _latest_churn(spark, data_dir, policy), churn),
             _cards("finance", ledger.finance_kpi(spark, data_dir), finance),
             _cards("supply", supply.supply_chain_kpi(spark, data_dir), orders),
         ]

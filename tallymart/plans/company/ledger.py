@@ -11,7 +11,7 @@ from tallymart.functions.numeric import money, money_or_zero, or_zero, percent,
 from tallymart.operators.grids import fill_grid
 from tallymart.operators.joins import look_up
 from tallymart.operators.stars import roll_up
-from tallymart.plans.company.mart import Mart, open_mart
+from tallymart.plans.company.mart import Mart, Source, open_mart
 from tallymart.plans.company.schema import DIM_ACCOUNTS, DIM_COST_CENTERS
 
 ACTUAL, BUDGET = "Actual", "Budget"
@@ -51,7 +51,7 @@ def _pl_lines(mart: Mart, ledger: DataFrame) -> DataFrame:
     )
 
 
-def pl_summary(spark: SparkSession, data_dir: str | None = None) -> DataFrame:
+def pl_summary(spark: SparkSession, data_dir: Source = None) -> DataFrame:
     """Signed actual against budget for every profit-and-loss line and fiscal period; a positive variance is good.
 
     Budgets belong to a pl_line as a whole, so a line that is displayed in two places shows its budget twice.
@@ -61,18 +61,18 @@ def pl_summary(spark: SparkSession, data_dir: str | None = None) -> DataFrame:
     return lines.orderBy("fiscal_period", F.asc_nulls_last("display_order"), *PL_LINE_COLUMNS[:-1])
 
 
-def latest_period_flags(spark: SparkSession, data_dir: str | None = None) -> DataFrame:
+def latest_period_flags(spark: SparkSession, data_dir: Source = None) -> DataFrame:
     """The profit-and-loss lines of the latest period with actuals, each flagged against its budget in two ways.
 
     flag_signed reads the signed variance, where more is always better. flag_as_displayed is the dashboard's
     convention, which takes a variance of at most 0 as favorable on every line that is not revenue.
     """
     mart = open_mart(spark, data_dir)
-    period = mart.latest_period(ACTUAL, mart.dimension(DIM_ACCOUNTS).rows)
+    _, lines = mart.latest_period(ACTUAL, mart.dimension(DIM_ACCOUNTS).rows)
     variance = F.col("variance")
     as_displayed = F.when(F.col("account_type") == "Revenue", variance >= 0).otherwise(variance <= 0)
     return (
-        _pl_lines(mart, mart.ledger().where(F.col("fiscal_period") == period))
+        _pl_lines(mart, lines)
         .select(
             "fiscal_period",
             *PL_LINE_COLUMNS,
@@ -90,14 +90,14 @@ def _verdict(is_favorable: Column) -> Column:
     return F.when(is_favorable, "Favorable").otherwise("Unfavorable")
 
 
-def revenue_trend(spark: SparkSession, data_dir: str | None = None) -> DataFrame:
+def revenue_trend(spark: SparkSession, data_dir: Source = None) -> DataFrame:
     """Revenue per fiscal period and scenario."""
     revenue = _lines_of_type(open_mart(spark, data_dir), "Revenue")
     totals = revenue.groupBy("fiscal_period", "scenario").agg(money(F.sum("amount_usd")).alias("revenue"))
     return totals.orderBy("fiscal_period", "scenario")
 
 
-def revenue_vs_budget(spark: SparkSession, data_dir: str | None = None, periods: int = 8) -> DataFrame:
+def revenue_vs_budget(spark: SparkSession, data_dir: Source = None, periods: int = 8) -> DataFrame:
     """Actual and budget revenue side by side for the latest periods that have actuals, newest first."""
     return (
         _lines_of_type(open_mart(spark, data_dir), "Revenue")
@@ -112,15 +112,15 @@ def revenue_vs_budget(spark: SparkSession, data_dir: str | None = None, periods:
     )
 
 
-def finance_kpi(spark: SparkSession, data_dir: str | None = None) -> DataFrame:
+def finance_kpi(spark: SparkSession, data_dir: Source = None) -> DataFrame:
     """One row: revenue, gross profit and EBITDA of the latest period with actuals, and their margins.
 
     An account type without entries is null rather than 0, so that half-loaded books show no margin.
     """
     mart = open_mart(spark, data_dir)
-    period = mart.latest_period(ACTUAL)
-    lines = mart.ledger().where((F.col("scenario") == ACTUAL) & (F.col("fiscal_period") == period))
-    by_type = roll_up(lines, [mart.dimension(DIM_ACCOUNTS)], ["account_type"], amount="amount_usd")
+    period, lines = mart.latest_period(ACTUAL)
+    actuals = lines.where(F.col("scenario") == ACTUAL)
+    by_type = roll_up(actuals, [mart.dimension(DIM_ACCOUNTS)], ["account_type"], amount="amount_usd")
     types = {"revenue": "Revenue", "cogs": "COGS", "opex": "OpEx"}
     totals = by_type.agg(
         *(money(sum_if(F.col("account_type") == kind, "amount")).alias(name) for name, kind in types.items())
@@ -142,14 +142,14 @@ def _opex_totals(mart: Mart, by: list[str], **sums: Column | str) -> DataFrame:
     return roll_up(_lines_of_type(mart, "OpEx"), [mart.dimension(DIM_COST_CENTERS)], by, **sums)
 
 
-def opex_by_department(spark: SparkSession, data_dir: str | None = None) -> DataFrame:
+def opex_by_department(spark: SparkSession, data_dir: Source = None) -> DataFrame:
     """Operating expenses per department, fiscal period and scenario."""
     totals = _opex_totals(open_mart(spark, data_dir), ["department", "fiscal_period", "scenario"], amount="amount_usd")
     ordered = totals.orderBy("fiscal_period", F.asc_nulls_last("department"), "scenario")
     return ordered.withColumn("amount", money("amount"))
 
 
-def department_vs_budget(spark: SparkSession, data_dir: str | None = None, periods: int = 4) -> DataFrame:
+def department_vs_budget(spark: SparkSession, data_dir: Source = None, periods: int = 4) -> DataFrame:
     """Each department's operating expenses against budget over the latest periods with entries of any scenario."""
     totals = _opex_totals(
         open_mart(spark, data_dir),

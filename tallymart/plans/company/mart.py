@@ -6,6 +6,8 @@ the partitions prune, so that is the place to run many reports over large data.
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,11 +16,17 @@ from tallymart.functions.dates import date_key, date_of_key, fiscal_period
 from tallymart.operators.joins import look_up
 from tallymart.operators.stars import Dimension
 from tallymart.plans.company import rules, schema
+from tallymart.session import run_together
 from tallymart.sources import feeds
-from tallymart.sources.storage import resolve_data_dir
+from tallymart.sources.storage import materialize, resolve_data_dir
 from tallymart.sources.tables import Table
 
+# What the reports read of a ledger line and of an order.
 LEDGER_COLUMNS = ("account_key", "cost_center_key", "amount_usd", "scenario")
+ORDER_COLUMNS = (
+    *("product_key", "supplier_key", "order_date", "is_otif", "is_on_time", "is_in_full"),
+    *("quantity", "net_revenue", "gross_profit", "return_qty", "return_amount"),
+)
 
 
 @dataclass(frozen=True)
@@ -32,39 +40,46 @@ class Mart(ABC):
 
     @abstractmethod
     def subscriptions(self) -> DataFrame:
-        """One row per subscription: its keys, mrr, signup_date, churn_date and churn_reason."""
+        """One row per subscription: its keys, own customer details, mrr, signup_date, churn_date and churn_reason."""
 
     @abstractmethod
-    def subscriptions_with_customer(self) -> DataFrame:
-        """`subscriptions`, with customer_id, full_name and country."""
-
-    @abstractmethod
-    def readings_in(self, month: DataFrame) -> DataFrame:
-        """At most one usage reading per subscription, for the month that starts on the one-row frame's `day`."""
+    def readings_in(self, month: date | None) -> DataFrame:
+        """At most one usage reading per subscription, for the month that starts on that day."""
 
     @abstractmethod
     def ledger(self) -> DataFrame:
         """Each ledger line once: LEDGER_COLUMNS and fiscal_period."""
 
     @abstractmethod
-    def latest_period(self, scenario: str, accounts: DataFrame | None = None) -> Column:
-        """The last fiscal period with ledger lines of the scenario, optionally on these accounts only."""
+    def latest_period(self, scenario: str, accounts: DataFrame | None = None) -> tuple[Column, DataFrame]:
+        """The last fiscal period with lines of the scenario, optionally on these accounts only, and all its lines."""
 
     @abstractmethod
     def orders(self) -> DataFrame:
-        """Each order once, with the columns of the order fact and its order_date."""
+        """Each order once, with at least ORDER_COLUMNS."""
 
     @abstractmethod
     def latest_stock(self) -> DataFrame:
         """Each stock count of the last counting day once, with the columns of the inventory fact."""
 
+    def for_many_reports(self, folder: str) -> "Mart":
+        """The same mart, with the work that its reports would each repeat done once, into tables in the folder."""
+        return self
+
     def _read(self, source: feeds.Feed | Table) -> DataFrame:
         return source.read(self.spark, self.location)
 
 
-def _of_scenario(lines: DataFrame, scenario: str, accounts: DataFrame | None) -> DataFrame:
+# Where a report reads from: a location, a mart that is already open, or the configured location.
+Source = str | Mart | None
+
+
+def _latest(lines: DataFrame, column: str, scenario: str, accounts: DataFrame | None) -> Column:
+    """The column's last value among some ledger lines, as a constant that a scan can skip files and row groups by."""
     lines = lines.where(F.col("scenario") == scenario)
-    return lines if accounts is None else look_up(lines, accounts.select("account_key"), ["account_key"], "left_semi")
+    if accounts is not None:
+        lines = look_up(lines, accounts.select("account_key"), ["account_key"], "left_semi")
+    return F.lit(lines.agg(F.max(column)).first()[0]).cast(lines.schema[column].dataType)
 
 
 class FeedMart(Mart):
@@ -74,20 +89,19 @@ class FeedMart(Mart):
     def subscriptions(self):
         return self._read(feeds.SAAS_SUBSCRIPTIONS)
 
-    def subscriptions_with_customer(self):
-        return self.subscriptions()
-
     def readings_in(self, month):
-        first_day, last_day = month.select("day").scalar(), month.select(F.last_day("day")).scalar()
-        usage = self._read(feeds.SAAS_USAGE).where(F.col("usage_date").between(first_day, last_day))
+        day = F.lit(month).cast("date")
+        usage = self._read(feeds.SAAS_USAGE).where(F.col("usage_date").between(day, F.last_day(day)))
         return rules.first_readings(usage, ["subscription_key"])
 
     def ledger(self):
         return rules.ledger_facts(self._read(feeds.GL_ENTRIES).select("gl_key", "posting_date", *LEDGER_COLUMNS))
 
     def latest_period(self, scenario, accounts=None):
-        lines = _of_scenario(self._read(feeds.GL_ENTRIES), scenario, accounts)
-        return lines.agg(fiscal_period(F.max("posting_date"))).scalar()
+        # Fiscal quarters begin where calendar quarters do.
+        start = F.trunc(_latest(self._postings(), "posting_date", scenario, accounts), "quarter")
+        in_period = F.col("posting_date").between(start, F.last_day(F.add_months(start, 2)))
+        return fiscal_period(start), self.ledger().where(in_period)
 
     def orders(self):
         return rules.order_facts(self._read(feeds.SALES_ORDERS))
@@ -96,6 +110,32 @@ class FeedMart(Mart):
         counts = self._read(feeds.INVENTORY_COUNTS)
         return rules.inventory_facts(counts.where(_is_latest(counts, "snapshot_date")))
 
+    def for_many_reports(self, folder):
+        facts = self.ledger().drop("gl_key", "posting_date_key"), self.orders().select(*ORDER_COLUMNS)
+        merged = run_together(self.spark, (partial(materialize, rows, folder) for rows in facts))
+        return MergedFeedMart(self.spark, self.location, *merged)
+
+    def _postings(self) -> DataFrame:
+        """The ledger lines, where copies do no harm."""
+        return self._read(feeds.GL_ENTRIES)
+
+
+@dataclass(frozen=True)
+class MergedFeedMart(FeedMart):
+    """The feeds, with the repeated ledger lines and orders merged already."""
+
+    merged_ledger: DataFrame
+    merged_orders: DataFrame
+
+    def ledger(self):
+        return self.merged_ledger
+
+    def orders(self):
+        return self.merged_orders
+
+    def _postings(self):
+        return self.merged_ledger
+
 
 class WarehouseMart(Mart):
     def dimension(self, table):
@@ -106,21 +146,18 @@ class WarehouseMart(Mart):
             {"signup_date": date_of_key("start_date_key"), "churn_date": date_of_key("churn_date_key")}
         )
 
-    def subscriptions_with_customer(self):
-        customers = self._read(schema.DIM_CUSTOMERS).select("customer_key", "customer_id", "full_name", "country")
-        return look_up(self.subscriptions(), customers, ["customer_key"])
-
     def readings_in(self, month):
-        in_year = F.col("snapshot_year") == month.select(F.year("day")).scalar()
-        in_month = F.col("snapshot_date_key") == month.select(date_key("day")).scalar()
-        snapshots = self._read(schema.FACT_MONTHLY_SNAPSHOT).where(in_year & in_month)
+        day = F.lit(month).cast("date")
+        in_month = (F.col("snapshot_year") == F.year(day)) & (F.col("snapshot_date_key") == date_key(day))
+        snapshots = self._read(schema.FACT_MONTHLY_SNAPSHOT).where(in_month)
         return snapshots.select("subscription_key", *rules.USAGE_COLUMNS)
 
     def ledger(self):
         return self._read(schema.FACT_GL_ENTRIES).select("fiscal_period", *LEDGER_COLUMNS)
 
     def latest_period(self, scenario, accounts=None):
-        return _of_scenario(self.ledger(), scenario, accounts).agg(F.max("fiscal_period")).scalar()
+        period = _latest(self.ledger(), "fiscal_period", scenario, accounts)
+        return period, self.ledger().where(F.col("fiscal_period") == period)
 
     def orders(self):
         return self._read(schema.FACT_SALES_ORDERS).withColumn("order_date", date_of_key("order_date_key"))
@@ -134,8 +171,10 @@ def _is_latest(rows: DataFrame, day: str) -> Column:
     return F.col(day) == rows.agg(F.max(day)).scalar()
 
 
-def open_mart(spark: SparkSession, data_dir: str | None) -> Mart:
+def open_mart(spark: SparkSession, data_dir: Source) -> Mart:
     """The mart over a location, which holds either a loaded warehouse or the feeds."""
+    if isinstance(data_dir, Mart):
+        return data_dir
     location = resolve_data_dir(spark, data_dir)
     is_warehouse = schema.DIM_ACCOUNTS.exists(spark, location)
     return WarehouseMart(spark, location) if is_warehouse else FeedMart(spark, location)

@@ -69,12 +69,14 @@ DIM_WAREHOUSES = Table(
     key=("warehouse_key",),
 )
 
+# A subscription keeps the customer details that it came with, which dim_customers may have ignored.
+OWN_CUSTOMER_DETAILS = ("customer_id", "full_name", "country")
 FACT_SUBSCRIPTIONS = Table(
     "fact_subscriptions",
     """subscription_key bigint NOT NULL, customer_key bigint NOT NULL, plan_key bigint NOT NULL,
     segment_key bigint NOT NULL, start_date_key int NOT NULL, end_date_key int, status string NOT NULL,
     churn_reason string, mrr decimal(12,2) NOT NULL, contract_months int NOT NULL, is_churned boolean NOT NULL,
-    is_trial boolean NOT NULL, churn_date_key int""",
+    is_trial boolean NOT NULL, churn_date_key int, customer_id string, full_name string, country string""",
     key=("subscription_key",),
     foreign_keys={
         "customer_key": DIM_CUSTOMERS,
@@ -165,4 +167,16 @@ DIMENSIONS = (DIM_CUSTOMERS, DIM_DATE, *MASTER_DIMENSIONS)
 FACTS = (FACT_MONTHLY_SNAPSHOT, FACT_SUBSCRIPTIONS, FACT_GL_ENTRIES, FACT_SALES_ORDERS, FACT_INVENTORY_SNAPSHOT)
 TABLES = (*DIMENSIONS, *FACTS)
 
+# The column of each dimension that should be as unique as its key.
+BUSINESS_CODES = {
+    DIM_CUSTOMERS: "customer_id",
+    DIM_PLANS: "plan_id",
+    DIM_SEGMENTS: "segment_id",
+    DIM_ACCOUNTS: "account_code",
+    DIM_COST_CENTERS: "cost_center_id",
+    DIM_PRODUCTS: "product_id",
+    DIM_SUPPLIERS: "supplier_id",
+    DIM_WAREHOUSES: "warehouse_id",
+}
+
 LOAD_FINDINGS = Table("load_findings", "table_name string, column_name string, finding string, row_count bigint")

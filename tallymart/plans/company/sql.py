@@ -414,3 +414,37 @@ DASHBOARD_CONTROL_TOTALS = "\nUNION ALL\n".join(
     FROM ({statement})"""
     for name, (statement, control) in _SECTIONS.items()
 )
+
+_BRIDGE_MOVEMENTS = {
+    "new": "before IS NULL AND month = first_month",
+    "returned": "before IS NULL AND now IS NOT NULL AND month > first_month",
+    "expansion": "now > before",
+    "contraction": "now < before",
+    "lost": "before IS NOT NULL AND now IS NULL",
+}
+_BRIDGE_CUSTOMERS = ", ".join(
+    f"{count_if(_BRIDGE_MOVEMENTS[name])} AS {name}_customers" for name in ("new", "returned", "lost")
+)
+_BRIDGE_REVENUE = ", ".join(
+    money(f"coalesce({sum_if(condition, 'coalesce(now, 0) - coalesce(before, 0)')}, 0)") + f" AS {name}_mrr"
+    for name, condition in _BRIDGE_MOVEMENTS.items()
+)
+
+MRR_BRIDGE = f"""
+WITH lives AS (
+    SELECT customer_key, mrr, date_trunc('month', signup_date) AS came, date_trunc('month', churn_date) AS went
+    FROM saas_subscriptions),
+months AS (SELECT unnest(generate_series(min(came), max(greatest(came, went)), INTERVAL 1 MONTH)) AS month FROM lives),
+states AS (
+    SELECT customer_key, month, {sum_if("came <= month AND coalesce(month < went, true)", "mrr")} AS now
+    FROM lives, months GROUP BY ALL),
+steps AS (
+    SELECT *, lag(now) OVER (PARTITION BY customer_key ORDER BY month) AS before,
+           min(if(now IS NULL, NULL, month)) OVER (PARTITION BY customer_key) AS first_month
+    FROM states)
+SELECT strftime(month, '%Y-%m') AS year_month, count(before) AS opening_customers, {_BRIDGE_CUSTOMERS},
+       count(now) AS closing_customers, {money("coalesce(sum(before), 0)")} AS opening_mrr, {_BRIDGE_REVENUE},
+       {money("coalesce(sum(now), 0)")} AS closing_mrr,
+       CAST(100 * lost_customers AS DOUBLE) / nullif(opening_customers, 0) AS customer_churn_pct
+FROM steps GROUP BY month
+"""

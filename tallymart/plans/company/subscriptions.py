@@ -5,6 +5,8 @@ one run of months, so it is enough to aggregate these runs: the shuffles carry o
 most, not 24.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from tallymart.operators.grids import fill_grid
 from tallymart.operators.joins import join_null_safe, look_up
 from tallymart.operators.spans import distinct_per_month, each_month
 from tallymart.plans.company import rules
-from tallymart.plans.company.mart import Mart, open_mart
+from tallymart.plans.company.mart import Mart, Source, open_mart
 from tallymart.plans.company.rules import SNAPSHOTS, SnapshotPolicy
 from tallymart.plans.company.schema import DIM_PLANS, DIM_SEGMENTS
 from tallymart.sources.feeds import SAAS_USAGE
@@ -56,7 +58,7 @@ def _churn_per_month(spans: DataFrame, by: str, policy: SnapshotPolicy) -> DataF
 
 
 def monthly_churn_rate(
-    spark: SparkSession, data_dir: str | None = None, policy: SnapshotPolicy = SNAPSHOTS
+    spark: SparkSession, data_dir: Source = None, policy: SnapshotPolicy = SNAPSHOTS
 ) -> DataFrame:
     """Customers, churn and recurring revenue per month and plan tier.
 
@@ -81,7 +83,7 @@ def monthly_churn_rate(
     )
 
 
-def churn_rate_grid(spark: SparkSession, data_dir: str | None = None, policy: SnapshotPolicy = SNAPSHOTS) -> DataFrame:
+def churn_rate_grid(spark: SparkSession, data_dir: Source = None, policy: SnapshotPolicy = SNAPSHOTS) -> DataFrame:
     """Every tier's churn rate on one common month axis, beside the rate of all tiers together.
 
     A tier has a null rate in months without subscriptions, which a chart draws as a gap.
@@ -116,12 +118,12 @@ def _retention(mart: Mart, policy: SnapshotPolicy) -> DataFrame:
     )
 
 
-def cohort_retention(spark: SparkSession, data_dir: str | None = None, policy: SnapshotPolicy = SNAPSHOTS) -> DataFrame:
+def cohort_retention(spark: SparkSession, data_dir: Source = None, policy: SnapshotPolicy = SNAPSHOTS) -> DataFrame:
     """The share of each signup month's customers who are still active 0 to 12 months later."""
     return _retention(open_mart(spark, data_dir), policy).orderBy("cohort_label", "months_since_start")
 
 
-def retention_curve(spark: SparkSession, data_dir: str | None = None, policy: SnapshotPolicy = SNAPSHOTS) -> DataFrame:
+def retention_curve(spark: SparkSession, data_dir: Source = None, policy: SnapshotPolicy = SNAPSHOTS) -> DataFrame:
     """One retention curve: per offset, the mean of the cohorts' reported percentages, each cohort weighing the same."""
     total = F.sum(F.col("retention_pct").cast("decimal(4,1)")).cast("double")
     return (
@@ -133,7 +135,7 @@ def retention_curve(spark: SparkSession, data_dir: str | None = None, policy: Sn
 
 
 def cohort_heatmap(
-    spark: SparkSession, data_dir: str | None = None, cohorts: int = 12, policy: SnapshotPolicy = SNAPSHOTS
+    spark: SparkSession, data_dir: Source = None, cohorts: int = 12, policy: SnapshotPolicy = SNAPSHOTS
 ) -> DataFrame:
     """The retention of the latest cohorts, newest first, with one column m0 to m12 per month offset."""
     offset = F.col("months_since_start")
@@ -142,17 +144,17 @@ def cohort_heatmap(
     return heatmap.orderBy(F.desc("cohort_label")).limit(cohorts)
 
 
-def _latest_month(mart: Mart, policy: SnapshotPolicy) -> DataFrame:
-    """One row: the first `day` of the last month with an active snapshot."""
-    return rules.active_spans(mart.subscriptions(), policy).agg(month_start(F.max("last_month")).alias("day"))
+def _latest_month(mart: Mart, policy: SnapshotPolicy) -> date | None:
+    """The first day of the last month with an active snapshot."""
+    return rules.active_spans(mart.subscriptions(), policy).agg(month_start(F.max("last_month"))).first()[0]
 
 
-def _active_in(subscriptions: DataFrame, latest_month: DataFrame, policy: SnapshotPolicy) -> DataFrame:
-    ends_then = F.col("last_month") == latest_month.select(month_index("day")).scalar()
+def _active_in(subscriptions: DataFrame, latest_month: date | None, policy: SnapshotPolicy) -> DataFrame:
+    ends_then = F.col("last_month") == month_index(F.lit(latest_month).cast("date"))
     return rules.active_spans(subscriptions, policy).where(ends_then)
 
 
-def mrr_summary(spark: SparkSession, data_dir: str | None = None, policy: SnapshotPolicy = SNAPSHOTS) -> DataFrame:
+def mrr_summary(spark: SparkSession, data_dir: Source = None, policy: SnapshotPolicy = SNAPSHOTS) -> DataFrame:
     """One row of headline figures for the subscriptions that are active at the latest snapshot."""
     mart = open_mart(spark, data_dir)
     month = _latest_month(mart, policy)
@@ -167,12 +169,12 @@ def mrr_summary(spark: SparkSession, data_dir: str | None = None, policy: Snapsh
 
 
 def at_risk_customers(
-    spark: SparkSession, data_dir: str | None = None, top: int = 20, policy: SnapshotPolicy = SNAPSHOTS
+    spark: SparkSession, data_dir: Source = None, top: int = 20, policy: SnapshotPolicy = SNAPSHOTS
 ) -> DataFrame:
     """The active subscriptions with the lowest usage at the latest snapshot; among equals the larger come first."""
     mart = open_mart(spark, data_dir)
     month = _latest_month(mart, policy)
-    active = _active_in(mart.subscriptions_with_customer(), month, policy)
+    active = _active_in(mart.subscriptions(), month, policy)
     active = _with_attributes(active, mart, DIM_PLANS, "plan_name")
     active = _with_attributes(active, mart, DIM_SEGMENTS, "segment_name")
     return (
@@ -202,20 +204,20 @@ def _latest_by_segment(mart: Mart, policy: SnapshotPolicy, *figures: Column) ->
     return active.groupBy("segment_name", "tier").agg(*figures, money(F.sum("mrr")).alias("total_mrr"))
 
 
-def mrr_by_segment(spark: SparkSession, data_dir: str | None = None, policy: SnapshotPolicy = SNAPSHOTS) -> DataFrame:
+def mrr_by_segment(spark: SparkSession, data_dir: Source = None, policy: SnapshotPolicy = SNAPSHOTS) -> DataFrame:
     """Customers and recurring revenue at the latest snapshot per segment name and plan tier, largest first."""
     customers = F.count_distinct("customer_key").alias("customers")
     totals = _latest_by_segment(open_mart(spark, data_dir), policy, customers)
     return totals.orderBy(F.desc("total_mrr"), "segment_name", "tier")
 
 
-def mrr_segment_grid(spark: SparkSession, data_dir: str | None = None, policy: SnapshotPolicy = SNAPSHOTS) -> DataFrame:
+def mrr_segment_grid(spark: SparkSession, data_dir: Source = None, policy: SnapshotPolicy = SNAPSHOTS) -> DataFrame:
     """The latest recurring revenue as a full segment by tier matrix for a stacked chart, with 0 in the gaps."""
     grid = fill_grid(_latest_by_segment(open_mart(spark, data_dir), policy), "segment_name", "tier")
     return grid.withColumn("total_mrr", money_or_zero("total_mrr"))
 
 
-def churn_by_reason(spark: SparkSession, data_dir: str | None = None) -> DataFrame:
+def churn_by_reason(spark: SparkSession, data_dir: Source = None) -> DataFrame:
     """Churned subscriptions and their lost revenue per reason.
 
     A missing reason is shown as 'Unknown'; reason_missing tells it from customers who gave that answer.
@@ -236,7 +238,7 @@ def churn_by_reason(spark: SparkSession, data_dir: str | None = None) -> DataFra
 
 
 def approximate_reach(
-    spark: SparkSession, data_dir: str | None = None, policy: SnapshotPolicy = SNAPSHOTS
+    spark: SparkSession, data_dir: Source = None, policy: SnapshotPolicy = SNAPSHOTS
 ) -> DataFrame:
     """Active snapshots and an estimate of their distinct customers per tier, by month, by year and overall.
 

@@ -6,12 +6,12 @@ An order is OTIF when it was delivered on time and in full. Undelivered orders c
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymart.functions.dates import year_month_of
+from tallymart.functions.dates import MonthSpan, year_month_of
 from tallymart.functions.labels import band_from
 from tallymart.functions.numeric import money, money_or_zero, percent, rounded_ratio
 from tallymart.operators.grids import fill_grid
 from tallymart.operators.stars import roll_up
-from tallymart.plans.company.mart import Mart, open_mart
+from tallymart.plans.company.mart import Mart, Source, open_mart
 from tallymart.plans.company.schema import CALENDAR_SPAN, DIM_PRODUCTS, DIM_SUPPLIERS, DIM_WAREHOUSES
 
 # The lowest OTIF rate, in percent, that earns each traffic light.
@@ -37,7 +37,7 @@ def _delivery_totals(mart: Mart, by: list[str]) -> DataFrame:
     )
 
 
-def otif_summary(spark: SparkSession, data_dir: str | None = None) -> DataFrame:
+def otif_summary(spark: SparkSession, data_dir: Source = None) -> DataFrame:
     """Delivery performance, revenue and profit per supplier and product category, worst OTIF rate first."""
     return (
         _delivery_totals(open_mart(spark, data_dir), ["supplier_name", "country", "category"])
@@ -57,7 +57,7 @@ def otif_summary(spark: SparkSession, data_dir: str | None = None) -> DataFrame:
     )
 
 
-def otif_by_supplier(spark: SparkSession, data_dir: str | None = None) -> DataFrame:
+def otif_by_supplier(spark: SparkSession, data_dir: Source = None) -> DataFrame:
     """Each supplier's OTIF rate over all its orders, with a traffic light. Suppliers of one name count as one."""
     return (
         _delivery_totals(open_mart(spark, data_dir), ["supplier_name"])
@@ -67,7 +67,7 @@ def otif_by_supplier(spark: SparkSession, data_dir: str | None = None) -> DataFr
     )
 
 
-def supply_chain_kpi(spark: SparkSession, data_dir: str | None = None) -> DataFrame:
+def supply_chain_kpi(spark: SparkSession, data_dir: Source = None) -> DataFrame:
     """One row of headline figures over all orders: revenue, margin, delivery rates and returns."""
     orders, revenue, profit = F.count("*"), money(F.sum("net_revenue")), money(F.sum("gross_profit"))
     all_orders = open_mart(spark, data_dir).orders()
@@ -83,8 +83,8 @@ def supply_chain_kpi(spark: SparkSession, data_dir: str | None = None) -> DataFr
     )
 
 
-def _category_months(mart: Mart) -> DataFrame:
-    orders = mart.orders().where(CALENDAR_SPAN.holds("order_date"))
+def _category_months(mart: Mart, span: MonthSpan) -> DataFrame:
+    orders = mart.orders().where(span.holds("order_date"))
     totals = roll_up(
         orders.withColumns({"year": F.year("order_date"), "month_num": F.month("order_date")}),
         [mart.dimension(DIM_PRODUCTS)],
@@ -102,19 +102,22 @@ def _category_months(mart: Mart) -> DataFrame:
     )
 
 
-def revenue_by_category(spark: SparkSession, data_dir: str | None = None) -> DataFrame:
-    """Order revenue, gross profit and margin per product category and month of the calendar."""
-    months = _category_months(open_mart(spark, data_dir)).withColumn("gp_pct", percent("gross_profit", "revenue", 1))
-    return months.orderBy("year_month", F.asc_nulls_last("category"))
+def revenue_by_category(spark: SparkSession, data_dir: Source = None, span: MonthSpan = CALENDAR_SPAN) -> DataFrame:
+    """Order revenue, gross profit and margin per product category and month of the span."""
+    months = _category_months(open_mart(spark, data_dir), span)
+    with_margin = months.withColumn("gp_pct", percent("gross_profit", "revenue", 1))
+    return with_margin.orderBy("year_month", F.asc_nulls_last("category"))
 
 
-def recent_category_revenue(spark: SparkSession, data_dir: str | None = None, months: int = 12) -> DataFrame:
-    """Every category's revenue in each of the latest months with orders, 0 where it sold nothing."""
-    revenue = _category_months(open_mart(spark, data_dir)).select("category", "year_month", "revenue")
+def recent_category_revenue(
+    spark: SparkSession, data_dir: Source = None, months: int = 12, span: MonthSpan = CALENDAR_SPAN
+) -> DataFrame:
+    """Every category's revenue in each of the span's latest months with orders, 0 where it sold nothing."""
+    revenue = _category_months(open_mart(spark, data_dir), span).select("category", "year_month", "revenue")
     return fill_grid(revenue, "category", "year_month", latest=months).withColumn("revenue", money_or_zero("revenue"))
 
 
-def inventory_health(spark: SparkSession, data_dir: str | None = None) -> DataFrame:
+def inventory_health(spark: SparkSession, data_dir: Source = None) -> DataFrame:
     """Stock value and alerts per product category and warehouse region at the latest count, worst first."""
     mart = open_mart(spark, data_dir)
     totals = roll_up(

@@ -6,10 +6,12 @@ missing. A load that is given no `warehouse` location writes to a new folder und
 """
 
 import logging
+from datetime import UTC, date, datetime, time
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from tallymart.functions.dates import MonthSpan
 from tallymart.functions.numeric import or_zero
@@ -28,18 +30,37 @@ from tallymart.sources.tables import Table
 log = logging.getLogger(__name__)
 
 CUSTOMER_KEYS = ("customer_key", "customer_id")
+REPEATED_CODE = "repeated_code"
 
+# The column that tells when a row of each large feed is due for loading.
+DUE_COLUMNS = {
+    feeds.GL_ENTRIES: "posting_date",
+    feeds.SALES_ORDERS: "received_at",
+    feeds.INVENTORY_COUNTS: "snapshot_date",
+}
 
-def _store(table: Table, rows: DataFrame, warehouse: str | None) -> DataFrame:
+
+def _offered(spark: SparkSession, data_dir: str | None, feed: feeds.Feed, before: date | None) -> DataFrame:
+    """All of a feed's rows, or those that are due before a day begins in UTC."""
+    rows, due = feed.read(spark, data_dir), DUE_COLUMNS[feed]
+    if before is None:
+        return rows
+    is_instant = isinstance(rows.schema[due].dataType, TimestampType)
+    return rows.where(F.col(due) < (datetime.combine(before, time.min, UTC) if is_instant else before))
+
+
+def _store(table: Table, rows: DataFrame, warehouse: str | None, source: DataFrame | None = None) -> DataFrame:
     """Insert-or-ignore the rows, and return all that the table then holds."""
     location = warehouse or new_folder(rows.sparkSession, "warehouse")
-    table.insert_or_ignore(rows, location)
+    table.insert_or_ignore(rows, location, source)
     return table.read(rows.sparkSession, location)
 
 
-def load_calendar(spark: SparkSession, warehouse: str | None = None) -> DataFrame:
-    """Load dim_date."""
-    return _store(schema.DIM_DATE, rules.calendar_rows(spark, schema.CALENDAR_SPAN), warehouse)
+def load_calendar(
+    spark: SparkSession, warehouse: str | None = None, span: MonthSpan = schema.CALENDAR_SPAN
+) -> DataFrame:
+    """Load the days of the span into dim_date."""
+    return _store(schema.DIM_DATE, rules.calendar_rows(spark, span), warehouse)
 
 
 def _load_from_master(spark: SparkSession, data_dir: str | None, table: Table, warehouse: str | None) -> DataFrame:
@@ -70,7 +91,7 @@ def load_customers(spark: SparkSession, data_dir: str | None = None, warehouse:
 def load_subscriptions(spark: SparkSession, data_dir: str | None = None, warehouse: str | None = None) -> DataFrame:
     """Load fact_subscriptions: one row per subscription, with its lifecycle dates and status."""
     rows = rules.subscription_facts(feeds.SAAS_SUBSCRIPTIONS.read(spark, data_dir))
-    return _store(schema.FACT_SUBSCRIPTIONS, rows, warehouse)
+    return _store(schema.FACT_SUBSCRIPTIONS, rows, warehouse).drop(*schema.OWN_CUSTOMER_DETAILS)
 
 
 def load_snapshots(
@@ -82,24 +103,31 @@ def load_snapshots(
     """
     subscriptions, usage = feeds.SAAS_SUBSCRIPTIONS.read(spark, data_dir), feeds.SAAS_USAGE.read(spark, data_dir)
     rows = rules.snapshot_facts(subscriptions, usage, policy)
-    return _store(schema.FACT_MONTHLY_SNAPSHOT, rows, warehouse).drop("snapshot_year")
+    return _store(schema.FACT_MONTHLY_SNAPSHOT, rows, warehouse, subscriptions).drop("snapshot_year")
 
 
-def load_ledger(spark: SparkSession, data_dir: str | None = None, warehouse: str | None = None) -> DataFrame:
+def load_ledger(
+    spark: SparkSession, data_dir: str | None = None, warehouse: str | None = None, before: date | None = None
+) -> DataFrame:
     """Load fact_gl_entries: each ledger line once, partitioned by fiscal period."""
-    return _store(schema.FACT_GL_ENTRIES, rules.ledger_facts(feeds.GL_ENTRIES.read(spark, data_dir)), warehouse)
+    offered = _offered(spark, data_dir, feeds.GL_ENTRIES, before)
+    return _store(schema.FACT_GL_ENTRIES, rules.ledger_facts(offered), warehouse, offered)
 
 
-def load_orders(spark: SparkSession, data_dir: str | None = None, warehouse: str | None = None) -> DataFrame:
+def load_orders(
+    spark: SparkSession, data_dir: str | None = None, warehouse: str | None = None, before: date | None = None
+) -> DataFrame:
     """Load fact_sales_orders: each order as it first arrived, with revenue, margin and delivery flags."""
-    rows = rules.order_facts(feeds.SALES_ORDERS.read(spark, data_dir))
-    return _store(schema.FACT_SALES_ORDERS, rows, warehouse).drop("order_year")
+    offered = _offered(spark, data_dir, feeds.SALES_ORDERS, before)
+    return _store(schema.FACT_SALES_ORDERS, rules.order_facts(offered), warehouse, offered).drop("order_year")
 
 
-def load_inventory(spark: SparkSession, data_dir: str | None = None, warehouse: str | None = None) -> DataFrame:
+def load_inventory(
+    spark: SparkSession, data_dir: str | None = None, warehouse: str | None = None, before: date | None = None
+) -> DataFrame:
     """Load fact_inventory_snapshot: each stock count once, with its value, days of supply and alerts."""
-    rows = rules.inventory_facts(feeds.INVENTORY_COUNTS.read(spark, data_dir))
-    return _store(schema.FACT_INVENTORY_SNAPSHOT, rows, warehouse)
+    offered = _offered(spark, data_dir, feeds.INVENTORY_COUNTS, before)
+    return _store(schema.FACT_INVENTORY_SNAPSHOT, rules.inventory_facts(offered), warehouse, offered)
 
 
 def load_warehouse(
@@ -108,36 +136,42 @@ def load_warehouse(
     warehouse: str | None = None,
     reset: bool = False,
     policy: SnapshotPolicy = SNAPSHOTS,
+    span: MonthSpan = schema.CALENDAR_SPAN,
+    before: date | None = None,
 ) -> DataFrame:
     """Load all 14 tables, dimensions before facts, and return each one's offered, stored and ignored rows.
 
-    `reset` empties the tables first. Rows with unknown references or missing values are stored like the rest,
-    so that no money goes missing; they are counted in the table `load_findings` and in a logged warning.
-    ignored_rows are the offered rows that this run did not add.
+    `reset` empties the tables first, and `span` is that of dim_date. With `before`, the ledger lines posted, orders
+    received and stock counted from that day on are left for a later run.
+
+    Rows with unknown references, missing values or repeated business codes are stored like the rest, so that no money
+    goes missing; they are counted in the table `load_findings` and in a logged warning. ignored_rows are the offered
+    rows that this run did not add.
     """
     source = resolve_data_dir(spark, data_dir)
     location = warehouse or new_folder(spark, "warehouse")
     if reset:
         for tables in (schema.FACTS, schema.DIMENSIONS):
             run_together(spark, (partial(table.replace, table.empty(spark), location) for table in tables))
-    before = _stored_counts(spark, location)
+    earlier = _stored_counts(spark, location)
 
     run_together(
         spark,
         [
             partial(load_customers, spark, source, location),
-            partial(load_calendar, spark, location),
+            partial(load_calendar, spark, location, span),
             *(partial(_load_from_master, spark, source, table, location) for table in schema.MASTER_DIMENSIONS),
         ],
     )
-    fact_loads = (partial(load_snapshots, policy=policy), load_subscriptions, load_ledger, load_orders, load_inventory)
+    dated_loads = (partial(load, before=before) for load in (load_ledger, load_orders, load_inventory))
+    fact_loads = (partial(load_snapshots, policy=policy), load_subscriptions, *dated_loads)
     run_together(spark, (partial(load, spark, source, location) for load in fact_loads))
 
     _, offered, after = run_together(
         spark,
         [
             partial(_record_findings, spark, location),
-            partial(_offered_counts, spark, source, policy),
+            partial(_offered_counts, spark, source, policy, span, before),
             partial(_stored_counts, spark, location),
         ],
     )
@@ -146,7 +180,7 @@ def load_warehouse(
             "table_name": name,
             "offered_rows": offered[name],
             "row_count": after[name],
-            "ignored_rows": offered[name] - (after[name] - before.get(name, 0)),
+            "ignored_rows": offered[name] - (after[name] - earlier.get(name, 0)),
         }
         for name in sorted(after)
     )
@@ -154,7 +188,10 @@ def load_warehouse(
 
 
 def validate(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Count the stored rows that break a declared constraint, per table, column and kind of finding."""
+    """Count the stored rows that break a declared constraint, per table, column and kind of finding.
+
+    A business code that is stored under several keys counts once.
+    """
     stored = {table.name: table.read(spark, warehouse) for table in schema.TABLES}
     foreign_keys = [link for table in schema.FACTS for link in table.links]
     unknown = constraints.orphan_counts(stored, foreign_keys).withColumns(
@@ -163,11 +200,15 @@ def validate(spark: SparkSession, warehouse: str) -> DataFrame:
     missing = union_all(
         constraints.null_counts(table.name, stored[table.name], table.required) for table in schema.TABLES
     ).withColumns({"finding": F.lit("missing_value"), "row_count": F.col("null_rows")})
-    return schema.LOAD_FINDINGS.conform(union_all([unknown, missing])).where(F.col("row_count") > 0)
+    repeated = union_all(
+        constraints.repeated_values(table.name, stored[table.name], code)
+        for table, code in schema.BUSINESS_CODES.items()
+    ).withColumns({"finding": F.lit(REPEATED_CODE), "row_count": F.col("repeated_values")})
+    return schema.LOAD_FINDINGS.conform(union_all([unknown, missing, repeated])).where(F.col("row_count") > 0)
 
 
 def load_findings(spark: SparkSession, data_dir: str | None = None, warehouse: str | None = None) -> DataFrame:
-    """Load the warehouse and return what its validation found: unknown references and missing values."""
+    """Load the warehouse and return what it found: unknown references, missing values and repeated codes."""
     location = warehouse or new_folder(spark, "warehouse")
     load_warehouse(spark, data_dir, location)
     return schema.LOAD_FINDINGS.read(spark, location)
@@ -187,17 +228,19 @@ def _record_findings(spark: SparkSession, warehouse: str) -> None:
         log.warning("%d warehouse constraints are broken; see %s", findings, schema.LOAD_FINDINGS.path(warehouse))
 
 
-def _offered_counts(spark: SparkSession, data_dir: str, policy: SnapshotPolicy) -> dict[str, int]:
+def _offered_counts(
+    spark: SparkSession, data_dir: str, policy: SnapshotPolicy, span: MonthSpan, before: date | None
+) -> dict[str, int]:
     """The rows that the feeds offer to each table."""
     master_data, subscriptions = feeds.MASTER_DATA.read(spark, data_dir), feeds.SAAS_SUBSCRIPTIONS.read(spark, data_dir)
     offered = {
-        schema.DIM_DATE: rules.calendar_rows(spark, schema.CALENDAR_SPAN),
+        schema.DIM_DATE: rules.calendar_rows(spark, span),
         schema.DIM_CUSTOMERS: subscriptions,
         **{table: rules.master_rows(master_data, table) for table in schema.MASTER_DIMENSIONS},
         schema.FACT_SUBSCRIPTIONS: subscriptions,
-        schema.FACT_GL_ENTRIES: feeds.GL_ENTRIES.read(spark, data_dir),
-        schema.FACT_SALES_ORDERS: feeds.SALES_ORDERS.read(spark, data_dir),
-        schema.FACT_INVENTORY_SNAPSHOT: feeds.INVENTORY_COUNTS.read(spark, data_dir),
+        schema.FACT_GL_ENTRIES: _offered(spark, data_dir, feeds.GL_ENTRIES, before),
+        schema.FACT_SALES_ORDERS: _offered(spark, data_dir, feeds.SALES_ORDERS, before),
+        schema.FACT_INVENTORY_SNAPSHOT: _offered(spark, data_dir, feeds.INVENTORY_COUNTS, before),
     }
     snapshots = rules.snapshot_spans(subscriptions, policy).agg(
         F.lit(schema.FACT_MONTHLY_SNAPSHOT.name).alias("table_name"),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.session import run_together
-from tallymart.sources.storage import child, entries, hadoop_path, scratch_folder
+from tallymart.sources.storage import child, entries, hadoop_path, materialize, scratch_folder
 
 COPY_BUFFER_BYTES = 1 << 16
 
@@ -26,7 +26,8 @@ def write_document(
 
     A section named in `single` has exactly one row and appears as that object instead of a list. The executors
     compute and serialise all sections side by side; their output is then only streamed into one file, which
-    takes the place of an earlier document in a single rename. Missing folders are created.
+    takes the place of an earlier document in a single rename. Missing folders are created. Every record has a line of
+    its own, so that `read_records` can split the document.
     """
     with scratch_folder(spark) as scratch:
         run_together(spark, (partial(_write_records, rows, child(scratch, name)) for name, rows in sections.items()))
@@ -35,17 +36,32 @@ def write_document(
             out.write("".join(["{", *constants]).encode())
             for position, name in enumerate(sections):
                 opening, ending = ("", "") if name in single else ("[", "]")
-                out.write(f"{',' if position else ''}\n{json.dumps(name)}:{opening}".encode())
+                out.write(f"{',' if position else ''}\n{json.dumps(name)}:{opening}\n".encode())
                 _copy_records(spark, child(scratch, name), out)
                 out.write(ending.encode())
             out.write(b"}\n")
 
 
 def read_document(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The declared parts of a document as one row. Fails if it is not valid JSON of that shape."""
+    """The declared parts of a small document as one row. Fails if it is not valid JSON of that shape."""
     return spark.read.schema(schema).json(path, multiLine=True, mode="FAILFAST", encoding="UTF-8")
 
 
+def read_records(spark: SparkSession, path: str, folder: str) -> DataFrame:
+    """The `section` and JSON text, `record`, of every record in a document of any size, read by many tasks.
+
+    The result reads an intermediate table in `folder`.
+    """
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
+    lines, text = materialize(spark.read.text(path).select(place, "value"), folder), F.col("value")
+    section = F.lit(None).cast("string")
+    for (block, serial), heading in sorted(lines.where(text.startswith('"')).collect()):
+        is_below = F.col("place") > F.struct(F.lit(block), F.lit(serial)).cast(lines.schema["place"].dataType)
+        section = F.when(is_below, json.loads(heading.rpartition(":")[0])).otherwise(section)
+    records = lines.select(section.alias("section"), F.ltrim(text, F.lit(",")).alias("record"))
+    return records.where(F.col("section").isNotNull() & F.col("record").startswith("{"))
+
+
 def _write_records(rows: DataFrame, folder: str) -> None:
     """One line per row: a comma, then the row as JSON with its nulls spelt out."""
     record = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})

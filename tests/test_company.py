@@ -1,4 +1,5 @@
 import json
+from collections import Counter
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 from functools import partial
@@ -7,13 +8,14 @@ from pathlib import Path
 import pytest
 
 from tallymart.functions.dates import MonthSpan
-from tallymart.plans.company import dashboard, ledger, schema, sql, subscriptions, supply, warehouse
+from tallymart.plans.company import bridge, dashboard, ledger, refresh, schema, sql, subscriptions, supply, warehouse
 from tallymart.plans.company.rules import SnapshotPolicy
 from tallymart.plans.quality.checks import table_row_counts
 from tallymart.session import run_together
+from tallymart.sources.feeds import GL_ENTRIES, SALES_ORDERS
 from tests.cases import STATEMENTS, reports_of
 from tests.compare import assert_same, rows_of, run_sql
-from tests.feedfiles import feed_rows, write_feeds
+from tests.feedfiles import feed_rows, records, write_feeds
 
 PLAN = {"dim_key": 1, "dim_kind": "plan", "dim_id": "P", "dim_name": "Plan", "tier": "Gold"}
 
@@ -156,22 +158,66 @@ def test_findings_count_every_broken_constraint(spark, awkward, tmp_path):
         for name, parent in table.foreign_keys.items():
             known = {None, *stored[parent][parent.key[0]]}
             expected.append((table.name, name, "unknown_reference", sum(key not in known for key in columns[name])))
+    for table, code in schema.BUSINESS_CODES.items():
+        expected.append((table.name, code, "repeated_code", sum(n > 1 for n in Counter(stored[table][code]).values())))
     assert rows_of(found) == sorted(finding for finding in expected if finding[-1])
 
 
 def test_reports_on_the_warehouse_equal_those_on_the_feeds(spark, awkward, loaded):
-    reports = [job for job in reports_of(subscriptions, ledger, supply) if job is not subscriptions.at_risk_customers]
+    reports = reports_of(subscriptions, bridge, ledger, supply)
     results = run_together(spark, (partial(lambda job: job(spark, loaded).toArrow(), job) for job in reports))
     for report, result in zip(reports, results):
         assert_same(result, run_sql(STATEMENTS[report], awkward))
 
 
-def test_watchlist_on_the_warehouse_takes_customer_details_from_the_dimension(spark, awkward, loaded):
-    details = ["customer_id", "full_name", "country"]
-    watchlist = subscriptions.at_risk_customers(spark, loaded)
-    assert_same(watchlist.drop(*details), run_sql(sql.AT_RISK_CUSTOMERS, awkward).drop_columns(details))
-    customers = rows_of(schema.DIM_CUSTOMERS.read(spark, loaded), *details)
-    assert set(rows_of(watchlist, *details)) <= {(None, None, None), *customers}
+def test_the_whole_watchlist_is_the_same_on_the_warehouse(spark, awkward, loaded):
+    on_warehouse, on_feeds = (subscriptions.at_risk_customers(spark, place, top=10_000) for place in (loaded, awkward))
+    assert_same(on_warehouse, on_feeds)
+
+
+def test_each_refresh_adds_what_is_due_and_reports_the_stored_state(spark, tmp_path):
+    early, late = (datetime(2026, 1, 1, tzinfo=timezone.utc) + timedelta(seconds=shift) for shift in (-1, 0))
+    orders = records(
+        "arrival_no so_key unit_price received_at", (2, 1, 10, early), (1, 1, 500, late), (3, 2, 7, late), quantity=1
+    )
+    lines = records("gl_key posting_date", (1, "2025-12-31"), (2, "2026-01-01"))
+    master_data = [PLAN, PLAN | {"dim_key": 2}, PLAN | {"dim_key": 3}, PLAN | {"dim_key": 4, "dim_id": "p"}]
+    feeds = write_feeds(tmp_path / "feeds", master_data=master_data, sales_orders=orders, gl_entries=lines)
+    places = str(tmp_path / "warehouse"), str(tmp_path / "dashboard.json")
+
+    state = {row[:3]: row[3:] for row in refresh.backfill_and_refresh(spark, feeds, *places).collect()}
+
+    assert len(state) == 72
+    for run_no, stored, revenue in ((1, 1, 10), (2, 2, 17)):
+        assert state[run_no, "table", "fact_gl_entries"] == (stored, None)
+        assert state[run_no, "table", "fact_sales_orders"] == (stored, None)
+        assert state[run_no, "section", "sc_kpi"] == (1, revenue)
+        assert state[run_no, "table", "dim_plans"] == (4, None)
+        assert state[run_no, "repeated_code", "dim_plans"] == (1, None)
+    assert {(2, *row[:2]): row[2:] for row in refresh.refresh(spark, feeds, *places).collect()}.items() <= state.items()
+
+
+def test_later_years_are_reported_once_the_spans_are_moved(spark, tmp_path):
+    product = {"dim_key": 2, "dim_kind": "product", "category": "Tools"}
+    order = {"arrival_no": 1, "so_key": 1, "product_key": 2, "order_date": "2027-03-01", "quantity": 1, "unit_price": 9}
+    held = [subscription(1, 1, "2027-02-01"), subscription(2, 2, "2027-02-01", "2027-03-01")]
+    feeds = write_feeds(tmp_path, master_data=[PLAN, product], sales_orders=[order], saas_subscriptions=held)
+    span = MonthSpan("2027-01", "2027-03")
+    policy = SnapshotPolicy(span)
+
+    sections = {row[0]: row[1:] for row in dashboard.publish_dashboard(spark, feeds, None, policy, span).collect()}
+    assert sections["revenue_category"] == (1, 9)
+    assert (sections["churn_mrr"], sections["churn_monthly"]) == ((1, 10), (2, 40))
+    assert ("latest_churn_rate", 50.0, "red") in rows_of(dashboard.kpi_status(spark, feeds, policy))
+    assert ("churn", "active_customers", "1") in rows_of(dashboard.kpi_cards(spark, feeds, policy))
+    assert rows_of(supply.recent_category_revenue(spark, feeds, span=span)) == [("Tools", "2027-03", 9)]
+    assert warehouse.load_calendar(spark, span=span).count() == 90
+
+
+def test_a_publication_merges_each_fact_once(spark, awkward, rows_scanned):
+    scanned = {feed.name: rows_scanned(feed) for feed in (GL_ENTRIES, SALES_ORDERS)}
+    dashboard.publish_dashboard(spark, awkward).collect()
+    assert all(count.value == len(feed_rows(awkward, name)) for name, count in scanned.items())
 
 
 def test_row_counts_list_a_loaded_warehouse_in_name_order(spark, awkward, loaded):

@@ -6,7 +6,7 @@ import pytest
 
 from tallymart.plans.bank import reports as bank_reports
 from tallymart.plans.bank import statements
-from tallymart.plans.company import ledger, supply, warehouse
+from tallymart.plans.company import ledger, subscriptions, supply, warehouse
 from tallymart.plans.gym import reports as gym_reports
 from tests.cases import REPORTS, name_of
 from tests.compare import plan_of
@@ -27,6 +27,15 @@ def test_year_and_null_filters_reach_the_scan(spark, sample):
     assert "received_at" not in scan
 
 
+@pytest.mark.parametrize(
+    "report, feed, day",
+    [(ledger.finance_kpi, "gl_entries", "posting_date"), (subscriptions.mrr_summary, "saas_usage", "usage_date")],
+)
+def test_the_latest_period_reaches_the_scan_as_a_date_range(spark, sample, report, feed, day):
+    (scan,) = scans_of(plan_of(report(spark, sample), "formatted"), feed)
+    assert f"GreaterThanOrEqual({day},2026-0" in scan and f"LessThanOrEqual({day},2026-06-30)" in scan
+
+
 def test_merging_repeated_orders_reads_only_the_columns_in_use(spark, sample):
     (scan,) = scans_of(plan_of(warehouse.calendar_with_orders(spark, sample), "formatted"), "sales_orders")
     assert "ReadSchema: struct<arrival_no:bigint,so_key:bigint,order_date:date>" in scan

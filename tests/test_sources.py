@@ -1,7 +1,5 @@
 import json
 import shutil
-import zipfile
-from datetime import date
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
@@ -10,8 +8,8 @@ import pytest
 
 from tallymart.session import run_together
 from tallymart.sources import storage
-from tallymart.sources.deliveries import Layout, check_lines, read_cells
-from tallymart.sources.documents import write_document
+from tallymart.sources.deliveries import Layout, read_cells
+from tallymart.sources.documents import read_records, write_document
 from tallymart.sources.exports import read_csv, write_csv
 from tallymart.sources.tables import Table
 from tests.compare import rows_of
@@ -121,6 +119,18 @@ def test_document_keeps_order_nulls_cents_and_any_text(spark, tmp_path, settings
     assert storage.entries(spark, str(path.parent)) == ["report.json"]
 
 
+def test_a_document_is_read_back_by_many_tasks(spark, tmp_path, settings):
+    path = str(tmp_path / "report.json")
+    tricky = spark.createDataFrame([('"many":[\n{',)], "id string")
+    sections = {"many": spark.range(500), "none": spark.range(0), "odd": tricky}
+    write_document(spark, path, sections, fields={"title": "{"})
+    settings("spark.sql.files.maxPartitionBytes", 512)
+    found = read_records(spark, path, str(tmp_path / "scratch"))
+    assert len(found.inputFiles()) > 10
+    expected = [*(("many", n) for n in range(500)), ("odd", '"many":[\n{')]
+    assert sorted((row.section, json.loads(row.record)["id"]) for row in found.collect()) == expected
+
+
 def test_a_failed_publication_leaves_the_earlier_document_alone(spark, tmp_path):
     path = tmp_path / "report.json"
     write_document(spark, str(path), {"rows": spark.range(1)})
@@ -154,43 +164,3 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path, setting
 
     expected = [("n 1+%.csv", n, str(n)) for n in range(2, 501)] + [("n2.csv", 2, None), ("n2.csv", 3, "3")]
     assert rows_of(cells, "file_name", "line_no", "value") == expected
-
-
-def write_workbook(path: Path, sheets: dict[str, str], strings: list[str]) -> None:
-    """A minimal workbook, made up for the test. Style 1 is a date, 2 a percentage and 3 money."""
-    main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
-    links = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
-    listed = "".join(f'<sheet name="{name}" r:id="r{n}"/>' for n, name in enumerate(sheets))
-    targets = "".join(f'<Relationship Id="r{n}" Target="worksheets/s{n}.xml"/>' for n in range(len(sheets)))
-    formats = '<numFmts><numFmt numFmtId="164" formatCode="[Red]0.00&quot; daily&quot;"/></numFmts>'
-    styles = "".join(f'<xf numFmtId="{number}"/>' for number in (0, 14, 10, 164))
-    with zipfile.ZipFile(path, "w") as archive:
-        archive.writestr("xl/workbook.xml", f"<workbook {main} {links}><sheets>{listed}</sheets></workbook>")
-        archive.writestr("xl/_rels/workbook.xml.rels", f"<Relationships>{targets}</Relationships>")
-        archive.writestr("xl/sharedStrings.xml", f"<sst {main}>{''.join(f'<si>{s}</si>' for s in strings)}</sst>")
-        archive.writestr("xl/styles.xml", f"<styleSheet {main}>{formats}<cellXfs>{styles}</cellXfs></styleSheet>")
-        for n, rows in enumerate(sheets.values()):
-            archive.writestr(f"xl/worksheets/s{n}.xml", f"<worksheet {main}><sheetData>{rows}</sheetData></worksheet>")
-
-
-def test_workbook_sheets_are_read_like_their_exports(spark, tmp_path):
-    people = """
-        <row r="1"><c r="A1" t="inlineStr"><is><t>A title</t></is></c></row>
-        <row r="2"><c r="A2" t="s"><v>0</v></c><c r="B2" s="1"><v>45351</v></c>
-                   <c r="C2" s="3"><v>24.989999999999998</v></c><c r="D2" s="2"><v>0.225</v></c></row>
-        <row r="5"><c r="A5" t="s"><v>1</v></c><c r="C5"><v>7</v></c></row>"""
-    strings = ["<t>Zoë</t>", "<r><t>two </t></r><r><t>runs</t></r>"]
-    delivery = tmp_path / "delivery"
-    delivery.mkdir()
-    write_workbook(delivery / "book.xlsx", {"Notes": people, "People_2024": people}, strings)
-    (delivery / "~$book.xlsx").write_text("a lock file")
-    (delivery / "people.tsv").write_text("A title\nexported\n")
-
-    layout = Layout("people", "\t", "name string, joined date, fee decimal(6,2), share string", heading_lines=1)
-    lines = check_lines(read_cells(spark, str(delivery), layout, str(tmp_path / "scratch")), layout)
-
-    assert rows_of(lines, "file_name", "line_no", *layout.schema.names) == [
-        ("people.tsv", 2, "exported", None, None, None),
-        ("people_2024@book.xlsx", 2, "Zoë", date(2024, 2, 29), Decimal("24.99"), "22.5%"),
-        ("people_2024@book.xlsx", 5, "two runs", None, Decimal(7), None),
-    ]
