@@ -9,11 +9,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymart.functions.dates import MonthSpan
 from tallymart.functions.parsing import parse_cell, snake_case, without_number_format
 from tallymart.measures import evaluate
 from tallymart.operators.calendar import days
 from tallymart.plans.gym.measures import open_gym_model
-from tallymart.plans.gym.members import CALENDAR_SPAN, DIM_DATE, MEMBERS, enrich, with_calendar_columns
+from tallymart.plans.gym.members import CALENDAR_SPAN, MEMBERS, enrich, with_calendar_columns
+from tallymart.plans.gym.schema import DIM_DATE
 from tallymart.session import run_together
 from tallymart.sources.deliveries import Layout, check_lines, ingest, read_cells
 from tallymart.sources.feeds import MEMBER_SHEET_COLUMNS
@@ -70,10 +72,12 @@ def ingest_summary(spark: SparkSession, delivery: str, model: str | None = None)
     return CHURN_SUMMARY.read(spark, location)
 
 
-def refresh_model(spark: SparkSession, delivery: str, model: str | None = None) -> DataFrame:
+def refresh_model(
+    spark: SparkSession, delivery: str, model: str | None = None, span: MonthSpan = CALENDAR_SPAN
+) -> DataFrame:
     """Replace the whole model from a delivery, and return its headline measures per plan.
 
-    Afterwards every gym report can be run on `model`.
+    `span` is that of dim_date. Afterwards every gym report can be run on `model`.
     """
     location = model or new_folder(spark, "gym-model")
     run_together(
@@ -81,7 +85,7 @@ def refresh_model(spark: SparkSession, delivery: str, model: str | None = None)
         [
             partial(ingest_members, spark, delivery, location),
             partial(ingest_summary, spark, delivery, location),
-            partial(DIM_DATE.replace, with_calendar_columns(days(spark, CALENDAR_SPAN)), location),
+            partial(DIM_DATE.replace, with_calendar_columns(days(spark, span)), location),
         ],
     )
     return evaluate(open_gym_model(spark, location), HEADLINE_MEASURES, by=["membership_plan"])

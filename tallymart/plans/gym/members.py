@@ -2,11 +2,14 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallymart.functions import dates
 from tallymart.functions.dates import MonthSpan
 from tallymart.functions.labels import band_from, band_up_to
 from tallymart.operators.calendar import days, with_daily_count
+from tallymart.operators.joins import look_up
+from tallymart.plans.gym.schema import DIM_LOCATIONS, DIM_MEMBERS, DIM_PLANS, FACT_SUBSCRIPTIONS
 from tallymart.sources.feeds import GYM_MEMBERS, MEMBER_SHEET_COLUMNS
 from tallymart.sources.storage import resolve_data_dir
 from tallymart.sources.tables import Table
@@ -26,12 +29,9 @@ DERIVED_COLUMNS = """is_churned_bool boolean, tenure_bucket string, risk_score i
     total_revenue decimal(18,2), signup_year int, signup_month int, signup_year_month string"""
 
 MEMBERS = Table("members", f"file_name string, line_no bigint, {MEMBER_SHEET_COLUMNS}, {DERIVED_COLUMNS}")
-DIM_DATE = Table(
-    "dim_date",
-    """date_key int, full_date date, year int, quarter int, month_num int, month_name string, week_num int,
-    day_of_week string, is_weekend boolean, year_month string, quarter_label string""",
-    key=("date_key",),
-)
+
+# Where a report reads from: a location, members that are already open, or the configured location.
+Source = str | DataFrame | None
 
 
 def is_churned() -> Column:
@@ -84,15 +84,41 @@ def enrich(sheet: DataFrame) -> DataFrame:
     return sheet.where(F.col("member_id") != "").withColumns(derived_columns())
 
 
-def open_members(spark: SparkSession, data_dir: str | None) -> DataFrame:
-    """The enriched members of a location, which holds either a refreshed model or the typed feed.
+def with_dimensions(spark: SparkSession, star: str) -> DataFrame:
+    """The facts of a star with the attributes that they lack, from their location, else plan, else member."""
+    facts = FACT_SUBSCRIPTIONS.read(spark, star)
+    for table in (DIM_LOCATIONS, DIM_PLANS, DIM_MEMBERS):
+        attributes = [name for name in table.schema.names if name not in facts.columns]
+        facts = look_up(facts, table.read(spark, star).select(*table.key, *attributes), table.key)
+    return facts
+
+
+def _sheet_of_star(spark: SparkSession, star: str) -> DataFrame:
+    """The member sheet as a star keeps it: flags other than Yes and No are null, as is a state without a club."""
+    trainer, stored_status = F.col("has_personal_trainer"), F.col("status")
+    renamed = {"subscription_key": "member_row", "plan_name": "membership_plan", "location_name": "home_location"}
+    restored = {
+        "signup_date": dates.date_of_key("signup_date_key"),
+        "churn_date": dates.date_of_key("churn_date_key"),
+        "is_churned": F.when(stored_status == "Churned", CHURNED).when(stored_status == "Active", ACTIVE),
+        "has_personal_trainer": F.when(trainer, "Yes").when(~trainer, "No"),
+    }
+    sheet = with_dimensions(spark, star).drop("home_location").withColumnsRenamed(renamed).withColumns(restored)
+    return sheet.select(*StructType.fromDDL(GYM_MEMBERS.columns).names)
+
+
+def open_members(spark: SparkSession, data_dir: Source) -> DataFrame:
+    """The enriched members of a location, which holds a refreshed model, a loaded star or the typed feed.
 
     A model has no single sheet to take positions from, so its member_row is a hash of file and line.
     """
+    if isinstance(data_dir, DataFrame):
+        return data_dir
     location = resolve_data_dir(spark, data_dir)
     if MEMBERS.exists(spark, location):
         return MEMBERS.read(spark, location).withColumn("member_row", F.xxhash64("file_name", "line_no"))
-    return enrich(GYM_MEMBERS.read(spark, location))
+    is_star = FACT_SUBSCRIPTIONS.exists(spark, location)
+    return enrich(_sheet_of_star(spark, location) if is_star else GYM_MEMBERS.read(spark, location))
 
 
 def member_attributes(spark: SparkSession, data_dir: str | None = None) -> DataFrame:

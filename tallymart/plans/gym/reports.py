@@ -7,7 +7,7 @@ from tallymart.functions.dates import month_name, year_month
 from tallymart.functions.labels import band_up_to
 from tallymart.functions.numeric import money, money_or_zero, percent, rounded_mean, sum_if
 from tallymart.operators.frames import each_of
-from tallymart.plans.gym.members import alarm_points, is_active, is_churned, open_members, status
+from tallymart.plans.gym.members import Source, alarm_points, is_active, is_churned, open_members, status
 
 # The most monthly visits in each band.
 VISIT_BANDS = {4: "1–4 visits", 8: "5–8 visits", 12: "9–12 visits"}
@@ -30,7 +30,7 @@ def _satisfaction() -> Column:
     return rounded_mean("satisfaction_score", 2).alias("avg_satisfaction")
 
 
-def churn_kpis(spark: SparkSession, data_dir: str | None = None) -> DataFrame:
+def churn_kpis(spark: SparkSession, data_dir: Source = None) -> DataFrame:
     """One row of headline figures: members, churn, recurring revenue, tenure and satisfaction."""
     return open_members(spark, data_dir).agg(
         F.count("*").alias("total_members"),
@@ -44,7 +44,7 @@ def churn_kpis(spark: SparkSession, data_dir: str | None = None) -> DataFrame:
     )
 
 
-def churn_trend(spark: SparkSession, data_dir: str | None = None) -> DataFrame:
+def churn_trend(spark: SparkSession, data_dir: Source = None) -> DataFrame:
     """Each day's churned members in percent of everyone who had signed up by that day.
 
     Signups and churns are counted per day in one pass; a running sum over the days then stands in for comparing
@@ -81,7 +81,7 @@ def churn_trend(spark: SparkSession, data_dir: str | None = None) -> DataFrame:
     )
 
 
-def churn_by_plan(spark: SparkSession, data_dir: str | None = None) -> DataFrame:
+def churn_by_plan(spark: SparkSession, data_dir: Source = None) -> DataFrame:
     """Churn, revenue, tenure and satisfaction per plan, fee and service type, worst churn first."""
     return (
         open_members(spark, data_dir)
@@ -99,7 +99,7 @@ def churn_by_plan(spark: SparkSession, data_dir: str | None = None) -> DataFrame
     )
 
 
-def churn_by_location(spark: SparkSession, data_dir: str | None = None) -> DataFrame:
+def churn_by_location(spark: SparkSession, data_dir: Source = None) -> DataFrame:
     """Churn, visits, satisfaction and revenue per club, worst churn first."""
     return (
         open_members(spark, data_dir)
@@ -116,7 +116,7 @@ def churn_by_location(spark: SparkSession, data_dir: str | None = None) -> DataF
     )
 
 
-def churn_reasons(spark: SparkSession, data_dir: str | None = None) -> DataFrame:
+def churn_reasons(spark: SparkSession, data_dir: Source = None) -> DataFrame:
     """Why members left and what it costs each month. Shares are of all who left, also without giving a reason."""
     churned = open_members(spark, data_dir).where(is_churned())
     figures = {
@@ -135,7 +135,7 @@ def churn_reasons(spark: SparkSession, data_dir: str | None = None) -> DataFrame
     )
 
 
-def engagement_bands(spark: SparkSession, data_dir: str | None = None) -> DataFrame:
+def engagement_bands(spark: SparkSession, data_dir: Source = None) -> DataFrame:
     """Churn and satisfaction by how often members visit. Unknown visits fall in the top band."""
     visits = F.col("avg_monthly_visits")
     band = F.when(visits == 0, "0 visits").otherwise(band_up_to(visits, VISIT_BANDS, "13+ visits"))
@@ -147,7 +147,7 @@ def engagement_bands(spark: SparkSession, data_dir: str | None = None) -> DataFr
     )
 
 
-def churn_drivers(spark: SparkSession, data_dir: str | None = None) -> DataFrame:
+def churn_drivers(spark: SparkSession, data_dir: Source = None) -> DataFrame:
     """The unrounded churn rate by tenure bucket and by satisfaction score; each member counts under both."""
     bands = {"tenure": F.col("tenure_bucket"), "satisfaction": F.col("satisfaction_score").cast("string")}
     return (
@@ -159,7 +159,7 @@ def churn_drivers(spark: SparkSession, data_dir: str | None = None) -> DataFrame
     )
 
 
-def at_risk_watchlist(spark: SparkSession, data_dir: str | None = None, top: int = 200) -> DataFrame:
+def at_risk_watchlist(spark: SparkSession, data_dir: Source = None, top: int = 200) -> DataFrame:
     """The active members with a warning sign and the highest risk scores; among equals, higher fees come first."""
     return (
         open_members(spark, data_dir)
@@ -184,7 +184,7 @@ def at_risk_watchlist(spark: SparkSession, data_dir: str | None = None, top: int
     )
 
 
-def revenue_impact(spark: SparkSession, data_dir: str | None = None) -> DataFrame:
+def revenue_impact(spark: SparkSession, data_dir: Source = None) -> DataFrame:
     """Per month of churn: who left, the monthly fees that went with them and what they had paid in all."""
     return (
         open_members(spark, data_dir)
@@ -214,7 +214,7 @@ def _cohorts(members: DataFrame) -> DataFrame:
     )
 
 
-def cohort_retention(spark: SparkSession, data_dir: str | None = None) -> DataFrame:
+def cohort_retention(spark: SparkSession, data_dir: Source = None) -> DataFrame:
     """Each signup month's retention at the tenure milestones. Active members count as retained at all of them."""
     milestones = each_of(
         {
@@ -233,14 +233,14 @@ def cohort_retention(spark: SparkSession, data_dir: str | None = None) -> DataFr
     )
 
 
-def cohort_heatmap(spark: SparkSession, data_dir: str | None = None) -> DataFrame:
+def cohort_heatmap(spark: SparkSession, data_dir: Source = None) -> DataFrame:
     """`cohort_retention` as a matrix: a row per signup month and a column of percentages per milestone."""
     cells = (percent(f"retained_{n}", "members_in_cohort", 1).alias(f"m{n}") for n in TENURE_MILESTONES)
     cohorts = _cohorts(open_members(spark, data_dir))
     return cohorts.select("signup_cohort", "members_in_cohort", *cells).orderBy("signup_cohort")
 
 
-def demographics(spark: SparkSession, data_dir: str | None = None) -> DataFrame:
+def demographics(spark: SparkSession, data_dir: Source = None) -> DataFrame:
     """Churn, visits and NPS by age group and gender."""
     return (
         open_members(spark, data_dir)
@@ -255,7 +255,7 @@ def demographics(spark: SparkSession, data_dir: str | None = None) -> DataFrame:
     )
 
 
-def member_profile(spark: SparkSession, data_dir: str | None = None) -> DataFrame:
+def member_profile(spark: SparkSession, data_dir: Source = None) -> DataFrame:
     """Active beside churned members in each risk tier: how they visit, rate the gym and pay."""
     averages = {
         "avg_tenure_months": "tenure_months",
@@ -274,19 +274,20 @@ def member_profile(spark: SparkSession, data_dir: str | None = None) -> DataFram
     )
 
 
-def mrr_trend(spark: SparkSession, data_dir: str | None = None) -> DataFrame:
+def mrr_trend(spark: SparkSession, data_dir: Source = None) -> DataFrame:
     """Per plan and month with a movement: the recurring revenue won, lost and standing at the month's end.
 
-    It covers the members whose history is known, which takes a signup date and, for those who left, a churn
-    date that is not before it. So a plan's last month closes on the fees of its active members.
+    A member's history is known if they have a signup date and, if they left, a churn date that is not before it. The
+    fees of all others are won, and if they left also lost, in an opening row with a null month. So a plan's last row
+    closes on the fees of all its active members.
     """
-    fee, signup, churn = F.col("monthly_fee"), F.col("signup_date"), F.when(is_churned(), F.col("churn_date"))
-    movements = each_of([{"day": signup, "is_won": True}, {"day": churn, "is_won": False}])
+    fee, signup, churn = F.col("monthly_fee"), F.col("signup_date"), F.col("churn_date")
+    is_dated = signup.isNotNull() & (is_active() | (churn >= signup))
+    movements = each_of({"day": F.when(is_dated, day), "is_won": day is signup} for day in (signup, churn))
     months = (
         open_members(spark, data_dir)
-        .where(signup.isNotNull() & (is_active() | (churn >= signup)))
-        .select("membership_plan", fee, movements)
-        .where(F.col("day").isNotNull())
+        .select("membership_plan", "is_churned", fee, movements)
+        .where(is_churned() | (is_active() & F.col("is_won")))
         .groupBy("membership_plan", F.trunc("day", "month").alias("start"))
         .agg(
             money_or_zero(sum_if(F.col("is_won"), fee)).alias("mrr_won"),

@@ -242,15 +242,16 @@ FROM (SELECT *, count(*) OVER (PARTITION BY gone) AS peers FROM members WHERE he
 MRR_TREND = f"""
 WITH {_MEMBERS},
 stays AS (
-    SELECT membership_plan, monthly_fee, strftime(signup_date, '%Y-%m') AS came,
-           if(gone, strftime(churn_date, '%Y-%m'), NULL) AS went
-    FROM members WHERE signup_date IS NOT NULL AND (here OR gone AND churn_date >= signup_date)),
-months AS (SELECT DISTINCT membership_plan AS plan, unnest([came, went]) AS year_month FROM stays)
-SELECT membership_plan, year_month,
-       {money(f"coalesce({sum_if('came = year_month', 'monthly_fee')}, 0)")} AS mrr_won,
-       {money(f"coalesce({sum_if('went = year_month', 'monthly_fee')}, 0)")} AS mrr_lost,
-       {money(f"coalesce({sum_if('went IS NULL OR went > year_month', 'monthly_fee')}, 0)")} AS closing_mrr
-FROM months JOIN stays ON plan IS NOT DISTINCT FROM membership_plan AND came <= year_month GROUP BY ALL
+    SELECT membership_plan, monthly_fee, signup_date IS NOT NULL AND (here OR churn_date >= signup_date) AS dated,
+           if(dated, strftime(signup_date, '%Y-%m'), '') AS came,
+           if(gone, if(dated, strftime(churn_date, '%Y-%m'), ''), NULL) AS went
+    FROM members WHERE here OR gone),
+months AS (SELECT DISTINCT membership_plan AS plan, unnest([came, went]) AS period FROM stays)
+SELECT membership_plan, nullif(period, '') AS year_month,
+       {money(f"coalesce({sum_if('came = period', 'monthly_fee')}, 0)")} AS mrr_won,
+       {money(f"coalesce({sum_if('went = period', 'monthly_fee')}, 0)")} AS mrr_lost,
+       {money(f"coalesce({sum_if('went IS NULL OR went > period', 'monthly_fee')}, 0)")} AS closing_mrr
+FROM months JOIN stays ON plan IS NOT DISTINCT FROM membership_plan AND came <= period GROUP BY ALL
 """
 
 # Scorecards

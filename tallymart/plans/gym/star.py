@@ -9,49 +9,12 @@ from tallymart.functions.dates import date_key
 from tallymart.operators.constraints import orphan_counts
 from tallymart.operators.dedupe import first_per_key
 from tallymart.operators.joins import look_up
-from tallymart.plans.gym.members import DIM_DATE, enrich, status, with_calendar_columns
+from tallymart.plans.gym.members import enrich, status, with_calendar_columns, with_dimensions
+from tallymart.plans.gym.schema import DIM_DATE, FACT_SUBSCRIPTIONS, NATURAL_KEYS
 from tallymart.sources.feeds import GYM_MEMBERS
 from tallymart.sources.storage import new_folder, resolve_data_dir
 from tallymart.sources.tables import Table, replace_tables
 
-DIM_MEMBERS = Table(
-    "dim_members",
-    """member_key bigint NOT NULL, member_id string NOT NULL, full_name string, age_group string, gender string,
-    state string, home_location string, referral_source string, has_personal_trainer boolean,
-    favourite_class string""",
-    key=("member_key",),
-)
-DIM_PLANS = Table(
-    "dim_plans",
-    "plan_key bigint NOT NULL, plan_name string NOT NULL, monthly_fee decimal(6,2), service_type string",
-    key=("plan_key",),
-)
-DIM_LOCATIONS = Table(
-    "dim_locations", "location_key bigint NOT NULL, location_name string NOT NULL, state string", key=("location_key",)
-)
-FACT_SUBSCRIPTIONS = Table(
-    "fact_subscriptions",
-    """subscription_key bigint NOT NULL, member_key bigint NOT NULL, plan_key bigint, location_key bigint,
-    signup_date_key int, churn_date_key int, tenure_months int, status string, churn_reason string,
-    monthly_fee decimal(6,2), total_revenue decimal(18,2), satisfaction_score int, nps_score int,
-    payment_failures int, avg_monthly_visits int, last_visit_days_ago int""",
-    key=("subscription_key",),
-    foreign_keys={
-        "member_key": DIM_MEMBERS,
-        "plan_key": DIM_PLANS,
-        "location_key": DIM_LOCATIONS,
-        "signup_date_key": DIM_DATE,
-        "churn_date_key": DIM_DATE,
-    },
-)
-
-# The sheet columns that identify a row of each dimension. Without the first of them there is no such row.
-NATURAL_KEYS = {
-    DIM_MEMBERS: ("member_id",),
-    DIM_PLANS: ("plan_name", "monthly_fee", "service_type"),
-    DIM_LOCATIONS: ("location_name", "state"),
-}
-
 
 def _dimension_rows(members: DataFrame, table: Table, natural_key: Sequence[str]) -> DataFrame:
     """A value's surrogate key is the sheet row where it first appears: unique and repeatable, without a global sort."""
@@ -110,10 +73,7 @@ def require_resolved_keys(spark: SparkSession, star: str) -> None:
 
 def read_subscriptions(spark: SparkSession, star: str) -> DataFrame:
     """The stored facts with their keys and the names that these stand for."""
-    facts = FACT_SUBSCRIPTIONS.read(spark, star)
-    for table, natural_key in NATURAL_KEYS.items():
-        facts = look_up(facts, table.read(spark, star).select(*table.key, natural_key[0]), table.key)
-    return facts.select(
+    return with_dimensions(spark, star).select(
         "subscription_key",
         *(table.key[0] for table in NATURAL_KEYS),
         *(natural_key[0] for natural_key in NATURAL_KEYS.values()),

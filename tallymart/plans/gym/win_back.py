@@ -10,7 +10,7 @@ from tallymart.functions.numeric import or_zero
 from tallymart.operators.dedupe import first_per_key
 from tallymart.operators.ranking import with_rank
 from tallymart.plans.gym.members import CALENDAR_SPAN, is_active, is_churned, open_members
-from tallymart.sources.storage import materialize, new_folder
+from tallymart.sources.storage import child, materialize, new_folder, replace_table, scratch_folder
 
 AS_OF = CALENDAR_SPAN.last_day
 
@@ -48,10 +48,13 @@ def _former_members(members: DataFrame) -> DataFrame:
     return current.where(is_churned()).select(*SHOWN_COLUMNS)
 
 
-def win_back_list(spark: SparkSession, data_dir: str | None = None, as_of: date = AS_OF) -> DataFrame:
+def win_back_list(
+    spark: SparkSession, data_dir: str | None = None, as_of: date = AS_OF, output: str | None = None
+) -> DataFrame:
     """Every former member with a win-back score from 0 to 100, its priority, and their rank; equal scores tie.
 
-    The score favours those who left shortly before `as_of`, used to come often and paid a high fee.
+    The score favours those who left shortly before `as_of`, used to come often and paid a high fee. The list
+    replaces the table `<output>/win_back_list`; without `output`, it goes to a new folder under spark.checkpoint.dir.
     """
     days_gone = F.datediff(F.lit(as_of), "churn_date")
     points = {
@@ -65,6 +68,8 @@ def win_back_list(spark: SparkSession, data_dir: str | None = None, as_of: date
         .withColumn("win_back_score", sum(F.col(name) for name in points))
         .withColumn("priority", band_from("win_back_score", PRIORITIES, "Low"))
     )
-    # Ranking reads the rows twice.
-    ranked = with_rank(materialize(scored, new_folder(spark, "gym-win-back")), "win_back_score", "win_back_rank")
-    return ranked.orderBy("win_back_rank", "member_row")
+    with scratch_folder(spark) as scratch:
+        # Ranking reads the rows twice.
+        ranked = with_rank(materialize(scored, scratch), "win_back_score", "win_back_rank")
+        stored = replace_table(ranked, child(output or new_folder(spark, "gym-win-back"), "win_back_list"))
+    return stored.orderBy("win_back_rank", "member_row")

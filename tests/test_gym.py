@@ -1,8 +1,12 @@
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
-from tallymart.plans.gym import churn_model, ingest, members, reports, scorecards, sql, star, win_back
+from tallymart.plans.gym import churn_model, ingest, members, publishing, reports, scorecards, sql, star, win_back
+from tallymart.plans.gym.schema import DIM_DATE, DIM_PLANS, NATURAL_KEYS
 from tallymart.sources.deliveries import quarantine_of
+from tests.cases import STATEMENTS
 from tests.compare import assert_same, rows_of, run_sql
 from tests.feedfiles import archived_files, feed_rows, write_feeds, write_files
 
@@ -43,6 +47,40 @@ def test_win_back_list_ranks_recent_regulars_first_and_leaves_out_those_who_rejo
     assert list(map(tuple, found.collect())) == [("M1", 100, "High", 1), ("M0", 0, "Low", 2)]
 
 
+def test_the_win_back_list_replaces_its_output(spark, tmp_path):
+    for name in ("first", "second"):
+        feeds = sheet(tmp_path / name, {"member_id": name, "is_churned": "Yes"})
+        win_back.win_back_list(spark, feeds, output=str(tmp_path))
+    assert rows_of(spark.read.parquet(str(tmp_path / "win_back_list")), "member_id") == [("second",)]
+
+
+def test_undated_members_open_the_trend_so_that_it_closes_on_all_active_fees(spark, tmp_path):
+    left = {"is_churned": "Yes", "monthly_fee": 7}
+    undated = [{"signup_date": None, "monthly_fee": 100}, left, left | {"churn_date": "2023-01-01"}]
+    feeds = sheet(tmp_path, {}, left | {"churn_date": "2024-03-01"}, {"is_churned": None}, *undated)
+    expected = [("Basic", None, 114, 14, 100), ("Basic", "2024-01", 27, 0, 127), ("Basic", "2024-03", 0, 7, 120)]
+    assert rows_of(reports.mrr_trend(spark, feeds)) == expected
+    assert reports.churn_kpis(spark, feeds).first().monthly_recurring_revenue == 120
+
+
+@pytest.mark.parametrize("data", ["awkward", "empty"])
+def test_reports_published_from_the_star_equal_those_on_the_feed(spark, request, tmp_path, data):
+    feeds, location, output = request.getfixturevalue(data), str(tmp_path / "star"), str(tmp_path / "reports")
+    earlier = sheet(tmp_path / "old", {"is_churned": "Yes", "churn_reason": "?"})
+    publishing.publish_reports(spark, earlier, location, output)
+    controls, expected = publishing.publish_reports(spark, feeds, location, output), []
+    for name, report in publishing.REPORTS.items():
+        rows = run_sql(STATEMENTS[report], feeds)
+        assert_same(spark.read.parquet(f"{output}/{name}"), rows)
+        for column in rows.schema:
+            values = rows[column.name].drop_null().to_pylist()
+            has_total = column.name != "member_row" and not str(column.type).startswith(("string", "date"))
+            total = sum(Decimal(str(value)) for value in values) if has_total else None
+            expected.append((name, column.name, rows.num_rows, len(values), len(set(values)), total))
+    assert rows_of(controls) == sorted(expected)
+    assert_same(reports.demographics(spark, location), run_sql(sql.DEMOGRAPHICS, feeds))
+
+
 def test_refresh_from_a_folder_of_sheets_replaces_the_earlier_model(spark, awkward, sample, tmp_path):
     model = str(tmp_path / "model")
     ingest.refresh_model(spark, sample, model)
@@ -52,7 +90,7 @@ def test_refresh_from_a_folder_of_sheets_replaces_the_earlier_model(spark, awkwa
     assert_same(headlines, run_sql(sql.MODEL_HEADLINES, awkward))
     assert_same(members.MEMBERS.read(spark, model).select(*expected.column_names), expected)
     assert_same(ingest.CHURN_SUMMARY.read(spark, model), run_sql(sql.INGESTED_SUMMARY, awkward))
-    assert members.DIM_DATE.read(spark, model).count() == 578
+    assert DIM_DATE.read(spark, model).count() == 578
     assert reports.churn_kpis(spark, model).first().total_members == expected.num_rows
     refused = quarantine_of(members.MEMBERS).read(spark, model).where("reason = 'wrong header'")
     assert set(rows_of(refused, "file_name")) == {("member_data_short.tsv",)}
@@ -62,11 +100,11 @@ def test_star_has_unique_keys_and_notices_one_that_does_not_resolve(spark, awkwa
     location = str(tmp_path / "star")
     star.load_star(spark, sheet(tmp_path / "old", {"signup_date": "1999-01-01"}), location)
     assert_same(star.load_star(spark, awkward, location), run_sql(sql.STAR_SUBSCRIPTIONS, awkward))
-    for table in (*star.NATURAL_KEYS, members.DIM_DATE):
+    for table in (*NATURAL_KEYS, DIM_DATE):
         keys = rows_of(table.read(spark, location), *table.key)
         assert len(keys) == len(set(keys))
 
-    star.DIM_PLANS.replace(star.DIM_PLANS.empty(spark), location)
+    DIM_PLANS.replace(DIM_PLANS.empty(spark), location)
     with pytest.raises(ValueError, match="in plan_key"):
         star.require_resolved_keys(spark, location)
 
