@@ -22,9 +22,9 @@ from tallymart.plans.bank import ingest as bank_ingest
 from tallymart.plans.bank import reports as bank_reports
 from tallymart.plans.bank import star as bank_star
 from tallymart.plans.company import dashboard as company_dashboard
-from tallymart.plans.company import ledger, subscriptions, supply, warehouse
+from tallymart.plans.company import bridge, ledger, mart, refresh, subscriptions, supply, warehouse
 from tallymart.plans.company.rules import SnapshotPolicy
-from tallymart.plans.gym import churn_model, members, scorecards, win_back
+from tallymart.plans.gym import churn_model, members, publishing, scorecards, win_back
 from tallymart.plans.gym import ingest as gym_ingest
 from tallymart.plans.gym import reports as gym_reports
 from tallymart.plans.gym import star as gym_star
@@ -36,8 +36,8 @@ from tallymart.streaming.batches import Pace
 
 AREAS = {
     "bank": (bank_ingest, bank_star, bank_reports, statements, planning, forecast, bank_dashboard),
-    "gym": (gym_ingest, gym_star, members, gym_reports, scorecards, churn_model, win_back),
-    "company": (warehouse, subscriptions, ledger, supply, company_dashboard),
+    "gym": (gym_ingest, gym_star, members, gym_reports, publishing, scorecards, churn_model, win_back),
+    "company": (warehouse, subscriptions, bridge, ledger, supply, company_dashboard, refresh),
     "measures": (catalog,),
     "quality": (checks,),
     "stream": (bank_streams, company_streams),
@@ -64,7 +64,8 @@ class _Filters(argparse.Action):
 # How a parameter of each type is given on the command line.
 OPTION_FORMS = {
     str: {},
-    str | None: {},
+    mart.Source: {},
+    members.Source: {},
     int: {"type": int},
     bool: {"action": "store_true"},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
@@ -74,6 +75,7 @@ OPTION_FORMS = {
     Pace: {"type": Pace, "metavar": "INTERVAL", "help": "keep running, with a batch every '5 minutes' or the like"},
     catalog.Filters | None: {"nargs": "+", "action": _Filters, "metavar": "COLUMN=VALUE"},
 }
+OPTION_FORMS |= {kind | None: OPTION_FORMS[kind] for kind in (str, date, MonthSpan)}
 
 
 def jobs_of(modules: Sequence[ModuleType]) -> Iterator[Callable[..., DataFrame]]:

@@ -1,5 +1,7 @@
 """Every job with a fixed result, and the SQL that states this result."""
 
+from tallymart.plans import catalog
+from tallymart.plans import sql as catalog_sql
 from tallymart.plans.bank import dashboard as bank_dashboard
 from tallymart.plans.bank import planning, statements
 from tallymart.plans.bank import ingest as bank_ingest
@@ -7,7 +9,7 @@ from tallymart.plans.bank import reports as bank_reports
 from tallymart.plans.bank import sql as bank_sql
 from tallymart.plans.bank import star as bank_star
 from tallymart.plans.company import dashboard as company_dashboard
-from tallymart.plans.company import ledger, subscriptions, supply, warehouse
+from tallymart.plans.company import bridge, ledger, subscriptions, supply, warehouse
 from tallymart.plans.company import sql as company_sql
 from tallymart.plans.gym import members, scorecards, win_back
 from tallymart.plans.gym import ingest as gym_ingest
@@ -32,6 +34,7 @@ REPORTS = {
     subscriptions.at_risk_customers: company_sql.AT_RISK_CUSTOMERS,
     subscriptions.mrr_by_segment: company_sql.MRR_BY_SEGMENT,
     subscriptions.mrr_segment_grid: company_sql.MRR_SEGMENT_GRID,
+    bridge.mrr_bridge: company_sql.MRR_BRIDGE,
     subscriptions.churn_by_reason: company_sql.CHURN_BY_REASON,
     ledger.pl_summary: company_sql.PL_SUMMARY,
     ledger.latest_period_flags: company_sql.LATEST_PERIOD_FLAGS,
@@ -127,6 +130,7 @@ WRITERS = {
     gym_ingest.refresh_model: gym_sql.MODEL_HEADLINES,
     gym_star.load_star: gym_sql.STAR_SUBSCRIPTIONS,
     win_back.win_back_list: gym_sql.WIN_BACK_LIST,
+    catalog.calendar_slices: catalog_sql.CALENDAR_SLICES,
     bank_streams.ingest_files: stream_sql.FILE_TALLIES,
     bank_streams.track_budget: stream_sql.BUDGET_TRACKING,
     company_streams.track_otif: stream_sql.SUPPLIER_MONTHS,
