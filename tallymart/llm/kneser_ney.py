@@ -4,8 +4,9 @@ Its symbols are the frequent words of a language and, for any other word, its sh
 and about how long it is. The model so learns how a language builds sentences rather than what its documents are about,
 and can judge the very documents that it was counted on.
 
-All n-grams of all documents are counted, and set the discounts and the continuation counts. The frequent ones are stored
-in sorted hash arrays; the mass of the others goes to the next lower order, so every distribution still sums to 1.
+All n-grams of all documents are counted, and set the discounts and the continuation counts. The frequent ones are
+stored in sorted hash arrays; the mass of the others goes to the next lower order, so every distribution still sums to
+1.
 """
 
 from collections.abc import Sequence
@@ -92,7 +93,7 @@ class Alphabet:
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """Per order from 1 up, the discounted share of each n-gram and the weight that its context leaves to the order below.
+    """Per order from 1 up, each n-gram's discounted share and the weight that its context leaves to the order below.
 
     Language number 0 stands for null and for all that are not among `languages`.
     """

@@ -142,7 +142,7 @@ def _identical_sets(sketches: DataFrame) -> DataFrame:
 
 
 def _candidates(nodes: DataFrame, threshold: float, recall: float, leaf_size: int, work: Workspace) -> DataFrame:
-    """Groups that may hold links, as (head, node, votes): a group's smallest node, a member, and how often it is one."""
+    """Groups that may hold links, as (head, node, votes): the smallest node, a member, and how often it is one."""
     trees = F.sequence(F.lit(1).cast("long"), F.lit(trees_for_recall(threshold, recall)))
     growing, groups = nodes.withColumn("paths", trees), []
     for _ in range(ROUNDS):

@@ -51,13 +51,14 @@ def judge_quality(
     """One row per document (doc_id, text, lang) with its counts, its perplexity and whether it is `kept`.
 
     The counts are n_words, word_chars (code points in words), n_symbols (of #*$%&|<>), n_dup_lines (lines with a word
-    that equal an earlier line) and n_repeat_words (words in three-word windows that occur twice in the text). A document
-    with too few words, or too many in repeats, has `base_failed`. Any other is kept if its `perplexity` lies between
-    its language's `min_perplexity` and `max_perplexity`. The model is counted on these documents unless one is given.
+    that equal an earlier line) and n_repeat_words (words in three-word windows that occur twice in the text). A
+    document with too few words, or too many in repeats, has `base_failed`. Any other is kept if its `perplexity` lies
+    between its language's `min_perplexity` and `max_perplexity`. The model is counted on these documents unless one
+    is given.
 
     A null or blank text has no words and fails the base rules. Long texts are judged whole. A null language is one of
-    its own. A perplexity on the edge of a band is within it. Every row counts and gives one row, whether its id is null,
-    shared or the row repeated. An empty table gives an empty result. Other columns are ignored.
+    its own. A perplexity on the edge of a band is within it. Every row counts and gives one row, whether its id is
+    null, shared or the row repeated. An empty table gives an empty result. Other columns are ignored.
     """
     model = model or fit_kneser_ney(docs)
     texts = docs.select("doc_id", row_key(), model.language_number().alias("language"), utf8("text").alias("data"))

@@ -17,7 +17,12 @@ from tallymart.llm.suffix_tree import score_documents
 from tallymart.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
 from tallymart.sources.storage import child, materialize, new_folder
 
-URL_RULES = ((BLOCK, "net", "/"), (ALLOW, "example.net", "/en/"), (BLOCK, "example.com", "/de/"), (ALLOW, "org", "/fr/"))
+URL_RULES = (
+    (BLOCK, "net", "/"),
+    (ALLOW, "example.net", "/en/"),
+    (BLOCK, "example.com", "/de/"),
+    (ALLOW, "org", "/fr/"),
+)
 
 # The sources take these schedules in turn: one that fades, one that peaks halfway and one that grows.
 # Their mean weights are 5, 2 and 1.
@@ -82,10 +87,11 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in passages of 400 bytes that occur twice, and a digest of the rest."""
     cleaned = remove_repeats(_table(spark, data_dir, "documents").select("doc_id", "text"), min_bytes=400)
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, run: total + run.end - run.start)
     return cleaned.select(
         "doc_id",
         "n_bytes",
-        F.aggregate("removed", F.lit(0).cast("long"), lambda total, run: total + run.end - run.start).alias("n_removed"),
+        n_removed.alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )

@@ -109,11 +109,12 @@ def _fetch(texts: DataFrame, distinct: DataFrame, pieces_per_core: int) -> DataF
     requests = wanted.groupBy("row_key", "base").agg(F.collect_list("request").alias("requests"))
 
     def piece(request: Column) -> Column:
-        data = _between(F.col("data"), request.start - F.col("base"), request.start - F.col("base") + request.length)
-        return F.struct(request.core.alias("core"), request.crowded.alias("crowded"), request.start.alias("base"), data.alias("data"))
+        start = request.start - F.col("base")
+        return request.withField("data", _between(F.col("data"), start, start + request.length))
 
+    answers = texts.join(requests, ["row_key", "base"]).select("row_key", F.inline(F.transform("requests", piece)))
     # Repeated rows answer the same request.
-    return texts.join(requests, ["row_key", "base"]).select("row_key", F.inline(F.transform("requests", piece))).distinct()
+    return answers.withColumnRenamed("start", "base").drop("length").distinct()
 
 
 def _cut(batch: pa.RecordBatch, texts: list[bytes], min_bytes: int, core_bytes: int) -> pa.RecordBatch:

@@ -39,10 +39,10 @@ def group_similar_vectors(
     and there are enough passes to find one right at it with the probability `recall`. `n_links` counts the other rows
     linked directly, `component_id` is the smallest id reachable over links, and the row with that id is `kept`.
 
-    Vectors that are null, empty or zero, or hold a null or non-finite value, are linked with nothing, nor are vectors of
-    different lengths with each other. Identical vectors are searched once but each counts as a link. Every row gives one
-    row, and rows that share an id are not linked by that. A null id is kept only if its group has no other. An empty
-    table gives an empty result. Other columns are ignored.
+    Vectors that are null, empty or zero, or hold a null or non-finite value, are linked with nothing, nor are vectors
+    of different lengths with each other. Identical vectors are searched once but each counts as a link. Every row
+    gives one row, and rows that share an id are not linked by that. A null id is kept only if its group has no other.
+    An empty table gives an empty result. Other columns are ignored.
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("The threshold must be above 0 and at most 1, and the recall between 0 and 1.")

@@ -32,18 +32,18 @@ def score_documents(
 ) -> DataFrame:
     """Learn from the documents (doc_id, text) for which `held_out` is not true, and score all of them.
 
-    The tokens of a text are its words, with A-Z in lower case, and one end token. Each document gives a row with doc_id,
-    held_out, n_tokens, n_known (those seen in training), train_tokens, `base_score` (the log10 probability of the text
-    under the root alone, with half a count added to every word and to the unknown word), `score` (under the tree) and
-    `n_in_context` (the tokens scored by a state below the root).
+    The tokens of a text are its words, with A-Z in lower case, and one end token. Each document gives a row with
+    doc_id, held_out, n_tokens, n_known (those seen in training), train_tokens, `base_score` (the log10 probability of
+    the text under the root alone, with half a count added to every word and to the unknown word), `score` (under the
+    tree) and `n_in_context` (the tokens scored by a state below the root).
 
     A context has up to `max_depth` words. It is tested if it is followed by one word at least `min_count` times and in
     `min_frequency` of all training tokens. No level can then have more than 1 / min_frequency entries, which is the
     bound on what is broadcast. Rarer words keep their exact counts, and are scored by a join.
 
-    A null or blank text is the end token alone, and long texts are scored whole. Without training texts, every token is
-    the unknown word and has probability 1. Every row is learnt from and scored by itself, whether its id is null, shared
-    or the row repeated. An empty table gives an empty result. Other columns are ignored.
+    A null or blank text is the end token alone, and long texts are scored whole. Without training texts, every token
+    is the unknown word and has probability 1. Every row is learnt from and scored by itself, whether its id is null,
+    shared or the row repeated. An empty table gives an empty result. Other columns are ignored.
     """
     if min_frequency < SMALLEST_MIN_FREQUENCY:
         raise ValueError(f"min_frequency must be at least {SMALLEST_MIN_FREQUENCY} for the tree to be broadcast.")
@@ -84,8 +84,8 @@ def score_documents(
 class Level:
     """The frequent strings of one length. A string's key is its prefix's place in the level before and its last word's.
 
-    As a next word after its prefix, a string has a probability. As a context, it is `retained` or not, and `rest` scales
-    its suffix's distribution for all next words that have no probability of their own.
+    As a next word after its prefix, a string has a probability. As a context, it is `retained` or not, and `rest`
+    scales its suffix's distribution for all next words that have no probability of their own.
     """
 
     table: SortedHashes

@@ -48,7 +48,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     candidates = _with_digest(expressions).join(rules.select("prefix").distinct(), "prefix")
     confirmed = candidates.join(rules.select("digest", "rule_path", "rule", "verdict"), "digest")
     precedence = F.struct(F.length("rule"), F.col("verdict") == BLOCK, "rule", "verdict")
-    best = confirmed.where(F.startswith("path", "rule_path")).groupBy("host", "path").agg(F.max(precedence).alias("best"))
+    fitting = confirmed.where(F.startswith("path", "rule_path"))
+    best = fitting.groupBy("host", "path").agg(F.max(precedence).alias("best"))
 
     judged = located.join(best, ["host", "path"], "left").withColumns(
         {"rule": F.col("best.rule"), "verdict": F.coalesce("best.verdict", F.lit(default))}
@@ -59,9 +60,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
 def _digested_rules(rules: DataFrame) -> DataFrame:
     """A rule is filed under its host and the folder of its path; the rest of the path is checked on a match."""
     usable = rules.where(F.col("verdict").isin(ALLOW, BLOCK) & (F.col("host") != ""))
-    clean = usable.select("verdict", _lower(F.col("host")).alias("host"), F.coalesce("path", F.lit("")).alias("rule_path"))
-    folder = F.regexp_extract("rule_path", r"(?s)^/(.*/)?", 0)
-    return _with_digest(clean.withColumns({"rule": F.concat("host", "rule_path"), "expression": F.concat("host", folder)}))
+    host, path = _lower(F.col("host")), F.coalesce("path", F.lit(""))
+    folder = F.regexp_extract(path, r"(?s)^/(.*/)?", 0)
+    columns = {"host": host, "rule_path": path, "rule": F.concat(host, path), "expression": F.concat(host, folder)}
+    return _with_digest(usable.select("verdict", *(column.alias(name) for name, column in columns.items())))
 
 
 def _expressions(max_labels: int, max_folders: int) -> Column:

@@ -66,8 +66,8 @@ def write_archives(
     spark = pages.sparkSession
     folder = _folder_uri(spark, folder, "archives")
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    url = F.coalesce("url", F.lit("about:blank"))
-    captures = pages.select(F.col("page_id").cast("long").alias("page_id"), url.alias("url"), utf8("html").alias("payload"))
+    page_id, url = F.col("page_id").cast("long"), F.coalesce("url", F.lit("about:blank"))
+    captures = pages.select(page_id.alias("page_id"), url.alias("url"), utf8("html").alias("payload"))
     # SHA-1 is what the format records, but different payloads with one SHA-1 are known.
     captures = captures.withColumn("content", F.unhex(F.sha2("payload", 256)))
 
@@ -84,7 +84,8 @@ def write_archives(
 
     with workspace(spark, "manifest") as work:
         large = captures.where(F.length("payload") >= min_revisit_bytes)
-        groups = large.groupBy("content").agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("n"))
+        original = F.max(F.struct("page_id", "url")).alias("original")
+        groups = large.groupBy("content").agg(original, F.count("*").alias("n"))
         originals = work.save(groups.where("n > 1").drop("n"))
         return work.keep(_map_rows(captures.join(originals, "content", "left"), write, "path string, n_records long"))
 
@@ -270,9 +271,13 @@ def _map_rows(rows: DataFrame, function, columns: str) -> DataFrame:
     ship_package(rows.sparkSession)
     schema = to_arrow_schema(StructType.fromDDL(columns))
 
+    def rows_of(batches: Batches) -> Iterator[dict]:
+        for batch in batches:
+            for start in range(0, len(batch), ROWS_PER_BATCH):
+                yield from batch.slice(start, ROWS_PER_BATCH).to_pylist()
+
     def apply(batches: Batches) -> Batches:
-        parts = (batch.slice(start, ROWS_PER_BATCH) for batch in batches for start in range(0, len(batch), ROWS_PER_BATCH))
-        for made in batched(function(row for part in parts for row in part.to_pylist()), ROWS_PER_BATCH):
+        for made in batched(function(rows_of(batches)), ROWS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(made, schema)
 
     return rows.mapInArrow(apply, columns)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DOCUMENT_COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
-ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "one", "ONE", "a b c d", "naïve\xa0café \x1f 日本語 🙂", "\x00 \x00\x00", "x" * 70]
+ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "one", "ONE", "a b c d", "naïve\xa0café \x1f 日本語 🙂", "\0 \0\0", "x" * 70]
 
 # Names that the operators use for their own results and working columns.
 CLASHING_NAMES = """given row_key data base size Target positions slice draw middle knots weight kept component_id node

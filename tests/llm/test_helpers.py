@@ -14,7 +14,8 @@ from tallymart.llm.words import Words
 from tallymart.sources.storage import exists
 from tests.llm.corpus import smallest_reachable
 
-TEXTS = st.lists(st.sampled_from([b"a", b"A", b"\x00", b"\xc3\xa9", b"abcdefghijklmno", b" ", b"\n", b"\x0b"])).map(b"".join)
+PARTS = st.sampled_from([b"a", b"A", b"\x00", b"\xc3\xa9", b"abcdefghijklmno", b" ", b"\n", b"\x0b"])
+TEXTS = st.lists(PARTS).map(b"".join)
 KEYS = st.integers(-(2**63), 2**63 - 1)
 
 

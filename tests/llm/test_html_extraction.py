@@ -15,32 +15,34 @@ LONG_COMMENT = PROSE.text(400)
 BODY = f"<h1>Title</h1><p>{FIRST}</p><p>Short.</p><p>{SECOND}</p><p>{THIRD}</p>"
 ARTICLE = f"Title {FIRST} Short. {SECOND} {THIRD}"
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">{PROSE.text(8)}</a>' for n in range(12)) + "</ul>"
+MARKUP = '<p> </p> <li> <td> <tr> </div> <div> <a <svg/> <!-- <![ > " = x &# <h1> <form>'.split()
 
 LAYOUTS = {
     "semantic tags": f"""<header><h1>Site</h1><nav>{LINKS}</nav></header><main><article>{BODY}</article>
         <aside><p>{OTHER}</p></aside></main><footer><p>{OTHER}</p></footer>""",
     "class names": f"""<div id="cookieNotice">{OTHER}</div><div class="page has-sidebar"><div class="text">{BODY}</div>
         <div class="side-col"><p>{LONG_COMMENT}</p></div></div>""",
-    "no hints at all": f"<div>{LINKS}</div><div><div>{BODY}</div><div><p>{OTHER}</p>{LINKS}</div></div><div>{OTHER}</div>",
+    "no hints": f"<div>{LINKS}</div><div><div>{BODY}</div><div><p>{OTHER}</p>{LINKS}</div></div><div>{OTHER}</div>",
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>{OTHER}</table>",
-    "longer comments": f"""<div>{BODY}</div><section id="comments"><article><p>{LONG_COMMENT}</p></article></section>""",
+    "longer comments": f"<div>{BODY}</div><section id=comments><article><p>{LONG_COMMENT}</p></article></section>",
     "unlabelled comments": f"<article>{BODY}</article><section>{f'<div><b>Name</b><p>{OTHER}</p></div>' * 8}</section>",
     "form around the page": f"<form><div class=menu>{LINKS}</div><div>{BODY}</div></form>",
     "furniture inside": f"""<article><header><h1>Title</h1><p>By someone</p></header><p>{FIRST}</p>
         <div class="ad-slot">{OTHER}</div><p>Short.<span hidden>x</span><button>Share</button></p>{LINKS}
-        <form><p>{OTHER}</p></form><p>{SECOND}<script>a = "</p>"</script></p><p>{THIRD}</p><footer>Tags</footer></article>""",
+        <form><p>{OTHER}</p></form><p>{SECOND}<script>a = "</p>"</script></p><p>{THIRD}</p>
+        <footer>Tags</footer></article>""",
     "sections": f"""<article><h1>Title</h1><section><p>{FIRST}</p></section><section><p>Short.</p></section>
         <section><p>{SECOND}</p><p>{THIRD}</p></section></article><div>{OTHER}</div>""",
     "split over siblings": f"""<div><h1>Title</h1><div class=x1><p>{FIRST}</p></div><div class=x2>{LINKS}</div>
         <div class=x1><p>Short.</p></div><div class=x1><p>{SECOND}</p><p>{THIRD}</p></div></div><div>Imprint</div>""",
-    "line breaks": f"<div>{LINKS}</div><div>Title<br>{FIRST}<br><br>Short.<BR/>{SECOND}<br>{THIRD}</div><div>Imprint</div>",
+    "breaks": f"<div>{LINKS}</div><div>Title<br>{FIRST}<br><br>Short.<BR/>{SECOND}<br>{THIRD}</div><div>Help</div>",
     "unclosed tags": f"<div><h1>Title</h1><p><b>{FIRST}<p><span>Short.<ul><li>{SECOND}<li>{THIRD}</div><nav>{LINKS}",
 }
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_article_is_found_in_each_layout(layout):
-    page = f"<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style></head><body>{LAYOUTS[layout]}</body></html>"
+    page = f"<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style></head><body>{LAYOUTS[layout]}</body>"
     assert main_text(page) == ARTICLE
 
 
@@ -66,7 +68,7 @@ def test_deep_long_and_broken_pages_are_read_whole():
     assert main_text("&#" + "9" * 5000) == "�"
 
 
-@given(st.lists(st.sampled_from("<p> </p> <li> <td> <tr> </div> <div> <a <svg/> <!-- <![ > \" = x &# <h1> <form>".split())))
+@given(st.lists(st.sampled_from(MARKUP)))
 def test_any_markup_gives_trimmed_text(parts):
     text = main_text("".join(parts))
     assert text == " ".join(text.split())
@@ -78,7 +80,7 @@ def test_every_sample_page_gives_its_article(spark, sample):
         return " ".join(unescape(re.sub("<[^>]*>", " ", inner)).split())
 
     expected = [article(page.html) for page in by_id(spark.read.parquet(f"{sample}/pages.parquet"))]
-    assert [(row.text, row.n_chars) for row in by_id(page_texts(spark, sample))] == [(text, len(text)) for text in expected]
+    assert [row[2:] for row in by_id(page_texts(spark, sample))] == [(text, len(text)) for text in expected]
 
 
 def test_odd_rows_and_columns(spark):

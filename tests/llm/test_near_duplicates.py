@@ -48,7 +48,8 @@ def test_a_cell_is_connected_exactly_whatever_its_centre(spark):
     prose = Prose(2)
     originals = [prose.text(100) for _ in range(3)]
     texts = [prose.edited(originals[number % 3], number % 2 + number // 30) for number in range(60)]
-    sets = [(node, len(hashes), bytes(hashes)) for node, hashes in enumerate(shingle_sets([t.encode() for t in texts], 5))]
+    shingled = shingle_sets([text.encode() for text in texts], 5)
+    sets = [(node, len(hashes), bytes(hashes)) for node, hashes in enumerate(shingled)]
     cells = spark.createDataFrame([(0, node, node) for node in range(60)], "cell long, node long, votes long")
     with workspace(spark, "test") as work:
         table = spark.createDataFrame(sets, "node long, n_shingles long, shingles binary")
@@ -64,7 +65,8 @@ def test_odd_ids_and_columns(spark):
     a, b, c, d = (Prose(seed).text(40) for seed in range(4))
     docs = with_clashing_columns(documents(spark, [a, a, a, b, b, c, d, None], [3, 5, None, 5, 5, None, None, 9]))
     found = Counter((row.doc_id, row.component_id, row.kept) for row in group_near_duplicates(docs).collect())
-    assert found == {(3, 3, True): 1, (5, 3, False): 1, (None, 3, False): 1, (5, 5, True): 2, (None, None, True): 2, (9, 9, True): 1}
+    linked = {(3, 3, True): 1, (5, 3, False): 1, (None, 3, False): 1}
+    assert found == linked | {(5, 5, True): 2, (None, None, True): 2, (9, 9, True): 1}
     survivors = drop_near_duplicates(docs)
     assert survivors.columns == docs.columns
     assert Counter(row.text for row in survivors.collect()) == Counter([a, b, c, d, None])

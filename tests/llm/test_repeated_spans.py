@@ -13,7 +13,8 @@ from tallymart.llm.repeated_spans import remove_repeats
 from tallymart.llm.suffix_array import permuted_common_prefixes, suffix_array
 from tests.llm.corpus import ODD_TEXTS, Prose, by_id, documents, with_clashing_columns
 
-REPETITIVE = st.lists(st.sampled_from([b"a", b"b", b"ab", b"abaababa", b"\x00", b"\xff" * 9]), max_size=60).map(b"".join)
+PARTS = st.sampled_from([b"a", b"b", b"ab", b"abaababa", b"\x00", b"\xff" * 9])
+REPETITIVE = st.lists(PARTS, max_size=60).map(b"".join)
 
 
 def by_brute_force(texts, width):
@@ -42,7 +43,8 @@ def test_induced_sorting_recurses_on_a_long_text():
     prose = Prose(1)
     text = prose.text(100)
     data = "".join(prose.edited(text, 2) for _ in range(60)).encode()
-    assert suffix_array(np.frombuffer(data, np.uint8)).tolist() == sorted(range(len(data)), key=lambda n: data[n : n + 3000])
+    expected = sorted(range(len(data)), key=lambda start: data[start : start + 3000])
+    assert suffix_array(np.frombuffer(data, np.uint8)).tolist() == expected
 
 
 @pytest.mark.parametrize(("width", "pieces_per_core"), [(400, 256), (40, 2)])
@@ -69,7 +71,7 @@ def test_sample_digests_match_brute_force(spark, sample):
 
 def test_odd_ids_columns_and_cuts_through_characters(spark):
     a, b, c = (Prose(seed).text(100) for seed in range(3))
-    docs = with_clashing_columns(documents(spark, [a, a, b, f"1é{c}é1", f"2©{c}è2", None], [1, 1, 1, None, None, None]))
+    docs = with_clashing_columns(documents(spark, [a, a, b, f"1é{c}é1", f"2©{c}è2", None], [1] * 3 + [None] * 3))
     found = Counter((row.doc_id, row.kept_text, row.base) for row in remove_repeats(docs).collect())
     assert found == {(1, "", "mine"): 2, (1, b, "mine"): 1, **{(None, text, "mine"): 1 for text in ("11", "22", "")}}
     assert remove_repeats(docs.limit(0)).collect() == []

@@ -45,10 +45,12 @@ def test_many_rules_match_brute_force_without_any_broadcast(spark, nothing_fits)
     places = [place(draw.randint(1, 5), draw.randint(0, 7)) for _ in range(600)]
 
     def judged(host, path):
-        fitting = [(len(h + p), verdict, h + p) for verdict, h, p in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        on_host = [(verdict, h, p) for verdict, h, p in rules if f".{host}".endswith(f".{h}")]
+        fitting = [(len(h + p), verdict, h + p) for verdict, h, p in on_host if path.startswith(p)]
         return max(fitting)[1:] if fitting else ("block", None)
 
-    found = judge_urls(pages(spark, [f"http://{host}{path}" for host, path in places]), rule_table(spark, rules), "block")
+    urls = [f"http://{host}{path}" for host, path in places]
+    found = judge_urls(pages(spark, urls), rule_table(spark, rules), "block")
     assert [(row.verdict, row.rule) for row in by_id(found)] == [judged(*parts) for parts in places]
 
 
