@@ -4,22 +4,26 @@ Its symbols are the frequent words of a language and, for any other word, its sh
 and about how long it is. The model so learns how a language builds sentences rather than what its documents are about,
 and can judge the very documents that it was counted on.
 
-All n-grams of all documents are counted, and set the discounts and the continuation counts. The frequent ones are
-stored in sorted hash arrays; the mass of the others goes to the next lower order, so every distribution still sums to
-1.
+The n-grams of all documents are counted, and set the discounts and the continuation counts. The frequent ones are
+stored in sorted hash arrays; the mass of the others goes to the next lower order, so every distribution sums to 1.
+
+What stands in stock passages, those that the corpus repeats many times, counts only once. Otherwise the model would
+learn a much-copied text by heart and find it too predictable.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.llm.batches import count_keys
-from tallymart.llm.hashing import SortedHashes
+from tallymart.llm.hashing import HashArray, SortedHashes
 from tallymart.llm.runtime import utf8, workspace
-from tallymart.llm.words import Words
+from tallymart.llm.words import Words, window_hashes
 
 # An n-gram's key holds its language in the lowest bits, then its last symbol, then the earlier ones.
 LANGUAGE_BITS, SYMBOL_BITS, MAX_ORDER = 8, 13, 4
@@ -30,6 +34,10 @@ BEGIN, END, FIRST_SHAPE, FIRST_WORD = 0, 1, 2, 258
 MIN_WORD_SHARE, MIN_WORD_COUNT = 0.001, 10
 # An n-gram is stored if it is this share of all tokens, so that an order has at most 2,000,000 of them.
 MIN_GRAM_SHARE = 5e-7
+# A stock passage is known by a landmark phrase with this share of all, so that there are at most 200,000 of them.
+PHRASE_WORDS, PHRASES_PER_LANDMARK, STOCK_REACH = 6, 8, 24
+STOCK_SHARE, STOCK_COUNT = 5e-6, 5
+IN_STOCK = 1 << 62
 # For n-grams seen once, twice and more often, where the counts are too few to estimate discounts.
 DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
 
@@ -56,17 +64,6 @@ _KIND_BITS = _kind_bits()
 _LENGTH_CLASSES = np.searchsorted(LENGTH_STEPS, np.arange(LENGTH_STEPS[-1] + 1), side="right")
 
 
-class HashArray:
-    """Values by 64-bit key, with a default for all other keys."""
-
-    def __init__(self, keys: np.ndarray, values: np.ndarray, default: float):
-        self._keys = SortedHashes(keys)
-        self._values = np.append(values[self._keys.order], default)
-
-    def __getitem__(self, keys: np.ndarray) -> np.ndarray:
-        return self._values[self._keys.find(keys)]
-
-
 @dataclass(frozen=True)
 class Alphabet:
     """Turns texts into the keys of their n-grams. `sizes` is the number of symbols that each language can predict."""
@@ -128,14 +125,9 @@ def fit_kneser_ney(docs: DataFrame, order: int = 3) -> KneserNeyModel:
     texts = docs.select(_language_number(languages).alias("language"), utf8("text").alias("data"))
 
     with workspace(docs.sparkSession, "kneser-ney") as work:
-        alphabet = _alphabet(work.save(count_keys(texts, _count_words)), order)
-        shared = docs.sparkSession.sparkContext.broadcast(alphabet)
-
-        def grams_of(batch, data):
-            words = Words(data)
-            return shared.value.grams(words, words.hashes(), batch["language"].to_numpy())[0]
-
-        grams, orders = work.save(count_keys(texts, grams_of).withColumn("adjusted", F.col("n"))), []
+        stock = docs.sparkSession.sparkContext.broadcast(_stock_phrases(texts))
+        alphabet = _alphabet(texts, stock, order)
+        grams, orders = work.save(_count_grams(texts, stock, alphabet).withColumn("adjusted", F.col("n"))), []
         floor = MIN_GRAM_SHARE * (grams.agg(F.sum("n")).first()[0] or 0)
         for length in range(order, 0, -1):
             if length < order:
@@ -177,22 +169,69 @@ def _word_keys(words: Words, hashes: np.ndarray, languages: np.ndarray) -> np.nd
     return hashes.view(np.int64) << LANGUAGE_BITS | np.repeat(languages, words.counts)
 
 
-def _count_words(batch, data: list[bytes]) -> np.ndarray:
-    words = Words(data)
-    return _word_keys(words, words.hashes(), batch["language"].to_numpy())
+def _landmarks(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first word and the hash of the phrases that stand for their surroundings. A phrase's own hash picks it."""
+    phrases = window_hashes(hashes, PHRASE_WORDS)
+    starts = np.flatnonzero(phrases % np.uint64(PHRASES_PER_LANDMARK) == 0)
+    starts = starts[starts + PHRASE_WORDS <= words.bounds[np.searchsorted(words.bounds, starts, side="right")]]
+    return starts, phrases[starts]
+
+
+def _in_stock(words: Words, hashes: np.ndarray, stock: SortedHashes) -> np.ndarray:
+    """Whether each word is near a stock phrase of its text."""
+    starts, phrases = _landmarks(words, hashes)
+    starts = starts[stock.find(phrases) >= 0, None]
+    following, in_stock = np.searchsorted(words.bounds, starts, side="right"), np.zeros(len(hashes), bool)
+    nearby = starts + np.arange(-STOCK_REACH, PHRASE_WORDS + STOCK_REACH)
+    in_stock[np.clip(nearby, words.bounds[following - 1], words.bounds[following] - 1)] = True
+    return in_stock
 
 
-def _alphabet(words: DataFrame, order: int) -> Alphabet:
+def _stock_phrases(texts: DataFrame) -> SortedHashes:
+    def phrases_of(_: pa.RecordBatch, data: list[bytes]) -> np.ndarray:
+        words = Words(data)
+        return _landmarks(words, words.hashes())[1]
+
+    with workspace(texts.sparkSession, "phrases") as work:
+        counts = work.save(count_keys(texts, phrases_of))
+        floor = max(STOCK_COUNT, STOCK_SHARE * (counts.agg(F.sum("n")).first()[0] or 0))
+        return SortedHashes(counts.where(F.col("n") >= floor).toArrow()["key"].to_numpy())
+
+
+def _alphabet(texts: DataFrame, stock: Broadcast, order: int) -> Alphabet:
+    def words_of(batch: pa.RecordBatch, data: list[bytes]) -> np.ndarray:
+        words = Words(data)
+        hashes = words.hashes()
+        return _word_keys(words, hashes, batch["language"].to_numpy())[~_in_stock(words, hashes, stock.value)]
+
     floors = np.full(LANGUAGES, float(MIN_WORD_COUNT))
-    for language, total in words.groupBy(_language_of_key()).agg(F.sum("n")).collect():
-        floors[language] = max(MIN_WORD_COUNT, MIN_WORD_SHARE * total)
-    keys = words.where(F.col("n") >= F.lit(floors)[_language_of_key()]).toArrow()["key"].to_numpy()
+    with workspace(texts.sparkSession, "words") as work:
+        counts = work.save(count_keys(texts, words_of))
+        for language, total in counts.groupBy(_language_of_key()).agg(F.sum("n")).collect():
+            floors[language] = max(MIN_WORD_COUNT, MIN_WORD_SHARE * total)
+        keys = counts.where(F.col("n") >= F.lit(floors)[_language_of_key()]).toArrow()["key"].to_numpy()
     keys = keys[np.lexsort((keys, keys % LANGUAGES))]
     languages = keys % LANGUAGES
     symbols = FIRST_WORD + np.arange(len(keys)) - np.searchsorted(languages, languages)
     return Alphabet(order, HashArray(keys, symbols, 0), FIRST_WORD - 1 + np.bincount(languages, minlength=LANGUAGES))
 
 
+def _count_grams(texts: DataFrame, stock: Broadcast, alphabet: Alphabet) -> DataFrame:
+    shared = texts.sparkSession.sparkContext.broadcast(alphabet)
+
+    def grams_of(batch: pa.RecordBatch, data: list[bytes]) -> np.ndarray:
+        words = Words(data)
+        hashes = words.hashes()
+        grams, _ = shared.value.grams(words, hashes, batch["language"].to_numpy())
+        in_stock = _in_stock(words, hashes, stock.value)
+        ends_in_stock = np.append(False, in_stock)[words.bounds[1:]] & (words.counts > 0)
+        return grams | IN_STOCK * np.insert(in_stock, words.bounds[1:], ends_in_stock)
+
+    key = F.col("key")
+    counted = F.sum(F.when(key < IN_STOCK, F.col("n")).otherwise(1))
+    return count_keys(texts, grams_of).groupBy((key % IN_STOCK).alias("key")).agg(counted.alias("n"))
+
+
 def _estimate(grams: DataFrame, floor: float) -> tuple[HashArray, HashArray]:
     """The shares and left-over weights of one order, from its counts (key, n, adjusted)."""
     adjusted, table = F.col("adjusted"), np.zeros((LANGUAGES, 3))

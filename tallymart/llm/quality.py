@@ -1,7 +1,8 @@
 """Judging documents by simple counts and by their perplexity among the documents of their language.
 
-Text that a language's model finds far too surprising is gibberish or in another language. Text that it finds far too
-predictable is a list, a menu or spam. Each language therefore gets a band of perplexities around its median.
+Text that a language's model finds far too surprising is noise or garbled. Text that it finds far too predictable is a
+list, a menu, spam, or lacks the language's small words. Each language therefore gets a band of perplexities around
+its median.
 """
 
 import math
