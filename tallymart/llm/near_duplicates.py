@@ -19,7 +19,7 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 from tallymart.llm.batches import Batches, run_bounds, text_steps, whole_groups
 from tallymart.llm.components import local_roots, with_component_ids
 from tallymart.llm.hashing import mix
-from tallymart.llm.runtime import Workspace, packed, row_key, unpacked, utf8, workspace
+from tallymart.llm.runtime import Workspace, maybe_among, packed, row_key, unpacked, utf8, workspace
 from tallymart.llm.set_links import connect_cells
 from tallymart.llm.words import Words, window_hashes
 
@@ -75,8 +75,10 @@ def group_near_duplicates(
         classes = work.save(_identical_sets(sketches))
         cells = work.save(_cells(_candidates(classes.select("node", "signature"), threshold, recall, leaf_size, work)))
 
-        suspects = work.save(classes.join(cells, "node", "left_semi").select("node", "n_shingles", "row_key"))
-        fetched = texts.join(suspects, "row_key").select("node", "n_shingles", "data").distinct()
+        in_cells = maybe_among(classes, cells, "node").join(cells, "node", "left_semi")
+        suspects = work.save(in_cells.select("node", "n_shingles", "row_key"))
+        wanted = maybe_among(texts, suspects, "row_key").join(suspects, "row_key")
+        fetched = wanted.select("node", "n_shingles", "data").distinct()
         sets = work.save(fetched.mapInArrow(full_sets, "node long, n_shingles long, shingles binary"))
         roots = connect_cells(cells, sets, threshold, work)
 
@@ -150,6 +152,9 @@ def _candidates(nodes: DataFrame, threshold: float, recall: float, leaf_size: in
             placed = brief.save(_branch(growing, threshold))
             sizes = placed.groupBy("path").agg(F.count("*").alias("size"), F.min("node").alias("head"))
             shared = work.save(placed.join(sizes.where("size > 1"), "path"))
+        if not groups:
+            # Most nodes share no path at all, and their signatures need not be shuffled again.
+            nodes = work.save(maybe_among(nodes, shared, "node"))
         groups.append(shared.where(F.col("size") <= leaf_size))
         crowded = shared.where(F.col("size") > leaf_size)
         if crowded.isEmpty():

@@ -15,6 +15,9 @@ from tallymart.sources.storage import child, hadoop_path, materialize, new_folde
 
 CODE_ARCHIVE = "tallymart.zip"
 
+# A Bloom filter has at most this many 64-bit words, which bounds its broadcast.
+BLOOM_WORDS = 1 << 18
+
 WORK_SETTINGS = {
     # Split the hot keys of every join over many tasks, even where that costs another shuffle.
     "spark.sql.adaptive.enabled": "true",
@@ -84,6 +87,20 @@ def row_key() -> Column:
     return F.struct(F.xxhash64("doc_id").alias("id"), F.xxhash64(utf8("text")).alias("text")).alias("row_key")
 
 
+def maybe_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All rows whose key is wanted and some others, picked by a Bloom filter so that the rest are never shuffled.
+
+    The filter lets more rows through the more keys are wanted, and from about ten million on nearly all.
+    """
+    hashed = F.xxhash64(key)
+    word = F.pmod(hashed, F.lit(BLOOM_WORDS))
+    one = F.lit(1).cast("long")
+    first, second = (F.call_function("shiftleft", one, F.shiftright(hashed, at).cast("int")) for at in (40, 50))
+    bits = first.bitwiseOR(second)
+    bloom = F.broadcast(wanted.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits")))
+    return rows.join(bloom, (word == F.col("word")) & (F.col("bits").bitwiseAND(bits) == bits), "left_semi")
+
+
 def packed() -> Column:
     """All of a caller's columns as the one column `given`, where no working column can clash with them."""
     return F.struct("*").alias("given")

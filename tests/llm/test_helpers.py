@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from tallymart.llm.batches import whole_groups
 from tallymart.llm.components import find_roots, local_roots
 from tallymart.llm.hashing import SortedHashes
-from tallymart.llm.runtime import WORK_SETTINGS, workspace
+from tallymart.llm.runtime import WORK_SETTINGS, maybe_among, workspace
 from tallymart.llm.words import Words
 from tallymart.sources.storage import exists
 from tests.llm.corpus import smallest_reachable
@@ -60,6 +60,12 @@ def test_roots_of_a_chain_a_star_and_a_random_graph(spark, nothing_fits, links_p
     assert roots == {node: root for node, root in smallest_reachable(range(700), links).items() if node != root}
 
 
+def test_the_bloom_filter_passes_every_wanted_row_and_few_others(spark):
+    passed = {row.id for row in maybe_among(spark.range(200_000), spark.range(0, 200_000, 10), "id").collect()}
+    assert passed >= set(range(0, 200_000, 10))
+    assert len(passed) < 21_000
+
+
 def test_a_workspace_leaves_only_its_results_and_the_settings_as_they_were(spark):
     before = {name: spark.conf.get(name) for name in WORK_SETTINGS}
     with workspace(spark, "test") as work:
