@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.llm.batches import Batches
-from tallymart.llm.runtime import Workspace
+from tallymart.llm.runtime import Workspace, workspace
 
 LINKS_PER_TASK = 1_000_000
 
@@ -35,8 +35,9 @@ def find_roots(links: DataFrame, work: Workspace, links_per_task: int = LINKS_PE
     while links.count() > links_per_task:
         if _are_stars(links):
             return links
-        lifted = work.save(_large_star(work.save(_contract(links, links_per_task))))
-        links = work.save(_small_star(lifted))
+        with workspace(links.sparkSession, "links") as brief:
+            lifted = brief.save(_large_star(brief.save(_contract(links, links_per_task)), brief))
+            links = work.save(_small_star(lifted, brief))
     return work.save(_contract(links.coalesce(1), links_per_task))
 
 
@@ -45,11 +46,13 @@ def with_roots(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     return nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
-def with_component_ids(classes: DataFrame, roots: DataFrame) -> DataFrame:
+def with_component_ids(classes: DataFrame, roots: DataFrame, work: Workspace) -> DataFrame:
     """Classes of identical rows (node, first_id), each with `component_id`: the smallest id that it can reach."""
-    rooted = with_roots(classes, roots)
-    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return rooted.join(smallest, "root").drop("root")
+    members = roots.union(roots.select("root").distinct().select(F.col("root").alias("node"), "root"))
+    ids = members.join(classes.select("node", "first_id"), "node")
+    smallest = work.save(ids.groupBy("root").agg(F.min("first_id").alias("component_id")))
+    labelled = classes.join(members.join(smallest, "root").drop("root"), "node", "left")
+    return labelled.withColumn("component_id", F.coalesce("component_id", "first_id"))
 
 
 def _contract(links: DataFrame, links_per_task: int) -> DataFrame:
@@ -73,20 +76,21 @@ def _contract(links: DataFrame, links_per_task: int) -> DataFrame:
     return links.mapInArrow(contract, "node long, root long")
 
 
-def _lowest(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("root").alias("lowest"))
+def _lowest(links: DataFrame, work: Workspace) -> DataFrame:
+    return work.save(links.groupBy("node").agg(F.min("root").alias("lowest")))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, work: Workspace) -> DataFrame:
     """Link each node's larger neighbours to its smallest one instead."""
-    joined = links.join(_lowest(links).withColumnRenamed("node", "root"), "root", "left")
+    joined = links.join(_lowest(links, work).withColumnRenamed("node", "root"), "root", "left")
     return joined.select("node", F.coalesce("lowest", "root").alias("root")).distinct()
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, work: Workspace) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    return links.join(_lowest(links), "node").select(moved.alias("node"), F.col("lowest").alias("root")).distinct()
+    joined = links.join(_lowest(links, work), "node")
+    return joined.select(moved.alias("node"), F.col("lowest").alias("root")).distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:

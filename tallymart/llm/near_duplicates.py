@@ -73,7 +73,7 @@ def group_near_duplicates(
         columns = f"{texts.drop('data').schema.toDDL()}, n_shingles long, fingerprint binary, signature binary"
         sketches = work.save(texts.mapInArrow(sketch, columns))
         classes = work.save(_identical_sets(sketches))
-        cells = work.save(_cells(_candidates(classes.select("node", "signature"), threshold, recall, leaf_size, work)))
+        cells = _cells(_candidates(classes.select("node", "signature"), threshold, recall, leaf_size, work), work)
 
         in_cells = maybe_among(classes, cells, "node").join(cells, "node", "left_semi")
         suspects = work.save(in_cells.select("node", "n_shingles", "row_key"))
@@ -82,7 +82,7 @@ def group_near_duplicates(
         sets = work.save(fetched.mapInArrow(full_sets, "node long, n_shingles long, shingles binary"))
         roots = connect_cells(cells, sets, threshold, work)
 
-        labels = with_component_ids(classes.select("node", "first_id", "fingerprint"), roots)
+        labels = with_component_ids(classes.select("node", "first_id", "fingerprint"), roots, work)
         labelled = sketches.join(labels.select("fingerprint", "component_id"), "fingerprint", "left")
         component_id = F.coalesce("component_id", "doc_id")
         kept = F.col("doc_id").eqNullSafe(component_id)
@@ -151,7 +151,7 @@ def _candidates(nodes: DataFrame, threshold: float, recall: float, leaf_size: in
         with workspace(nodes.sparkSession, "paths") as brief:
             placed = brief.save(_branch(growing, threshold))
             sizes = placed.groupBy("path").agg(F.count("*").alias("size"), F.min("node").alias("head"))
-            shared = work.save(placed.join(sizes.where("size > 1"), "path"))
+            shared = work.save(placed.join(brief.save(sizes.where("size > 1")), "path"))
         if not groups:
             # Most nodes share no path at all, and their signatures need not be shuffled again.
             nodes = work.save(maybe_among(nodes, shared, "node"))
@@ -209,11 +209,11 @@ def _compare_leaves(leaves: DataFrame, threshold: float) -> DataFrame:
     return in_leaves.mapInArrow(compare_signatures, "head long, node long")
 
 
-def _cells(groups: DataFrame) -> DataFrame:
+def _cells(groups: DataFrame, work: Workspace) -> DataFrame:
     """Merge the overlapping groups that different trees found into cells (cell, node, votes).
 
     A group joins the cell of the smallest node that its own head was seen with. A set is then sent to about one cell
     rather than to a group of every tree, and yet cells do not run together along chains.
     """
-    hubs = groups.groupBy("node").agg(F.min("head").alias("cell")).withColumnRenamed("node", "head")
-    return groups.join(hubs, "head").groupBy("cell", "node").agg(F.sum("votes").alias("votes"))
+    hubs = work.save(groups.groupBy("node").agg(F.min("head").alias("cell")).withColumnRenamed("node", "head"))
+    return work.save(groups.join(hubs, "head").groupBy("cell", "node").agg(F.sum("votes").alias("votes")))

@@ -54,7 +54,10 @@ class Workspace:
     purpose: str
 
     def save(self, rows: DataFrame) -> DataFrame:
-        """The rows as a table that lasts until the workspace closes."""
+        """The rows as a table that lasts until the workspace closes.
+
+        Spark cannot split the hot keys of a join with an aggregate by the same key, so save the aggregate first.
+        """
         return materialize(rows, self.folder)
 
     def keep(self, rows: DataFrame) -> DataFrame:

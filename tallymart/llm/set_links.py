@@ -32,7 +32,7 @@ def connect_cells(
     blocks = F.ceil(F.greatest(F.count("*") / sets_per_block, F.sum("n_shingles") / SHINGLES_PER_BLOCK))
     sized = cells.join(sets.select("node", "n_shingles"), "node")
     layouts = sized.groupBy("cell").agg(blocks.alias("blocks"), F.max_by("node", "votes").alias("centre"))
-    members = work.save(sized.join(layouts, "cell"))
+    members = work.save(sized.join(work.save(layouts), "cell"))
 
     visits = F.when(F.col("node") == F.col("centre"), _all("blocks")).otherwise(F.array(_own("blocks")))
     tiles = members.select("cell", "node", F.explode(visits).alias("block"))
@@ -44,7 +44,7 @@ def connect_cells(
     if outsiders.isEmpty():
         return roots
 
-    parties = outsiders.groupBy("cell").agg(blocks.alias("parties"))
+    parties = work.save(outsiders.groupBy("cell").agg(blocks.alias("parties")))
     guests = outsiders.join(parties, "cell").select(
         "cell", "node", _own("parties").alias("party"), F.explode(_all("blocks")).alias("block")
     )

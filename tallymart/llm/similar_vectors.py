@@ -62,14 +62,16 @@ def group_similar_vectors(
         bits = min(((count - 1) // window).bit_length(), CODE_BITS)
         passes = passes_for_recall(threshold, bits, recall)
         ranked = _ranked(work.save(_codes(classes, passes, seed)), count, work)
-        placed = work.save(_windows(ranked, bits, window).join(classes.select("node", "copies", "embedding"), "node"))
+        windows = _windows(ranked, bits, window, work)
+        placed = work.save(windows.join(classes.select("node", "copies", "embedding"), "node"))
         found = reduce(
             DataFrame.unionByName,
             [work.save(_compare(placed, some, threshold)) for some in batched(range(passes), PASSES_PER_SHUFFLE)],
         )
 
         links = found.groupBy("node").agg(F.sum("links").alias("links"))
-        labels = with_component_ids(classes.drop("embedding"), find_roots(found, work)).join(links, "node", "left")
+        roots = find_roots(found, work)
+        labels = with_component_ids(classes.drop("embedding"), roots, work).join(links, "node", "left")
         n_links = F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1
         component_id = F.coalesce("component_id", "vec_id")
         kept = F.col("vec_id").eqNullSafe(component_id)
@@ -124,10 +126,10 @@ def _ranked(codes: DataFrame, count: int, work: Workspace) -> DataFrame:
     return numbered.withColumn("rank", overall - F.col("pass") * count)
 
 
-def _windows(ranked: DataFrame, bits: int, window: int) -> DataFrame:
+def _windows(ranked: DataFrame, bits: int, window: int, work: Workspace) -> DataFrame:
     """Per node and pass, the first block that its window reaches (`firsts`) and its own block (`homes`)."""
     prefixed = ranked.withColumn("prefix", F.shiftright("code", CODE_BITS - bits))
-    runs = prefixed.groupBy("pass", "prefix").agg(F.min("rank").alias("run_start"))
+    runs = work.save(prefixed.groupBy("pass", "prefix").agg(F.min("rank").alias("run_start")))
     reach = F.greatest(F.least(F.col("rank") - window, "run_start"), F.lit(0))
     first, home = (F.floor(rank / (WINDOWS_PER_BLOCK * window)).cast("int") for rank in (reach, F.col("rank")))
     spans = F.sort_array(F.collect_list(F.struct("pass", first.alias("first"), home.alias("home"))))
