@@ -1,14 +1,12 @@
 """Byte-level byte-pair encoding and decoding with a published table of ranks.
 
-A text is split into pieces by a pattern. Within a piece, the adjacent pair of parts with the lowest rank is merged,
-the leftmost first, until no pair has a rank. A segment tree over the byte positions holds that pair at its root, so a
-piece of n bytes takes O(n log n) steps however long it is.
+A text is split into pieces by a pattern, and `pair_merging` turns the bytes of each piece into tokens.
 """
 
 import base64
 import os
-import struct
-from collections.abc import Mapping
+from collections import defaultdict
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -18,6 +16,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymart.llm.batches import text_steps
+from tallymart.llm.pair_merging import NO_TOKEN, PairTable, Ranks, merge_piece
 from tallymart.llm.runtime import ship_package, utf8
 
 TOKENIZER_DIR_VARIABLE = "TOKENIZER_DIR"
@@ -27,12 +27,10 @@ DEFAULT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}
 
 # Ranks are broadcast, so their number is checked. Published vocabularies have a few hundred thousand at most.
 MAX_RANKS = 2_000_000
-CACHED_PIECES = 400_000
-CACHED_PIECE_CHARS = 40
+REMEMBERED_TOKENS = 1_000_000
+SHORT_PIECE_BYTES, PIECES_PER_STEP = 64, 4096
 
-_NO_PAIR = 1 << 62
-
-Ranks = Mapping[bytes, int]
+ID_LISTS = pa.list_(pa.int32())
 
 
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -57,8 +55,9 @@ def encode(docs: DataFrame, ranks: Ranks, pattern: str = DEFAULT_PATTERN, pack:
 
     @F.arrow_udf("binary" if pack else "array<int>")
     def encode_texts(texts: pa.Array) -> pa.Array:
-        ids = [encoder.value.encode(text.as_py().decode(errors="replace")) for text in texts]
-        return pa.array(ids, pa.binary()) if pack else _unpack(ids)
+        steps = text_steps([pa.record_batch({"data": texts})])
+        ids = pa.concat_arrays([encoder.value.encode(some) for _, some in steps])
+        return pa.array([own.values.to_numpy().astype("<u4").tobytes() for own in ids], pa.binary()) if pack else ids
 
     n_tokens = F.length("ids") / 4 if pack else F.size("ids")
     return docs.withColumn("ids", encode_texts(utf8("text"))).withColumn("n_tokens", n_tokens.cast("long"))
@@ -91,67 +90,63 @@ def decode(rows: DataFrame, ranks: Ranks) -> DataFrame:
     return rows.withColumn("decoded", decode_ids("ids"))
 
 
-def merge_piece(piece: bytes, ranks: Ranks) -> list[int]:
-    """The tokens of one piece."""
-    if piece in ranks:
-        return [ranks[piece]]
-    length, rank_of = len(piece), ranks.get
-    leaves = 1 << (length - 1).bit_length()
-    # A leaf stands for the pair that starts at its byte, as rank * leaves + position. A node holds its least leaf.
-    tree = [_NO_PAIR] * (2 * leaves)
-
-    def set_pair(position: int, rank: int | None) -> None:
-        node, least = leaves + position, _NO_PAIR if rank is None else rank * leaves + position
-        while node and tree[node] != least:
-            tree[node] = least
-            if tree[node ^ 1] < least:
-                least = tree[node ^ 1]
-            node >>= 1
-
-    for position in range(length - 1):
-        set_pair(position, rank_of(piece[position : position + 2]))
-    before, after = list(range(-1, length)), list(range(1, length + 1))
-    while tree[1] != _NO_PAIR:
-        left = tree[1] % leaves
-        right = after[left]
-        end = after[left] = after[right]
-        before[end] = left
-        set_pair(right, None)
-        if left:
-            set_pair(before[left], rank_of(piece[before[left] : end]))
-        set_pair(left, rank_of(piece[left : after[end]]) if end < length else None)
-
-    tokens, start = [], 0
-    while start < length:
-        tokens.append(ranks[piece[start : after[start]]])
-        start = after[start]
-    return tokens
-
-
-class _Encoder(dict):
-    """Encodes texts, and remembers the packed tokens of a bounded number of short pieces."""
+class _PieceNumbers(dict):
+    """Numbers pieces as they are first looked up, and keeps those in `new` until they are merged."""
 
-    def __init__(self, ranks: Ranks, pattern: str):
+    def __init__(self):
         super().__init__()
-        self.ranks, self.pattern = dict(ranks), regex.compile(pattern)
-        if self.pattern.groups:
-            raise ValueError("The split pattern must have no capturing groups.")
+        self.new = []
+
+    def __missing__(self, piece: str) -> int:
+        self.new.append(piece.encode())
+        return self.setdefault(piece, len(self))
 
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, self.pattern.findall(text, concurrent=False)))
 
-    def __missing__(self, piece: str) -> bytes:
-        tokens = merge_piece(piece.encode(), self.ranks)
-        ids = struct.pack(f"<{len(tokens)}I", *tokens)
-        if len(self) >= CACHED_PIECES:
-            self.clear()
-        if len(piece) <= CACHED_PIECE_CHARS:
-            self[piece] = ids
-        return ids
+class _Encoder:
+    """Encodes texts, merging each distinct piece once. What it remembers of earlier texts is bounded."""
+
+    def __init__(self, ranks: Ranks, pattern: str):
+        self._ranks, self._pairs, self._pattern = dict(ranks), PairTable(ranks), regex.compile(pattern)
+        if self._pattern.groups:
+            raise ValueError("The split pattern must have no capturing groups.")
+        self._forget()
+
+    def encode(self, texts: list[bytes]) -> pa.ListArray:
+        if len(self._tokens.values) > REMEMBERED_TOKENS:
+            self._forget()
+        numbers = []
+        for text in texts:
+            pieces = self._pattern.findall(text.decode(errors="replace"), concurrent=False)
+            numbers.append(np.fromiter(map(self._numbers.__getitem__, pieces), np.int32, len(pieces)))
+        self._tokens = pa.concat_arrays([self._tokens, self._merge(self._numbers.new)])
+        self._numbers.new = []
+        by_piece = self._tokens.take(np.concatenate(numbers))
+        return pa.ListArray.from_arrays(by_piece.offsets.take(np.cumsum([0, *map(len, numbers)])), by_piece.values)
+
+    def _forget(self) -> None:
+        self._numbers, self._tokens = _PieceNumbers(), pa.array([], ID_LISTS)
+
+    def _merge(self, pieces: list[bytes]) -> pa.ListArray:
+        """Short pieces are merged together with others of about their length, and all the rest one by one."""
+        by_leaves = defaultdict(list)
+        for number, piece in enumerate(pieces):
+            is_short = 0 < len(piece) <= SHORT_PIECE_BYTES and piece not in self._ranks
+            by_leaves[1 << (len(piece) - 1).bit_length() if is_short else None].append(number)
+        merged, order = [pa.array([], ID_LISTS)], []
+        for leaves, numbers in by_leaves.items():
+            order += numbers
+            for some in batched(map(pieces.__getitem__, numbers), PIECES_PER_STEP):
+                if leaves:
+                    tokens = self._pairs.merge_pieces(some, leaves)
+                    offsets = np.append(0, np.cumsum(np.count_nonzero(tokens != NO_TOKEN, axis=1)))
+                    merged.append(pa.ListArray.from_arrays(offsets, tokens[tokens != NO_TOKEN].astype(np.int32)))
+                else:
+                    merged.append(pa.array([merge_piece(piece, self._ranks) for piece in some], ID_LISTS))
+        return pa.concat_arrays(merged).take(np.argsort(order))
 
 
 def _unpack(packed: list[bytes | None]) -> pa.ListArray:
-    return pa.array([None if ids is None else np.frombuffer(ids, "<i4") for ids in packed], pa.list_(pa.int32()))
+    return pa.array([None if ids is None else np.frombuffer(ids, "<i4") for ids in packed], ID_LISTS)
 
 
 def _check(ranks: Ranks) -> None:

@@ -7,6 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tallymart.llm import bpe
+from tallymart.llm.pair_merging import NO_TOKEN, PairTable, merge_piece
 from tallymart.llm.queries import token_round_trip
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, with_clashing_columns
 
@@ -30,7 +31,8 @@ def test_the_tree_merges_the_leftmost_lowest_pair(tokens, piece):
     while pairs := [(ranks[a + b], place) for place, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ranks]:
         _, place = min(pairs)
         parts[place : place + 2] = [parts[place] + parts[place + 1]]
-    assert bpe.merge_piece(piece, ranks) == [ranks[part] for part in parts]
+    _, in_step = PairTable(ranks).merge_pieces([b"abba", piece], 1 << (len(piece) - 1).bit_length())
+    assert merge_piece(piece, ranks) == in_step[in_step != NO_TOKEN].tolist() == [ranks[part] for part in parts]
 
 
 def test_odd_texts_encode_as_in_tiktoken_and_decode_to_themselves(spark, ranks, library):
