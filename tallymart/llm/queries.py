@@ -15,7 +15,7 @@ from tallymart.llm.repeated_spans import remove_repeats
 from tallymart.llm.similar_vectors import group_similar_vectors
 from tallymart.llm.suffix_tree import score_documents
 from tallymart.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
-from tallymart.sources.storage import child, materialize, new_folder
+from tallymart.sources.storage import child, materialize, new_folder, scratch_folder
 
 URL_RULES = (
     (BLOCK, "net", "/"),
@@ -80,8 +80,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the pages, normalise the archives and read them back: what each page's record holds."""
-    records = warc.read_records(warc.normalise_archives(warc.write_archives(_table(spark, data_dir, "pages"))))
-    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    with scratch_folder(spark) as scratch:
+        archives = warc.normalise_archives(warc.write_archives(_table(spark, data_dir, "pages"), scratch))
+    return warc.read_records(archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

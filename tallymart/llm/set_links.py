@@ -98,5 +98,6 @@ def _compare_tiles(tiles: DataFrame, sets: DataFrame, threshold: float) -> DataF
             yield pa.record_batch({"node": batch["node"].take(moved), "other": batch["node"].take(heads[moved])})
 
     named = tiles.select("node", F.xxhash64(*tiles.drop("node").columns).alias("tile"))
-    loaded = named.join(sets.select("node", "shingles"), "node").repartition("tile").sortWithinPartitions("tile")
-    return loaded.mapInArrow(compare_sets, "node long, other long")
+    loaded = named.join(sets.select("node", "shingles"), "node").repartition("tile")
+    # The order of the nodes decides which links stand for a group, and a task that is run again must pick the same.
+    return loaded.sortWithinPartitions("tile", "node").mapInArrow(compare_sets, "node long, other long")

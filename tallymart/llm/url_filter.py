@@ -40,7 +40,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     rules = _digested_rules(rules)
     labels, folders = rules.agg(F.max(_count(F.col("host"), ".") + 1), F.max(_count(F.col("rule_path"), "/"))).first()
 
-    url = F.coalesce("url", F.lit(""))
+    url = F.coalesce(F.col("url").cast("string"), F.lit(""))
     host, path = (F.regexp_extract(url, HOST_AND_PATH, group) for group in (1, 2))
     located = pages.select(packed(), _lower(host).alias("host"), path.alias("path"))
 

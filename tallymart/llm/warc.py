@@ -66,7 +66,7 @@ def write_archives(
     spark = pages.sparkSession
     folder = _folder_uri(spark, folder, "archives")
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    page_id, url = F.col("page_id").cast("long"), F.coalesce("url", F.lit("about:blank"))
+    page_id, url = F.col("page_id").cast("long"), F.coalesce(F.col("url").cast("string"), F.lit("about:blank"))
     captures = pages.select(page_id.alias("page_id"), url.alias("url"), utf8("html").alias("payload"))
     # SHA-1 is what the format records, but different payloads with one SHA-1 are known.
     captures = captures.withColumn("content", F.unhex(F.sha2("payload", 256)))
