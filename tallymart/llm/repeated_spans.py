@@ -21,7 +21,7 @@ from xxhash import xxh3_64_intdigest
 
 from tallymart.llm.batches import Batches, run_bounds, text_steps, whole_groups
 from tallymart.llm.hashing import eight_byte_view
-from tallymart.llm.runtime import Workspace, packed, row_key, unpacked, utf8, workspace
+from tallymart.llm.runtime import Workspace, maybe_among, packed, row_key, unpacked, utf8, workspace
 from tallymart.llm.suffix_array import permuted_common_prefixes, suffix_array
 
 SHARD_BYTES = 1 << 20
@@ -88,11 +88,11 @@ def _search(
 
     with workspace(texts.sparkSession, "pieces") as brief:
         pieces = brief.save(texts.mapInArrow(cut, PIECE_COLUMNS))
-        shared = pieces.groupBy("core").agg(F.sum("copies").alias("n")).where("n > 1").select("core")
-        suspects = brief.save(pieces.join(shared, "core"))
+        shared = brief.save(pieces.groupBy("core").agg(F.sum("copies").alias("n")).where("n > 1").select("core"))
+        suspects = brief.save(maybe_among(pieces, shared, "core").join(shared, "core"))
         witness = F.min(F.struct("row_key", "base", "start", "length")).alias("witness")
         distinct = brief.save(suspects.groupBy("core", "digest").agg(F.sum("copies").alias("n"), witness))
-        fetched = work.save(_fetch(texts, distinct, pieces_per_core))
+        fetched = work.save(_fetch(texts, distinct, pieces_per_core, brief))
 
         identical = suspects.join(distinct.where("n > 1").select("core", "digest"), ["core", "digest"])
         shards = fetched.where(~F.col("crowded")).repartition("core").sortWithinPartitions("core")
@@ -101,18 +101,19 @@ def _search(
     return spans, fetched.where("crowded").select(*texts.columns)
 
 
-def _fetch(texts: DataFrame, distinct: DataFrame, pieces_per_core: int) -> DataFrame:
+def _fetch(texts: DataFrame, distinct: DataFrame, pieces_per_core: int, work: Workspace) -> DataFrame:
     """The bytes of one occurrence of every distinct piece that shares its core with another."""
-    cores = distinct.groupBy("core").count().where("count > 1")
+    cores = work.save(distinct.groupBy("core").count().where("count > 1"))
     request = F.struct("core", "witness.start", "witness.length", (F.col("count") > pieces_per_core).alias("crowded"))
     wanted = distinct.join(cores, "core").select("witness.row_key", "witness.base", request.alias("request"))
-    requests = wanted.groupBy("row_key", "base").agg(F.collect_list("request").alias("requests"))
+    requests = work.save(wanted.groupBy("row_key", "base").agg(F.collect_list("request").alias("requests")))
 
     def piece(request: Column) -> Column:
         start = request.start - F.col("base")
         return request.withField("data", _between(F.col("data"), start, start + request.length))
 
-    answers = texts.join(requests, ["row_key", "base"]).select("row_key", F.inline(F.transform("requests", piece)))
+    asked = maybe_among(texts, requests, "row_key").join(requests, ["row_key", "base"])
+    answers = asked.select("row_key", F.inline(F.transform("requests", piece)))
     # Repeated rows answer the same request.
     return answers.withColumnRenamed("start", "base").drop("length").distinct()
 
