@@ -10,6 +10,7 @@ common prefixes show the repeated windows. A core with too many distinct pieces
 again with longer cores, at the last with the whole window.
 """
 
+from collections.abc import Callable
 from functools import reduce
 from itertools import pairwise
 
@@ -27,6 +28,7 @@ from tallymart.llm.suffix_array import permuted_common_prefixes, suffix_array
 SHARD_BYTES = 1 << 20
 PIECES_PER_CORE = 256
 SHORTEST_WINDOW = 16
+CORE_NAME = b"\xfe%05x\xff"
 
 # A text or a piece of it is named by its document's row key and `base`, its first byte in the document.
 KEY = "row_key struct<id: long, text: long>"
@@ -84,7 +86,7 @@ def _search(
             data, cores = batch["data"].to_pylist(), run_bounds(batch["core"].to_numpy())
             shard_of_core = np.cumsum([0, *map(len, data)])[cores[:-1]] // SHARD_BYTES
             for start, end in pairwise(cores[run_bounds(shard_of_core)]):
-                yield _repeats_in_shard(batch.slice(start, end - start), data[start:end], min_bytes)
+                yield _repeats_in_shard(batch.slice(start, end - start), data[start:end], min_bytes, core_bytes)
 
     with workspace(texts.sparkSession, "pieces") as brief:
         pieces = brief.save(texts.mapInArrow(cut, PIECE_COLUMNS))
@@ -108,12 +110,12 @@ def _fetch(texts: DataFrame, distinct: DataFrame, pieces_per_core: int, work: Wo
     wanted = distinct.join(cores, "core").select("witness.row_key", "witness.base", request.alias("request"))
     requests = work.save(wanted.groupBy("row_key", "base").agg(F.collect_list("request").alias("requests")))
 
-    def piece(request: Column) -> Column:
+    def piece(data: Column, request: Column) -> Column:
         start = request.start - F.col("base")
-        return request.withField("data", _between(F.col("data"), start, start + request.length))
+        return request.withField("data", _between(data, start, start + request.length))
 
     asked = maybe_among(texts, requests, "row_key").join(requests, ["row_key", "base"])
-    answers = asked.select("row_key", F.inline(F.transform("requests", piece)))
+    answers = asked.select("row_key", F.inline(_cut_out(F.col("data"), F.col("requests"), piece)))
     # Repeated rows answer the same request.
     return answers.withColumnRenamed("start", "base").drop("length").distinct()
 
@@ -165,13 +167,27 @@ def _digests(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.array(digests, np.uint64).view(np.int64)
 
 
-def _repeats_in_shard(batch: pa.RecordBatch, pieces: list[bytes], min_bytes: int) -> pa.RecordBatch:
+def _abridged(pieces: list[bytes], min_bytes: int, core_bytes: int) -> list[bytes]:
+    """The pieces with a short name in place of their core, which all their windows hold and which need not be sorted.
+
+    A name is a number between two bytes that UTF-8 never uses, so it can only match itself.
+    """
+    cores = _choose_cores(np.frombuffer(b"".join(pieces), np.uint8), min_bytes, core_bytes)
+    starts, names, abridged = np.cumsum([0, *map(len, pieces[:-1])]), {}, []
+    for piece, at in zip(pieces, (cores[starts] - starts).tolist()):
+        number = names.setdefault(piece[at : at + core_bytes], len(names))
+        abridged.append(piece[:at] + CORE_NAME % number + piece[at + core_bytes :])
+    return abridged
+
+
+def _repeats_in_shard(batch: pa.RecordBatch, pieces: list[bytes], min_bytes: int, core_bytes: int) -> pa.RecordBatch:
     """The spans covered by windows that start at two or more places in these pieces."""
+    pieces, width = _abridged(pieces, min_bytes, core_bytes), min_bytes - core_bytes + len(CORE_NAME % 0)
     data, edges = np.frombuffer(b"".join(pieces), np.uint8), np.cumsum([0, *map(len, pieces)])
     order = suffix_array(data)
     # Neighbours in the array that share a window get one number. Only windows that end within their piece count.
-    windows = np.cumsum((permuted_common_prefixes(data, order) < min_bytes)[order])
-    whole = (np.repeat(edges[1:], np.diff(edges)) - np.arange(len(data)) >= min_bytes)[order]
+    windows = np.cumsum((permuted_common_prefixes(data, order) < width)[order])
+    whole = (np.repeat(edges[1:], np.diff(edges)) - np.arange(len(data)) >= width)[order]
     order, windows = order[whole], windows[whole]
     repeated = np.sort(order[np.bincount(windows)[windows] > 1])
 
@@ -195,7 +211,13 @@ def _maximal_runs(spans: DataFrame) -> DataFrame:
 def _gaps(data: Column, removed: Column) -> Column:
     """The stretches between the removed runs, as strings that need not be valid UTF-8."""
     starts, ends = F.array_prepend(removed["end"], 0), F.array_append(removed["start"], F.length(data))
-    return F.zip_with(starts, ends, lambda start, end: _between(data, start, end).cast("string"))
+    gaps = F.zip_with(starts, ends, lambda start, end: F.array(start, end))
+    return _cut_out(data, gaps, lambda whole, gap: _between(whole, gap[0], gap[1]).cast("string"))
+
+
+def _cut_out(data: Column, places: Column, cut: Callable[[Column, Column], Column]) -> Column:
+    """`cut(data, place)` for each place. Spark would copy a column's bytes for every place, but not a variable's."""
+    return F.transform(F.array(data), lambda whole: F.transform(places, lambda place: cut(whole, place)))[0]
 
 
 def _between(data: Column, start: Column, end: Column) -> Column:
