@@ -6,6 +6,7 @@ A text is split into pieces by a pattern, and `pair_merging` turns the bytes of
 import base64
 import os
 from collections import defaultdict
+from collections.abc import Iterator
 from itertools import batched
 from pathlib import Path
 
@@ -28,7 +29,8 @@ DEFAULT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}
 # Ranks are broadcast, so their number is checked. Published vocabularies have a few hundred thousand at most.
 MAX_RANKS = 2_000_000
 REMEMBERED_TOKENS = 1_000_000
-SHORT_PIECE_BYTES, PIECES_PER_STEP = 64, 4096
+SHORT_PIECE_BYTES = 64
+PIECES_PER_STEP, ROWS_PER_STEP = 4096, 128
 
 ID_LISTS = pa.list_(pa.int32())
 
@@ -54,10 +56,10 @@ def encode(docs: DataFrame, ranks: Ranks, pattern: str = DEFAULT_PATTERN, pack:
     encoder = docs.sparkSession.sparkContext.broadcast(_Encoder(ranks, pattern))
 
     @F.arrow_udf("binary" if pack else "array<int>")
-    def encode_texts(texts: pa.Array) -> pa.Array:
-        steps = text_steps([pa.record_batch({"data": texts})])
-        ids = pa.concat_arrays([encoder.value.encode(some) for _, some in steps])
-        return pa.array([own.values.to_numpy().astype("<u4").tobytes() for own in ids], pa.binary()) if pack else ids
+    def encode_texts(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for _, texts in text_steps(pa.record_batch({"data": column}) for column in columns):
+            ids = encoder.value.encode(texts)
+            yield _pack(ids) if pack else ids
 
     n_tokens = F.length("ids") / 4 if pack else F.size("ids")
     return docs.withColumn("ids", encode_texts(utf8("text"))).withColumn("n_tokens", n_tokens.cast("long"))
@@ -71,21 +73,14 @@ def decode(rows: DataFrame, ranks: Ranks) -> DataFrame:
     _check(ranks)
     ship_package(rows.sparkSession)
     by_id = {rank: token for token, rank in ranks.items()}
-    unknown = max(by_id) + 1
-    tokens = rows.sparkSession.sparkContext.broadcast(pa.array(map(by_id.get, range(unknown + 1)), pa.binary()))
+    tokens = rows.sparkSession.sparkContext.broadcast(pa.array(map(by_id.get, range(max(by_id) + 2)), pa.binary()))
 
     @F.arrow_udf("binary")
-    def decode_ids(column: pa.Array) -> pa.Array:
-        decoded = [pa.array([], pa.binary())]
-        for start in range(0, len(column), 256):
-            lists = column.slice(start, 256)
-            if not isinstance(lists, pa.ListArray):
-                lists = _unpack(lists.to_pylist())
-            ids, offsets = lists.flatten().fill_null(unknown).to_numpy(), lists.offsets.to_numpy()
-            parts = tokens.value.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
-            grouped = pa.ListArray.from_arrays(offsets - offsets[0], parts, mask=lists.is_null())
-            decoded.append(pc.binary_join(grouped, b""))
-        return pa.concat_arrays(decoded)
+    def decode_ids(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in columns:
+            for start in range(0, len(column), ROWS_PER_STEP):
+                ids = column.slice(start, ROWS_PER_STEP)
+                yield _spell_out(ids if isinstance(ids, pa.ListArray) else _unpack(ids), tokens.value)
 
     return rows.withColumn("decoded", decode_ids("ids"))
 
@@ -145,8 +140,20 @@ class _Encoder:
         return pa.concat_arrays(merged).take(np.argsort(order))
 
 
-def _unpack(packed: list[bytes | None]) -> pa.ListArray:
-    return pa.array([None if ids is None else np.frombuffer(ids, "<i4") for ids in packed], ID_LISTS)
+def _spell_out(lists: pa.ListArray, tokens: pa.Array) -> pa.Array:
+    """The bytes of each list of ids. The last of the `tokens` is null, and stands for every unknown id."""
+    unknown, offsets = len(tokens) - 1, lists.offsets.to_numpy()
+    ids = lists.flatten().fill_null(unknown).to_numpy()
+    parts = tokens.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
+    return pc.binary_join(pa.ListArray.from_arrays(offsets - offsets[0], parts, mask=lists.is_null()), b"")
+
+
+def _pack(lists: pa.ListArray) -> pa.Array:
+    return pa.array([ids.values.to_numpy().astype("<u4").tobytes() for ids in lists], pa.binary())
+
+
+def _unpack(packed: pa.Array) -> pa.ListArray:
+    return pa.array([None if ids is None else np.frombuffer(ids, "<i4") for ids in packed.to_pylist()], ID_LISTS)
 
 
 def _check(ranks: Ranks) -> None:
