@@ -25,6 +25,8 @@ WORK_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Once a step has written its table, nothing reads its shuffle files again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Tasks work through text in small steps, so larger batches would only hold memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 
