@@ -5,6 +5,8 @@ element's points are discounted by the share of its text that lies in links. The
 with those of its siblings that read like more of it.
 """
 
+import re
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +22,11 @@ SIBLING_SHARE = 0.2
 PROSE_LINK_DENSITY = 0.33
 MENU_LINK_DENSITY = 0.5
 COMMAS = ",，、،"
+# How a box of reader comments is headed in English, German, French and Spanish.
+COMMENT_HEADING = re.compile(
+    r"(\d+ )?(readers?'? )?(comments?|replies|responses|kommentare?|commentaires?|comentarios?)( ?\(\d+\))?:?",
+    re.IGNORECASE,
+)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -80,11 +87,17 @@ def _without_boilerplate(elements: list[Element], blocks: list[Block]) -> list[B
         if element.tag in ("h1", "main") or element in headline_holders:
             headline_holders.add(element.parent)
 
+    for box, first in {block.owner.container: block for block in reversed(blocks)}.items():
+        heads_comments = first.owner.is_heading and COMMENT_HEADING.fullmatch(first.text)
+        if heads_comments and box.kind is Kind.PLAIN and box not in headline_holders:
+            box.kind = Kind.FURNITURE
+
     regions = {page: Kind.PLAIN}
     for element in elements[1:]:
         # A form or a class such as 'sidebar-left' may wrap the whole page, headline and all.
-        if element.kind is Kind.SUSPECT and element in headline_holders and element.prose > page.prose / 2:
-            element.kind = Kind.PLAIN
+        if element.kind is Kind.SUSPECT and element in headline_holders:
+            if element.tag in ("article", "main") or element.prose > page.prose / 2:
+                element.kind = Kind.PLAIN
         around = regions[element.parent]
         if around is Kind.FURNITURE or element.kind in (Kind.FURNITURE, Kind.SUSPECT):
             regions[element] = Kind.FURNITURE

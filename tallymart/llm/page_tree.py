@@ -35,7 +35,8 @@ FURNITURE_WORDS = frozenset(
     comment comments reply replies respond responses discussion disqus""".split()
 )
 CONTENT_WORDS = frozenset("article content entry main post story".split())
-LAYOUT_STATE_WORDS = frozenset("has no with without".split())
+# A name with one of these, such as 'has-sidebar' or 'tag-cookies', describes something else than its element.
+QUALIFYING_WORDS = frozenset("has no with without category tag".split())
 
 _ATTRIBUTES = r"""(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+"""
 _MARKUP = re.compile(
@@ -174,10 +175,11 @@ class _TreeBuilder:
 def _describe(tag: str, attributes: str) -> tuple[Kind, str, bool]:
     """An element's kind, its classes, and whether it is a link."""
     values = {name.lower(): "".join(forms) for name, *forms in _ATTRIBUTE.findall(attributes)}
-    words = set()
-    for name in " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop")).split():
+    # The id of a heading is usually made from its text.
+    words, naming = set(), ("class", "role", "itemprop") if tag in HEADINGS else ("class", "id", "role", "itemprop")
+    for name in " ".join(values.get(key, "") for key in naming).split():
         own = {word.lower() for word in _NAME_WORD.findall(name)}
-        if not own & LAYOUT_STATE_WORDS:
+        if not own & QUALIFYING_WORDS:
             words |= own
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or _HIDDEN_STYLE.search(values.get("style", ""))
     if hidden or tag in FURNITURE_TAGS:

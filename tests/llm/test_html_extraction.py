@@ -26,6 +26,8 @@ LAYOUTS = {
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>{OTHER}</table>",
     "longer comments": f"<div>{BODY}</div><section id=comments><article><p>{LONG_COMMENT}</p></article></section>",
     "unlabelled comments": f"<article>{BODY}</article><section>{f'<div><b>Name</b><p>{OTHER}</p></div>' * 8}</section>",
+    "headed comments": f"<div><div>{BODY}</div><div><h3>2 Comments</h3>{f'<p>{LONG_COMMENT}</p>' * 2}</div></div>",
+    "misleading classes": f"<article class='tag-cookies social'>{BODY}</article><p id=comment-1>{LONG_COMMENT}</p>",
     "form around the page": f"<form><div class=menu>{LINKS}</div><div>{BODY}</div></form>",
     "furniture inside": f"""<article><header><h1>Title</h1><p>By someone</p></header><p>{FIRST}</p>
         <div class="ad-slot">{OTHER}</div><p>Short.<span hidden>x</span><button>Share</button></p>{LINKS}
@@ -53,6 +55,7 @@ def test_the_article_is_found_in_each_layout(layout):
         ("<p> in<i>line</i>\n\t<a href=x title='>'>link</a> </p><p>1 < 2</p>", "inline link 1 < 2"),
         ("<p>seen<!-- <p>unseen</p> --></p><!-- never closed", "seen"),
         ("<nav><a href=x>Home</a></nav><footer>Imprint</footer>", ""),
+        ("<h2 id=related-work>Related work</h2><p>None.</p>", "Related work None."),
         ("no markup", "no markup"),
         ("<div><p>equal one</p></div><div><p>equal two</p></div>", "equal one equal two"),
     ],
