@@ -3,9 +3,10 @@
 import io
 import zipfile
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from pathlib import Path
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ import tallymart
 from tallymart.sources.storage import child, hadoop_path, materialize, new_folder, scratch_folder
 
 CODE_ARCHIVE = "tallymart.zip"
+_SHIPPING = Lock()
 
 # A Bloom filter has at most this many 64-bit words, which bounds its broadcast.
 BLOOM_WORDS = 1 << 18
@@ -33,19 +35,20 @@ WORK_SETTINGS = {
 def ship_package(spark: SparkSession) -> None:
     """Let the session's Python workers import this library, wherever it is installed."""
     context, package = spark.sparkContext, Path(tallymart.__file__).parent
-    if not package.is_dir() or any(file.endswith(f"/{CODE_ARCHIVE}") for file in context.listFiles):
-        return
+    with _SHIPPING:
+        if package.is_dir() and not any(file.endswith(f"/{CODE_ARCHIVE}") for file in context.listFiles):
+            file_system, path = hadoop_path(spark, child(new_folder(spark, "code"), CODE_ARCHIVE))
+            with closing(file_system.create(path)) as stream:
+                stream.write(_zipped(package))
+            context.addPyFile(file_system.makeQualified(path).toString())
+
+
+def _zipped(package: Path) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    file_system, path = hadoop_path(spark, child(new_folder(spark, "code"), CODE_ARCHIVE))
-    stream = file_system.create(path)
-    try:
-        stream.write(content.getvalue())
-    finally:
-        stream.close()
-    context.addPyFile(file_system.makeQualified(path).toString())
+    return content.getvalue()
 
 
 @dataclass(frozen=True)
