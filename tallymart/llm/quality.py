@@ -35,14 +35,17 @@ _NOT_WORD_CHARACTERS = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
 
 @dataclass(frozen=True)
 class QualityRules:
-    """A band reaches `deviations` robust standard deviations of log perplexity to each side of a language's median,
-    and at least a factor of `min_factor`. A language with fewer than `min_documents` that pass the base rules has none.
+    """A band reaches `deviations` robust standard deviations of log perplexity to each side of a language's median.
+
+    It reaches at least the given factors, of which the upper is larger because a few odd words already double the
+    perplexity of a short clean text. A language with fewer than `min_documents` that pass the base rules has no band.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     deviations: float = 4.0
-    min_factor: float = 1.75
+    min_factor_below: float = 1.75
+    min_factor_above: float = 3.0
     min_documents: int = 10
 
 
@@ -132,8 +135,9 @@ def _bands(measured: DataFrame, rules: QualityRules) -> tuple[np.ndarray, np.nda
         if counts.sum() >= rules.min_documents:
             middle = _median(values, counts)
             spread = DEVIATIONS_PER_MAD * _median(np.abs(values - middle), counts)
-            reach = max(rules.deviations * spread, math.log(rules.min_factor))
-            lower[language], upper[language] = math.exp(middle - reach), math.exp(middle + reach)
+            factor = math.exp(rules.deviations * spread)
+            lower[language] = math.exp(middle) / max(factor, rules.min_factor_below)
+            upper[language] = math.exp(middle) * max(factor, rules.min_factor_above)
     return lower, upper
 
 
