@@ -3,11 +3,11 @@
 A document is a set of word shingles, summed up by a signature of minwise tokens. Documents with identical sets go on as
 one node. In each of several independent trees, a tree node selects some tokens and branches its documents by their
 values, which similar documents are likely to share. Small tree nodes are compared exhaustively by signature. What looks
-similar there, and what is still crowded at the full depth, is confirmed on the full sets by `set_links`.
+similar there is confirmed on the full sets by `set_links`, as are whole tree nodes that are too alike to branch or
+still crowded at the full depth.
 """
 
 import math
-from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -22,11 +22,13 @@ from tallymart.llm.hashing import mix
 from tallymart.llm.runtime import Workspace, maybe_among, packed, row_key, unpacked, utf8, workspace
 from tallymart.llm.set_links import connect_cells
 from tallymart.llm.words import Words, window_hashes
+from tallymart.operators.frames import union_all
 
 TOKENS = 128
 LEAF_SIZE = 64
 LEVELS_PER_ROUND = 4
 ROUNDS = 3
+PROBES = 24
 # A pair goes on if its signatures agree on no less than this many standard deviations below the threshold.
 SIGNATURE_MARGIN = 4.5
 
@@ -146,25 +148,34 @@ def _identical_sets(sketches: DataFrame) -> DataFrame:
 def _candidates(nodes: DataFrame, threshold: float, recall: float, leaf_size: int, work: Workspace) -> DataFrame:
     """Groups that may hold links, as (head, node, votes): the smallest node, a member, and how often it is one."""
     trees = F.sequence(F.lit(1).cast("long"), F.lit(trees_for_recall(threshold, recall)))
-    growing, groups = nodes.withColumn("paths", trees), []
-    for _ in range(ROUNDS):
-        with workspace(nodes.sparkSession, "paths") as brief:
-            placed = brief.save(_branch(growing, threshold))
-            sizes = placed.groupBy("path").agg(F.count("*").alias("size"), F.min("node").alias("head"))
-            shared = work.save(placed.join(brief.save(sizes.where("size > 1")), "path"))
-        if not groups:
+    growing, leaves, crowds = nodes.withColumn("paths", trees), [], []
+    for rounds_left in reversed(range(ROUNDS)):
+        shared = _shared_paths(growing, threshold, work)
+        if not leaves:
             # Most nodes share no path at all, and their signatures need not be shuffled again.
             nodes = work.save(maybe_among(nodes, shared, "node"))
-        groups.append(shared.where(F.col("size") <= leaf_size))
+        leaves.append(shared.where(F.col("size") <= leaf_size).select("path", "node"))
         crowded = shared.where(F.col("size") > leaf_size)
-        if crowded.isEmpty():
+        if not rounds_left or crowded.isEmpty():
+            crowds.append(crowded)
             break
-        growing = crowded.groupBy("node").agg(F.collect_list("path").alias("paths")).join(nodes, "node")
-    leaves = reduce(DataFrame.unionByName, groups).select("path", "node").join(nodes, "node")
-    members = _compare_leaves(leaves, threshold).unionByName(crowded.select("head", "node"))
+        dense = work.save(_dense_paths(crowded, nodes, threshold))
+        crowds.append(crowded.join(dense, "path", "left_semi"))
+        loose = crowded.join(dense, "path", "left_anti")
+        growing = loose.groupBy("node").agg(F.collect_list("path").alias("paths")).join(nodes, "node")
+    similar = _compare_leaves(union_all(leaves).join(nodes, "node"), threshold)
+    members = union_all([similar, *(crowd.select("head", "node") for crowd in crowds)])
     return work.save(members.groupBy("head", "node").agg(F.count("*").alias("votes")))
 
 
+def _shared_paths(growing: DataFrame, threshold: float, work: Workspace) -> DataFrame:
+    """One round further down, the members (path, node) of the tree nodes that have several, with `size` and `head`."""
+    with workspace(growing.sparkSession, "paths") as brief:
+        placed = brief.save(_branch(growing, threshold))
+        sizes = placed.groupBy("path").agg(F.count("*").alias("size"), F.min("node").alias("head"))
+        return work.save(placed.join(brief.save(sizes.where("size > 1")), "path"))
+
+
 def _branch(growing: DataFrame, threshold: float) -> DataFrame:
     """Follow each node's `paths` some levels down, to rows (path, node).
 
@@ -187,6 +198,26 @@ def _branch(growing: DataFrame, threshold: float) -> DataFrame:
     return growing.mapInArrow(branch, "path long, node long")
 
 
+def _dense_paths(crowded: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
+    """The crowded tree nodes whose members are so alike that branching would multiply rather than part them.
+
+    A few members stand for each. They only decide how a tree node is searched; all its members are searched either way.
+    """
+
+    def probe(batches: Batches) -> Batches:
+        for batch in whole_groups(batches, "path"):
+            signatures, bounds = _signature_matrix(batch), run_bounds(batch["path"].to_numpy())
+            with_next = (signatures == np.roll(signatures, -1, axis=0)).mean(axis=1)
+            with_next[bounds[1:] - 1] = 0
+            similarity = np.add.reduceat(with_next, bounds[:-1]) / np.maximum(np.diff(bounds) - 1, 1)
+            # This is how similar two sets are that each have the threshold's share of their shingles in common.
+            yield batch.select(["path"]).take(bounds[:-1][similarity >= threshold / (2 - threshold)])
+
+    probes = crowded.where(F.pmod(F.xxhash64("path", "node"), "size") < PROBES).select("path", "node")
+    by_path = probes.join(nodes, "node").repartition("path").sortWithinPartitions("path", "node")
+    return by_path.mapInArrow(probe, "path long")
+
+
 def _compare_leaves(leaves: DataFrame, threshold: float) -> DataFrame:
     """Compare all signatures within each leaf, and name each group of similar ones by its head."""
     needed = TOKENS * threshold - SIGNATURE_MARGIN * math.sqrt(TOKENS * threshold * (1 - threshold))

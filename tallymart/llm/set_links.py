@@ -18,6 +18,8 @@ from tallymart.llm.components import find_roots, local_roots, with_roots
 from tallymart.llm.runtime import Workspace
 
 SETS_PER_BLOCK = 128
+# The blocks of a large cell are up to this many times larger, so that a set is sent to fewer tiles.
+BLOCK_GROWTH = 8
 SHINGLES_PER_BLOCK = 500_000
 SHINGLES_PER_PRODUCT = 8192
 
@@ -29,7 +31,9 @@ def connect_cells(
 
     The member with the most votes is taken as a cell's centre. That choice changes the work, never the result.
     """
-    blocks = F.ceil(F.greatest(F.count("*") / sets_per_block, F.sum("n_shingles") / SHINGLES_PER_BLOCK))
+    count = F.count("*")
+    growth = F.least(F.greatest(F.sqrt(count / (BLOCK_GROWTH * sets_per_block)), F.lit(1)), F.lit(BLOCK_GROWTH))
+    blocks = F.ceil(F.greatest(count / (growth * sets_per_block), F.sum("n_shingles") / SHINGLES_PER_BLOCK))
     sized = cells.join(sets.select("node", "n_shingles"), "node")
     layouts = sized.groupBy("cell").agg(blocks.alias("blocks"), F.max_by("node", "votes").alias("centre"))
     members = work.save(sized.join(work.save(layouts), "cell"))

@@ -33,6 +33,9 @@ def test_crowds_chains_and_pairs_at_the_threshold(spark, nothing_fits):
     prose = Prose(1)
     original, chain, long = prose.text(150), [prose.text(150)], prose.text(60_000)
     crowd = [original] * 50 + [prose.edited(original, 1 + number % 4) for number in range(500)]
+    template = prose.text(90)
+    templated = [f"{template} {prose.text(25)}" for _ in range(300)]
+    crowd += [*templated, *(prose.edited(text, 1) for text in templated[:30])]
     for _ in range(40):
         chain.append(prose.edited(chain[-1], 2))
     edges = []
