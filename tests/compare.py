@@ -9,17 +9,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallymart.sources.feeds import FEEDS
-
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
-    """Run a statement in DuckDB, with each feed of the location as a view."""
+    """Run a statement in DuckDB, with each table of the location as a view."""
     with duckdb.connect() as connection:
-        for feed in FEEDS:
-            path = Path(feed.path(data_dir))
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(feed.name)
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 

@@ -197,6 +197,26 @@ def test_each_refresh_adds_what_is_due_and_reports_the_stored_state(spark, tmp_p
     assert {(2, *row[:2]): row[2:] for row in refresh.refresh(spark, feeds, *places).collect()}.items() <= state.items()
 
 
+def test_both_refreshes_of_the_sample_publish_what_sql_gives_on_the_stored_rows(spark, sample, tmp_path):
+    whole = ("master_data", "saas_subscriptions", "saas_usage")
+    rows = {name: feed_rows(sample, name) for name in (*whole, *(feed.name for feed in warehouse.DUE_COLUMNS))}
+    history = {
+        feed.name: [row for row in rows[feed.name] if row[due].year < 2026]
+        for feed, due in warehouse.DUE_COLUMNS.items()
+    }
+    known = {order["so_key"] for order in history["sales_orders"]}
+    orders = history["sales_orders"] + [order for order in rows["sales_orders"] if order["so_key"] not in known]
+
+    state = refresh.backfill_and_refresh(spark, sample)
+
+    for run_no, stored in enumerate([rows | history, rows | {"sales_orders": orders}], 1):
+        feeds, own = write_feeds(tmp_path / str(run_no), **stored), state.where(f"run_no = {run_no}")
+        sections = own.where("kind = 'section'").selectExpr("item AS section", "record_count", "control_total")
+        tables = own.where("kind = 'table'").selectExpr("item AS table_name", "record_count AS row_count")
+        assert_same(sections, run_sql(sql.DASHBOARD_CONTROL_TOTALS, feeds))
+        assert_same(tables, run_sql(sql.WAREHOUSE_SIZES, feeds).select(tables.columns))
+
+
 def test_later_years_are_reported_once_the_spans_are_moved(spark, tmp_path):
     product = {"dim_key": 2, "dim_kind": "product", "category": "Tools"}
     order = {"arrival_no": 1, "so_key": 1, "product_key": 2, "order_date": "2027-03-01", "quantity": 1, "unit_price": 9}
