@@ -5,7 +5,6 @@ import re
 from collections.abc import Hashable, Iterable
 from string import ascii_lowercase, ascii_uppercase
 
-import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,12 +52,6 @@ def by_id(rows: DataFrame) -> list:
     return sorted(rows.collect(), key=lambda row: row[0])
 
 
-def run_sql(statement: str, data_dir: str) -> list[tuple]:
-    with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW pages AS FROM '{data_dir}/pages.parquet'")
-        return sorted(connection.execute(statement).fetchall())
-
-
 def words_of(text: str | None, lower: bool = False) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(_LOWER if lower else {}))
 

@@ -9,7 +9,8 @@ from pyspark.errors import PythonException
 
 from tallymart.llm import sql, warc
 from tallymart.llm.queries import archive_round_trip
-from tests.llm.corpus import by_id, run_sql, with_clashing_columns
+from tests.compare import assert_same, run_sql
+from tests.llm.corpus import with_clashing_columns
 
 PAGE_COLUMNS = "page_id long, url string, html string"
 
@@ -19,7 +20,7 @@ def record(kind: str, block: bytes) -> bytes:
 
 
 def test_sample_records_match_sql(spark, sample):
-    assert by_id(archive_round_trip(spark, sample)) == run_sql(sql.ARCHIVED_RECORDS, sample)
+    assert_same(archive_round_trip(spark, sample), run_sql(sql.ARCHIVED_RECORDS, sample))
 
 
 def test_odd_pages_come_back_as_they_went_in(spark, nothing_fits, tmp_path):
