@@ -18,6 +18,8 @@ from tallymart.llm.runtime import ship_package, utf8
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 FULL_PARAGRAPH_CHARS = 25
 CONTENT_BONUS = 5
+# A tagline or a notice earns up to this many points. Beside the headline, each further point earns a bonus.
+SMALL_PRINT_POINTS, HEADLINE_BONUS = 5, 3
 SIBLING_SHARE = 0.2
 PROSE_LINK_DENSITY = 0.33
 MENU_LINK_DENSITY = 0.5
@@ -118,6 +120,7 @@ def _best_container(elements: list[Element], blocks: list[Block]) -> Element:
         length = len(block.text)
         points = min(length / FULL_PARAGRAPH_CHARS, 1) + min(length // 100, 3) + sum(map(block.text.count, COMMAS))
         receiver = block.owner.container
+        receiver.own_points += points
         for share in ANCESTOR_SHARES:
             receiver.score += points * share
             if not (receiver := receiver.parent):
@@ -126,28 +129,33 @@ def _best_container(elements: list[Element], blocks: list[Block]) -> Element:
     for element in elements:
         if element.score and element.kind is Kind.CONTENT:
             element.score += CONTENT_BONUS
-        if element.tag == "article" or element in headline_containers:
+        if element in headline_containers:
+            element.score += HEADLINE_BONUS * max(element.own_points - SMALL_PRINT_POINTS, 0)
+        if element.tag == "article":
             element.score *= 2
         element.score *= 1 - element.link_density
 
     best = outer = max(elements, key=lambda element: element.score)
-    top_score = best.score
+    own_points = best.own_points or best.score
     while outer.parent and outer.tag != "article":
         outer = outer.parent
     if outer.tag == "article":
         best = outer
     while best.tag != "article" and best.parent and best.parent.chars == best.chars:
         best = best.parent
-    best.score = top_score
+    best.own_points = own_points
     return best
 
 
 def _continues(sibling: Element, best: Element) -> bool:
-    """Whether a sibling of the best container is more of the same article."""
+    """Whether a sibling of the best container is more of the same article.
+
+    Only the points of its own paragraphs count, as comments and teasers each stand in a further box.
+    """
     if sibling.link_density > PROSE_LINK_DENSITY:
         return False
-    scores_well = sibling.score >= SIBLING_SHARE * best.score
+    scores_well = sibling.own_points > max(SIBLING_SHARE * best.own_points, SMALL_PRINT_POINTS)
     if best.tag == "article":
         return sibling.tag == "h1" or scores_well and sibling.kind is Kind.CONTENT
     alike = (sibling.tag, sibling.classes) == (best.tag, best.classes) and (best.classes or best.tag == "section")
-    return bool(alike) or sibling.container is not sibling or scores_well and sibling.score > CONTENT_BONUS
+    return bool(alike) or sibling.container is not sibling or scores_well

@@ -65,12 +65,12 @@ class Kind(Enum):
 class Element:
     """A block-level element. Its `container` is itself, or for a paragraph or list the nearest box around it."""
 
-    __slots__ = ("tag", "kind", "classes", "parent", "container", "chars", "link_chars", "score")
+    __slots__ = ("tag", "kind", "classes", "parent", "container", "chars", "link_chars", "own_points", "score")
 
     def __init__(self, tag: str, kind: Kind = Kind.PLAIN, classes: str = "", parent: "Element | None" = None):
         self.tag, self.kind, self.classes, self.parent = tag, kind, classes, parent
         self.container = parent.container if tag in TEXT_PARTS else self
-        self.chars = self.link_chars = self.score = 0
+        self.chars = self.link_chars = self.own_points = self.score = 0
 
     @property
     def is_heading(self) -> bool:

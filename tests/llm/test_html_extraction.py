@@ -26,6 +26,8 @@ LAYOUTS = {
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>{OTHER}</table>",
     "longer comments": f"<div>{BODY}</div><section id=comments><article><p>{LONG_COMMENT}</p></article></section>",
     "unlabelled comments": f"<article>{BODY}</article><section>{f'<div><b>Name</b><p>{OTHER}</p></div>' * 8}</section>",
+    "bare comments": f"<div>{BODY}</div><div>{f'<div><p>{THIRD}</p></div>' * 12}</div>",
+    "headline outside": f"<h1>Title</h1><div><p>{FIRST}<p>Short.<p>{SECOND}</div><div><p>{THIRD}</div><div>Help</div>",
     "headed comments": f"<div><div>{BODY}</div><div><h3>2 Comments</h3>{f'<p>{LONG_COMMENT}</p>' * 2}</div></div>",
     "misleading classes": f"<article class='tag-cookies social'>{BODY}</article><p id=comment-1>{LONG_COMMENT}</p>",
     "form around the page": f"<form><div class=menu>{LINKS}</div><div>{BODY}</div></form>",
