@@ -105,7 +105,7 @@ class _OpenTag:
 def parse(html: str) -> tuple[list[Element], list[Block]]:
     """A page's elements, the page itself first, and its blocks, both in page order."""
     builder, done = _TreeBuilder(), 0
-    html = _ENDLESS_REFERENCE.sub("�", html.removeprefix("﻿"))
+    html = _ENDLESS_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff"))
     for markup in _MARKUP.finditer(html):
         builder.text(html[done : markup.start()])
         done = markup.end()

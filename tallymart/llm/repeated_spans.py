@@ -225,4 +225,4 @@ def _between(data: Column, start: Column, end: Column) -> Column:
 
 
 def _whole_characters(gap: Column) -> Column:
-    return F.coalesce(F.try_validate_utf8(gap), F.btrim(F.make_valid_utf8(gap), F.lit("�")))
+    return F.coalesce(F.try_validate_utf8(gap), F.btrim(F.make_valid_utf8(gap), F.lit("\ufffd")))

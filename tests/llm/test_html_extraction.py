@@ -70,7 +70,7 @@ def test_deep_long_and_broken_pages_are_read_whole():
     assert main_text("<div>" * 20_000 + "deep") == "deep"
     assert main_text("<article>" + "<p>word, word" * 50_000) == " ".join(["word, word"] * 50_000)
     assert main_text("<p>end" + "<a " * 100_000) == "end"
-    assert main_text("&#" + "9" * 5000) == "�"
+    assert main_text("&#" + "9" * 5000) == "\ufffd"
 
 
 @given(st.lists(st.sampled_from(MARKUP)))
