@@ -1,8 +1,9 @@
 """Exact connected components of similar sets within cells of any size, without listing the pairs of a cell.
 
 A task compares the sets of one tile, which is of bounded size, and emits only enough links to connect them. A small
-cell is one tile. A large cell is dealt into blocks, each of which meets the cell's most central set; that connects a
-crowd of near copies in linear work. Only the sets that are still outside the centre's component then meet every block.
+cell is one tile. A large cell is dealt into thin slices, each of which meets the cell's most central set; that connects
+a crowd of near copies in linear work. Only the sets that are still outside the centre's component then meet the whole
+cell, block by block, which takes work in proportion to their number times the cell's size.
 """
 
 from fractions import Fraction
@@ -21,6 +22,7 @@ SETS_PER_BLOCK = 128
 # The blocks of a large cell are up to this many times larger, so that a set is sent to fewer tiles.
 BLOCK_GROWTH = 8
 SHINGLES_PER_BLOCK = 500_000
+SLICES_PER_BLOCK = 4
 SHINGLES_PER_PRODUCT = 8192
 
 
@@ -38,8 +40,9 @@ def connect_cells(
     layouts = sized.groupBy("cell").agg(blocks.alias("blocks"), F.max_by("node", "votes").alias("centre"))
     members = work.save(sized.join(work.save(layouts), "cell"))
 
-    visits = F.when(F.col("node") == F.col("centre"), _all("blocks")).otherwise(F.array(_own("blocks")))
-    tiles = members.select("cell", "node", F.explode(visits).alias("block"))
+    sliced = members.withColumn("slices", 1 + (F.col("blocks") - 1) * SLICES_PER_BLOCK)
+    visits = F.when(F.col("node") == F.col("centre"), _all("slices")).otherwise(F.array(_own("slices")))
+    tiles = sliced.select("cell", "node", F.explode(visits).alias("slice"))
     roots = find_roots(_compare_tiles(tiles, sets, threshold), work)
 
     split = with_roots(members.where("blocks > 1"), roots)
