@@ -11,7 +11,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymart.llm.runtime import packed, unpacked
+from tallymart.llm.runtime import packed, unpacked, workspace
 
 ALLOW, BLOCK = "allow", "block"
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
@@ -45,13 +45,15 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     located = pages.select(packed(), _lower(host).alias("host"), path.alias("path"))
 
     expressions = located.select("host", "path", F.explode(_expressions(labels or 1, folders or 0)).alias("expression"))
-    candidates = _with_digest(expressions).join(rules.select("prefix").distinct(), "prefix")
-    confirmed = candidates.join(rules.select("digest", "rule_path", "rule", "verdict"), "digest")
     precedence = F.struct(F.length("rule"), F.col("verdict") == BLOCK, "rule", "verdict")
-    fitting = confirmed.where(F.startswith("path", "rule_path"))
-    best = fitting.groupBy("host", "path").agg(F.max(precedence).alias("best"))
-
-    judged = located.join(best, ["host", "path"], "left").withColumns(
+    with workspace(pages.sparkSession, "url-rules") as work:
+        candidates = _with_digest(expressions).join(work.save(rules.select("prefix").distinct()), "prefix")
+        confirmed = candidates.join(rules.select("digest", "rule_path", "rule", "verdict"), "digest")
+        fitting = confirmed.where(F.startswith("path", "rule_path"))
+        best = work.keep(fitting.groupBy("host", "path").agg(F.max(precedence).alias("best")))
+
+    # The matches grow with the pages and compress too well for their file size to justify a broadcast.
+    judged = located.join(best.hint("merge"), ["host", "path"], "left").withColumns(
         {"rule": F.col("best.rule"), "verdict": F.coalesce("best.verdict", F.lit(default))}
     )
     return unpacked(judged, ("host", "path", "rule", "verdict"))
