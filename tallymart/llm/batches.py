@@ -1,5 +1,7 @@
 """Cutting and counting the Arrow batches that a task receives, so that its memory stays bounded."""
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -22,6 +24,14 @@ def text_steps(batches: Batches) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]
         steps = np.cumsum([len(text) + 1 for text in texts]) // TEXT_BYTES_PER_STEP
         for start, end in pairwise(run_bounds(steps)):
             yield batch.slice(start, end - start), texts[start:end]
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system. A worker outlives its task, and would otherwise stay at its peak size."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def run_bounds(values: np.ndarray) -> np.ndarray:
@@ -41,6 +51,7 @@ def whole_groups(batches: Batches, key: str) -> Batches:
         held.append(batch.slice(last_start))
     if held:
         yield pa.concat_batches(held)
+    release_memory()
 
 
 def count_keys(rows: DataFrame, keys_of) -> DataFrame:
@@ -53,6 +64,7 @@ def count_keys(rows: DataFrame, keys_of) -> DataFrame:
         for keys in _joined((keys_of(*step) for step in text_steps(batches)), KEYS_PER_TALLY):
             distinct, counts = np.unique(keys.view(np.int64), return_counts=True)
             yield pa.record_batch({"key": distinct, "n": counts})
+        release_memory()
 
     return rows.mapInArrow(tally, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 

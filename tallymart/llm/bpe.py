@@ -17,7 +17,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.llm.batches import text_steps
+from tallymart.llm.batches import release_memory, text_steps
 from tallymart.llm.pair_merging import NO_TOKEN, PairTable, Ranks, merge_piece
 from tallymart.llm.runtime import ship_package, utf8
 
@@ -28,7 +28,7 @@ DEFAULT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}
 
 # Ranks are broadcast, so their number is checked. Published vocabularies have a few hundred thousand at most.
 MAX_RANKS = 2_000_000
-REMEMBERED_TOKENS = 1_000_000
+REMEMBERED_TOKENS = 500_000
 SHORT_PIECE_BYTES = 64
 PIECES_PER_STEP, ROWS_PER_STEP = 4096, 128
 
@@ -60,6 +60,8 @@ def encode(docs: DataFrame, ranks: Ranks, pattern: str = DEFAULT_PATTERN, pack:
         for _, texts in text_steps(pa.record_batch({"data": column}) for column in columns):
             ids = encoder.value.encode(texts)
             yield _pack(ids) if pack else ids
+        encoder.value.forget()
+        release_memory()
 
     n_tokens = F.length("ids") / 4 if pack else F.size("ids")
     return docs.withColumn("ids", encode_texts(utf8("text"))).withColumn("n_tokens", n_tokens.cast("long"))
@@ -104,11 +106,11 @@ class _Encoder:
         self._ranks, self._pairs, self._pattern = dict(ranks), PairTable(ranks), regex.compile(pattern)
         if self._pattern.groups:
             raise ValueError("The split pattern must have no capturing groups.")
-        self._forget()
+        self.forget()
 
     def encode(self, texts: list[bytes]) -> pa.ListArray:
         if len(self._tokens.values) > REMEMBERED_TOKENS:
-            self._forget()
+            self.forget()
         numbers = []
         for text in texts:
             pieces = self._pattern.findall(text.decode(errors="replace"), concurrent=False)
@@ -118,7 +120,7 @@ class _Encoder:
         by_piece = self._tokens.take(np.concatenate(numbers))
         return pa.ListArray.from_arrays(by_piece.offsets.take(np.cumsum([0, *map(len, numbers)])), by_piece.values)
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
         self._numbers, self._tokens = _PieceNumbers(), pa.array([], ID_LISTS)
 
     def _merge(self, pieces: list[bytes]) -> pa.ListArray:
