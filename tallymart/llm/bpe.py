@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tallymart.llm.batches import release_memory, text_steps
 from tallymart.llm.pair_merging import NO_TOKEN, PairTable, Ranks, merge_piece
+from tallymart.llm.pieces import split_pieces
 from tallymart.llm.runtime import ship_package, utf8
 
 TOKENIZER_DIR_VARIABLE = "TOKENIZER_DIR"
@@ -113,7 +114,7 @@ class _Encoder:
             self.forget()
         numbers = []
         for text in texts:
-            pieces = self._pattern.findall(text.decode(errors="replace"), concurrent=False)
+            pieces = split_pieces(text, self._pattern)
             numbers.append(np.fromiter(map(self._numbers.__getitem__, pieces), np.int32, len(pieces)))
         self._tokens = pa.concat_arrays([self._tokens, self._merge(self._numbers.new)])
         self._numbers.new = []

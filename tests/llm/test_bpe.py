@@ -2,12 +2,14 @@ import hashlib
 import struct
 
 import pytest
+import regex
 import tiktoken
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tallymart.llm import bpe
 from tallymart.llm.pair_merging import NO_TOKEN, PairTable, merge_piece
+from tallymart.llm.pieces import split_pieces
 from tallymart.llm.queries import token_round_trip
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, with_clashing_columns
 
@@ -35,9 +37,18 @@ def test_the_tree_merges_the_leftmost_lowest_pair(tokens, piece):
     assert merge_piece(piece, ranks) == in_step[in_step != NO_TOKEN].tolist() == [ranks[part] for part in parts]
 
 
+@pytest.mark.parametrize("kind", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_code_point_is_of_the_same_kind_as_in_tiktoken(kind):
+    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    matcher = tiktoken.Encoding("test", pat_str=kind, mergeable_ranks=BYTES, special_tokens={})
+    expected = bytes(matcher.encode_ordinary(everything)).decode()
+    assert not set(split_pieces(everything.encode(), regex.compile(kind))) ^ set(expected)
+
+
 def test_odd_texts_encode_as_in_tiktoken_and_decode_to_themselves(spark, ranks, library):
     scripts = "".join(f"a{chr(code)}1 {chr(code)}  {chr(code)}" for code in range(0x800))
     texts = [*ODD_TEXTS, "<|endoftext|>", "it's  they'LL \n\n x ", scripts, "ab" * 30_000, " " * 5000, "one"]
+    texts.append("a\u0558's \U000323b0'll 1\U00011de0'd")
     docs = with_clashing_columns(documents(spark, texts))
     found = by_id(bpe.decode(bpe.encode(docs, ranks), ranks))
     assert [row.ids for row in found] == [library.encode_ordinary(text or "") for text in texts]
