@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallymart.llm import bpe
 from tallymart.llm.curriculum import plan_curriculum, training_order
 from tallymart.llm.near_duplicates import drop_near_duplicates
+from tallymart.llm.numbering import with_row_numbers
 from tallymart.llm.quality import drop_low_quality
 from tallymart.llm.queries import MIX_BUDGET, MIX_MAX_EPOCHS, rotating_schedules
 from tallymart.llm.repeated_spans import remove_repeats
@@ -57,8 +58,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every row's text as byte-level BPE ids. Null and empty texts have none."""
-    return bpe.encode(docs.select(*COLUMNS), bpe.read_ranks()).select("doc_id", "lang", "source", "n_tokens", "ids")
+    """Encode every row's text as byte-level BPE ids, beside its `position` in training order, counted from 0.
+
+    Null and empty texts have no ids. Repeated rows each have a position of their own.
+    """
+    ordered = with_row_numbers(docs.select(*COLUMNS), "position")
+    return bpe.encode(ordered, bpe.read_ranks()).select("doc_id", "lang", "source", "position", "n_tokens", "ids")
 
 
 STAGES = [

@@ -3,8 +3,10 @@
 import random
 import re
 from collections.abc import Hashable, Iterable
+from pathlib import Path
 from string import ascii_lowercase, ascii_uppercase
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,6 +54,11 @@ def by_id(rows: DataFrame) -> list:
     return sorted(rows.collect(), key=lambda row: row[0])
 
 
+def stored_rows(table: Path) -> list[dict]:
+    """A table's rows as a loader sees them that reads its files one after the other."""
+    return [row for file in sorted(table.glob("part-*")) for row in pq.ParquetFile(file).read().to_pylist()]
+
+
 def words_of(text: str | None, lower: bool = False) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(_LOWER if lower else {}))
 

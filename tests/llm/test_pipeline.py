@@ -2,7 +2,7 @@ from collections import Counter
 
 import corpus_pipeline
 from tallymart.llm import bpe
-from tests.llm.corpus import DOCUMENT_COLUMNS, ODD_TEXTS, Prose, documents, with_clashing_columns
+from tests.llm.corpus import DOCUMENT_COLUMNS, ODD_TEXTS, Prose, documents, stored_rows, with_clashing_columns
 
 
 def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
@@ -25,6 +25,8 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     assert set(Counter(row.doc_id for row in results["source_mix"]).values()) == {1, 2}
     decoded = sorted(bpe.decode(docs, bpe.read_ranks()).select("doc_id", "decoded").collect())
     assert decoded == [(row.doc_id, cut[row.doc_id].encode()) for row in results["source_mix"]]
+    mixed = [row["doc_id"] for row in stored_rows(tmp_path / "source_mix")]
+    assert sorted((row.position, row.doc_id) for row in results["byte_pair_encoding"]) == list(enumerate(mixed))
 
 
 def test_an_empty_table_passes_through(spark, tmp_path):
