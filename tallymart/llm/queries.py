@@ -3,13 +3,14 @@
 Every job takes a session and the folder that holds documents.parquet, pages.parquet and embeddings.parquet.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.llm import bpe, warc
 from tallymart.llm.curriculum import plan_curriculum, word_count
 from tallymart.llm.html_extraction import extract_main_text
 from tallymart.llm.near_duplicates import group_near_duplicates
+from tallymart.llm.numbering import with_row_numbers
 from tallymart.llm.quality import COUNTS, judge_quality
 from tallymart.llm.repeated_spans import remove_repeats
 from tallymart.llm.similar_vectors import group_similar_vectors
@@ -47,9 +48,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rotating_schedules(docs: DataFrame) -> DataFrame:
     """SCHEDULES dealt to the documents' sources in code point order, null last."""
-    turn = (F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1) % len(SCHEDULES)
+    sources = with_row_numbers(docs.select("source").distinct().orderBy(F.asc_nulls_last("source")), "turn")
     schedules = F.array(*(F.lit(list(schedule)) for schedule in SCHEDULES))
-    return docs.select("source").distinct().withColumn("schedule", schedules[turn])
+    return sources.select("source", schedules[F.col("turn") % len(SCHEDULES)].alias("schedule"))
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
