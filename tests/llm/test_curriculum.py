@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tallymart.llm.curriculum import plan_curriculum, training_order
-from tallymart.llm.queries import source_mix
+from tallymart.llm.queries import SCHEDULES, rotating_schedules, source_mix
 from tests.llm.corpus import by_id, with_clashing_columns, words_of
 
 COLUMNS = "doc_id long, source string, text string"
@@ -75,6 +75,14 @@ def test_every_sample_source_comes_within_half_a_document_of_its_target(spark, s
         assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own) / 2
 
 
+def test_schedules_are_dealt_in_code_point_order_with_null_last(spark, settings):
+    settings("spark.sql.adaptive.coalescePartitions.enabled", False)
+    sources = ["", "B", "a", "a10", "a9", "é", "\uff5e", "🙂", None]
+    docs = spark.createDataFrame([(0, source, "") for source in reversed(sources * 2)], COLUMNS)
+    dealt = dict(rotating_schedules(docs).collect())
+    assert dealt == {source: list(SCHEDULES[place % 3]) for place, source in enumerate(sources)}
+
+
 def test_odd_rows_and_columns(spark):
     rows = [(1, None, "a b"), (1, None, "a b"), (None, None, "w " * 100_000), (2, "blank", None), (3, "unlisted", "a")]
     rows += [(4, "nothing", "a"), (5, "negative", "a")]
