@@ -2,7 +2,7 @@
 
 import ctypes
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymart.llm.hashing import chain
+
 Batches = Iterator[pa.RecordBatch]
 
 # Arrays over this much text stay within a core's cache.
@@ -69,6 +71,20 @@ def count_keys(rows: DataFrame, keys_of) -> DataFrame:
     return rows.mapInArrow(tally, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
+def tally_tuples(rows: DataFrame, tuples_of, names: Sequence[str]) -> DataFrame:
+    """Each task's counts `n` of the rows of the 64-bit matrices `tuples_of(batch, texts)`, yet to be added up."""
+
+    def tally(batches: Batches) -> Batches:
+        for tuples in _joined((tuples_of(*step) for step in text_steps(batches)), KEYS_PER_TALLY // len(names) // 2):
+            keys = chain(tuples.T)
+            order = np.argsort(keys)
+            bounds = run_bounds(keys[order])
+            yield pa.record_batch({**dict(zip(names, tuples[order[bounds[:-1]]].T)), "n": np.diff(bounds)})
+        release_memory()
+
+    return rows.mapInArrow(tally, ", ".join(f"{name} long" for name in (*names, "n")))
+
+
 def _joined(arrays: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
     held, count = [], 0
     for array in arrays:

@@ -1,5 +1,7 @@
 """Hashing and looking up many 64-bit keys at once, for use inside tasks."""
 
+from collections.abc import Iterable
+
 import numpy as np
 
 
@@ -14,6 +16,13 @@ def mix(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def chain(columns: Iterable[np.ndarray], start: np.ndarray | int = 0) -> np.ndarray:
+    """One signed hash for each row of 64-bit columns, which depends on their order. It can go on from `start`."""
+    for column in columns:
+        start = mix(column.view(np.int64) + start).view(np.int64)
+    return start
+
+
 def eight_byte_view(data: np.ndarray) -> np.ndarray:
     """The eight bytes at every position but the last seven, each read as one integer, without a copy."""
     return np.ndarray((max(len(data) - 7, 0),), "<u8", data, strides=(1,))

@@ -4,19 +4,23 @@ The root predicts a word from the counts of the whole vocabulary, which stay in
 context of one or more preceding words. Spark counts the contexts and their next words level by level over all training
 texts, and a context is retained if what follows it diverges from what its own suffix predicts. Each word is scored by
 the longest retained suffix of the text before it.
+
+The tree is held in tables too, as what each string adds to the score that its suffixes give. A text's score is then a
+sum over the strings in it.
 """
 
 import math
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.llm.batches import Batches, count_keys, text_steps
-from tallymart.llm.hashing import SortedHashes
-from tallymart.llm.runtime import utf8, workspace
+from tallymart.llm.batches import count_keys, tally_tuples
+from tallymart.llm.hashing import chain
+from tallymart.llm.key_tables import KeyFilter, sum_weights, with_key
+from tallymart.llm.runtime import Workspace, utf8, workspace
 from tallymart.llm.words import Words
 
 # Stands in for the hash of the token that ends every text. It is also the context of a text's first word.
@@ -24,11 +28,10 @@ END = 0
 ROOT_PSEUDO_COUNT = 0.5
 # A state's distribution counts its suffix's prediction as this many observations.
 SUFFIX_WEIGHT = 2.0
-SMALLEST_MIN_FREQUENCY = 1e-7
 
 
 def score_documents(
-    docs: DataFrame, held_out: Column | None = None, max_depth: int = 3, min_frequency: float = 5e-7, min_count: int = 3
+    docs: DataFrame, held_out: Column | None = None, max_depth: int = 3, min_count: int = 3
 ) -> DataFrame:
     """Learn from the documents (doc_id, text) for which `held_out` is not true, and score all of them.
 
@@ -37,196 +40,146 @@ def score_documents(
     the text under the root alone, with half a count added to every word and to the unknown word), `score` (under the
     tree) and `n_in_context` (the tokens scored by a state below the root).
 
-    A context has up to `max_depth` words. It is tested if it is followed by one word at least `min_count` times and in
-    `min_frequency` of all training tokens. No level can then have more than 1 / min_frequency entries, which is the
-    bound on what is broadcast. Rarer words keep their exact counts, and are scored by a join.
+    A context has up to `max_depth` words. It is tested if it is followed by one word at least `min_count` times,
+    whatever the size of the corpus.
 
     A null or blank text is the end token alone, and long texts are scored whole. Without training texts, every token
     is the unknown word and has probability 1. Every row is learnt from and scored by itself, whether its id is null,
     shared or the row repeated. An empty table gives an empty result. Other columns are ignored.
     """
-    if min_frequency < SMALLEST_MIN_FREQUENCY:
-        raise ValueError(f"min_frequency must be at least {SMALLEST_MIN_FREQUENCY} for the tree to be broadcast.")
     is_held_out = F.lit(False) if held_out is None else F.coalesce(held_out, F.lit(False))
     texts = docs.select("doc_id", is_held_out.alias("held_out"), utf8("text").alias("data"))
-    training = texts.where(~F.col("held_out")).select("data")
+
+    def describe(batch: pa.RecordBatch, data: list[bytes]) -> tuple[dict, np.ndarray, np.ndarray]:
+        strings, bounds = string_keys(data, max_depth + 1)
+        columns = {"doc_id": batch["doc_id"], "held_out": batch["held_out"], "n_tokens": np.diff(bounds)}
+        return columns, np.column_stack(strings).ravel(), bounds * len(strings)
 
     with workspace(docs.sparkSession, "suffix-tree") as work:
-        vocabulary = work.save(count_keys(training, lambda _, data: _tokens(data)[0]))
-        distinct, total = vocabulary.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-        floor, mass = max(min_count, math.ceil(total * min_frequency)), total + ROOT_PSEUDO_COUNT * (distinct + 1)
-        tree = SuffixTree.from_words(*_frequent(vocabulary, floor), mass)
-        while tree.depth < max_depth and len(tree.levels[-1].counts):
-            tree.grow(*_frequent(_count_extensions(training, tree), floor), penalty=math.log(total))
-
-        walked = work.save(_walk(texts, tree).withColumn("row", F.monotonically_increasing_id()))
-        rare = walked.select("row", F.explode("rare_words").alias("key")).join(vocabulary, "key", "left")
-        log_probability = F.log10((F.coalesce("n", F.lit(0)) + ROOT_PSEUDO_COUNT) / mass)
-        rare_totals = rare.groupBy("row").agg(
-            F.sum(log_probability).alias("rare_score"), F.count_if(F.col("n").isNull()).alias("n_unknown")
-        )
-        scored = walked.join(rare_totals, "row", "left").fillna(0, ["rare_score", "n_unknown"])
+        tree = learn_tree(texts.where(~F.col("held_out")).select("data"), max_depth, min_count, work)
+        columns = f"{texts.drop('data').schema.toDDL()}, n_tokens long"
+        scored = sum_weights(texts, work.save(tree.weights()), describe, columns, work)
+        base_score = F.col("n_tokens") * math.log10(ROOT_PSEUDO_COUNT / tree.mass) + F.col("above_unknown")
         return work.keep(
             scored.select(
                 "doc_id",
                 "held_out",
                 "n_tokens",
-                (F.col("n_tokens") - F.col("n_unknown")).alias("n_known"),
-                F.lit(total).cast("long").alias("train_tokens"),
-                (F.col("frequent_score") + F.col("rare_score")).alias("base_score"),
-                (F.col("frequent_score") + F.col("rare_score") + F.col("gain")).alias("score"),
-                "n_in_context",
+                F.col("known").cast("long").alias("n_known"),
+                F.lit(tree.total).cast("long").alias("train_tokens"),
+                base_score.alias("base_score"),
+                (base_score + F.col("gain")).alias("score"),
+                F.col("shortest").cast("long").alias("n_in_context"),
             )
         )
 
 
-@dataclass
-class Level:
-    """The frequent strings of one length. A string's key is its prefix's place in the level before and its last word's.
+@dataclass(frozen=True)
+class SuffixTree:
+    """The vocabulary (key, n), and per depth two tables (key, n, gain), where a gain is the log10 of a factor.
 
-    As a next word after its prefix, a string has a probability. As a context, it is `retained` or not, and `rest`
-    scales its suffix's distribution for all next words that have no probability of their own.
+    The `states` are the retained contexts. Their gain holds for any next word, and they are the `shortest` if no suffix
+    of theirs is retained. The `next_words` are the strings whose last word has a probability of its own after the rest.
     """
 
-    table: SortedHashes
-    counts: np.ndarray
-    probabilities: np.ndarray
-    suffixes: np.ndarray | None = None
-    retained: np.ndarray = field(init=False)
-    rest: np.ndarray = field(init=False)
+    total: int
+    mass: float
+    vocabulary: DataFrame
+    states: list[DataFrame]
+    next_words: list[DataFrame]
+
+    def weights(self) -> DataFrame:
+        """What each string adds to a text's figures, as a word, a context and a next word together."""
+        above_unknown = F.log10(F.col("n") / ROOT_PSEUDO_COUNT + 1)
+        rows = self.vocabulary.withColumns(
+            {"known": F.lit(1), "above_unknown": above_unknown, "gain": F.lit(0.0), "shortest": F.lit(0)}
+        )
+        for table in (*self.states, *self.next_words):
+            rows = rows.unionByName(table, allowMissingColumns=True)
+        sums = (F.sum(name).alias(name) for name in rows.drop("key", "n").columns)
+        return rows.fillna(0).groupBy("key").agg(F.max("n").alias("n"), *sums)
+
+
+def learn_tree(training: DataFrame, max_depth: int, min_count: int, work: Workspace) -> SuffixTree:
+    """The tree of the texts in the binary column `data`. It lasts as long as the workspace."""
+    vocabulary = work.save(count_keys(training, lambda _, data: string_keys(data, 1)[0][0]))
+    distinct, total = vocabulary.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    tree = SuffixTree(total, total + ROOT_PSEUDO_COUNT * (distinct + 1), vocabulary, [], [])
+    n, predicted, rest = F.col("n"), F.col("predicted"), F.col("rest")
+    level = vocabulary.where(n >= min_count).withColumns(
+        {"probability": (n + ROOT_PSEUDO_COUNT) / tree.mass, "in_context": F.lit(False)}
+    )
+    while len(tree.states) < max_depth and not level.isEmpty():
+        extensions = _count_extensions(training, level, len(tree.states) + 1).where(n >= min_count)
+        tested = work.save(_test_words(extensions, level, math.log(total)))
+        states = work.save(_retained_contexts(tested, math.log(total)))
+
+        own, inherited = F.col("own") & rest.isNotNull(), F.coalesce(rest, F.lit(1.0)) * predicted
+        smoothed = (n + SUFFIX_WEIGHT * predicted) / (F.col("total") + SUFFIX_WEIGHT)
+        longer = tested.join(states.select("prefix", "rest"), "prefix", "left").select(
+            "prefix",
+            "suffix",
+            "n",
+            F.when(own, smoothed).otherwise(inherited).alias("probability"),
+            F.when(own, F.log10(smoothed / inherited)).alias("gain"),
+            (F.col("in_context") | rest.isNotNull()).alias("in_context"),
+        )
+        level = work.save(with_key(longer, ["prefix", "suffix"]).drop("prefix", "suffix"))
+        tree.states.append(states.selectExpr("prefix AS key", "total AS n", "log10(rest) AS gain", "shortest"))
+        tree.next_words.append(level.select("key", "n", "gain").dropna())
+    return tree
 
-    def __post_init__(self):
-        self.retained, self.rest = np.zeros(len(self.counts), bool), np.ones(len(self.counts))
 
+def string_keys(texts: list[bytes], longest: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """For each length from 1, the key of the string that ends at each token; and the bounds of each text's tokens."""
+    words = Words(texts, lower=True)
+    strings = [np.insert(words.hashes(), words.bounds[1:], END).view(np.int64)]
+    while len(strings) < longest:
+        strings.append(chain([np.roll(strings[-1], 1), strings[-1]]))
+    return strings, words.bounds + np.arange(len(words.bounds))
 
-@dataclass
-class SuffixTree:
-    levels: list[Level]
-
-    @classmethod
-    def from_words(cls, hashes: np.ndarray, counts: np.ndarray, mass: float) -> "SuffixTree":
-        table = SortedHashes(hashes)
-        return cls([Level(table, counts[table.order], (counts[table.order] + ROOT_PSEUDO_COUNT) / mass)])
-
-    @property
-    def depth(self) -> int:
-        return len(self.levels) - 1
-
-    def grow(self, keys: np.ndarray, counts: np.ndarray, penalty: float) -> None:
-        """Test the longest strings as contexts, given the counts of their frequent extensions.
-
-        A next word gets a probability of its own if its count is too far from the expected one to be chance. A context
-        is retained if its count times the Kullback-Leibler divergence from its suffix, over those words and the rest,
-        is more than `penalty` for each of them.
-        """
-        table, contexts = SortedHashes(keys), self.levels[-1]
-        keys, counts = keys[table.order], counts[table.order]
-        prefixes, words = keys >> 32, keys & 0xFFFFFFFF
-        suffixes = contexts.table.find(_key(contexts.suffixes[prefixes], words)) if self.depth else words
-        predicted, totals = contexts.probabilities[suffixes], contexts.counts[prefixes]
-        own = _surprise(counts, totals * predicted) + _surprise(totals - counts, totals * (1 - predicted)) > penalty
-
-        def per_context(values: np.ndarray) -> np.ndarray:
-            return np.bincount(prefixes[own], values[own], len(contexts.counts))
-
-        other_counts, other_share = contexts.counts - per_context(counts), np.maximum(1 - per_context(predicted), 1e-15)
-        divergence = per_context(_surprise(counts, totals * predicted))
-        divergence = divergence + _surprise(other_counts, contexts.counts * other_share)
-        contexts.retained = divergence > penalty * np.maximum(per_context(own), 1)
-        rest = (other_counts / other_share + SUFFIX_WEIGHT) / (contexts.counts + SUFFIX_WEIGHT)
-        contexts.rest = np.where(contexts.retained, rest, 1.0)
-
-        smoothed = (counts + SUFFIX_WEIGHT * predicted) / (totals + SUFFIX_WEIGHT)
-        probabilities = np.where(own & contexts.retained[prefixes], smoothed, contexts.rest[prefixes] * predicted)
-        self.levels.append(Level(table, counts, probabilities, suffixes))
-
-    def extensions(self, hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """The keys of all strings one word longer than the longest level's whose prefix and suffix are both in it."""
-        words, *longer = self._strings(hashes, bounds)
-        strings = longer[-1] if longer else words
-        contexts = self._contexts(strings, bounds, self.depth)
-        both = (contexts >= 0) & (strings >= 0)
-        return _key(contexts[both], words[both])
-
-    def walk(self, hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per token: its probability at the root (0 if rare), its state's multiple of that, and the state's depth."""
-        strings = self._strings(hashes, bounds)
-        at_root = np.append(self.levels[0].probabilities, 0)[strings[0]]
-        multiples, depths = np.ones(len(hashes)), np.zeros(len(hashes), np.int8)
-        for depth, (level, longer) in enumerate(zip(self.levels, self.levels[1:])):
-            contexts = self._contexts(strings[depth], bounds, depth)
-            tokens = np.flatnonzero(np.append(level.retained, False)[contexts])
-            multiples[tokens] *= level.rest[contexts[tokens]]
-            depths[tokens] = depth + 1
-            listed = tokens[strings[depth + 1][tokens] >= 0]
-            multiples[listed] = longer.probabilities[strings[depth + 1][listed]] / at_root[listed]
-        return at_root, multiples, depths
-
-    def _strings(self, hashes: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
-        """For each level, the place in it of the string that ends at each token, or -1."""
-        strings = [self.levels[0].table.find(hashes)]
-        for depth, level in enumerate(self.levels[1:]):
-            contexts = self._contexts(strings[-1], bounds, depth)
-            tokens = np.flatnonzero((contexts >= 0) & (strings[-1] >= 0))
-            strings.append(np.full(len(hashes), -1))
-            strings[-1][tokens] = level.table.find(_key(contexts[tokens], strings[0][tokens]))
-        return strings
-
-    @staticmethod
-    def _contexts(strings: np.ndarray, bounds: np.ndarray, depth: int) -> np.ndarray:
-        """The string that ends just before each token. Before a text's first there is only an end token."""
-        contexts = np.roll(strings, 1)
-        if depth:
-            contexts[bounds[:-1]] = -1
-        return contexts
-
-
-def _key(prefixes: np.ndarray, words: np.ndarray) -> np.ndarray:
-    return prefixes << 32 | words
-
-
-def _surprise(observed: np.ndarray, expected: np.ndarray) -> np.ndarray:
-    """One outcome's term of a log-likelihood ratio."""
-    return observed * np.log(np.maximum(observed, 1) / np.maximum(expected, 1e-15))
 
+def _count_extensions(training: DataFrame, level: DataFrame, length: int) -> DataFrame:
+    """The counts (prefix, suffix, n) of all strings whose prefix and suffix are in the level, and of some others."""
+    shared = training.sparkSession.sparkContext.broadcast(KeyFilter(level))
+
+    def extensions(_: pa.RecordBatch, data: list[bytes]) -> np.ndarray:
+        (*_, strings), bounds = string_keys(data, length)
+        frequent = shared.value.passes(strings)
+        # Before a text's first word there is only an end token.
+        before = np.arange(len(strings)) - np.repeat(bounds[:-1], np.diff(bounds)) + 1
+        tokens = np.flatnonzero(frequent & np.roll(frequent, 1) & (before >= length))
+        return np.column_stack([strings[tokens - 1], strings[tokens]])
+
+    parts = ["prefix", "suffix"]
+    return tally_tuples(training, extensions, parts).groupBy(parts).agg(F.sum("n").alias("n"))
+
+
+def _test_words(extensions: DataFrame, level: DataFrame, penalty: float) -> DataFrame:
+    """A next word deserves a probability of its `own` if its count is too far from the expected one to be chance."""
+    rows = extensions.join(level.selectExpr("key AS prefix", "n AS total"), "prefix")
+    rows = rows.join(level.selectExpr("key AS suffix", "probability AS predicted", "in_context"), "suffix")
+    n, total, predicted = F.col("n"), F.col("total"), F.col("predicted")
+    surprise = _surprise(n, total * predicted) + _surprise(total - n, total * (1 - predicted))
+    return rows.withColumn("own", surprise > penalty)
 
-def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the texts' tokens, and the bounds of each text among them."""
-    words = Words(texts, lower=True)
-    return np.insert(words.hashes(), words.bounds[1:], END), words.bounds + np.arange(len(words.bounds))
-
-
-def _frequent(counts: DataFrame, floor: int) -> tuple[np.ndarray, np.ndarray]:
-    table = counts.where(F.col("n") >= floor).toArrow()
-    return table["key"].to_numpy(), table["n"].to_numpy()
-
-
-def _count_extensions(training: DataFrame, tree: SuffixTree) -> DataFrame:
-    shared = training.sparkSession.sparkContext.broadcast(tree)
-    return count_keys(training, lambda _, data: shared.value.extensions(*_tokens(data)))
-
-
-def _walk(texts: DataFrame, tree: SuffixTree) -> DataFrame:
-    """Per document, all that the tree can say, and the words that it is missing the root probability of."""
-    shared = texts.sparkSession.sparkContext.broadcast(tree)
-
-    def walk(batches: Batches) -> Batches:
-        for batch, data in text_steps(batches):
-            hashes, bounds = _tokens(data)
-            at_root, multiples, depths = shared.value.walk(hashes, bounds)
-            rare = np.flatnonzero(at_root == 0)
-            at_root[rare] = 1
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"],
-                    "held_out": batch["held_out"],
-                    "n_tokens": np.diff(bounds),
-                    "n_in_context": np.add.reduceat(depths > 0, bounds[:-1], dtype=np.int64),
-                    "frequent_score": np.add.reduceat(np.log10(at_root), bounds[:-1]),
-                    "gain": np.add.reduceat(np.log10(multiples), bounds[:-1]),
-                    "rare_words": pa.ListArray.from_arrays(np.searchsorted(rare, bounds), hashes[rare].view(np.int64)),
-                }
-            )
 
-    added = "n_tokens long, n_in_context long, frequent_score double, gain double, rare_words array<long>"
-    return texts.mapInArrow(walk, f"{texts.drop('data').schema.toDDL()}, {added}")
+def _retained_contexts(tested: DataFrame, penalty: float) -> DataFrame:
+    """The contexts to retain, with the factor `rest` on their suffix's prediction of words that are not their own.
+
+    A context is retained if its count times the Kullback-Leibler divergence from its suffix, over its own words and
+    the rest, is more than `penalty` for each of those words.
+    """
+    total = F.col("total")
+    other_count, other_share = total - F.sum("n"), F.greatest(1 - F.sum("predicted"), F.lit(1e-15))
+    divergence = F.sum(_surprise(F.col("n"), total * F.col("predicted"))) + _surprise(other_count, total * other_share)
+    by_context = tested.where("own").groupBy("prefix", "total", (~F.col("in_context")).cast("int").alias("shortest"))
+    return by_context.agg(
+        (divergence > penalty * F.count("*")).alias("retained"),
+        ((other_count / other_share + SUFFIX_WEIGHT) / (total + SUFFIX_WEIGHT)).alias("rest"),
+    ).where("retained")
+
+
+def _surprise(observed: Column, expected: Column) -> Column:
+    """One outcome's term of a log-likelihood ratio."""
+    return observed * F.log(F.greatest(observed, F.lit(1)) / F.greatest(expected, F.lit(1e-15)))

@@ -2,13 +2,15 @@ import math
 import random
 import zlib
 from collections import Counter
+from dataclasses import replace
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallymart.llm import key_tables
 from tallymart.llm.queries import language_model_scores
-from tallymart.llm.suffix_tree import SuffixTree, score_documents
+from tallymart.llm.runtime import workspace
+from tallymart.llm.suffix_tree import learn_tree, score_documents, string_keys
 from tests.llm.corpus import ODD_TEXTS, Prose, by_id, documents, with_clashing_columns, words_of
 
 
@@ -29,24 +31,32 @@ def phrases(draw, count):
     return " ".join(draw.choice(["cup of tea", "piece of cake", "red", "green", "blue"]) for _ in range(count))
 
 
-def grown(tokens, depth):
-    hashes, bounds = np.array([*tokens, 0]), np.array([0, len(tokens) + 1])
-    words, counts = np.unique(hashes, return_counts=True)
-    tree = SuffixTree.from_words(words, counts, len(hashes) + 0.5 * len(words))
-    for _ in range(depth):
-        tree.grow(*np.unique(tree.extensions(hashes, bounds), return_counts=True), penalty=math.log(len(hashes)))
-    return tree, words
+def grown(spark, tokens, depth):
+    """The tables of the tokens' tree as dictionaries, and all words that it can predict, with 0 as the unknown one."""
+    training = spark.createDataFrame([(" ".join(map(str, tokens)).encode(),)], "data binary")
+    with workspace(spark, "test") as work:
+        tree = learn_tree(training, depth, 1, work)
+        states, next_words = (
+            {row.key: row.gain for table in tables for row in table.collect()}
+            for tables in (tree.states, tree.next_words)
+        )
+        counts = dict(tree.vocabulary.collect())
+    return replace(tree, vocabulary=counts, states=states, next_words=next_words), {*tokens, 0, ""}
 
 
 def prediction(tree, context, word):
-    """The word's probability after the context, and the depth of the state that gives it."""
-    at_root, multiples, depths = tree.walk(np.array([*context, word, 0]), np.array([0, len(context) + 2]))
-    return at_root[-2] * multiples[-2], depths[-2]
+    """The word's probability after the context, and the depth of the state that gives it. "" is the end token."""
+    strings, _ = string_keys([" ".join(map(str, [*context, word])).encode()], 4)
+    ending, before = ([keys[place] for keys in strings] for place in (len(context), len(context) - 1))
+    gain = sum(tree.states.get(key, 0) for key in before) + sum(tree.next_words.get(key, 0) for key in ending)
+    depth = max((length for length, key in enumerate(before, 1) if key in tree.states), default=0)
+    return (tree.vocabulary.get(ending[0], 0) + 0.5) / tree.mass * 10**gain, depth
 
 
-def test_only_informative_contexts_are_retained_and_every_state_sums_to_one():
+def test_only_informative_contexts_are_retained_and_every_state_sums_to_one(spark):
     draw = random.Random(1)
-    tree, words = grown([token for _ in range(3000) for token in draw.choice([(1, 2, 3), (4, 2, 5), (6,), (7,)])], 3)
+    tokens = [token for _ in range(3000) for token in draw.choice([(1, 2, 3), (4, 2, 5), (6,), (7,)])]
+    tree, words = grown(spark, tokens, 3)
     assert prediction(tree, (6, 1), 2) == (pytest.approx(1, abs=0.01), 1)
     assert prediction(tree, (6, 2), 3) == (pytest.approx(0.5, abs=0.05), 1)
     assert prediction(tree, (6, 1, 2), 3) == (pytest.approx(1, abs=0.01), 2)
@@ -54,9 +64,28 @@ def test_only_informative_contexts_are_retained_and_every_state_sums_to_one():
         assert sum(prediction(tree, context, word)[0] for word in words) == pytest.approx(1)
 
 
-def test_independent_words_retain_no_context():
-    tree, _ = grown(random.Random(2).choices(range(1, 9), k=20_000), 2)
-    assert not any(level.retained.any() for level in tree.levels)
+def test_independent_words_retain_no_context(spark):
+    tree, _ = grown(spark, random.Random(2).choices(range(1, 9), k=20_000), 2)
+    assert not tree.states
+
+
+def test_a_rare_context_is_learnt_however_large_the_corpus(spark):
+    filler = spark.range(10, 7010).select(F.col("id").alias("doc_id"), F.repeat(F.lit("a "), 1000).alias("text"))
+    docs = documents(spark, ["a rare pair"] * 4).select("doc_id", "text").union(filler)
+    held_out = score_documents(docs, F.col("doc_id") == 0, max_depth=1).where("held_out").first()
+    assert held_out.train_tokens > 7_000_000
+    assert held_out.score - held_out.base_score > 6
+
+
+def test_scores_do_not_depend_on_what_is_broadcast(spark, nothing_fits, monkeypatch):
+    draw, prose = random.Random(4), Prose(4)
+    docs = documents(spark, [f"{phrases(draw, 50)} {prose.text(30)}" for _ in range(30)] + [prose.text(40)] * 5)
+    expected = by_id(score_documents(docs, F.col("doc_id") < 3))
+    monkeypatch.setattr(key_tables, "BROADCAST_ENTRIES", 5)
+    monkeypatch.setattr(key_tables, "ROWS_PER_PASS", 1)
+    monkeypatch.setattr(key_tables, "MAX_PASSES", 2)
+    monkeypatch.setattr(key_tables, "FILTER_WORDS", 2)
+    assert by_id(score_documents(docs, F.col("doc_id") < 3)) == [pytest.approx(tuple(row)) for row in expected]
 
 
 def test_held_out_text_is_predicted_nearly_as_well_as_its_source_allows(spark):
