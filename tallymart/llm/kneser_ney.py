@@ -1,16 +1,18 @@
-"""An interpolated modified Kneser-Ney model per language (Chen and Goodman, 1998), counted by Spark.
+"""Interpolated modified Kneser-Ney models per language (Chen and Goodman, 1998), counted by Spark.
 
-Its symbols are the frequent words of a language and, for any other word, its shape: which kinds of characters it holds
-and about how long it is. The model so learns how a language builds sentences rather than what its documents are about,
-and can judge the very documents that it was counted on.
+A language has two. In the model of words every word is a symbol, however rare. In the model of style only the small
+words are, and any other word is its shape: which kinds of characters it holds and about how long it is. The first tells
+garbled text. The second tells lists and spam, even when there are so many that the first has learnt their words.
 
-The n-grams of all documents are counted, and set the discounts and the continuation counts. The frequent ones are
-stored in sorted hash arrays; the mass of the others goes to the next lower order, so every distribution sums to 1.
+The n-grams of all documents are counted and none is pruned. They stay in a table, as what each adds to the log
+probability that the lower orders give, so a text's log probability is a sum over the n-grams in it.
 
 What stands in stock passages, those that the corpus repeats many times, counts only once. Otherwise the model would
 learn a much-copied text by heart and find it too predictable.
 """
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -20,24 +22,26 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.llm.batches import count_keys
-from tallymart.llm.hashing import HashArray, SortedHashes
-from tallymart.llm.runtime import utf8, workspace
+from tallymart.llm.batches import count_keys, tally_tuples
+from tallymart.llm.hashing import HashArray, SortedHashes, chain
+from tallymart.llm.key_tables import in_passes, passes_for, split_by_frequency, sum_weights, with_key
+from tallymart.llm.runtime import Workspace, utf8, workspace
 from tallymart.llm.words import Words, window_hashes
+from tallymart.operators.frames import union_all
+from tallymart.session import run_together
 
-# An n-gram's key holds its language in the lowest bits, then its last symbol, then the earlier ones.
-LANGUAGE_BITS, SYMBOL_BITS, MAX_ORDER = 8, 13, 4
-LANGUAGES = 1 << LANGUAGE_BITS
+MAX_ORDER = 4
 BEGIN, END, FIRST_SHAPE, FIRST_WORD = 0, 1, 2, 258
+# A model's key is its language's, which is even, plus one of these.
+WORDS, STYLE = 0, 1
 
-# A word is a symbol if it is this share of its language's words, so that a language has at most 1,000 of them.
-MIN_WORD_SHARE, MIN_WORD_COUNT = 0.001, 10
-# An n-gram is stored if it is this share of all tokens, so that an order has at most 2,000,000 of them.
-MIN_GRAM_SHARE = 5e-7
+# What the model of words leaves for new words is spread evenly over this many spellings.
+SPELLINGS = 1 << 32
+# The small words of a language, such as its articles and prepositions, are those with this share of its words.
+SMALL_WORD_SHARE, SMALL_WORD_COUNT = 0.001, 10
 # A stock passage is known by a landmark phrase with this share of all, so that there are at most 200,000 of them.
 PHRASE_WORDS, PHRASES_PER_LANDMARK, STOCK_REACH = 6, 8, 24
 STOCK_SHARE, STOCK_COUNT = 5e-6, 5
-IN_STOCK = 1 << 62
 # For n-grams seen once, twice and more often, where the counts are too few to estimate discounts.
 DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
 
@@ -66,76 +70,98 @@ _LENGTH_CLASSES = np.searchsorted(LENGTH_STEPS, np.arange(LENGTH_STEPS[-1] + 1),
 
 @dataclass(frozen=True)
 class Alphabet:
-    """Turns texts into the keys of their n-grams. `sizes` is the number of symbols that each language can predict."""
+    """Turns texts into n-grams. The small words have the `numbers` below `small_end`.
+
+    Other frequent words have numbers only because those are shorter to store than the hashes that stand for the rest.
+    """
 
     order: int
-    symbols: HashArray
-    sizes: np.ndarray
+    numbers: HashArray
+    small_end: int
+
+    def grams(self, words: Words, hashes: np.ndarray, languages: np.ndarray) -> tuple[list[list], np.ndarray]:
+        """For each model the n-grams that end at each text's beginning, words and end; and the bounds of each text.
 
-    def grams(self, words: Words, hashes: np.ndarray, languages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The n-gram that ends at each word and at the end of each text, and the bounds of each text among them."""
-        symbols = self.symbols[_word_keys(words, hashes, languages)]
+        The n-grams are given as columns: their model's key, their last symbol, and then the earlier ones.
+        """
+        keys = _word_keys(words, hashes, languages)
+        numbers = self.numbers[keys]
         kinds = np.bitwise_or.reduceat(_KIND_BITS.take(words.data), words.starts)
         lengths = _LENGTH_CLASSES.take(words.ends - words.starts, mode="clip")
-        symbols = np.where(symbols > 0, symbols, FIRST_SHAPE + (lengths << len(CHARACTER_KINDS) + 1 | kinds))
-
-        earlier, bounds = np.insert(symbols, words.bounds[1:], END), words.bounds + np.arange(len(words.bounds))
-        keys = np.repeat(languages.astype(np.int64), np.diff(bounds))
-        for length in range(self.order):
-            keys |= earlier << LANGUAGE_BITS + length * SYMBOL_BITS
-            earlier = np.roll(earlier, 1)
-            earlier[bounds[:-1]] = BEGIN
-        return keys, bounds
+        shapes = FIRST_SHAPE + (lengths << len(CHARACTER_KINDS) + 1 | kinds)
+        by_model = {
+            WORDS: np.where(numbers > 0, numbers, keys | -(1 << 63)),
+            STYLE: np.where((numbers > 0) & (numbers < self.small_end), numbers, shapes),
+        }
+
+        edges, marks = np.repeat(words.bounds, 2)[1:-1], np.tile([BEGIN, END], len(words.counts))
+        bounds, grams = words.bounds + 2 * np.arange(len(words.bounds)), []
+        for model, symbols in by_model.items():
+            columns = [np.repeat(languages + model, np.diff(bounds)), np.insert(symbols, edges, marks)]
+            while len(columns) <= self.order:
+                columns.append(np.roll(columns[-1], 1))
+                columns[-1][bounds[:-1]] = BEGIN
+            grams.append(columns)
+        return grams, bounds
 
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """Per order from 1 up, each n-gram's discounted share and the weight that its context leaves to the order below.
+    """`weights` has what each string of symbols adds to a log probability, as an n-gram and as a context together."""
 
-    Language number 0 stands for null and for all that are not among `languages`.
-    """
-
-    languages: Sequence[str]
     alphabet: Alphabet
-    shares: Sequence[HashArray]
-    left_over: Sequence[HashArray]
-
-    def language_number(self) -> Column:
-        return _language_number(self.languages)
-
-    def probabilities(self, grams: np.ndarray) -> np.ndarray:
-        """The probability of the last symbol of each n-gram after the others."""
-        probabilities = 1 / self.alphabet.sizes[grams % LANGUAGES]
-        for length, (shares, left_over) in enumerate(zip(self.shares, self.left_over), 1):
-            keys = grams & _mask(length)
-            probabilities = shares[keys] + left_over[keys & _CONTEXT_MASK] * probabilities
-        return probabilities
-
-    def perplexities(self, words: Words, hashes: np.ndarray, languages: np.ndarray) -> np.ndarray:
-        grams, bounds = self.alphabet.grams(words, hashes, languages)
-        return np.exp(-np.add.reduceat(np.log(self.probabilities(grams)), bounds[:-1]) / np.diff(bounds))
-
-
-def fit_kneser_ney(docs: DataFrame, order: int = 3) -> KneserNeyModel:
-    """Count a model on all of the documents (text, lang). The 255 most frequent languages get one each."""
+    weights: DataFrame
+
+    def score(self, texts: DataFrame, describe, columns: str, work: Workspace) -> DataFrame:
+        """For each text (language, data), the `columns` given by `describe(batch, texts, words, hashes)`, and more.
+
+        `perplexity` is under the model of words and `style_perplexity` under that of style. `unigram_perplexity` is
+        under the lowest order of the first, which copies of a text do not change if there is a higher order.
+        """
+        shared = texts.sparkSession.sparkContext.broadcast(self.alphabet)
+
+        def with_strings(batch: pa.RecordBatch, data: list[bytes]) -> tuple[dict, np.ndarray, np.ndarray]:
+            words = Words(data)
+            hashes = words.hashes()
+            (grams, bounds), keys = shared.value.grams(words, hashes, batch["language"].to_numpy()), []
+            for model, *symbols in grams:
+                keys.append(root := chain([model]))
+                for column in symbols:
+                    keys.append(chain([column], keys[-1]))
+                # The beginning of a text is a context, but is not predicted.
+                root[bounds[:-1]] = 0
+            described = {**describe(batch, data, words, hashes), "n_tokens": words.counts + 1}
+            return described, np.column_stack(keys).ravel(), bounds * len(keys)
+
+        sums = sum_weights(texts, self.weights, with_strings, f"{columns}, n_tokens long", work)
+        uniform = {"perplexity": SPELLINGS, "unigram_perplexity": SPELLINGS, "style_perplexity": FIRST_WORD - 1}
+        perplexities = {name: F.exp(math.log(size) - F.col(name) / F.col("n_tokens")) for name, size in uniform.items()}
+        return sums.withColumns(perplexities).drop("n_tokens")
+
+
+def fit_kneser_ney(
+    docs: DataFrame, order: int = 3, leave_one_out: bool = False, within: Workspace | None = None
+) -> KneserNeyModel:
+    """Count each language's models on all of the documents (text, lang). They last as long as `within`, if given.
+
+    With `leave_one_out` they are only for scoring these same documents: the model of words then predicts each word as
+    if that one occurrence had not been counted, so that a garbled text does not vouch for itself.
+    """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"The order must be from 1 to {MAX_ORDER}.")
-    named = docs.select(F.col("lang").cast("string").alias("lang")).dropna().groupBy("lang").count()
-    languages = [row.lang for row in named.orderBy(F.desc("count"), "lang").take(LANGUAGES - 1)]
-    texts = docs.select(_language_number(languages).alias("language"), utf8("text").alias("data"))
+    texts = docs.select(language_key(), utf8("text").alias("data"))
+    left_out = (F.lit(leave_one_out) & _is_model(WORDS)).cast("int")
 
     with workspace(docs.sparkSession, "kneser-ney") as work:
-        stock = docs.sparkSession.sparkContext.broadcast(_stock_phrases(texts))
-        alphabet = _alphabet(texts, stock, order)
-        grams, orders = work.save(_count_grams(texts, stock, alphabet).withColumn("adjusted", F.col("n"))), []
-        floor = MIN_GRAM_SHARE * (grams.agg(F.sum("n")).first()[0] or 0)
-        for length in range(order, 0, -1):
-            if length < order:
-                # Below the highest order, an n-gram counts once for each symbol that it was seen after.
-                shorter = grams.groupBy(F.col("key").bitwiseAND(_mask(length)).alias("key"))
-                grams = work.save(shorter.agg(F.sum("n").alias("n"), F.count("*").alias("adjusted")))
-            orders.insert(0, _estimate(grams, floor))
-    return KneserNeyModel(languages, alphabet, *zip(*orders))
+        alphabet, parts = _learn(texts, order, left_out, work)
+        merged = [F.max("n").alias("n"), *(F.sum(name).alias(name) for name in parts.drop("key", "n").columns)]
+        weights = in_passes(lambda turn: parts.where(turn).groupBy("key").agg(*merged), parts.count(), within or work)
+        return KneserNeyModel(alphabet, weights if within else work.keep(weights))
+
+
+def language_key() -> Column:
+    """An even 64-bit key for each value of `lang`, null among them."""
+    return F.shiftleft(F.xxhash64(F.col("lang").cast("string")), 1).alias("language")
 
 
 def discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, ...]:
@@ -148,25 +174,21 @@ def discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, ...]:
     return DEFAULT_DISCOUNTS
 
 
-def _mask(length: int) -> int:
-    """Keeps a key's language and its last symbols."""
-    return (1 << LANGUAGE_BITS + length * SYMBOL_BITS) - 1
-
+def _gram(length: int) -> list[str]:
+    """The columns that name an n-gram: its model, its last symbol, and then the earlier ones."""
+    return ["model", *(f"symbol_{back}" for back in range(length))]
 
-_CONTEXT_MASK = ~_mask(1) | _mask(0)
 
+def _context(length: int) -> list[str]:
+    return ["model", *_gram(length)[2:]]
 
-def _language_number(languages: Sequence[str]) -> Column:
-    known = F.array(*map(F.lit, languages)).cast("array<string>")
-    return F.coalesce(F.array_position(known, F.col("lang").cast("string")), F.lit(0))
 
-
-def _language_of_key() -> Column:
-    return F.col("key").bitwiseAND(LANGUAGES - 1).cast("int")
+def _is_model(kind: int) -> Column:
+    return F.col("model").bitwiseAND(1) == kind
 
 
 def _word_keys(words: Words, hashes: np.ndarray, languages: np.ndarray) -> np.ndarray:
-    return hashes.view(np.int64) << LANGUAGE_BITS | np.repeat(languages, words.counts)
+    return hashes.view(np.int64) + np.repeat(languages, words.counts)
 
 
 def _landmarks(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -198,52 +220,180 @@ def _stock_phrases(texts: DataFrame) -> SortedHashes:
         return SortedHashes(counts.where(F.col("n") >= floor).toArrow()["key"].to_numpy())
 
 
-def _alphabet(texts: DataFrame, stock: Broadcast, order: int) -> Alphabet:
-    def words_of(batch: pa.RecordBatch, data: list[bytes]) -> np.ndarray:
-        words = Words(data)
-        hashes = words.hashes()
-        return _word_keys(words, hashes, batch["language"].to_numpy())[~_in_stock(words, hashes, stock.value)]
+@dataclass(frozen=True)
+class _Counts:
+    """Of one order, the n-grams and contexts that need a row, and per model how many n-grams have each count to 4."""
 
-    floors = np.full(LANGUAGES, float(MIN_WORD_COUNT))
-    with workspace(texts.sparkSession, "words") as work:
-        counts = work.save(count_keys(texts, words_of))
-        for language, total in counts.groupBy(_language_of_key()).agg(F.sum("n")).collect():
-            floors[language] = max(MIN_WORD_COUNT, MIN_WORD_SHARE * total)
-        keys = counts.where(F.col("n") >= F.lit(floors)[_language_of_key()]).toArrow()["key"].to_numpy()
-    keys = keys[np.lexsort((keys, keys % LANGUAGES))]
-    languages = keys % LANGUAGES
-    symbols = FIRST_WORD + np.arange(len(keys)) - np.searchsorted(languages, languages)
-    return Alphabet(order, HashArray(keys, symbols, 0), FIRST_WORD - 1 + np.bincount(languages, minlength=LANGUAGES))
+    length: int
+    grams: DataFrame
+    contexts: DataFrame
+    times: list
 
 
-def _count_grams(texts: DataFrame, stock: Broadcast, alphabet: Alphabet) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(alphabet)
+def _learn(texts: DataFrame, order: int, left_out: Column, work: Workspace) -> tuple[Alphabet, DataFrame]:
+    """The alphabet and the weights of all n-grams and contexts.
+
+    Each pass takes the n-grams with some of the symbols in their last place but one. Their contexts and their suffixes
+    are then in the same pass, so passes have only the discounts and the lowest order in common.
+    """
+    spark = texts.sparkSession
+    stock = spark.sparkContext.broadcast(_stock_phrases(texts))
+    alphabet, n_words = _alphabet(texts, stock, order)
+    shared, passes, parts = spark.sparkContext.broadcast(alphabet), passes_for(n_words), []
+    with workspace(spark, "counts") as counted:
+        shares = (_count_grams(texts, stock, shared, order, turn, passes) for turn in range(passes))
+        singles, higher = zip(*(_count_orders(grams, order, left_out, counted) for grams in shares))
+        singles = union_all(singles).groupBy(_gram(1)).agg(F.sum("n").alias("n"), F.sum("adjusted").alias("adjusted"))
+        lowest = _summarise(counted.save(singles), 1, left_out, counted)
+        roots = counted.save(_contexts(lowest, _discount_table([lowest]), left_out))
+        unigrams = counted.save(_estimate(lowest.grams, roots, None, 1, left_out))
+        parts.append(work.save(_weights(roots, _context(1), 1).union(_weights(unigrams, _gram(1), 1))))
+
+        tables = [_discount_table(of_order) for of_order in zip(*higher)]
+        for orders in filter(None, higher):
+            with workspace(spark, "estimates") as brief:
+                lower, weights = unigrams, []
+                for counts, table in zip(orders, tables):
+                    contexts, length = _contexts(counts, table, left_out), counts.length
+                    lower = _estimate(counts.grams, contexts, lower, length, left_out)
+                    lower = brief.save(lower) if length < order else lower
+                    weights += [_weights(contexts, _context(length), length), _weights(lower, _gram(length), length)]
+                parts.append(work.save(union_all(weights)))
+    return alphabet, union_all(parts)
+
+
+def _alphabet(texts: DataFrame, stock: Broadcast, order: int) -> tuple[Alphabet, int]:
+    """The alphabet, and the number of words outside stock passages."""
+
+    def words_of(batch: pa.RecordBatch, data: list[bytes]) -> np.ndarray:
+        words, languages = Words(data), batch["language"].to_numpy()
+        hashes = words.hashes()
+        pairs = np.column_stack([np.repeat(languages, words.counts), _word_keys(words, hashes, languages)])
+        return pairs[~_in_stock(words, hashes, stock.value)]
 
+    with workspace(texts.sparkSession, "words") as work:
+        names, n = ["language", "key"], F.col("n")
+        counts = work.save(tally_tuples(texts, words_of, names).groupBy(names).agg(F.sum(n).alias("n")))
+        totals = work.save(counts.groupBy("language").agg(F.sum(n).alias("total")))
+        small = counts.join(totals, "language").where((n >= SMALL_WORD_COUNT) & (n >= SMALL_WORD_SHARE * totals.total))
+        keys = small.select("key").toArrow()["key"].to_numpy()
+        frequent = split_by_frequency(counts.select("key", "n"))[0].sort_by([("n", "descending")])["key"].to_numpy()
+        n_words = totals.agg(F.sum("total")).first()[0] or 0
+    numbered = np.append(keys, frequent[~np.isin(frequent, keys)])
+    numbers = HashArray(numbered, FIRST_WORD + np.arange(len(numbered)), 0)
+    return Alphabet(order, numbers, FIRST_WORD + len(keys)), n_words
+
+
+def _count_grams(
+    texts: DataFrame, stock: Broadcast, alphabet: Broadcast, order: int, turn: int, passes: int
+) -> DataFrame:
     def grams_of(batch: pa.RecordBatch, data: list[bytes]) -> np.ndarray:
         words = Words(data)
         hashes = words.hashes()
-        grams, _ = shared.value.grams(words, hashes, batch["language"].to_numpy())
+        grams, _ = alphabet.value.grams(words, hashes, batch["language"].to_numpy())
         in_stock = _in_stock(words, hashes, stock.value)
         ends_in_stock = np.append(False, in_stock)[words.bounds[1:]] & (words.counts > 0)
-        return grams | IN_STOCK * np.insert(in_stock, words.bounds[1:], ends_in_stock)
-
-    key = F.col("key")
-    counted = F.sum(F.when(key < IN_STOCK, F.col("n")).otherwise(1))
-    return count_keys(texts, grams_of).groupBy((key % IN_STOCK).alias("key")).agg(counted.alias("n"))
-
-
-def _estimate(grams: DataFrame, floor: float) -> tuple[HashArray, HashArray]:
-    """The shares and left-over weights of one order, from its counts (key, n, adjusted)."""
-    adjusted, table = F.col("adjusted"), np.zeros((LANGUAGES, 3))
-    rare = grams.groupBy(_language_of_key()).agg(*(F.count_if(adjusted == times) for times in (1, 2, 3, 4)))
-    for language, *numbers in rare.collect():
-        table[language] = discounts(*numbers)
-
-    in_context = grams.withColumn("context", F.col("key").bitwiseAND(_CONTEXT_MASK))
-    totals = in_context.groupBy("context").agg(F.sum(adjusted).alias("total"))
-    stored = in_context.where(F.col("n") >= floor).join(totals, "context").select("key", "adjusted", "total").toArrow()
-    keys, counts, totals = (column.to_numpy() for column in stored.columns)
-
-    shares = (counts - table[keys % LANGUAGES, np.minimum(counts, 3) - 1]) / totals
-    contexts, context_of = np.unique(keys & _CONTEXT_MASK, return_inverse=True)
-    return HashArray(keys, shares, 0.0), HashArray(contexts, 1 - np.bincount(context_of, shares), 1.0)
+        in_stock, taken = np.insert(in_stock, words.bounds[1:], ends_in_stock), []
+        predicted = np.flatnonzero(grams[0][1] != BEGIN)
+        for columns in grams:
+            in_turn = np.flatnonzero(columns[min(order, 2)][predicted] % passes == turn)
+            taken.append(np.column_stack([*(column[predicted[in_turn]] for column in columns), in_stock[in_turn]]))
+        return np.vstack(taken)
+
+    gram, counted = _gram(order), F.sum(F.col("n") * (1 - F.col("in_stock"))) + F.max("in_stock")
+    return tally_tuples(texts, grams_of, [*gram, "in_stock"]).groupBy(gram).agg(counted.alias("n"))
+
+
+def _count_orders(grams: DataFrame, order: int, left_out: Column, work: Workspace) -> tuple[DataFrame, list[_Counts]]:
+    """What some n-grams add to the lowest order's counts, and their counts for each order above it."""
+    grams, orders = grams.withColumn("adjusted", F.col("n")), []
+    with workspace(grams.sparkSession, "grams") as brief:
+        for length in range(order, 1, -1):
+            grams = brief.save(grams)
+            orders.insert(0, _summarise(grams, length, left_out, work))
+            # Below the highest order, an n-gram counts once for each symbol that it was seen after.
+            grams = grams.groupBy(_gram(length - 1)).agg(F.sum("n").alias("n"), F.count("*").alias("adjusted"))
+        return work.save(grams), orders
+
+
+def _summarise(grams: DataFrame, length: int, left_out: Column, work: Workspace) -> _Counts:
+    """What occurs no more often than is left out needs no row: it is scored exactly as if it had never been seen."""
+    adjusted, needed = F.col("adjusted"), F.col("n") > left_out
+    times = [F.count_if(adjusted == count).alias(f"n{count}") for count in (1, 2, 3, 4)]
+    contexts = grams.groupBy(_context(length)).agg(
+        F.sum("n").alias("n"), F.sum(adjusted).alias("total"), *times[:2], F.count_if(adjusted > 2).alias("more")
+    )
+    actions = [
+        lambda: work.save(grams.where(needed)),
+        lambda: work.save(contexts.where(needed)),
+        grams.groupBy("model").agg(*times).collect,
+    ]
+    return _Counts(length, *run_together(grams.sparkSession, actions))
+
+
+def _discount_table(shares: Sequence[_Counts]) -> DataFrame:
+    """Each model's `discounts` for one order, from the counts of all passes."""
+    times = defaultdict(int)
+    for counts in shares:
+        for model, *numbers in counts.times:
+            times[model] += np.array(numbers)
+    values = pa.array([discounts(*numbers) for numbers in times.values()], pa.list_(pa.float64()))
+    table = pa.table({"model": pa.array(list(times), pa.int64()), "discounts": values})
+    return shares[0].grams.sparkSession.createDataFrame(table)
+
+
+def _contexts(counts: _Counts, discount_table: DataFrame, left_out: Column) -> DataFrame:
+    """One order's contexts with their `total` count, its `discounts` and the `spare` count that those add up to.
+
+    `back_off` is the factor on the lower order for an n-gram that has no count, once `left_out` is taken off it.
+    """
+    total, spare, once = F.col("total"), F.col("spare"), F.col("n1")
+    contexts = counts.contexts.join(F.broadcast(discount_table), "model")
+    contexts = contexts.withColumn("spare", F.expr("n1 * discounts[0] + n2 * discounts[1] + more * discounts[2]"))
+    back_off = F.when((left_out == 0) | (once == 0), spare / total).when(total == 1, 1.0)
+    contexts = contexts.withColumn("back_off", back_off.otherwise((spare - F.col("discounts")[0]) / (total - 1)))
+    contexts = contexts.drop("n1", "n2", "more")
+    if counts.length > 1:
+        return contexts.withColumn("weight", F.log("back_off"))
+
+    # Below the lowest order all symbols are equally likely. Scores start from a language without small words.
+    small_words = F.count_if(_is_model(STYLE) & (F.col("symbol_0") >= FIRST_WORD)).alias("small_words")
+    least = F.when(_is_model(WORDS), SPELLINGS).otherwise(FIRST_WORD - 1)
+    uniform = 1 / (least + F.col("small_words"))
+    contexts = contexts.join(counts.grams.groupBy("model").agg(small_words), "model")
+    return contexts.withColumns({"uniform": uniform, "weight": F.log(F.col("back_off") * uniform * least)})
+
+
+def _estimate(
+    grams: DataFrame, contexts: DataFrame, lower: DataFrame | None, length: int, left_out: Column
+) -> DataFrame:
+    """One order's n-grams with their probability by the `full` counts, and as it is `used`, without `left_out`."""
+    rows = grams.join(contexts.drop("n", "weight"), _context(length))
+    if lower is None:
+        rows = rows.withColumns({"full": F.col("uniform"), "used": F.col("uniform")})
+    else:
+        rows = rows.join(lower.drop("n", "weight"), _gram(length - 1))
+
+    def discount(count: Column) -> Column:
+        return F.get("discounts", (F.least(count, F.lit(3)) - 1).cast("int"))
+
+    def probability(less: Column | int) -> Column:
+        count = F.col("adjusted") - less
+        spare = F.col("spare") - discount(F.col("adjusted")) + discount(count)
+        return (count - discount(count) + spare * F.col("full")) / (F.col("total") - less)
+
+    backed_off = F.col("back_off") * F.col("used")
+    used = F.when(F.col("adjusted") > left_out, probability(left_out)).otherwise(backed_off)
+    weight = F.log(used / backed_off).alias("weight")
+    return rows.select(*_gram(length), "n", probability(0).alias("full"), used.alias("used"), weight)
+
+
+def _weights(rows: DataFrame, parts: list[str], length: int) -> DataFrame:
+    """The `weight` of one order's n-grams or contexts by their key, under the name of each figure that it goes into."""
+    counts_for = {
+        "perplexity": _is_model(WORDS),
+        "unigram_perplexity": _is_model(WORDS) & F.lit(length == 1),
+        "style_perplexity": _is_model(STYLE),
+    }
+    weights = (F.when(wanted, F.col("weight")).otherwise(0.0).alias(name) for name, wanted in counts_for.items())
+    return with_key(rows.where("weight != 0").select(*parts, "n", "weight"), parts).select("key", "n", *weights)

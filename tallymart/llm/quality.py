@@ -1,24 +1,22 @@
 """Judging documents by simple counts and by their perplexity among the documents of their language.
 
-Text that a language's model finds far too surprising is noise or garbled. Text that it finds far too predictable is a
-list, a menu, spam, or lacks the language's small words. Each language therefore gets a band of perplexities around
-its median.
+Text whose words or style a language's models find far too surprising is noise or garbled. Text whose style is far too
+predictable is a list, a menu, spam, or lacks the language's small words. Each language therefore gets a band of style
+perplexities around its median, and a highest perplexity of words. There is no lowest, as any text with a copy has
+predictable words.
 """
 
-import math
-from collections import defaultdict
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.llm.batches import Batches, text_steps
 from tallymart.llm.hashing import mix
-from tallymart.llm.kneser_ney import LANGUAGES, KneserNeyModel, fit_kneser_ney
-from tallymart.llm.runtime import packed, row_key, unpacked, utf8, workspace
+from tallymart.llm.kneser_ney import KneserNeyModel, fit_kneser_ney, language_key
+from tallymart.llm.runtime import Workspace, packed, row_key, unpacked, utf8, workspace
 from tallymart.llm.words import Words, window_hashes
 
 SYMBOLS = b"#*$%&|<>"
@@ -56,55 +54,48 @@ def judge_quality(
 
     The counts are n_words, word_chars (code points in words), n_symbols (of #*$%&|<>), n_dup_lines (lines with a word
     that equal an earlier line) and n_repeat_words (words in three-word windows that occur twice in the text). A
-    document with too few words, or too many in repeats, has `base_failed`. Any other is kept if its `perplexity` lies
-    between its language's `min_perplexity` and `max_perplexity`. The model is counted on these documents unless one
-    is given.
+    document with too few words, or too many in repeats, has `base_failed`. Any other is kept if its `perplexity` is at
+    most `max_perplexity` and its `style_perplexity` lies between `min_style_perplexity` and `max_style_perplexity`.
+    The model is counted on these documents unless one is given.
 
     A null or blank text has no words and fails the base rules. Long texts are judged whole. A null language is one of
     its own. A perplexity on the edge of a band is within it. Every row counts and gives one row, whether its id is
     null, shared or the row repeated. An empty table gives an empty result. Other columns are ignored.
     """
-    model = model or fit_kneser_ney(docs)
-    texts = docs.select("doc_id", row_key(), model.language_number().alias("language"), utf8("text").alias("data"))
-    n_words, language = F.col("n_words"), F.col("language").cast("int")
+    texts = docs.select("doc_id", row_key(), language_key(), utf8("text").alias("data"))
+    n_words = F.col("n_words")
     base_failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
 
     with workspace(docs.sparkSession, "quality") as work:
-        measured = work.keep(_measure(texts, model).withColumn("base_failed", base_failed))
-        lower, upper = _bands(measured.where(~F.col("base_failed")), rules)
-    banded = measured.withColumns({"min_perplexity": F.lit(lower)[language], "max_perplexity": F.lit(upper)[language]})
-    in_band = F.col("perplexity").between(F.col("min_perplexity"), F.col("max_perplexity"))
-    return banded.withColumn("kept", ~F.col("base_failed") & in_band)
+        model = model or fit_kneser_ney(docs, leave_one_out=True, within=work)
+        measured = work.keep(_measure(texts, model, work).withColumn("base_failed", base_failed))
+        norms = work.keep(_norms(measured.where(~F.col("base_failed")), rules, work))
+    banded = measured.join(norms, "language", "left").select(*measured.columns, *_limits(rules))
+    in_band = F.col("style_perplexity").between(F.col("min_style_perplexity"), F.col("max_style_perplexity"))
+    return banded.withColumn("kept", ~F.col("base_failed") & in_band & (F.col("perplexity") <= F.col("max_perplexity")))
 
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The documents that `judge_quality` keeps, with all their columns."""
-    model = fit_kneser_ney(docs)
-    rejected = judge_quality(docs, rules, model).where(~F.col("kept")).select("row_key", "language").distinct()
-    keyed = docs.select(packed(), row_key(), model.language_number().alias("language"))
+    rejected = judge_quality(docs, rules).where(~F.col("kept")).select("row_key", "language").distinct()
+    keyed = docs.select(packed(), row_key(), language_key())
     return unpacked(keyed.join(rejected, ["row_key", "language"], "left_anti"), ())
 
 
-def _measure(texts: DataFrame, model: KneserNeyModel) -> DataFrame:
-    shared, keys = texts.sparkSession.sparkContext.broadcast(model), texts.drop("data").schema
+def _measure(texts: DataFrame, model: KneserNeyModel, work: Workspace) -> DataFrame:
+    keys = texts.drop("data").schema
 
-    def measure(batches: Batches) -> Batches:
-        for batch, data in text_steps(batches):
-            words = Words(data)
-            hashes = words.hashes()
-            yield pa.record_batch(
-                {
-                    **{name: batch[name] for name in keys.names},
-                    "n_words": words.counts,
-                    "word_chars": [len(text.translate(None, _NOT_WORD_CHARACTERS)) for text in data],
-                    "n_symbols": [len(text) - len(text.translate(None, SYMBOLS)) for text in data],
-                    "n_dup_lines": [_repeated_lines(text) for text in data],
-                    "n_repeat_words": _repeated_words(words, hashes),
-                    "perplexity": shared.value.perplexities(words, hashes, batch["language"].to_numpy()),
-                }
-            )
+    def measure(batch: pa.RecordBatch, data: list[bytes], words: Words, hashes: np.ndarray) -> dict:
+        return {
+            **{name: batch[name] for name in keys.names},
+            "n_words": words.counts,
+            "word_chars": [len(text.translate(None, _NOT_WORD_CHARACTERS)) for text in data],
+            "n_symbols": [len(text) - len(text.translate(None, SYMBOLS)) for text in data],
+            "n_dup_lines": [_repeated_lines(text) for text in data],
+            "n_repeat_words": _repeated_words(words, hashes),
+        }
 
-    return texts.mapInArrow(measure, f"{keys.toDDL()}, {' long, '.join(COUNTS)} long, perplexity double")
+    return model.score(texts, measure, f"{keys.toDDL()}, {' long, '.join(COUNTS)} long", work)
 
 
 def _repeated_lines(text: bytes) -> int:
@@ -122,24 +113,38 @@ def _repeated_words(words: Words, hashes: np.ndarray) -> np.ndarray:
     return np.bincount(owners[covered], minlength=len(words.counts))
 
 
-def _bands(measured: DataFrame, rules: QualityRules) -> tuple[np.ndarray, np.ndarray]:
-    """The lowest and highest perplexity to keep, by language number, from a histogram of all documents."""
-    histograms = defaultdict(list)
-    step = F.round(F.log("perplexity") / HISTOGRAM_STEP)
-    for language, position, count in measured.groupBy("language", step).count().collect():
-        histograms[language].append((position * HISTOGRAM_STEP, count))
+def _norms(measured: DataFrame, rules: QualityRules, work: Workspace) -> DataFrame:
+    """For each language with enough documents, their usual length and the middle and spread of their log perplexities.
 
-    lower, upper = np.zeros(LANGUAGES), np.full(LANGUAGES, math.inf)
-    for language, histogram in histograms.items():
-        values, counts = np.transpose(histogram)
-        if counts.sum() >= rules.min_documents:
-            middle = _median(values, counts)
-            spread = DEVIATIONS_PER_MAD * _median(np.abs(values - middle), counts)
-            factor = math.exp(rules.deviations * spread)
-            lower[language] = math.exp(middle) / max(factor, rules.min_factor_below)
-            upper[language] = math.exp(middle) * max(factor, rules.min_factor_above)
-    return lower, upper
-
-
-def _median(values: np.ndarray, counts: np.ndarray) -> float:
-    return np.quantile(values, 0.5, weights=counts, method="inverted_cdf")
+    Words are measured against their unigram perplexity, so that texts with copies do not set the norm for the others.
+    """
+    kinds = ("style", "unigram")
+
+    def medians(value: str, name: str) -> list[Column]:
+        median = f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {value})"
+        return [F.expr(median.format(kind=kind)).alias(f"{kind}_{name}") for kind in kinds]
+
+    logs = ((F.round(F.log(f"{kind}_perplexity") / HISTOGRAM_STEP) * HISTOGRAM_STEP).alias(kind) for kind in kinds)
+    steps = measured.select("language", "n_words", *logs)
+    middles = steps.groupBy("language").agg(F.count("*").alias("documents"), *medians("{kind}", "middle"))
+    middles = work.save(middles.where(F.col("documents") >= rules.min_documents))
+    by_language = steps.join(middles, "language").groupBy(middles.columns)
+    usual_tokens = F.round(F.exp(F.avg(F.log1p("n_words")))).alias("usual_tokens")
+    return by_language.agg(usual_tokens, *medians("abs({kind} - {kind}_middle)", "spread"))
+
+
+def _limits(rules: QualityRules) -> list[Column]:
+    """A document's limits, from its language's norms if it has any."""
+
+    def limit(kind: str, sign: int, least: float, widened: Column | int = 1) -> Column:
+        reach = rules.deviations * DEVIATIONS_PER_MAD * F.col(f"{kind}_spread") * widened
+        edge = F.exp(f"{kind}_middle") * F.pow(F.greatest(F.exp(reach), F.lit(least)), sign)
+        return F.coalesce(edge, F.lit(np.inf if sign > 0 else 0.0))
+
+    # The share of rare words in a clean text varies by chance, the more the shorter it is.
+    shortness = F.sqrt(F.greatest(F.col("usual_tokens") / (F.col("n_words") + 1), F.lit(1.0)))
+    return [
+        limit("unigram", 1, rules.min_factor_above, shortness).alias("max_perplexity"),
+        limit("style", -1, rules.min_factor_below).alias("min_style_perplexity"),
+        limit("style", 1, rules.min_factor_above).alias("max_style_perplexity"),
+    ]

@@ -1,9 +1,13 @@
+import re
 from collections import Counter
+from functools import cache
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tallymart.llm import kneser_ney
+from tallymart.llm import key_tables, kneser_ney
 from tallymart.llm.quality import COUNTS, drop_low_quality, judge_quality
 from tallymart.llm.queries import quality_verdicts
 from tallymart.llm.words import Words
@@ -20,41 +24,81 @@ def counted_by_hand(text):
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated), failed
 
 
-def grams_of(model, texts):
-    words = Words([text.encode() for text in texts])
-    return model.alphabet.grams(words, words.hashes(), np.ones(len(texts), np.int64))[0]
+def style_grams(model, language, text):
+    words = Words([text.encode()])
+    _, *symbols = model.alphabet.grams(words, words.hashes(), np.array([language]))[0][-1]
+    return list(zip(*(column.tolist() for column in reversed(symbols))))[1:]
 
 
-def symbols_of(key):
-    places = (kneser_ney.LANGUAGE_BITS + place * kneser_ney.SYMBOL_BITS for place in (2, 1, 0))
-    return tuple((int(key) >> place) % (1 << kneser_ney.SYMBOL_BITS) for place in places)
+def word_grams(text):
+    tokens = [0, 0, *words_of(text), 1]
+    return list(zip(tokens, tokens[1:], tokens[2:]))
 
 
-def test_the_model_matches_the_textbook_formula_and_sums_to_one(spark):
-    prose = Prose(3)
-    texts = [prose.text(60) for _ in range(40)]
-    model = kneser_ney.fit_kneser_ney(documents(spark, texts))
-    counts = {3: Counter(map(symbols_of, grams_of(model, texts)))}
+def counts_of(grams):
+    counts = {3: Counter(grams)}
     for length in (2, 1):
         counts[length] = Counter(gram[1:] for gram in counts[length + 1])
+    return counts
+
+
+def textbook(gram, counts, size, for_discounts=None):
+    if not gram:
+        return 1 / size
+    table, lower = counts[len(gram)], textbook(gram[1:], counts, size, for_discounts)
+    times = Counter((for_discounts or counts)[len(gram)].values())
+    discount = (0, *kneser_ney.discounts(*(times[n] for n in (1, 2, 3, 4))))
+    if not (after := [count for other, count in table.items() if other[:-1] == gram[:-1]]):
+        return lower
+    spare = sum(discount[min(count, 3)] for count in after)
+    return (table[gram] - discount[min(table[gram], 3)] + spare * lower) / sum(after)
+
+
+def perplexity_of(probabilities):
+    return pytest.approx(np.exp(-np.mean(np.log(list(probabilities)))))
 
-    def probability(gram):
-        if not gram:
-            return 1 / model.alphabet.sizes[1]
-        table = counts[len(gram)]
-        times = Counter(table.values())
-        discount = (0, *kneser_ney.discounts(*(times[n] for n in (1, 2, 3, 4))))
-        if not (after := [count for other, count in table.items() if other[:-1] == gram[:-1]]):
-            return probability(gram[1:])
-        spare = sum(discount[min(count, 3)] for count in after)
-        return (table[gram] - discount[min(table[gram], 3)] + spare * probability(gram[1:])) / sum(after)
-
-    tested = grams_of(model, [texts[0], prose.text(40) + " NEW $$$ 12", ""])
-    assert model.probabilities(tested) == pytest.approx([probability(symbols_of(key)) for key in tested])
-    every_symbol = np.arange(1, model.alphabet.sizes[1] + 1)
-    for key in tested[::10]:
-        alternatives = key + (every_symbol - symbols_of(key)[-1] << kneser_ney.LANGUAGE_BITS)
-        assert model.probabilities(alternatives).sum() == pytest.approx(1)
+
+def test_the_model_matches_the_textbook_formula_and_sums_to_one(spark, monkeypatch):
+    tables, weights = [], kneser_ney._weights
+
+    def recorded(rows, parts, length):
+        tables.append({row[:-1]: row.weight for row in rows.select(*parts, "weight").collect()})
+        return weights(rows, parts, length)
+
+    monkeypatch.setattr(kneser_ney, "_weights", recorded)
+    prose = Prose(3)
+    texts = [prose.text(60) for _ in range(40)]
+    model = kneser_ney.fit_kneser_ney(documents(spark, texts))
+    tested = [texts[0], prose.text(40) + " NEW $$$ 12"]
+    # Every beginning of a text is scored, so that each word's probability is checked.
+    tested = [" ".join(words[:end]) for words in map(str.split, tested) for end in range(len(words) + 1)]
+    judged = by_id(judge_quality(documents(spark, tested), model=model))
+    language, size = judged[0].language, model.alphabet.small_end - 1
+    counts = counts_of(gram for text in texts for gram in style_grams(model, language, text))
+    word_counts = counts_of(gram for text in texts for gram in word_grams(text))
+    style = cache(lambda gram: textbook(gram, counts, size))
+    word = cache(lambda gram: textbook(gram, word_counts, 2**32))
+    for row, text in zip(judged, tested, strict=True):
+        assert row.style_perplexity == perplexity_of(map(style, style_grams(model, language, text)))
+        assert row.perplexity == perplexity_of(map(word, word_grams(text)))
+
+    def stored(gram):
+        """The model's own probability, from the weights of the n-gram's suffixes and of their contexts."""
+        strings = [(language + kneser_ney.STYLE, *gram[::-1][start:end]) for end in (1, 2, 3) for start in (1, 0)]
+        weight = sum(table.get(string, 0) for table, string in zip(tables, strings, strict=True))
+        return np.exp(weight) / (kneser_ney.FIRST_WORD - 1)
+
+    for *context, _ in style_grams(model, language, f"{texts[0]} {tested[-1]}")[::10]:
+        assert sum(stored((*context, last)) for last in range(1, size + 1)) == pytest.approx(1)
+
+
+def test_a_small_language_keeps_its_model_beside_a_large_one(spark):
+    prose = Prose(7)
+    small = documents(spark, [prose.text(60) for _ in range(20)]).select("doc_id", "text", "lang")
+    large = spark.range(100, 4600).select("id", F.repeat(F.lit("a "), 1000), F.lit("large"))
+    alone, beside = (by_id(judge_quality(docs).where("doc_id < 100")) for docs in (small, small.union(large)))
+    assert [row.perplexity for row in beside] == pytest.approx([row.perplexity for row in alone])
+    assert [row.style_perplexity for row in beside] == pytest.approx([row.style_perplexity for row in alone])
 
 
 def test_discounts():
@@ -73,10 +117,11 @@ def test_each_language_rejects_text_above_and_below_its_own_band(spark):
     docs = spark.createDataFrame(rows, DOCUMENT_COLUMNS)
     judged = by_id(judge_quality(docs))
     assert [row.kept for row in judged] == [True] * len(clean) + [False] * len(junk)
-    assert all(row.perplexity < row.min_perplexity for row in judged[len(clean) : -2])
+    assert all(row.style_perplexity < row.min_style_perplexity for row in judged[len(clean) : -2])
 
     judged = by_id(judge_quality(docs, model=kneser_ney.fit_kneser_ney(docs.where(f"doc_id < {len(clean)}"))))
     assert [row.perplexity > row.max_perplexity for row in judged] == [False] * len(clean) + [True] * len(junk)
+    assert all((row.style_perplexity > row.max_style_perplexity) == (row.doc_id >= len(clean)) for row in judged)
 
 
 def test_a_clean_text_is_kept_however_often_it_is_copied(spark):
