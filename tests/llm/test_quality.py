@@ -101,6 +101,39 @@ def test_a_small_language_keeps_its_model_beside_a_large_one(spark):
     assert [row.style_perplexity for row in beside] == pytest.approx([row.style_perplexity for row in alone])
 
 
+def test_own_words_are_scored_as_if_not_counted_even_where_they_are_joined(spark, nothing_fits, monkeypatch):
+    monkeypatch.setattr(key_tables, "BROADCAST_ENTRIES", 5)
+    monkeypatch.setattr(key_tables, "ROWS_PER_PASS", 1)
+    monkeypatch.setattr(key_tables, "MAX_PASSES", 2)
+    prose = Prose(8)
+    texts = [prose.text(40) for _ in range(6)]
+    texts += [texts[0], texts[0][:70], "a b a b a b a b a", ""]
+    grams = Counter(gram for text in texts for gram in word_grams(text))
+    counts = counts_of(grams)
+    assert [row.perplexity for row in by_id(judge_quality(documents(spark, texts)))] == [
+        perplexity_of(textbook(gram, counts_of(grams - Counter([gram])), 2**32, counts) for gram in word_grams(text))
+        for text in texts
+    ]
+
+
+def test_garbled_content_words_of_the_same_shape_are_rejected(spark):
+    prose = Prose(9)
+    clean, draw = [prose.text(150) for _ in range(300)], prose.random
+    # Corruptions made up for the test: shuffled letters, random letters, and as many bytes of another script.
+    corruptions = [
+        lambda word: draw.sample(word, len(word)),
+        lambda word: draw.choices(ascii_lowercase, k=len(word)),
+        lambda word: draw.choices("бвгджзклмн", k=len(word) // 2),
+    ]
+    garbled = [
+        re.sub("[a-z]+", lambda word: word[0] if word[0] in prose.words[:200] else "".join(corrupt(word[0])), text)
+        for corrupt, text in zip(corruptions, clean)
+    ]
+    judged = by_id(judge_quality(documents(spark, clean + garbled)))
+    assert [row.kept for row in judged] == [True] * len(clean) + [False] * len(garbled)
+    assert all(row.perplexity > row.max_perplexity for row in judged[len(clean) :])
+
+
 def test_discounts():
     assert kneser_ney.discounts(100, 50, 20, 10) == pytest.approx((0.5, 1.4, 2.0))
     assert kneser_ney.discounts(3, 0, 0, 0) == kneser_ney.DEFAULT_DISCOUNTS
