@@ -116,12 +116,32 @@ def shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
 
 
 def trees_for_recall(threshold: float, recall: float) -> int:
-    """How many trees it takes for a pair at the threshold to share a path to the full depth with that probability."""
-    second_token, survives = 1 / threshold - 1, 1.0
+    """How many trees it takes for a pair at the threshold to go on from a path of the full depth with that probability.
+
+    All trees draw on the same signatures, so they are independent only given the number of tokens that agree.
+    """
+    second_token, agreeing, survives = 1 / threshold - 1, np.arange(TOKENS + 1) / TOKENS, 1.0
     for _ in range(ROUNDS * LEVELS_PER_ROUND):
-        lost = 1 - threshold * survives
+        lost = 1 - agreeing * survives
         survives = 1 - lost * (1 - second_token + second_token * lost)
-    return 1 if survives == 1 else math.ceil(math.log(1 - recall) / math.log(1 - survives))
+    survives[: tokens_for_recall(threshold, recall)] = 0
+    missed, trees = _agreement_chances(threshold) * (1 - survives), 1
+    while missed.sum() > 1 - recall:
+        missed, trees = missed * (1 - survives), trees + 1
+    return trees
+
+
+def tokens_for_recall(threshold: float, recall: float) -> int:
+    """On how many tokens two signatures must agree. That test takes no more than half of the misses allowed."""
+    by_margin = TOKENS * threshold - SIGNATURE_MARGIN * math.sqrt(TOKENS * threshold * (1 - threshold))
+    by_recall = np.searchsorted(np.cumsum(_agreement_chances(threshold)), (1 - recall) / 2, side="right")
+    return min(math.ceil(by_margin), int(by_recall))
+
+
+def _agreement_chances(similarity: float) -> np.ndarray:
+    """The probability that the signatures of two sets agree on 0, 1, ... of their tokens."""
+    chances = (math.comb(TOKENS, k) * similarity**k * (1 - similarity) ** (TOKENS - k) for k in range(TOKENS + 1))
+    return np.fromiter(chances, float)
 
 
 def _signatures(sets: list[np.ndarray]) -> np.ndarray:
@@ -163,7 +183,7 @@ def _candidates(nodes: DataFrame, threshold: float, recall: float, leaf_size: in
         crowds.append(crowded.join(dense, "path", "left_semi"))
         loose = crowded.join(dense, "path", "left_anti")
         growing = loose.groupBy("node").agg(F.collect_list("path").alias("paths")).join(nodes, "node")
-    similar = _compare_leaves(union_all(leaves).join(nodes, "node"), threshold)
+    similar = _compare_leaves(union_all(leaves).join(nodes, "node"), tokens_for_recall(threshold, recall))
     members = union_all([similar, *(crowd.select("head", "node") for crowd in crowds)])
     return work.save(members.groupBy("head", "node").agg(F.count("*").alias("votes")))
 
@@ -218,9 +238,8 @@ def _dense_paths(crowded: DataFrame, nodes: DataFrame, threshold: float) -> Data
     return by_path.mapInArrow(probe, "path long")
 
 
-def _compare_leaves(leaves: DataFrame, threshold: float) -> DataFrame:
+def _compare_leaves(leaves: DataFrame, needed: int) -> DataFrame:
     """Compare all signatures within each leaf, and name each group of similar ones by its head."""
-    needed = TOKENS * threshold - SIGNATURE_MARGIN * math.sqrt(TOKENS * threshold * (1 - threshold))
 
     def compare_signatures(batches: Batches) -> Batches:
         for batch in whole_groups(batches, "path"):

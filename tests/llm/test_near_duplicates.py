@@ -1,9 +1,16 @@
+import math
 from collections import Counter
 from itertools import combinations
 
 import pytest
 
-from tallymart.llm.near_duplicates import drop_near_duplicates, group_near_duplicates, shingle_sets, trees_for_recall
+from tallymart.llm.near_duplicates import (
+    drop_near_duplicates,
+    group_near_duplicates,
+    shingle_sets,
+    tokens_for_recall,
+    trees_for_recall,
+)
 from tallymart.llm.queries import near_duplicate_groups
 from tallymart.llm.runtime import workspace
 from tallymart.llm.set_links import connect_cells
@@ -64,6 +71,20 @@ def test_more_recall_takes_more_trees():
     assert 1 == trees_for_recall(1.0, 0.999) < trees_for_recall(0.85, 0.9) < trees_for_recall(0.85, 0.999)
 
 
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 0.85, 0.99])
+@pytest.mark.parametrize("recall", [0.9999, 0.999999])
+def test_the_recall_holds_although_all_trees_share_one_signature(threshold, recall):
+    trees, needed, missed = trees_for_recall(threshold, recall), tokens_for_recall(threshold, recall), 0
+    for agreeing in range(129):
+        lost = 0
+        for _ in range(12):
+            child_lost = 1 - agreeing / 128 * (1 - lost)
+            lost = (2 - 1 / threshold) * child_lost + (1 / threshold - 1) * child_lost**2
+        chance = math.comb(128, agreeing) * threshold**agreeing * (1 - threshold) ** (128 - agreeing)
+        missed += chance * (lost**trees if agreeing >= needed else 1)
+    assert missed <= 1 - recall
+
+
 def test_odd_ids_and_columns(spark):
     a, b, c, d = (Prose(seed).text(40) for seed in range(4))
     docs = with_clashing_columns(documents(spark, [a, a, a, b, b, c, d, None], [3, 5, None, 5, 5, None, None, 9]))
