@@ -134,6 +134,19 @@ def test_garbled_content_words_of_the_same_shape_are_rejected(spark):
     assert all(row.perplexity > row.max_perplexity for row in judged[len(clean) :])
 
 
+def test_each_of_hundreds_of_languages_has_its_own_model_and_band(spark):
+    first, second = Prose(10), Prose(11, "ur ix ob el an ys ot ek")
+    own = [(first.text(60), None) for _ in range(10)]
+    others = [(second.text(60), "rare") for _ in range(10)] + [("a b", f"l{n % 300}") for n in range(3300)]
+    docs = spark.createDataFrame([(n, *row, None, None) for n, row in enumerate(own + others)], DOCUMENT_COLUMNS)
+    few, many = (
+        by_id(judge_quality(some).where("doc_id < 20").select("doc_id", "perplexity", "max_perplexity"))
+        for some in (docs.where("doc_id < 20"), docs)
+    )
+    assert many == [pytest.approx(tuple(row)) for row in few]
+    assert len({row.max_perplexity for row in many}) == 2
+
+
 def test_discounts():
     assert kneser_ney.discounts(100, 50, 20, 10) == pytest.approx((0.5, 1.4, 2.0))
     assert kneser_ney.discounts(3, 0, 0, 0) == kneser_ney.DEFAULT_DISCOUNTS
