@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymart.sources.storage import require_replaceable
+from tallymart.sources.storage import require_replaceable, unsorted_writes
 
 # A quoted value may span lines, so a reader cannot split a file. Bounded files keep reading parallel.
 MAX_ROWS_PER_FILE = 3_000_000
@@ -21,7 +21,8 @@ def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) ->
     """Make the rows the content of an export folder, with a subfolder per value of `partition_by`."""
     require_replaceable(rows.sparkSession, folder)
     writer = rows.write.options(**DIALECT, maxRecordsPerFile=MAX_ROWS_PER_FILE, partitionOverwriteMode="static")
-    writer.partitionBy(*partition_by).csv(folder, mode="overwrite")
+    with unsorted_writes(rows.sparkSession):
+        writer.partitionBy(*partition_by).csv(folder, mode="overwrite")
 
 
 def read_csv(spark: SparkSession, folder: str, columns: str) -> DataFrame:

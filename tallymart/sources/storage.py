@@ -5,8 +5,10 @@ import os
 import shutil
 import tempfile
 import uuid
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +17,10 @@ DATA_DIR_VARIABLE = "TALLYMART_DATA_DIR"
 DEFAULT_DATA_DIR = "data"
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+OPEN_FILES_PER_TASK = 64
+_UNSORTED_WRITES, _UNSORTED_WRITES_LOCK = Counter(), Lock()
+
 
 def child(location: str, *names: str) -> str:
     """The path of an entry below a location."""
@@ -113,6 +119,29 @@ def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let the tasks of partitioned writes keep a file open per partition, instead of sorting all their rows first.
+
+    A task with more than OPEN_FILES_PER_TASK partitions sorts its remaining rows. Blocks may overlap in threads, and a
+    limit that the session has set itself stays.
+    """
+    session = spark._jsparkSession.sessionUUID()
+    with _UNSORTED_WRITES_LOCK:
+        if ours := session in _UNSORTED_WRITES or spark.conf.get(OPEN_FILES_SETTING, None) is None:
+            spark.conf.set(OPEN_FILES_SETTING, OPEN_FILES_PER_TASK)
+            _UNSORTED_WRITES[session] += 1
+    try:
+        yield
+    finally:
+        if ours:
+            with _UNSORTED_WRITES_LOCK:
+                _UNSORTED_WRITES[session] -= 1
+                if not _UNSORTED_WRITES[session]:
+                    del _UNSORTED_WRITES[session]
+                    spark.conf.unset(OPEN_FILES_SETTING)
+
+
 def materialize(rows: DataFrame, folder: str) -> DataFrame:
     """Write rows to a new table in the folder and read them back.
 

@@ -1,5 +1,6 @@
 import json
 import shutil
+from contextlib import ExitStack
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
@@ -21,6 +22,40 @@ def items(spark, *rows):
     return spark.createDataFrame(rows, "id int, label string, year int")
 
 
+def items_that_must_not_be_held(spark, folder):
+    """One task's rows, which fail unless files of all their years are begun before the last row is given."""
+
+    def watch(batches):
+        yield from batches
+        if len(list(folder.rglob("year=*"))) < 3:
+            raise RuntimeError("The task holds all its rows.")
+
+    rows = spark.range(0, 1_500_000, 1, 1).selectExpr("id", "'label' AS label", "int(2022 + id % 3) AS year")
+    return rows.mapInArrow(watch, rows.schema)
+
+
+def test_a_partitioned_export_writes_its_rows_as_they_come(spark, tmp_path):
+    write_csv(items_that_must_not_be_held(spark, tmp_path), str(tmp_path), partition_by=["year"])
+    counts = read_csv(spark, str(tmp_path), "id bigint, label string, year int").groupBy("year").count()
+    assert dict(counts.collect()) == {2022: 500_000, 2023: 500_000, 2024: 500_000}
+
+
+def test_unsorted_writes_last_until_all_have_ended_and_respect_the_session(spark):
+    first, second = storage.unsorted_writes(spark), storage.unsorted_writes(spark)
+    with ExitStack() as earlier:
+        earlier.enter_context(first)
+        with second:
+            earlier.close()
+            assert spark.conf.get(storage.OPEN_FILES_SETTING) == str(storage.OPEN_FILES_PER_TASK)
+    assert spark.conf.get(storage.OPEN_FILES_SETTING) == "0"
+
+    configured = spark.newSession()
+    configured.conf.set(storage.OPEN_FILES_SETTING, 2)
+    with storage.unsorted_writes(configured):
+        assert configured.conf.get(storage.OPEN_FILES_SETTING) == "2"
+    assert configured.conf.get(storage.OPEN_FILES_SETTING) == "2"
+
+
 def test_data_location_is_the_argument_then_the_environment_then_the_default(spark, tmp_path, monkeypatch):
     given, configured, default = (tmp_path / name for name in ("given", "configured", "default"))
     for folder in (given, configured, default):
