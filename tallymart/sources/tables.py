@@ -5,13 +5,13 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallymart.operators.constraints import ForeignKey
 from tallymart.operators.key_ranges import near_keys
 from tallymart.session import run_together
-from tallymart.sources.storage import child, exists, require_replaceable
+from tallymart.sources.storage import child, exists, require_replaceable, unsorted_writes
 
 
 @dataclass(frozen=True)
@@ -65,18 +65,17 @@ class Table:
     def replace(self, rows: DataFrame, location: str) -> None:
         """Make these rows the table's whole content."""
         require_replaceable(rows.sparkSession, self.path(location))
-        self._writer(rows, "overwrite").option("partitionOverwriteMode", "static").save(self.path(location))
+        self._write(rows, location, "overwrite", {"partitionOverwriteMode": "static"})
 
     def replace_partitions(self, rows: DataFrame, location: str) -> None:
         """Make these rows the whole content of their partitions, and leave the other partitions alone."""
-        self._writer(rows, "overwrite").option("partitionOverwriteMode", "dynamic").save(self.path(location))
+        self._write(rows, location, "overwrite", {"partitionOverwriteMode": "dynamic"})
 
     def append(self, rows: DataFrame, location: str) -> None:
         """Add rows, creating the table if it is absent."""
         # Under the default attempt id, the commit would also publish task output left behind by a killed job.
         attempt = 1 + secrets.randbelow(2**31 - 2)
-        writer = self._writer(rows, "append").option("mapreduce.job.application.attempt.id", attempt)
-        writer.save(self.path(location))
+        self._write(rows, location, "append", {"mapreduce.job.application.attempt.id": attempt})
 
     def insert_or_ignore(self, rows: DataFrame, location: str, source: DataFrame | None = None) -> None:
         """Add those of the rows, one per key, whose key is not stored yet. Stored rows never change.
@@ -88,9 +87,10 @@ class Table:
             rows = rows.join(stored, list(self.key), "left_anti")
         self.append(rows, location)
 
-    def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
-        writer = self.conform(rows).write.format("parquet").mode(mode)
-        return writer.partitionBy(self.partition_by) if self.partition_by else writer
+    def _write(self, rows: DataFrame, location: str, mode: str, options: Mapping[str, object]) -> None:
+        writer = self.conform(rows).write.format("parquet").mode(mode).options(**options)
+        with unsorted_writes(rows.sparkSession):
+            writer.save(self.path(location), partitionBy=self.partition_by)
 
 
 def replace_tables(contents: Mapping[Table, DataFrame], location: str) -> None:

@@ -199,3 +199,9 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path, setting
 
     expected = [("n 1+%.csv", n, str(n)) for n in range(2, 501)] + [("n2.csv", 2, None), ("n2.csv", 3, "3")]
     assert rows_of(cells, "file_name", "line_no", "value") == expected
+
+
+def test_a_partitioned_table_writes_its_rows_as_they_come(spark, tmp_path):
+    ITEMS.replace(items_that_must_not_be_held(spark, tmp_path), str(tmp_path))
+    counts = ITEMS.read(spark, str(tmp_path)).groupBy("year").count()
+    assert dict(counts.collect()) == {2022: 500_000, 2023: 500_000, 2024: 500_000}
