@@ -74,6 +74,8 @@ def sum_weights(texts: DataFrame, weights: DataFrame, describe, columns: str, wo
     of each text among those. Every text has a key, and no key is in `weights` twice.
     """
     names = weights.drop("key", "n").columns
+    # The keys left for the join are stored in a column per share, so that a pass reads and explodes only its own.
+    shares = [f"left_{share}" for share in range(MAX_PASSES)]
     head, tail = split_by_frequency(weights)
     table = SortedHashes(head["key"].to_numpy())
     values = {name: np.append(head[name].to_numpy()[table.order], 0.0) for name in names}
@@ -88,21 +90,26 @@ def sum_weights(texts: DataFrame, weights: DataFrame, describe, columns: str, wo
             if in_tail:
                 left = np.flatnonzero(places < 0)
                 left = left[in_tail.passes(keys[left])]
-                result["left"] = pa.ListArray.from_arrays(np.searchsorted(left, bounds), keys[left].view(np.int64))
+                share_of = keys[left].view(np.int64) % len(shares)
+                for share, name in enumerate(shares):
+                    own = left[share_of == share]
+                    result[name] = pa.ListArray.from_arrays(np.searchsorted(own, bounds), keys[own].view(np.int64))
             yield pa.record_batch(result)
 
     columns = ", ".join([columns, *(f"{name} double" for name in names)])
     if tail is None:
         return texts.mapInArrow(add_up, columns)
-    begun = texts.mapInArrow(add_up, f"{columns}, left array<long>")
+    begun = texts.mapInArrow(add_up, ", ".join([columns, *(f"{name} array<long>" for name in shares)]))
     begun = work.save(begun.withColumn("row", F.monotonically_increasing_id()))
     sums = [F.sum(name).alias(name) for name in names]
+    passes = passes_for(begun.agg(F.sum(sum(map(F.size, shares)))).first()[0] or 0)
 
-    def look_up(in_turn: Column) -> DataFrame:
-        wanted = begun.select("row", F.explode("left").alias("key")).where(in_turn)
-        return wanted.join(tail.where(in_turn), "key").groupBy("row").agg(*sums)
+    def look_up(turn: int) -> DataFrame:
+        left = begun.select("row", F.concat(*shares[turn::passes]).alias("left"))
+        entries = tail.where(F.pmod("key", F.lit(len(shares))) % passes == turn)
+        return left.select("row", F.explode("left").alias("key")).join(entries, "key").groupBy("row").agg(*sums)
 
-    found = in_passes(look_up, begun.agg(F.sum(F.size("left"))).first()[0] or 0, work)
+    found = union_all([work.save(look_up(turn)) for turn in range(passes)])
     rest = found.groupBy("row").agg(F.struct(*sums).alias("rest"))
     totals = {name: F.col(name) + F.coalesce(F.col("rest")[name], F.lit(0)) for name in names}
-    return begun.join(rest, "row", "left").withColumns(totals).drop("row", "left", "rest")
+    return begun.join(rest, "row", "left").withColumns(totals).drop("row", "rest", *shares)

@@ -6,10 +6,11 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from tallymart.llm import key_tables
 from tallymart.llm.batches import whole_groups
 from tallymart.llm.components import find_roots, local_roots
 from tallymart.llm.hashing import SortedHashes
-from tallymart.llm.runtime import WORK_SETTINGS, maybe_among, workspace
+from tallymart.llm.runtime import WORK_SETTINGS, Workspace, maybe_among, ship_package, workspace
 from tallymart.llm.words import Words
 from tallymart.sources.storage import exists
 from tests.llm.corpus import smallest_reachable
@@ -73,3 +74,33 @@ def test_a_workspace_leaves_only_its_results_and_the_settings_as_they_were(spark
     assert not exists(spark, work.folder)
     assert result.count() == 5
     assert {name: spark.conf.get(name) for name in WORK_SETTINGS} == before
+
+
+def rows_exploded(plan):
+    own = plan.metrics().apply("numOutputRows").value() if plan.nodeName() == "Generate" else 0
+    return own + sum(rows_exploded(plan.children().apply(n)) for n in range(plan.children().size()))
+
+
+def test_a_key_is_exploded_once_however_many_passes_look_keys_up(spark, nothing_fits, settings, monkeypatch, tmp_path):
+    settings("spark.sql.adaptive.enabled", False)
+    monkeypatch.setattr(key_tables, "BROADCAST_ENTRIES", 0)
+    monkeypatch.setattr(key_tables, "ROWS_PER_PASS", 100)
+    ship_package(spark)
+    exploded = []
+
+    class Watched(Workspace):
+        def save(self, rows):
+            rows.collect()
+            exploded.append(rows_exploded(rows._jdf.queryExecution().executedPlan()))
+            return super().save(rows)
+
+    def describe(batch, data):
+        keys = np.frombuffer(b"".join(data), np.int8).astype(np.int64)
+        return {"id": batch["id"]}, keys, np.cumsum([0, *map(len, data)])
+
+    texts = spark.createDataFrame([(0, bytes(range(128))), (1, bytes(range(128, 256)))], "id long, data binary")
+    weights = spark.range(-128, 128).selectExpr("id AS key", "1L AS n", "double(id) AS weight")
+    sums = key_tables.sum_weights(texts, weights, describe, "id long", Watched(str(tmp_path), "test"))
+    assert sorted(sums.collect()) == [(0, sum(range(128))), (1, sum(range(-128, 0)))]
+    assert np.count_nonzero(exploded) == 3
+    assert sum(exploded) == 256
