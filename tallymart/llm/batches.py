@@ -63,7 +63,7 @@ def count_keys(rows: DataFrame, keys_of) -> DataFrame:
     """
 
     def tally(batches: Batches) -> Batches:
-        for keys in _joined((keys_of(*step) for step in text_steps(batches)), KEYS_PER_TALLY):
+        for keys in in_chunks((keys_of(*step) for step in text_steps(batches)), KEYS_PER_TALLY):
             distinct, counts = np.unique(keys.view(np.int64), return_counts=True)
             yield pa.record_batch({"key": distinct, "n": counts})
         release_memory()
@@ -75,7 +75,7 @@ def tally_tuples(rows: DataFrame, tuples_of, names: Sequence[str]) -> DataFrame:
     """Each task's counts `n` of the rows of the 64-bit matrices `tuples_of(batch, texts)`, yet to be added up."""
 
     def tally(batches: Batches) -> Batches:
-        for tuples in _joined((tuples_of(*step) for step in text_steps(batches)), KEYS_PER_TALLY // len(names) // 2):
+        for tuples in in_chunks((tuples_of(*step) for step in text_steps(batches)), KEYS_PER_TALLY // len(names) // 2):
             keys = chain(tuples.T)
             order = np.argsort(keys)
             bounds = run_bounds(keys[order])
@@ -85,7 +85,8 @@ def tally_tuples(rows: DataFrame, tuples_of, names: Sequence[str]) -> DataFrame:
     return rows.mapInArrow(tally, ", ".join(f"{name} long" for name in (*names, "n")))
 
 
-def _joined(arrays: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
+def in_chunks(arrays: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
+    """The arrays joined into chunks, all but the last of at least `size` rows."""
     held, count = [], 0
     for array in arrays:
         held.append(array)

@@ -5,7 +5,8 @@ words are, and any other word is its shape: which kinds of characters it holds a
 garbled text. The second tells lists and spam, even when there are so many that the first has learnt their words.
 
 The n-grams of all documents are counted and none is pruned. They stay in a table, as what each adds to the log
-probability that the lower orders give, so a text's log probability is a sum over the n-grams in it.
+probability that the lower orders give, so a text's log probability is a sum over the n-grams in it. A model that is only
+for its own documents holds most of that sum per text instead, which takes far less room.
 
 What stands in stock passages, those that the corpus repeats many times, counts only once. Otherwise the model would
 learn a much-copied text by heart and find it too predictable.
@@ -13,7 +14,7 @@ learn a much-copied text by heart and find it too predictable.
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,16 +23,28 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.llm.batches import count_keys, tally_tuples
+from tallymart.llm.batches import Batches, count_keys, tally_tuples, text_steps
+from tallymart.llm.gram_shards import MAX_WORD_GRAMS, GramShards
 from tallymart.llm.hashing import HashArray, SortedHashes, chain
 from tallymart.llm.key_tables import in_passes, passes_for, split_by_frequency, sum_weights, with_key
 from tallymart.llm.runtime import Workspace, utf8, workspace
+from tallymart.llm.tokens import (
+    BEGIN,
+    END,
+    FIRST_SHAPE,
+    FIRST_WORD,
+    TOKEN_COLUMNS,
+    Tokens,
+    grams_at,
+    pack,
+    token_row,
+    unpack,
+)
 from tallymart.llm.words import Words, window_hashes
 from tallymart.operators.frames import union_all
 from tallymart.session import run_together
 
 MAX_ORDER = 4
-BEGIN, END, FIRST_SHAPE, FIRST_WORD = 0, 1, 2, 258
 # A model's key is its language's, which is even, plus one of these.
 WORDS, STYLE = 0, 1
 
@@ -44,6 +57,8 @@ PHRASE_WORDS, PHRASES_PER_LANDMARK, STOCK_REACH = 6, 8, 24
 STOCK_SHARE, STOCK_COUNT = 5e-6, 5
 # For n-grams seen once, twice and more often, where the counts are too few to estimate discounts.
 DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
+# For planning passes: n-grams of style repeat so often that a task adds up about this many into one row.
+STYLE_GRAMS_PER_ROW = 8
 
 # Kinds of characters, one bit each. Bytes outside ASCII count as lower-case letters, and all others as symbols.
 CHARACTER_KINDS = (
@@ -79,25 +94,25 @@ class Alphabet:
     numbers: HashArray
     small_end: int
 
-    def grams(self, words: Words, hashes: np.ndarray, languages: np.ndarray) -> tuple[list[list], np.ndarray]:
-        """For each model the n-grams that end at each text's beginning, words and end; and the bounds of each text.
-
-        The n-grams are given as columns: their model's key, their last symbol, and then the earlier ones.
-        """
-        keys = _word_keys(words, hashes, languages)
+    def symbols(self, keys: np.ndarray) -> np.ndarray:
         numbers = self.numbers[keys]
+        return np.where(numbers > 0, numbers, keys | -(1 << 63))
+
+    def spell(self, words: Words, hashes: np.ndarray, languages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The symbols and the shapes of each text's beginning, words and end."""
         kinds = np.bitwise_or.reduceat(_KIND_BITS.take(words.data), words.starts)
         lengths = _LENGTH_CLASSES.take(words.ends - words.starts, mode="clip")
         shapes = FIRST_SHAPE + (lengths << len(CHARACTER_KINDS) + 1 | kinds)
-        by_model = {
-            WORDS: np.where(numbers > 0, numbers, keys | -(1 << 63)),
-            STYLE: np.where((numbers > 0) & (numbers < self.small_end), numbers, shapes),
-        }
+        return _framed(self.symbols(_word_keys(words, hashes, languages)), words), _framed(shapes, words)
+
+    def grams(self, words: Words, hashes: np.ndarray, languages: np.ndarray) -> tuple[list[list], np.ndarray]:
+        """For each model the n-grams that end at each text's beginning, words and end; and the bounds of each text.
 
-        edges, marks = np.repeat(words.bounds, 2)[1:-1], np.tile([BEGIN, END], len(words.counts))
+        The n-grams are given as columns: their model's key, their last symbol, and then the earlier ones.
+        """
         bounds, grams = words.bounds + 2 * np.arange(len(words.bounds)), []
-        for model, symbols in by_model.items():
-            columns = [np.repeat(languages + model, np.diff(bounds)), np.insert(symbols, edges, marks)]
+        for model, symbols in _by_model(*self.spell(words, hashes, languages), self.small_end).items():
+            columns = [np.repeat(languages + model, np.diff(bounds)), symbols]
             while len(columns) <= self.order:
                 columns.append(np.roll(columns[-1], 1))
                 columns[-1][bounds[:-1]] = BEGIN
@@ -107,10 +122,14 @@ class Alphabet:
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """`weights` has what each string of symbols adds to a log probability, as an n-gram and as a context together."""
+    """`weights` has what each string of symbols adds to a log probability, as an n-gram and as a context together.
+
+    If there are `gains`, they have what all other strings add to each text that the model was counted on.
+    """
 
     alphabet: Alphabet
     weights: DataFrame
+    gains: DataFrame | None = None
 
     def score(self, texts: DataFrame, describe, columns: str, work: Workspace) -> DataFrame:
         """For each text (language, data), the `columns` given by `describe(batch, texts, words, hashes)`, and more.
@@ -130,13 +149,18 @@ class KneserNeyModel:
                     keys.append(chain([column], keys[-1]))
                 # The beginning of a text is a context, but is not predicted.
                 root[bounds[:-1]] = 0
-            described = {**describe(batch, data, words, hashes), "n_tokens": words.counts + 1}
+            described = describe(batch, data, words, hashes)
+            described = {**described, "n_tokens": words.counts + 1, "text_key": batch["text_key"]}
             return described, np.column_stack(keys).ravel(), bounds * len(keys)
 
-        sums = sum_weights(texts, self.weights, with_strings, f"{columns}, n_tokens long", work)
+        keyed = texts.select("*", _text_key())
+        sums = sum_weights(keyed, self.weights, with_strings, f"{columns}, n_tokens long, text_key long", work)
+        if self.gains is not None:
+            gained = F.col("perplexity") + F.coalesce("gain", F.lit(0))
+            sums = sums.join(self.gains, "text_key", "left").withColumn("perplexity", gained).drop("gain")
         uniform = {"perplexity": SPELLINGS, "unigram_perplexity": SPELLINGS, "style_perplexity": FIRST_WORD - 1}
         perplexities = {name: F.exp(math.log(size) - F.col(name) / F.col("n_tokens")) for name, size in uniform.items()}
-        return sums.withColumns(perplexities).drop("n_tokens")
+        return sums.withColumns(perplexities).drop("n_tokens", "text_key")
 
 
 def fit_kneser_ney(
@@ -150,13 +174,14 @@ def fit_kneser_ney(
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"The order must be from 1 to {MAX_ORDER}.")
     texts = docs.select(language_key(), utf8("text").alias("data"))
-    left_out = (F.lit(leave_one_out) & _is_model(WORDS)).cast("int")
 
     with workspace(docs.sparkSession, "kneser-ney") as work:
-        alphabet, parts = _learn(texts, order, left_out, work)
+        alphabet, parts, gains = _learn(texts, order, leave_one_out, work)
         merged = [F.max("n").alias("n"), *(F.sum(name).alias(name) for name in parts.drop("key", "n").columns)]
         weights = in_passes(lambda turn: parts.where(turn).groupBy("key").agg(*merged), parts.count(), within or work)
-        return KneserNeyModel(alphabet, weights if within else work.keep(weights))
+        if gains is not None:
+            gains = within.save(gains) if within else work.keep(gains)
+        return KneserNeyModel(alphabet, weights if within else work.keep(weights), gains)
 
 
 def language_key() -> Column:
@@ -187,6 +212,19 @@ def _is_model(kind: int) -> Column:
     return F.col("model").bitwiseAND(1) == kind
 
 
+def _text_key() -> Column:
+    return F.xxhash64("language", "data").alias("text_key")
+
+
+def _framed(values: np.ndarray, words: Words) -> np.ndarray:
+    """A value for each word, with BEGIN before and END after each text."""
+    return np.insert(values, np.repeat(words.bounds, 2)[1:-1], np.tile([BEGIN, END], len(words.counts)))
+
+
+def _by_model(symbols: np.ndarray, shapes: np.ndarray, small_end: int) -> dict[int, np.ndarray]:
+    return {WORDS: symbols, STYLE: np.where((symbols >= 0) & (symbols < small_end), symbols, shapes)}
+
+
 def _word_keys(words: Words, hashes: np.ndarray, languages: np.ndarray) -> np.ndarray:
     return hashes.view(np.int64) + np.repeat(languages, words.counts)
 
@@ -230,78 +268,152 @@ class _Counts:
     times: list
 
 
-def _learn(texts: DataFrame, order: int, left_out: Column, work: Workspace) -> tuple[Alphabet, DataFrame]:
-    """The alphabet and the weights of all n-grams and contexts.
+@dataclass(frozen=True)
+class _Census:
+    """The number of words of each language, and the symbols too frequent for a shard with their total count."""
+
+    sizes: dict[int, int]
+    crowded: np.ndarray
+    n_crowded: int
+
+
+def _learn(
+    texts: DataFrame, order: int, leave_one_out: bool, work: Workspace
+) -> tuple[Alphabet, DataFrame, DataFrame | None]:
+    """The alphabet, the weights of the n-grams and contexts in tables, and the texts' gains from those in shards.
 
     Each pass takes the n-grams with some of the symbols in their last place but one. Their contexts and their suffixes
     are then in the same pass, so passes have only the discounts and the lowest order in common.
     """
-    spark = texts.sparkSession
+    spark, left_out = texts.sparkSession, (F.lit(leave_one_out) & _is_model(WORDS)).cast("int")
     stock = spark.sparkContext.broadcast(_stock_phrases(texts))
-    alphabet, n_words = _alphabet(texts, stock, order)
-    shared, passes, parts = spark.sparkContext.broadcast(alphabet), passes_for(n_words), []
+    alphabet, census = _alphabet(texts, stock, order)
     with workspace(spark, "counts") as counted:
-        shares = (_count_grams(texts, stock, shared, order, turn, passes) for turn in range(passes))
-        singles, higher = zip(*(_count_orders(grams, order, left_out, counted) for grams in shares))
-        singles = union_all(singles).groupBy(_gram(1)).agg(F.sum("n").alias("n"), F.sum("adjusted").alias("adjusted"))
-        lowest = _summarise(counted.save(singles), 1, left_out, counted)
-        roots = counted.save(_contexts(lowest, _discount_table([lowest]), left_out))
-        unigrams = counted.save(_estimate(lowest.grams, roots, None, 1, left_out))
-        parts.append(work.save(_weights(roots, _context(1), 1).union(_weights(unigrams, _gram(1), 1))))
-
-        tables = [_discount_table(of_order) for of_order in zip(*higher)]
+        with workspace(spark, "tokens") as spelt:
+            tokens = _store_tokens(texts, stock, alphabet, spelt)
+            shards, tabled, rows, gains = None, None, sum(census.sizes.values()), None
+            if leave_one_out and order > 2:
+                tabled, rows = np.append([BEGIN, END], census.crowded), census.n_crowded + rows // STYLE_GRAMS_PER_ROW
+                shards = GramShards(tokens, order, tabled, census.sizes)
+            passes = passes_for(rows)
+            shares = (_count_grams(tokens, alphabet, tabled, turn, passes) for turn in range(passes))
+            singles, higher = zip(*(_count_orders(grams, order, left_out, counted) for grams in shares))
+            singles = union_all(singles)
+            times = [[row for counts in of_order for row in counts.times] for of_order in zip(*higher)]
+            if shards:
+                roots, unigrams, wanted, times = _with_shards(shards, singles, times, left_out, counted)
+            else:
+                roots, unigrams = _lowest_order(singles, left_out, counted)
+            by_order = [_discounts_by_model(of_order) for of_order in times]
+            if shards:
+                gains = work.save(shards.gains(unigrams.where(_is_model(WORDS)), wanted, by_order, spelt))
+
+        parts = [work.save(_weights(roots, _context(1), 1).union(_weights(unigrams, _gram(1), 1)))]
         for orders in filter(None, higher):
             with workspace(spark, "estimates") as brief:
                 lower, weights = unigrams, []
-                for counts, table in zip(orders, tables):
-                    contexts, length = _contexts(counts, table, left_out), counts.length
+                for counts, by_model in zip(orders, by_order):
+                    contexts, length = _contexts(counts, by_model, left_out), counts.length
                     lower = _estimate(counts.grams, contexts, lower, length, left_out)
                     lower = brief.save(lower) if length < order else lower
                     weights += [_weights(contexts, _context(length), length), _weights(lower, _gram(length), length)]
                 parts.append(work.save(union_all(weights)))
-    return alphabet, union_all(parts)
+    return alphabet, union_all(parts), gains
 
 
-def _alphabet(texts: DataFrame, stock: Broadcast, order: int) -> tuple[Alphabet, int]:
-    """The alphabet, and the number of words outside stock passages."""
+def _lowest_order(singles: DataFrame, left_out: Column, work: Workspace) -> tuple[DataFrame, DataFrame]:
+    """Each model's empty context and its estimates of single symbols, from parts of their counts."""
+    singles = singles.groupBy(_gram(1)).agg(F.sum("n").alias("n"), F.sum("adjusted").alias("adjusted"))
+    with workspace(singles.sparkSession, "singles") as brief:
+        lowest = _summarise(brief.save(singles), 1, left_out, brief)
+        roots = work.save(_contexts(lowest, _discounts_by_model(lowest.times), left_out))
+        return roots, work.save(_estimate(lowest.grams, roots, None, 1, left_out))
 
+
+def _with_shards(
+    shards: GramShards, singles: DataFrame, times: list[list], left_out: Column, work: Workspace
+) -> tuple[DataFrame, DataFrame, DataFrame, list[list]]:
+    """The lowest order of tables and shards together, the estimates of it that shards want, and the `times` of both."""
+    with workspace(singles.sparkSession, "summaries") as brief:
+        summaries = shards.summaries(brief)
+        singles = singles.where(_is_model(STYLE) | F.col("symbol_0").isin(shards.tabled.tolist()))
+        roots, unigrams = _lowest_order(singles.union(summaries.select("model", F.inline("singles"))), left_out, work)
+        asked = summaries.select("turn", "shard", "model", F.explode("wanted").alias("symbol_0"))
+        wanted = work.save(asked.join(unigrams, _gram(1)).select("turn", "shard", "symbol_0", "full", "used"))
+
+        by_order = summaries.select("model", F.posexplode("times").alias("place", "times")).groupBy("place", "model")
+        more = by_order.agg(*(F.sum(F.col("times")[count]) for count in range(4))).collect()
+    times = [[*own, *(row[1:] for row in more if row.place == place)] for place, own in enumerate(times)]
+    return roots, unigrams, wanted, times
+
+
+def _alphabet(texts: DataFrame, stock: Broadcast, order: int) -> tuple[Alphabet, _Census]:
     def words_of(batch: pa.RecordBatch, data: list[bytes]) -> np.ndarray:
         words, languages = Words(data), batch["language"].to_numpy()
         hashes = words.hashes()
-        pairs = np.column_stack([np.repeat(languages, words.counts), _word_keys(words, hashes, languages)])
-        return pairs[~_in_stock(words, hashes, stock.value)]
+        # A language's key is even, which leaves its last bit for stock passages.
+        marked = np.repeat(languages, words.counts) + _in_stock(words, hashes, stock.value)
+        return np.column_stack([marked, _word_keys(words, hashes, languages)])
 
     with workspace(texts.sparkSession, "words") as work:
-        names, n = ["language", "key"], F.col("n")
-        counts = work.save(tally_tuples(texts, words_of, names).groupBy(names).agg(F.sum(n).alias("n")))
-        totals = work.save(counts.groupBy("language").agg(F.sum(n).alias("total")))
+        n, seen, in_stock = F.col("n"), F.col("seen"), F.col("marked").bitwiseAND(1)
+        tallies = tally_tuples(texts, words_of, ["marked", "key"])
+        by_word = tallies.groupBy((F.col("marked") - in_stock).alias("language"), "key")
+        counts = work.save(by_word.agg(F.sum(n * (1 - in_stock)).alias("n"), F.sum(n).alias("seen")))
+        totals = work.save(counts.groupBy("language").agg(F.sum(n).alias("total"), F.sum(seen).alias("size")))
         small = counts.join(totals, "language").where((n >= SMALL_WORD_COUNT) & (n >= SMALL_WORD_SHARE * totals.total))
-        keys = small.select("key").toArrow()["key"].to_numpy()
-        frequent = split_by_frequency(counts.select("key", "n"))[0].sort_by([("n", "descending")])["key"].to_numpy()
-        n_words = totals.agg(F.sum("total")).first()[0] or 0
+        # Consecutive numbers put a language's most frequent words into different shards.
+        small = small.select("language", "seen", "key").toArrow()
+        keys = small.sort_by([("language", "ascending"), ("seen", "descending")])["key"].to_numpy()
+        frequent = split_by_frequency(counts.select("key", seen.alias("n")))[0]
+        frequent = frequent.sort_by([("n", "descending")])["key"].to_numpy()
+        crowded = dict(counts.where(seen > MAX_WORD_GRAMS).select("key", "seen").collect())
+        sizes = dict(totals.select("language", "size").collect())
     numbered = np.append(keys, frequent[~np.isin(frequent, keys)])
     numbers = HashArray(numbered, FIRST_WORD + np.arange(len(numbered)), 0)
-    return Alphabet(order, numbers, FIRST_WORD + len(keys)), n_words
+    alphabet = Alphabet(order, numbers, FIRST_WORD + len(keys))
+    return alphabet, _Census(sizes, alphabet.symbols(np.fromiter(crowded, np.int64)), sum(crowded.values()))
 
 
-def _count_grams(
-    texts: DataFrame, stock: Broadcast, alphabet: Broadcast, order: int, turn: int, passes: int
-) -> DataFrame:
+def _store_tokens(texts: DataFrame, stock: Broadcast, alphabet: Alphabet, work: Workspace) -> DataFrame:
+    shared = texts.sparkSession.sparkContext.broadcast(alphabet)
+
+    def spell(batches: Batches) -> Batches:
+        for batch, data in text_steps(batches):
+            words = Words(data)
+            hashes = words.hashes()
+            symbols, shapes = shared.value.spell(words, hashes, batch["language"].to_numpy())
+            in_stock, ends = _framed(_in_stock(words, hashes, stock.value), words), np.flatnonzero(symbols == END)
+            in_stock[ends] = in_stock[ends - 1]
+            yield pa.record_batch({**token_row(batch, symbols, in_stock), "shapes": [pack(shapes)]})
+
+    numbered = texts.select("*", _text_key(), F.monotonically_increasing_id().alias("row"))
+    tokens = work.save(numbered.mapInArrow(spell, f"{TOKEN_COLUMNS}, shapes binary"))
+    shared.destroy()
+    return tokens
+
+
+def _count_grams(stored: DataFrame, alphabet: Alphabet, tabled: np.ndarray | None, turn: int, passes: int) -> DataFrame:
+    """The counts of one pass. Given the `tabled` symbols, it leaves the other n-grams of words to the shards."""
+    order, small_end = alphabet.order, alphabet.small_end
+    back = min(order - 1, 1)
+
     def grams_of(batch: pa.RecordBatch, data: list[bytes]) -> np.ndarray:
-        words = Words(data)
-        hashes = words.hashes()
-        grams, _ = alphabet.value.grams(words, hashes, batch["language"].to_numpy())
-        in_stock = _in_stock(words, hashes, stock.value)
-        ends_in_stock = np.append(False, in_stock)[words.bounds[1:]] & (words.counts > 0)
-        in_stock, taken = np.insert(in_stock, words.bounds[1:], ends_in_stock), []
-        predicted = np.flatnonzero(grams[0][1] != BEGIN)
-        for columns in grams:
-            in_turn = np.flatnonzero(columns[min(order, 2)][predicted] % passes == turn)
-            taken.append(np.column_stack([*(column[predicted[in_turn]] for column in columns), in_stock[in_turn]]))
+        tokens, taken = Tokens(batch, data), []
+        shapes = np.concatenate([unpack(packed) for packed in batch["shapes"].to_pylist()])
+        for model, symbols in _by_model(tokens.symbols, shapes, small_end).items():
+            deciding = symbols[: len(symbols) - back]
+            in_turn = (deciding // passes * passes + turn == deciding) & (symbols[back:] != BEGIN)
+            places = np.flatnonzero(in_turn)
+            if model == WORDS and tabled is not None:
+                places = places[np.isin(deciding[places], tabled)]
+            places += back
+            models = tokens.of_text("language", places) + model
+            taken.append(np.column_stack([models, *grams_at(symbols, places, order), tokens.in_stock[places]]))
         return np.vstack(taken)
 
     gram, counted = _gram(order), F.sum(F.col("n") * (1 - F.col("in_stock"))) + F.max("in_stock")
-    return tally_tuples(texts, grams_of, [*gram, "in_stock"]).groupBy(gram).agg(counted.alias("n"))
+    return tally_tuples(stored, grams_of, [*gram, "in_stock"]).groupBy(gram).agg(counted.alias("n"))
 
 
 def _count_orders(grams: DataFrame, order: int, left_out: Column, work: Workspace) -> tuple[DataFrame, list[_Counts]]:
@@ -331,24 +443,23 @@ def _summarise(grams: DataFrame, length: int, left_out: Column, work: Workspace)
     return _Counts(length, *run_together(grams.sparkSession, actions))
 
 
-def _discount_table(shares: Sequence[_Counts]) -> DataFrame:
-    """Each model's `discounts` for one order, from the counts of all passes."""
+def _discounts_by_model(shares: Iterable[Sequence[int]]) -> dict[int, tuple[float, ...]]:
+    """Each model's `discounts` for one order, from all parts of its `times`."""
     times = defaultdict(int)
-    for counts in shares:
-        for model, *numbers in counts.times:
-            times[model] += np.array(numbers)
-    values = pa.array([discounts(*numbers) for numbers in times.values()], pa.list_(pa.float64()))
-    table = pa.table({"model": pa.array(list(times), pa.int64()), "discounts": values})
-    return shares[0].grams.sparkSession.createDataFrame(table)
+    for model, *numbers in shares:
+        times[model] += np.array(numbers)
+    return {model: discounts(*numbers) for model, numbers in times.items()}
 
 
-def _contexts(counts: _Counts, discount_table: DataFrame, left_out: Column) -> DataFrame:
+def _contexts(counts: _Counts, by_model: Mapping[int, tuple[float, ...]], left_out: Column) -> DataFrame:
     """One order's contexts with their `total` count, its `discounts` and the `spare` count that those add up to.
 
     `back_off` is the factor on the lower order for an n-gram that has no count, once `left_out` is taken off it.
     """
     total, spare, once = F.col("total"), F.col("spare"), F.col("n1")
-    contexts = counts.contexts.join(F.broadcast(discount_table), "model")
+    values = pa.array(list(by_model.values()), pa.list_(pa.float64()))
+    table = pa.table({"model": pa.array(list(by_model), pa.int64()), "discounts": values})
+    contexts = counts.contexts.join(F.broadcast(counts.contexts.sparkSession.createDataFrame(table)), "model")
     contexts = contexts.withColumn("spare", F.expr("n1 * discounts[0] + n2 * discounts[1] + more * discounts[2]"))
     back_off = F.when((left_out == 0) | (once == 0), spare / total).when(total == 1, 1.0)
     contexts = contexts.withColumn("back_off", back_off.otherwise((spare - F.col("discounts")[0]) / (total - 1)))

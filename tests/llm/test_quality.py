@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallymart.llm import key_tables, kneser_ney
+from tallymart.llm import gram_shards, key_tables, kneser_ney
 from tallymart.llm.quality import COUNTS, drop_low_quality, judge_quality
 from tallymart.llm.queries import quality_verdicts
 from tallymart.llm.words import Words
@@ -116,6 +116,26 @@ def test_own_words_are_scored_as_if_not_counted_even_where_they_are_joined(spark
     ]
 
 
+@pytest.mark.parametrize("order", [3, 4])
+def test_shards_give_the_scores_of_tables_without_a_row_for_each_ngram(spark, monkeypatch, order):
+    first, second = Prose(12), Prose(13, "ur ix ob el an ys ot ek")
+    stock = first.text(60)
+    texts = [(first.text(80), "aa") for _ in range(30)] * 2 + [(second.text(80), None) for _ in range(10)]
+    texts += [(f"{first.text(40)} {stock}", "aa") for _ in range(8)] + [(stock, None), ("", "aa"), ("x y z", "bb")]
+    docs = spark.createDataFrame([(n, *row, None, None) for n, row in enumerate(texts)], DOCUMENT_COLUMNS)
+    monkeypatch.setattr(gram_shards, "SHARD_GRAMS", 500)
+
+    def scored(most_in_a_shard):
+        monkeypatch.setattr(kneser_ney, "MAX_WORD_GRAMS", most_in_a_shard)
+        model = kneser_ney.fit_kneser_ney(docs, order, leave_one_out=True)
+        judged = judge_quality(docs, model=model).select("doc_id", "perplexity", "unigram_perplexity")
+        return by_id(judged), model.weights.where("perplexity != unigram_perplexity").count()
+
+    (expected, all_rows), (found, rows) = scored(0), scored(100)
+    assert found == [pytest.approx(tuple(row), rel=1e-9) for row in expected]
+    assert 0 < rows < all_rows / 3
+
+
 def test_garbled_content_words_of_the_same_shape_are_rejected(spark):
     prose = Prose(9)
     clean, draw = [prose.text(150) for _ in range(300)], prose.random
