@@ -29,6 +29,8 @@ class GrowingFeed:
 
     def __init__(self, original: str, feed: feeds.Feed, folder: Path):
         shutil.copytree(original, folder, ignore=shutil.ignore_patterns(f"{feed.name}.parquet"))
+        # The copy has the permissions of the original, which may be read-only.
+        folder.chmod(0o755)
         self.location, self.feed, self.numbers = str(folder), feed, count()
         Path(feed.path(folder)).mkdir()
 
