@@ -5,8 +5,8 @@ words are, and any other word is its shape: which kinds of characters it holds a
 garbled text. The second tells lists and spam, even when there are so many that the first has learnt their words.
 
 The n-grams of all documents are counted and none is pruned. They stay in a table, as what each adds to the log
-probability that the lower orders give, so a text's log probability is a sum over the n-grams in it. A model that is only
-for its own documents holds most of that sum per text instead, which takes far less room.
+probability that the lower orders give, so a text's log probability is a sum over the n-grams in it. A model that is
+only for its own documents holds most of that sum per text instead, which takes far less room.
 
 What stands in stock passages, those that the corpus repeats many times, counts only once. Otherwise the model would
 learn a much-copied text by heart and find it too predictable.

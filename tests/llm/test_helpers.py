@@ -11,6 +11,7 @@ from tallymart.llm.batches import whole_groups
 from tallymart.llm.components import find_roots, local_roots
 from tallymart.llm.hashing import SortedHashes
 from tallymart.llm.runtime import WORK_SETTINGS, Workspace, maybe_among, ship_package, workspace
+from tallymart.llm.tokens import pack, unpack
 from tallymart.llm.words import Words
 from tallymart.sources.storage import exists
 from tests.llm.corpus import smallest_reachable
@@ -104,3 +105,8 @@ def test_a_key_is_exploded_once_however_many_passes_look_keys_up(spark, nothing_
     assert sorted(sums.collect()) == [(0, sum(range(128))), (1, sum(range(-128, 0)))]
     assert np.count_nonzero(exploded) == 3
     assert sum(exploded) == 256
+
+
+@given(st.lists(KEYS | st.integers(-2, 2) | st.integers(2**24 - 3, 2**24 + 1)))
+def test_packed_integers_come_back_unchanged(values):
+    assert unpack(pack(np.array(values, np.int64))).tolist() == values
