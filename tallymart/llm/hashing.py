@@ -23,6 +23,27 @@ def chain(columns: Iterable[np.ndarray], start: np.ndarray | int = 0) -> np.ndar
     return start
 
 
+def number_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each 64-bit key a number from 0, the same exactly for equal keys; and one place of each number, ascending."""
+    places = _common_places(keys)
+    witnesses, numbers = np.flatnonzero(places == np.arange(len(keys))), np.empty(len(keys), np.int64)
+    numbers[witnesses] = np.arange(len(witnesses))
+    return numbers.take(places), witnesses
+
+
+def _common_places(keys: np.ndarray) -> np.ndarray:
+    """For each key, the one place that stands for all of its occurrences."""
+    bits = len(keys).bit_length() + 1
+    slots = (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - bits)).view(np.int64)
+    holders = np.empty(1 << bits, np.int32)
+    holders[slots] = np.arange(len(keys), dtype=np.int32)
+    places = holders.take(slots).astype(np.int64)
+    del slots, holders
+    if len(displaced := np.flatnonzero(keys.take(places) != keys)):
+        places[displaced] = displaced.take(_common_places(mix(keys.take(displaced))))
+    return places
+
+
 def eight_byte_view(data: np.ndarray) -> np.ndarray:
     """The eight bytes at every position but the last seven, each read as one integer, without a copy."""
     return np.ndarray((max(len(data) - 7, 0),), "<u8", data, strides=(1,))

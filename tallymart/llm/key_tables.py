@@ -4,6 +4,7 @@ The most frequent entries are broadcast and all others are joined. Where that li
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,33 @@ class KeyFilter:
         return self._words[(keys >> 12) % len(self._words)] & bits == bits
 
 
+@dataclass(frozen=True)
+class KeySets:
+    """Keys that recur together, held and looked up once.
+
+    `sets` has the number of each key's set, and `picks` that of the set at each place. No set is empty. Without them,
+    each key is a place of its own.
+    """
+
+    keys: np.ndarray
+    sets: np.ndarray | None = None
+    picks: np.ndarray | None = None
+
+    def by_place(self, values: np.ndarray) -> np.ndarray:
+        """The sum at each place, from a value for each key."""
+        return values if self.picks is None else np.bincount(self.sets, values).take(self.picks)
+
+    def occurrences(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place and the key of every occurrence of the keys with some ascending indices, in order of place."""
+        if self.picks is None:
+            return chosen, self.keys[chosen].view(np.int64)
+        sizes = np.bincount(self.sets[chosen], minlength=self.sets.max() + 1)
+        keys = self.keys[chosen[np.argsort(self.sets[chosen], kind="stable")]].view(np.int64)
+        places = np.flatnonzero((sizes > 0).take(self.picks))
+        picked = pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)), keys).take(self.picks[places])
+        return np.repeat(places, sizes[self.picks[places]]), picked.flatten().to_numpy()
+
+
 def passes_for(rows: int) -> int:
     return min(rows // ROWS_PER_PASS + 1, MAX_PASSES)
 
@@ -71,7 +99,8 @@ def sum_weights(texts: DataFrame, weights: DataFrame, describe, columns: str, wo
     """Per text, the sum over its keys of each column of `weights` besides key and n. An absent key adds nothing.
 
     `describe(batch, texts)` gives the values of the result's other `columns` for some rows, their keys, and the bounds
-    of each text among those. Every text has a key, and no key is in `weights` twice.
+    of each text among those. Every text has a key, and no key is in `weights` twice. The keys may be `KeySets`, and
+    the bounds are then among their places.
     """
     names = weights.drop("key", "n").columns
     # The keys left for the join are stored in a column per share, so that a pass reads and explodes only its own.
@@ -85,15 +114,17 @@ def sum_weights(texts: DataFrame, weights: DataFrame, describe, columns: str, wo
         table, values, in_tail = shared.value
         for step in text_steps(batches):
             result, keys, bounds = describe(*step)
-            places = table.find(keys)
-            result |= {name: np.add.reduceat(column[places], bounds[:-1]) for name, column in values.items()}
+            held = keys if isinstance(keys, KeySets) else KeySets(keys)
+            entries = table.find(held.keys)
+            for name, column in values.items():
+                result[name] = np.add.reduceat(held.by_place(column[entries]), bounds[:-1])
             if in_tail:
-                left = np.flatnonzero(places < 0)
-                left = left[in_tail.passes(keys[left])]
-                share_of = keys[left].view(np.int64) % len(shares)
+                missing = np.flatnonzero(entries < 0)
+                places, left = held.occurrences(missing[in_tail.passes(held.keys[missing])])
+                share_of = left % len(shares)
                 for share, name in enumerate(shares):
-                    own = left[share_of == share]
-                    result[name] = pa.ListArray.from_arrays(np.searchsorted(own, bounds), keys[own].view(np.int64))
+                    own = np.flatnonzero(share_of == share)
+                    result[name] = pa.ListArray.from_arrays(np.searchsorted(places[own], bounds), left[own])
             yield pa.record_batch(result)
 
     columns = ", ".join([columns, *(f"{name} double" for name in names)])

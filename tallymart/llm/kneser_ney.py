@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 
 from tallymart.llm.batches import Batches, count_keys, tally_tuples, text_steps
 from tallymart.llm.gram_shards import MAX_WORD_GRAMS, GramShards
-from tallymart.llm.hashing import HashArray, SortedHashes, chain
-from tallymart.llm.key_tables import in_passes, passes_for, split_by_frequency, sum_weights, with_key
+from tallymart.llm.hashing import HashArray, SortedHashes, chain, number_keys
+from tallymart.llm.key_tables import KeySets, in_passes, passes_for, split_by_frequency, sum_weights, with_key
 from tallymart.llm.runtime import Workspace, utf8, workspace
 from tallymart.llm.tokens import (
     BEGIN,
@@ -120,16 +120,30 @@ class Alphabet:
         return grams, bounds
 
 
+@dataclass(frozen=True)
+class Shortcuts:
+    """What spares a model of its own texts most look-ups of words.
+
+    Its strings of several words all have a `tabled` symbol in one of their last two places, and the lowest order's
+    weight of a word with a number is in `by_number`.
+    """
+
+    tabled: np.ndarray
+    by_number: np.ndarray
+
+
 @dataclass(frozen=True)
 class KneserNeyModel:
     """`weights` has what each string of symbols adds to a log probability, as an n-gram and as a context together.
 
-    If there are `gains`, they have what all other strings add to each text that the model was counted on.
+    If there are `gains`, they have what all other strings add to each text that the model was counted on, but for
+    those in `shortcuts`.
     """
 
     alphabet: Alphabet
     weights: DataFrame
     gains: DataFrame | None = None
+    shortcuts: Shortcuts | None = None
 
     def score(self, texts: DataFrame, describe, columns: str, work: Workspace) -> DataFrame:
         """For each text (language, data), the `columns` given by `describe(batch, texts, words, hashes)`, and more.
@@ -137,24 +151,22 @@ class KneserNeyModel:
         `perplexity` is under the model of words and `style_perplexity` under that of style. `unigram_perplexity` is
         under the lowest order of the first, which copies of a text do not change if there is a higher order.
         """
-        shared = texts.sparkSession.sparkContext.broadcast(self.alphabet)
+        shared = texts.sparkSession.sparkContext.broadcast((self.alphabet, self.shortcuts))
 
-        def with_strings(batch: pa.RecordBatch, data: list[bytes]) -> tuple[dict, np.ndarray, np.ndarray]:
-            words = Words(data)
+        def with_strings(batch: pa.RecordBatch, data: list[bytes]) -> tuple[dict, KeySets, np.ndarray]:
+            (alphabet, shortcuts), words = shared.value, Words(data)
             hashes = words.hashes()
-            (grams, bounds), keys = shared.value.grams(words, hashes, batch["language"].to_numpy()), []
-            for model, *symbols in grams:
-                keys.append(root := chain([model]))
-                for column in symbols:
-                    keys.append(chain([column], keys[-1]))
-                # The beginning of a text is a context, but is not predicted.
-                root[bounds[:-1]] = 0
             described = describe(batch, data, words, hashes)
             described = {**described, "n_tokens": words.counts + 1, "text_key": batch["text_key"]}
-            return described, np.column_stack(keys).ravel(), bounds * len(keys)
-
-        keyed = texts.select("*", _text_key())
-        sums = sum_weights(keyed, self.weights, with_strings, f"{columns}, n_tokens long, text_key long", work)
+            grams, bounds = alphabet.grams(words, hashes, batch["language"].to_numpy())
+            by_number = shortcuts.by_number if shortcuts else np.zeros(1)
+            described["numbered"] = np.add.reduceat(by_number.take(grams[WORDS][1], mode="clip"), bounds[:-1])
+            return described, _strings(grams, shortcuts), bounds * len(grams)
+
+        keyed, columns = texts.select("*", _text_key()), f"{columns}, n_tokens long, text_key long, numbered double"
+        sums = sum_weights(keyed, self.weights, with_strings, columns, work)
+        of_words = {name: F.col(name) + F.col("numbered") for name in ("perplexity", "unigram_perplexity")}
+        sums = sums.withColumns(of_words).drop("numbered")
         if self.gains is not None:
             gained = F.col("perplexity") + F.coalesce("gain", F.lit(0))
             sums = sums.join(self.gains, "text_key", "left").withColumn("perplexity", gained).drop("gain")
@@ -176,12 +188,12 @@ def fit_kneser_ney(
     texts = docs.select(language_key(), utf8("text").alias("data"))
 
     with workspace(docs.sparkSession, "kneser-ney") as work:
-        alphabet, parts, gains = _learn(texts, order, leave_one_out, work)
+        alphabet, parts, gains, shortcuts = _learn(texts, order, leave_one_out, work)
         merged = [F.max("n").alias("n"), *(F.sum(name).alias(name) for name in parts.drop("key", "n").columns)]
         weights = in_passes(lambda turn: parts.where(turn).groupBy("key").agg(*merged), parts.count(), within or work)
         if gains is not None:
             gains = within.save(gains) if within else work.keep(gains)
-        return KneserNeyModel(alphabet, weights if within else work.keep(weights), gains)
+        return KneserNeyModel(alphabet, weights if within else work.keep(weights), gains, shortcuts)
 
 
 def language_key() -> Column:
@@ -225,6 +237,36 @@ def _by_model(symbols: np.ndarray, shapes: np.ndarray, small_end: int) -> dict[i
     return {WORDS: symbols, STYLE: np.where((symbols >= 0) & (symbols < small_end), symbols, shapes)}
 
 
+def _strings(grams: list[list], shortcuts: Shortcuts | None) -> KeySets:
+    """The keys of the strings of symbols that end at each place and may have a weight, for one model and the other."""
+    keys, sets, picks, n_sets = [], [], [], 0
+    for kind, (model, last, *earlier) in enumerate(grams):
+        if kind == WORDS and shortcuts:
+            extended = np.isin(last, shortcuts.tabled)
+            extended |= np.roll(extended, 1)
+            keyed = extended | (last < 0)
+            names, places = model + np.minimum(last, 0), np.flatnonzero(extended)
+            names[places] = chain((column[places] for column in (last, *earlier)), model[places])
+        else:
+            extended = keyed = np.ones(len(last), bool)
+            names = chain((last, *earlier), model)
+        numbers, witnesses = number_keys(names)
+        own, strings = n_sets + np.arange(len(witnesses)), chain([model[witnesses]])
+        picks.append(n_sets + numbers)
+        n_sets += len(witnesses)
+        # The beginning of a text is a context, but is not predicted.
+        predicted = last[witnesses] != BEGIN
+        keys.append(strings[predicted])
+        sets.append(own[predicted])
+        for needed, columns in ((keyed, [last]), (extended, earlier)):
+            staying = needed[witnesses]
+            own, strings, witnesses = own[staying], strings[staying], witnesses[staying]
+            for column in columns:
+                keys.append(strings := chain([column[witnesses]], strings))
+                sets.append(own)
+    return KeySets(np.concatenate(keys), np.concatenate(sets), np.column_stack(picks).ravel())
+
+
 def _word_keys(words: Words, hashes: np.ndarray, languages: np.ndarray) -> np.ndarray:
     return hashes.view(np.int64) + np.repeat(languages, words.counts)
 
@@ -279,8 +321,8 @@ class _Census:
 
 def _learn(
     texts: DataFrame, order: int, leave_one_out: bool, work: Workspace
-) -> tuple[Alphabet, DataFrame, DataFrame | None]:
-    """The alphabet, the weights of the n-grams and contexts in tables, and the texts' gains from those in shards.
+) -> tuple[Alphabet, DataFrame, DataFrame | None, Shortcuts | None]:
+    """The alphabet, the weights of the strings in tables, the texts' gains from those in shards, and the shortcuts.
 
     Each pass takes the n-grams with some of the symbols in their last place but one. Their contexts and their suffixes
     are then in the same pass, so passes have only the discounts and the lowest order in common.
@@ -308,7 +350,8 @@ def _learn(
             if shards:
                 gains = work.save(shards.gains(unigrams.where(_is_model(WORDS)), wanted, by_order, spelt))
 
-        parts = [work.save(_weights(roots, _context(1), 1).union(_weights(unigrams, _gram(1), 1)))]
+        shortcuts, keyed = _shortcuts(unigrams, tabled) if shards else (None, unigrams)
+        parts = [work.save(_weights(roots, _context(1), 1).union(_weights(keyed, _gram(1), 1)))]
         for orders in filter(None, higher):
             with workspace(spark, "estimates") as brief:
                 lower, weights = unigrams, []
@@ -318,7 +361,17 @@ def _learn(
                     lower = brief.save(lower) if length < order else lower
                     weights += [_weights(contexts, _context(length), length), _weights(lower, _gram(length), length)]
                 parts.append(work.save(union_all(weights)))
-    return alphabet, union_all(parts), gains
+    return alphabet, union_all(parts), gains, shortcuts
+
+
+def _shortcuts(unigrams: DataFrame, tabled: np.ndarray) -> tuple[Shortcuts, DataFrame]:
+    """A model's shortcuts, and the estimates of single symbols that they do not hold."""
+    has_number = _is_model(WORDS) & (F.col("symbol_0") >= FIRST_WORD)
+    numbered = unigrams.where(has_number).select("symbol_0", "weight").toArrow()
+    numbers, weights = (column.to_numpy() for column in numbered.columns)
+    by_number = np.zeros(numbers.max(initial=0) + 2)
+    by_number[numbers] = weights
+    return Shortcuts(tabled, by_number), unigrams.where(~has_number)
 
 
 def _lowest_order(singles: DataFrame, left_out: Column, work: Workspace) -> tuple[DataFrame, DataFrame]:

@@ -28,7 +28,15 @@ WORK_SETTINGS = {
     # Once a step has written its table, nothing reads its shuffle files again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Tasks work through text in small steps, so larger batches would only hold memory.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "1536k",
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+}
+# These keep small the buffers that an executor holds outside its heap, and is slow to give back.
+PARQUET_SETTINGS = {
+    # Each thread of a vectored read keeps a buffer as large as a whole column of a row group.
+    "parquet.hadoop.vectored.io.enabled": "false",
+    # A page is compressed whole, and would otherwise take 100 rows however large they are.
+    "parquet.page.size.row.check.min": "2",
 }
 
 
@@ -72,17 +80,21 @@ class Workspace:
 
 @contextmanager
 def workspace(spark: SparkSession, purpose: str) -> Iterator[Workspace]:
-    """A workspace for one run of an operator. WORK_SETTINGS hold in the session while it is open."""
+    """A workspace for one run of an operator. The settings above hold in the session while it is open."""
     ship_package(spark)
     before = {name: spark.conf.get(name) for name in WORK_SETTINGS}
+    before |= {name: spark.conf.get(name, None) for name in PARQUET_SETTINGS}
     try:
-        for name, value in WORK_SETTINGS.items():
+        for name, value in (WORK_SETTINGS | PARQUET_SETTINGS).items():
             spark.conf.set(name, value)
         with scratch_folder(spark) as folder:
             yield Workspace(folder, purpose)
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def utf8(column: str) -> Column:

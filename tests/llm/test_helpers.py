@@ -77,6 +77,18 @@ def test_a_workspace_leaves_only_its_results_and_the_settings_as_they_were(spark
     assert {name: spark.conf.get(name) for name in WORK_SETTINGS} == before
 
 
+def test_a_workspace_moves_long_texts_through_small_buffers(spark):
+    def sizes(batches):
+        yield pa.record_batch({"size": [batch.nbytes for batch in batches]})
+
+    names = ("parquet.hadoop.vectored.io.enabled", "parquet.page.size.row.check.min")
+    with workspace(spark, "test") as work:
+        texts = work.save(spark.range(0, 100, 1, 1).selectExpr("repeat(md5(string(id)), 3000) AS text"))
+        assert max(row.size for row in texts.mapInArrow(sizes, "size long").collect()) < 2 << 20
+        assert [spark.conf.get(name) for name in names] == ["false", "2"]
+    assert [spark.conf.get(name, None) for name in names] == [None, None]
+
+
 def rows_exploded(plan):
     own = plan.metrics().apply("numOutputRows").value() if plan.nodeName() == "Generate" else 0
     return own + sum(rows_exploded(plan.children().apply(n)) for n in range(plan.children().size()))

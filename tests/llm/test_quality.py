@@ -136,6 +136,14 @@ def test_shards_give_the_scores_of_tables_without_a_row_for_each_ngram(spark, mo
     assert 0 < rows < all_rows / 3
 
 
+def test_a_recurring_ngram_is_looked_up_once():
+    symbols = np.tile([300, 301, -7], 1000)
+    grams = [[np.full(len(symbols), model), *(np.roll(symbols, back) for back in range(3))] for model in (10, 11)]
+    strings = kneser_ney._strings(grams, None)
+    assert len(strings.keys) == 2 * 3 * 4
+    assert strings.by_place(np.ones(len(strings.keys))).tolist() == [4] * 2 * len(symbols)
+
+
 def test_garbled_content_words_of_the_same_shape_are_rejected(spark):
     prose = Prose(9)
     clean, draw = [prose.text(150) for _ in range(300)], prose.random
