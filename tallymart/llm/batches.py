@@ -1,8 +1,10 @@
 """Cutting and counting the Arrow batches that a task receives, so that its memory stays bounded."""
 
 import ctypes
+import gc
 import sys
 from collections.abc import Iterable, Iterator, Sequence
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -31,11 +33,19 @@ def text_steps(batches: Batches) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]
 
 def release_memory() -> None:
     """Give freed memory back to the system. A worker outlives its task, and would otherwise stay at its peak size."""
+    _freeze_modules()
     pa.default_memory_pool().release_unused()
     if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
         trim(0)
 
 
+@cache
+def _freeze_modules() -> None:
+    """Once in a worker's life, exempt what it has imported from the search for garbage that follows every task."""
+    gc.collect()
+    gc.freeze()
+
+
 def run_bounds(values: np.ndarray) -> np.ndarray:
     """Where each run of equal values starts, followed by the number of values."""
     changes = np.ones(len(values) + 1, bool)

@@ -14,16 +14,15 @@ from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.llm.batches import Batches, in_chunks, run_bounds, text_steps
-from tallymart.llm.hashing import HashArray, mix
+from tallymart.llm.hashing import HashArray, SortedHashes, mix, number_keys
 from tallymart.llm.key_tables import passes_for
 from tallymart.llm.runtime import Workspace
-from tallymart.llm.tokens import FIRST_WORD, Tokens, grams_at, pack, unpack
+from tallymart.llm.tokens import FIRST_WORD, Tokens, grams_at, in_turn, pack, unpack
 from tallymart.operators.frames import union_all
 
 # The occurrences in an average shard, and the most that one word may bring to its shard.
@@ -34,15 +33,18 @@ TEXTS_PER_BLOCK = 1 << 12
 
 SUMMARY_COLUMNS = """shard long, model long, times array<array<long>>,
     singles array<struct<symbol_0: long, n: long, adjusted: long>>, wanted array<long>"""
+# The gains of some texts of one block: their places in it as 16-bit integers, and as many doubles.
+BLOCK_COLUMNS = "block long, places binary, gains binary"
 
 
 class _Order(NamedTuple):
-    """The number of each occurrence's n-gram and context; and for each n-gram, one occurrence and its count."""
+    """The number of each occurrence's n-gram; for each n-gram, one occurrence, its context's number and its count."""
 
     gram: np.ndarray
-    context: np.ndarray
     witness: np.ndarray
+    context: np.ndarray
     adjusted: np.ndarray
+    context_witness: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -69,7 +71,7 @@ class GramShards:
         def summarise(bundles: pa.Table) -> pa.Table:
             return _summary(bundles, order, tabled)
 
-        shares = (self._bundles(turn).groupBy("shard") for turn in range(self.passes))
+        shares = (self._bundles(turn, with_rows=False).groupBy("shard") for turn in range(self.passes))
         saved = (work.save(share.applyInArrow(summarise, SUMMARY_COLUMNS)) for share in shares)
         return union_all([share.withColumn("turn", F.lit(turn)) for turn, share in enumerate(saved)])
 
@@ -89,68 +91,77 @@ class GramShards:
             return _by_block(*_gains(bundles, asked, *shared.value))
 
         for turn in range(self.passes):
-            shards = self._bundles(turn).groupBy("shard").cogroup(wanted.where(F.col("turn") == turn).groupBy("shard"))
-            blocks = shards.applyInArrow(estimate, "block long, places array<short>, gains array<double>")
-            shares.append(work.save(blocks.groupBy("block").applyInArrow(_add_up_block, "row long, gain double")))
-        sums = union_all(shares).groupBy("row").agg(F.sum("gain").alias("gain"))
+            asked = wanted.where(F.col("turn") == turn).groupBy("shard")
+            shards = self._bundles(turn, with_rows=True).groupBy("shard").cogroup(asked)
+            blocks = shards.applyInArrow(estimate, BLOCK_COLUMNS).groupBy("block")
+            shares.append(work.save(blocks.applyInArrow(_add_up_block, BLOCK_COLUMNS)))
+        sums = work.save(union_all(shares).groupBy("block").applyInArrow(_by_row, "row long, gain double"))
         texts = self.tokens.select(F.inline("texts")).join(sums, "row")
         # Copies of a text have the same gain.
         return texts.groupBy("text_key").agg(F.max("gain").alias("gain"))
 
-    def _bundles(self, turn: int) -> DataFrame:
+    def _bundles(self, turn: int, with_rows: bool) -> DataFrame:
         """One pass's occurrences, packed by shard: the steps between their rows and stock flags, and their symbols."""
         order, tabled, passes = self.order, self.tabled, self.passes
         languages, sizes = (np.fromiter(values, np.int64) for values in (self.sizes, self.sizes.values()))
-        n_shards = HashArray(languages, (sizes // (SHARD_GRAMS * passes) + 1) * passes, passes)
+        n_shards = HashArray(languages, sizes // (SHARD_GRAMS * passes) + 1, 1)
+        tabled = tabled[in_turn(tabled, turn, passes)]
+        tabled_bytes = np.unique(tabled.astype(np.uint8))
 
         def occurrences(batch: pa.RecordBatch, data: list[bytes]) -> np.ndarray:
             tokens = Tokens(batch, data)
-            places = np.flatnonzero(tokens.symbols // passes * passes + turn == tokens.symbols)
-            places = places[~np.isin(tokens.symbols[places], tabled)] + 1
-            models, symbols = tokens.of_text("language", places), grams_at(tokens.symbols, places, order)
-            origins = tokens.of_text("row", places) << 1 | tokens.in_stock[places]
-            return np.column_stack([models + symbols[1] % n_shards[models], models, origins, *symbols])
+            taken = in_turn(tokens.symbols.low_bytes, turn, passes)
+            if len(tabled):
+                alike = np.flatnonzero(np.isin(tokens.symbols.low_bytes, tabled_bytes, kind="sort"))
+                taken[alike[np.isin(tokens.symbols.take(alike), tabled)]] = False
+            places = np.flatnonzero(taken) + 1
+            own, symbols = tokens.field("language"), grams_at(tokens.symbols, places, order)
+            models, origins = tokens.spread(own, places), tokens.in_stock.take(places)
+            if with_rows:
+                origins = tokens.spread(tokens.field("row") << 1, places) | origins
+            shards = models + symbols[1] // passes % tokens.spread(n_shards[own], places)
+            return np.stack([shards, models, origins, *symbols]).T
 
         def bundle(batches: Batches) -> Batches:
             for chunk in in_chunks((occurrences(*step) for step in text_steps(batches)), 2 * SHARD_GRAMS):
-                codes, shards = pd.factorize(chunk[:, 0])
-                in_order, data = np.argsort(codes.astype(np.min_scalar_type(len(shards))), kind="stable"), []
-                bounds = run_bounds(codes[in_order])
-                for start, end in pairwise(bounds):
-                    _, _, origins, *symbols = chunk.take(in_order[start:end], axis=0).T
-                    data.append(pack(np.concatenate([origins[:1], np.diff(origins), *symbols])))
-                if data:
-                    yield pa.record_batch({"shard": shards, "model": chunk[in_order[bounds[:-1]], 1], "data": data})
+                if len(chunk):
+                    yield _by_shard(*chunk.T)
 
         return self.tokens.select("texts", "data", "in_stock").mapInArrow(bundle, "shard long, model long, data binary")
 
 
-def _witnesses(numbers: np.ndarray) -> np.ndarray:
-    """One place of each number from 0 to the largest, all of which occur."""
-    places = np.empty(numbers.max() + 1, np.int64)
-    places[numbers] = np.arange(len(numbers))
-    return places
+def _by_shard(shards: np.ndarray, models: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+    """A bundle for each shard, from the origins and the symbols of some occurrences."""
+    codes, witnesses = number_keys(shards)
+    in_order = np.argsort(codes.astype(np.min_scalar_type(len(witnesses))), kind="stable")
+    bounds = np.append(0, np.cumsum(np.bincount(codes)))
+    origins, *symbols = (column.take(in_order) for column in columns)
+    steps = np.diff(origins, prepend=0)
+    steps[bounds[:-1]] = origins[bounds[:-1]]
+    data = [pack(np.concatenate([own[start:end] for own in (steps, *symbols)])) for start, end in pairwise(bounds)]
+    return pa.record_batch({"shard": shards[witnesses], "model": models[witnesses], "data": data})
 
 
 def _count(bundles: pa.Table, order: int) -> tuple[np.ndarray, np.ndarray, list[_Order]]:
     """The row and the symbols of each occurrence in a shard, and the counts of every order from 2."""
     parts = [unpack(data).reshape(order + 1, -1) for data in bundles["data"].to_pylist()]
     origins = np.concatenate([np.cumsum(part[0]) for part in parts])
-    symbols, keys, numbered = np.hstack([part[1:] for part in parts]), 0, []
+    symbols, contexts = np.hstack([part[1:] for part in parts]), [0]
     del parts
     for earlier in symbols[1:]:
-        keys = mix(earlier + keys).view(np.int64)
-        numbered.append((pd.factorize(keys + symbols[0])[0], pd.factorize(keys)[0]))
+        contexts.append(mix(earlier + contexts[-1]).view(np.int64))
 
     orders = []
-    for gram, context in reversed(numbered):
+    for _ in range(1, order):
+        gram, witness = number_keys(contexts[-1] + symbols[0])
+        context, context_witness = number_keys(contexts.pop())
         if orders:
             # Below the highest order, an n-gram counts once for each symbol that it was seen after.
-            adjusted = np.bincount(gram[orders[0].witness])
+            adjusted = np.bincount(gram.take(orders[0].witness))
         else:
-            seen = np.bincount(gram)
-            adjusted = seen - np.maximum(np.bincount(gram[origins & 1 == 1], minlength=len(seen)) - 1, 0)
-        orders.insert(0, _Order(gram, context, _witnesses(gram), adjusted))
+            adjusted, in_stock = np.bincount(gram), gram[origins & 1 == 1]
+            adjusted[in_stock] -= np.bincount(in_stock).take(in_stock) - 1
+        orders.insert(0, _Order(gram, witness, context.take(witness), adjusted, context_witness))
     return origins >> 1, symbols, orders
 
 
@@ -158,13 +169,14 @@ def _summary(bundles: pa.Table, order: int, tabled: np.ndarray) -> pa.Table:
     """A word's own shard knows all that it was seen after. For a tabled word, every shard knows a part of that."""
     _, (last, middle, *_), orders = _count(bundles, order)
     pairs, triples = orders[:2]
-    last, seen = last[pairs.witness], np.bincount(pairs.gram)
-    ends_tabled = np.isin(last, tabled)
-    others, which = np.unique(last[ends_tabled], return_inverse=True)
+    last, seen = last.take(pairs.witness), np.bincount(pairs.gram)
+    ends_tabled = np.flatnonzero(np.isin(last, tabled))
+    which, others = number_keys(last[ends_tabled])
+    preceded = pairs.context.take(pairs.gram.take(triples.context_witness))
     singles = {
-        "symbol_0": np.append(middle[_witnesses(pairs.context)], others),
-        "n": np.append(np.bincount(pairs.context), np.bincount(which, seen[ends_tabled]).astype(np.int64)),
-        "adjusted": np.append(np.bincount(pairs.context[_witnesses(triples.context)]), np.bincount(which)),
+        "symbol_0": np.append(middle[pairs.context_witness], last[ends_tabled[others]]),
+        "n": np.append(np.bincount(pairs.context, seen), np.bincount(which, seen[ends_tabled])).astype(np.int64),
+        "adjusted": np.append(np.bincount(preceded), np.bincount(which)),
     }
     return pa.table(
         {
@@ -189,36 +201,54 @@ def _gains(
     Where a pair of words occurs once, the probability of the second cancels out of the gain, and so need not be known.
     """
     rows, (last, *_), orders = _count(bundles, len(discounts) + 1)
-    last, model = last[orders[0].witness], bundles["model"][0].as_py()
-    (full, used), rare = by_number.take(last, axis=0, mode="clip").T, np.flatnonzero(last < FIRST_WORD)
-    for name, values in (("full", full), ("used", used)):
-        values[rare] = HashArray(asked["symbol_0"].to_numpy(), asked[name].to_numpy(), 1.0)[last[rare]]
+    model, repeated = bundles["model"][0].as_py(), np.flatnonzero(np.bincount(orders[0].gram) > 1)
+    full, used = np.ones((2, len(orders[0].witness)))
+    full[repeated], used[repeated] = _unigrams(last[orders[0].witness[repeated]], asked, by_number).T
     lowest = used
 
     for lower, counts, by_model in zip([None, *orders], orders, discounts):
         if lower:
-            suffix = lower.gram[counts.witness]
-            full, used = full[suffix], used[suffix]
-        n, context = counts.adjusted, counts.context[counts.witness]
-        discount, smaller = (np.take([0, *by_model[model]], count, mode="clip") for count in (n, n - 1))
-        total, spare = (np.bincount(context, values)[context] for values in (n, discount))
-        without = n - 1 - smaller + (spare - discount + smaller) * np.where(n > 1, full, used)
-        used = np.where(total > 1, without / np.maximum(total - 1, 1), used)
-        full = (n - discount + spare * full) / total
-    return rows, np.log(used[orders[-1].gram] / lowest[orders[0].gram])
+            suffix = lower.gram.take(counts.witness)
+            full, used, lowest = full.take(suffix), used.take(suffix), lowest.take(suffix)
+        n, context, by_count = counts.adjusted, counts.context, np.array([0, *by_model[model]])
+        discount = by_count.take(n, mode="clip")
+        total, spare = np.bincount(context, n), np.bincount(context, discount)
+        # Left out, an n-gram with a count of 1 has only what its context spares for the lower order.
+        used = used * np.where(total > 1, (spare - by_count[1]) / np.maximum(total - 1, 1), 1).take(context)
+        again = np.flatnonzero(n > 1)
+        rest, own = n[again] - 1, context[again]
+        smaller = by_count.take(rest, mode="clip")
+        used[again] = (rest - smaller + (spare[own] - discount[again] + smaller) * full[again]) / (total[own] - 1)
+        if counts is not orders[-1]:
+            full = (n - discount + spare.take(context) * full) / total.take(context)
+    return rows, np.log(used / lowest).take(orders[-1].gram)
+
+
+def _unigrams(symbols: np.ndarray, asked: pa.Table, by_number: np.ndarray) -> np.ndarray:
+    """The lowest order's probabilities `full` and `used` of each symbol, or ones if it has none."""
+    found, rare = by_number.take(symbols, axis=0, mode="clip"), np.flatnonzero(symbols < FIRST_WORD)
+    known = SortedHashes(asked["symbol_0"].to_numpy())
+    answers = np.column_stack([asked[name].to_numpy() for name in ("full", "used")])
+    found[rare] = np.vstack([answers[known.order], np.ones(2)])[known.find(symbols[rare])]
+    return found
 
 
 def _by_block(rows: np.ndarray, gains: np.ndarray) -> pa.Table:
-    """The gains added up over each run of one row, and listed by block of rows."""
+    """The gains added up over each run of one row, and packed by block of rows."""
     starts = run_bounds(rows)[:-1]
     blocks, places = np.divmod(rows[starts], TEXTS_PER_BLOCK)
-    bounds = run_bounds(blocks)
-    lists = {"places": places.astype(np.int16), "gains": np.add.reduceat(gains, starts)}
-    return pa.table(
-        {"block": blocks[bounds[:-1]], **{name: pa.ListArray.from_arrays(bounds, own) for name, own in lists.items()}}
-    )
+    bounds = run_bounds(blocks).tolist()
+    columns = {"places": places.astype("<i2"), "gains": np.add.reduceat(gains, starts).astype("<f8")}
+    packed = {name: [own[start:end].tobytes() for start, end in pairwise(bounds)] for name, own in columns.items()}
+    return pa.table({"block": blocks[bounds[:-1]], **packed})
 
 
-def _add_up_block(parts: pa.Table) -> pa.Table:
-    sums = np.bincount(*(parts[name].combine_chunks().flatten().to_numpy() for name in ("places", "gains")))
+def _by_row(parts: pa.Table) -> pa.Table:
+    """The `gain` of each `row` of one block, added up from its parts."""
+    places, gains = (b"".join(parts[name].to_pylist()) for name in ("places", "gains"))
+    sums = np.bincount(np.frombuffer(places, "<i2"), np.frombuffer(gains, "<f8"))
     return pa.table({"row": parts["block"][0].as_py() * TEXTS_PER_BLOCK + np.arange(len(sums)), "gain": sums})
+
+
+def _add_up_block(parts: pa.Table) -> pa.Table:
+    return _by_block(*(column.to_numpy() for column in _by_row(parts).columns))

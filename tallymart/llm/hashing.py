@@ -31,11 +31,14 @@ def number_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return numbers.take(places), witnesses
 
 
+def _slots(keys: np.ndarray, bits: int) -> np.ndarray:
+    return (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - bits)).view(np.int64)
+
+
 def _common_places(keys: np.ndarray) -> np.ndarray:
     """For each key, the one place that stands for all of its occurrences."""
     bits = len(keys).bit_length() + 1
-    slots = (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - bits)).view(np.int64)
-    holders = np.empty(1 << bits, np.int32)
+    slots, holders = _slots(keys, bits), np.empty(1 << bits, np.int32)
     holders[slots] = np.arange(len(keys), dtype=np.int32)
     places = holders.take(slots).astype(np.int64)
     del slots, holders
@@ -88,3 +91,22 @@ class HashArray:
 
     def __getitem__(self, keys: np.ndarray) -> np.ndarray:
         return self._values[self._keys.find(keys)]
+
+
+class RankedKeys:
+    """Distinct 64-bit keys of which the first are sought most often, and so are found in one step."""
+
+    def __init__(self, keys: np.ndarray):
+        self._keys, self._bits = np.append(keys, 0), len(keys).bit_length() + 1
+        slots, ranks = _slots(keys, self._bits), np.arange(len(keys))
+        self._holders = np.full(1 << self._bits, -1, np.int32)
+        self._holders[slots[::-1].copy()] = ranks[::-1].copy()
+        displaced = np.flatnonzero(self._holders[slots] != ranks)
+        self._displaced = HashArray(keys[displaced], displaced, -1)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The rank of each key, or -1."""
+        ranks = self._holders.take(_slots(keys, self._bits)).astype(np.int64)
+        others = np.flatnonzero((self._keys.take(ranks) != keys) & (ranks >= 0))
+        ranks[others] = self._displaced[keys[others]]
+        return ranks

@@ -23,11 +23,12 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.llm.batches import Batches, count_keys, tally_tuples, text_steps
+from tallymart.llm.batches import Batches, text_steps
 from tallymart.llm.gram_shards import MAX_WORD_GRAMS, GramShards
-from tallymart.llm.hashing import HashArray, SortedHashes, chain, number_keys
+from tallymart.llm.hashing import RankedKeys, SortedHashes, chain, number_keys
 from tallymart.llm.key_tables import KeySets, in_passes, passes_for, split_by_frequency, sum_weights, with_key
 from tallymart.llm.runtime import Workspace, utf8, workspace
+from tallymart.llm.tallies import count_marked, frequent_keys
 from tallymart.llm.tokens import (
     BEGIN,
     END,
@@ -36,6 +37,7 @@ from tallymart.llm.tokens import (
     TOKEN_COLUMNS,
     Tokens,
     grams_at,
+    in_turn,
     pack,
     token_row,
     unpack,
@@ -57,8 +59,10 @@ PHRASE_WORDS, PHRASES_PER_LANDMARK, STOCK_REACH = 6, 8, 24
 STOCK_SHARE, STOCK_COUNT = 5e-6, 5
 # For n-grams seen once, twice and more often, where the counts are too few to estimate discounts.
 DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
-# For planning passes: n-grams of style repeat so often that a task adds up about this many into one row.
-STYLE_GRAMS_PER_ROW = 8
+# A pass takes few of the stored tokens, so a task is given up to about this many to be worth starting.
+TOKENS_PER_TASK = 1 << 24
+# For planning passes: n-grams of style repeat so often that about this many add up to one row of their table.
+STYLE_GRAMS_PER_ROW = 24
 
 # Kinds of characters, one bit each. Bytes outside ASCII count as lower-case letters, and all others as symbols.
 CHARACTER_KINDS = (
@@ -85,18 +89,18 @@ _LENGTH_CLASSES = np.searchsorted(LENGTH_STEPS, np.arange(LENGTH_STEPS[-1] + 1),
 
 @dataclass(frozen=True)
 class Alphabet:
-    """Turns texts into n-grams. The small words have the `numbers` below `small_end`.
+    """Turns texts into n-grams. The `numbered` words count from FIRST_WORD, the small ones up to `small_end`.
 
     Other frequent words have numbers only because those are shorter to store than the hashes that stand for the rest.
     """
 
     order: int
-    numbers: HashArray
+    numbered: RankedKeys
     small_end: int
 
     def symbols(self, keys: np.ndarray) -> np.ndarray:
-        numbers = self.numbers[keys]
-        return np.where(numbers > 0, numbers, keys | -(1 << 63))
+        ranks = self.numbered.find(keys)
+        return np.where(ranks >= 0, FIRST_WORD + ranks, keys | -(1 << 63))
 
     def spell(self, words: Words, hashes: np.ndarray, languages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The symbols and the shapes of each text's beginning, words and end."""
@@ -220,6 +224,12 @@ def _context(length: int) -> list[str]:
     return ["model", *_gram(length)[2:]]
 
 
+def _joined(rows: DataFrame, others: DataFrame, columns: list[str]) -> DataFrame:
+    """An inner join by a 64-bit hash of some columns, which Spark sorts much faster than the columns themselves."""
+    keyed, others = (own.withColumn("key", F.xxhash64(*columns)) for own in (rows, others))
+    return keyed.join(others.drop(*columns), "key").drop("key")
+
+
 def _is_model(kind: int) -> Column:
     return F.col("model").bitwiseAND(1) == kind
 
@@ -274,7 +284,7 @@ def _word_keys(words: Words, hashes: np.ndarray, languages: np.ndarray) -> np.nd
 def _landmarks(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The first word and the hash of the phrases that stand for their surroundings. A phrase's own hash picks it."""
     phrases = window_hashes(hashes, PHRASE_WORDS)
-    starts = np.flatnonzero(phrases % np.uint64(PHRASES_PER_LANDMARK) == 0)
+    starts = np.flatnonzero(phrases.astype(np.uint8) % PHRASES_PER_LANDMARK == 0)
     starts = starts[starts + PHRASE_WORDS <= words.bounds[np.searchsorted(words.bounds, starts, side="right")]]
     return starts, phrases[starts]
 
@@ -289,15 +299,18 @@ def _in_stock(words: Words, hashes: np.ndarray, stock: SortedHashes) -> np.ndarr
     return in_stock
 
 
-def _stock_phrases(texts: DataFrame) -> SortedHashes:
+def _stock_phrases(texts: DataFrame) -> tuple[SortedHashes, int]:
+    """The stock phrases and, for planning only, the number of words: a task that runs again counts again."""
+    n_words = texts.sparkSession.sparkContext.accumulator(0)
+
     def phrases_of(_: pa.RecordBatch, data: list[bytes]) -> np.ndarray:
         words = Words(data)
+        n_words.add(len(words.starts))
         return _landmarks(words, words.hashes())[1]
 
     with workspace(texts.sparkSession, "phrases") as work:
-        counts = work.save(count_keys(texts, phrases_of))
-        floor = max(STOCK_COUNT, STOCK_SHARE * (counts.agg(F.sum("n")).first()[0] or 0))
-        return SortedHashes(counts.where(F.col("n") >= floor).toArrow()["key"].to_numpy())
+        stock = frequent_keys(texts, phrases_of, STOCK_SHARE, STOCK_COUNT, work)
+        return SortedHashes(stock.toArrow()["key"].to_numpy()), n_words.value
 
 
 @dataclass(frozen=True)
@@ -328,17 +341,21 @@ def _learn(
     are then in the same pass, so passes have only the discounts and the lowest order in common.
     """
     spark, left_out = texts.sparkSession, (F.lit(leave_one_out) & _is_model(WORDS)).cast("int")
-    stock = spark.sparkContext.broadcast(_stock_phrases(texts))
-    alphabet, census = _alphabet(texts, stock, order)
+    phrases, n_words = _stock_phrases(texts)
+    stock = spark.sparkContext.broadcast(phrases)
+    alphabet, census = _alphabet(texts, stock, order, n_words)
     with workspace(spark, "counts") as counted:
         with workspace(spark, "tokens") as spelt:
             tokens = _store_tokens(texts, stock, alphabet, spelt)
             shards, tabled, rows, gains = None, None, sum(census.sizes.values()), None
+            cores = spark.sparkContext.defaultParallelism
+            tokens = tokens.coalesce(cores * (rows // (cores * TOKENS_PER_TASK) + 1))
             if leave_one_out and order > 2:
                 tabled, rows = np.append([BEGIN, END], census.crowded), census.n_crowded + rows // STYLE_GRAMS_PER_ROW
                 shards = GramShards(tokens, order, tabled, census.sizes)
             passes = passes_for(rows)
-            shares = (_count_grams(tokens, alphabet, tabled, turn, passes) for turn in range(passes))
+            size = (n_words + (census.n_crowded if shards else n_words)) // passes
+            shares = (_count_grams(tokens, alphabet, tabled, turn, passes, size) for turn in range(passes))
             singles, higher = zip(*(_count_orders(grams, order, left_out, counted) for grams in shares))
             singles = union_all(singles)
             times = [[row for counts in of_order for row in counts.times] for of_order in zip(*higher)]
@@ -392,7 +409,8 @@ def _with_shards(
         singles = singles.where(_is_model(STYLE) | F.col("symbol_0").isin(shards.tabled.tolist()))
         roots, unigrams = _lowest_order(singles.union(summaries.select("model", F.inline("singles"))), left_out, work)
         asked = summaries.select("turn", "shard", "model", F.explode("wanted").alias("symbol_0"))
-        wanted = work.save(asked.join(unigrams, _gram(1)).select("turn", "shard", "symbol_0", "full", "used"))
+        answered = _joined(asked, unigrams.where(F.col("symbol_0") < FIRST_WORD), _gram(1))
+        wanted = work.save(answered.select("turn", "shard", "symbol_0", "full", "used"))
 
         by_order = summaries.select("model", F.posexplode("times").alias("place", "times")).groupBy("place", "model")
         more = by_order.agg(*(F.sum(F.col("times")[count]) for count in range(4))).collect()
@@ -400,19 +418,17 @@ def _with_shards(
     return roots, unigrams, wanted, times
 
 
-def _alphabet(texts: DataFrame, stock: Broadcast, order: int) -> tuple[Alphabet, _Census]:
+def _alphabet(texts: DataFrame, stock: Broadcast, order: int, n_words: int) -> tuple[Alphabet, _Census]:
     def words_of(batch: pa.RecordBatch, data: list[bytes]) -> np.ndarray:
         words, languages = Words(data), batch["language"].to_numpy()
         hashes = words.hashes()
-        # A language's key is even, which leaves its last bit for stock passages.
-        marked = np.repeat(languages, words.counts) + _in_stock(words, hashes, stock.value)
-        return np.column_stack([marked, _word_keys(words, hashes, languages)])
+        keys, in_stock = _word_keys(words, hashes, languages), _in_stock(words, hashes, stock.value)
+        return np.stack([np.repeat(languages, words.counts), keys, in_stock]).T
 
     with workspace(texts.sparkSession, "words") as work:
-        n, seen, in_stock = F.col("n"), F.col("seen"), F.col("marked").bitwiseAND(1)
-        tallies = tally_tuples(texts, words_of, ["marked", "key"])
-        by_word = tallies.groupBy((F.col("marked") - in_stock).alias("language"), "key")
-        counts = work.save(by_word.agg(F.sum(n * (1 - in_stock)).alias("n"), F.sum(n).alias("seen")))
+        n, seen = F.col("n"), F.col("seen")
+        counts = count_marked(texts, words_of, ["language", "key"], n_words)
+        counts = work.save(counts.select("language", "key", (n - F.col("marked")).alias("n"), n.alias("seen")))
         totals = work.save(counts.groupBy("language").agg(F.sum(n).alias("total"), F.sum(seen).alias("size")))
         small = counts.join(totals, "language").where((n >= SMALL_WORD_COUNT) & (n >= SMALL_WORD_SHARE * totals.total))
         # Consecutive numbers put a language's most frequent words into different shards.
@@ -423,8 +439,7 @@ def _alphabet(texts: DataFrame, stock: Broadcast, order: int) -> tuple[Alphabet,
         crowded = dict(counts.where(seen > MAX_WORD_GRAMS).select("key", "seen").collect())
         sizes = dict(totals.select("language", "size").collect())
     numbered = np.append(keys, frequent[~np.isin(frequent, keys)])
-    numbers = HashArray(numbered, FIRST_WORD + np.arange(len(numbered)), 0)
-    alphabet = Alphabet(order, numbers, FIRST_WORD + len(keys))
+    alphabet = Alphabet(order, RankedKeys(numbered), FIRST_WORD + len(keys))
     return alphabet, _Census(sizes, alphabet.symbols(np.fromiter(crowded, np.int64)), sum(crowded.values()))
 
 
@@ -446,27 +461,28 @@ def _store_tokens(texts: DataFrame, stock: Broadcast, alphabet: Alphabet, work:
     return tokens
 
 
-def _count_grams(stored: DataFrame, alphabet: Alphabet, tabled: np.ndarray | None, turn: int, passes: int) -> DataFrame:
+def _count_grams(
+    stored: DataFrame, alphabet: Alphabet, tabled: np.ndarray | None, turn: int, passes: int, size: int
+) -> DataFrame:
     """The counts of one pass. Given the `tabled` symbols, it leaves the other n-grams of words to the shards."""
     order, small_end = alphabet.order, alphabet.small_end
     back = min(order - 1, 1)
 
     def grams_of(batch: pa.RecordBatch, data: list[bytes]) -> np.ndarray:
         tokens, taken = Tokens(batch, data), []
-        shapes = np.concatenate([unpack(packed) for packed in batch["shapes"].to_pylist()])
-        for model, symbols in _by_model(tokens.symbols, shapes, small_end).items():
+        spelt = (np.concatenate([unpack(packed) for packed in own]) for own in (data, batch["shapes"].to_pylist()))
+        for model, symbols in _by_model(*spelt, small_end).items():
             deciding = symbols[: len(symbols) - back]
-            in_turn = (deciding // passes * passes + turn == deciding) & (symbols[back:] != BEGIN)
-            places = np.flatnonzero(in_turn)
+            places = np.flatnonzero(in_turn(deciding, turn, passes) & (symbols[back:] != BEGIN))
             if model == WORDS and tabled is not None:
                 places = places[np.isin(deciding[places], tabled)]
             places += back
-            models = tokens.of_text("language", places) + model
-            taken.append(np.column_stack([models, *grams_at(symbols, places, order), tokens.in_stock[places]]))
-        return np.vstack(taken)
+            models = tokens.spread(tokens.field("language") + model, places)
+            taken.append(np.stack([models, *grams_at(symbols, places, order), tokens.in_stock.take(places)]))
+        return np.hstack(taken).T
 
-    gram, counted = _gram(order), F.sum(F.col("n") * (1 - F.col("in_stock"))) + F.max("in_stock")
-    return tally_tuples(stored, grams_of, [*gram, "in_stock"]).groupBy(gram).agg(counted.alias("n"))
+    counted = F.col("n") - F.greatest(F.col("marked") - 1, F.lit(0))
+    return count_marked(stored, grams_of, _gram(order), size).select(*_gram(order), counted.alias("n"))
 
 
 def _count_orders(grams: DataFrame, order: int, left_out: Column, work: Workspace) -> tuple[DataFrame, list[_Counts]]:
@@ -532,11 +548,11 @@ def _estimate(
     grams: DataFrame, contexts: DataFrame, lower: DataFrame | None, length: int, left_out: Column
 ) -> DataFrame:
     """One order's n-grams with their probability by the `full` counts, and as it is `used`, without `left_out`."""
-    rows = grams.join(contexts.drop("n", "weight"), _context(length))
+    rows = _joined(grams, contexts.drop("n", "weight"), _context(length))
     if lower is None:
         rows = rows.withColumns({"full": F.col("uniform"), "used": F.col("uniform")})
     else:
-        rows = rows.join(lower.drop("n", "weight"), _gram(length - 1))
+        rows = _joined(rows, lower.drop("n", "weight"), _gram(length - 1))
 
     def discount(count: Column) -> Column:
         return F.get("discounts", (F.least(count, F.lit(3)) - 1).cast("int"))

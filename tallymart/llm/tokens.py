@@ -24,23 +24,50 @@ def pack(values: np.ndarray) -> bytes:
     return _HEADER.pack(len(values), len(raw)) + pa.compress(raw, "zstd", asbytes=True)
 
 
-def unpack(data: bytes) -> np.ndarray:
+def _opened(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The three bytes of every packed integer, lowest first, and the integers that do not fit into them."""
     count, size = _HEADER.unpack_from(data)
     raw = pa.decompress(data[_HEADER.size :], size, "zstd", asbytes=True)
-    low, middle, high = np.frombuffer(raw, np.uint8, 3 * count).reshape(3, count).astype(np.int32)
+    return np.frombuffer(raw, np.uint8, 3 * count).reshape(3, count), np.frombuffer(raw, "<i8", offset=3 * count)
+
+
+def unpack(data: bytes) -> np.ndarray:
+    planes, wide = _opened(data)
+    low, middle, high = planes.astype(np.int32)
     narrow = low | middle << 8 | high << 16
     values = (narrow - 1).astype(np.int64)
-    values[np.flatnonzero(narrow == 0)] = np.frombuffer(raw, "<i8", offset=3 * count)
+    values[np.flatnonzero(narrow == 0)] = wide
     return values
 
 
+class Packed:
+    """Runs of packed integers, one after the other. Only those that are taken are unpacked in full."""
+
+    def __init__(self, runs: list[bytes]):
+        planes, wide = zip(*map(_opened, runs))
+        self.sizes, self._planes, wide = [own.shape[1] for own in planes], np.hstack(planes), np.concatenate(wide)
+        low, middle, high = self._planes
+        special = np.flatnonzero(low >> 1 | middle | high == 0)
+        is_wide = low.take(special) == 0
+        self.zeros, places = special[~is_wide], special[is_wide]
+        self.low_bytes, self._wide = low - 1, np.empty(len(low), np.int64)
+        self.low_bytes[places], self._wide[places] = wide.astype(np.uint8), wide
+
+    def take(self, places: np.ndarray) -> np.ndarray:
+        low, middle, high = (plane.take(places).astype(np.int32) for plane in self._planes)
+        narrow = low | middle << 8 | high << 16
+        values, wide = (narrow - 1).astype(np.int64), np.flatnonzero(narrow == 0)
+        values[wide] = self._wide.take(places.take(wide))
+        return values
+
+
 def token_row(texts: pa.RecordBatch, symbols: np.ndarray, in_stock: np.ndarray) -> dict:
     """The TOKEN_COLUMNS of some texts (row, text_key, language)."""
     named = texts.select(["row", "text_key", "language"]).to_struct_array()
     return {
         "texts": pa.ListArray.from_arrays([0, len(named)], named),
         "data": [pack(symbols)],
-        "in_stock": [in_stock.tobytes()],
+        "in_stock": [np.packbits(in_stock).tobytes()],
     }
 
 
@@ -48,20 +75,32 @@ class Tokens:
     """The texts of some stored rows, one after the other."""
 
     def __init__(self, batch: pa.RecordBatch, data: list[bytes]):
-        self.symbols = np.concatenate([unpack(packed) for packed in data])
-        self.in_stock = np.frombuffer(b"".join(batch["in_stock"].to_pylist()), bool)
+        self.symbols = Packed(data)
+        flags = (np.frombuffer(bits, np.uint8) for bits in batch["in_stock"].to_pylist())
+        flags = [np.unpackbits(bits, count=size) for bits, size in zip(flags, self.symbols.sizes)]
+        self.in_stock = np.concatenate(flags).view(bool)
         self._texts = batch["texts"].flatten()
-        self._bounds = np.append(np.flatnonzero(self.symbols == BEGIN), len(self.symbols))
+        self._bounds = np.append(self.symbols.zeros, len(self.in_stock))
+
+    def field(self, name: str) -> np.ndarray:
+        """The `row` or `language` of each text."""
+        return self._texts.field(name).to_numpy()
+
+    def spread(self, values: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """From a value for each text, that at each of some ascending places."""
+        return np.repeat(values, np.diff(np.searchsorted(places, self._bounds)))
+
 
-    def of_text(self, name: str, places: np.ndarray) -> np.ndarray:
-        """The `row` or `language` of the text at each of some ascending places."""
-        return np.repeat(self._texts.field(name).to_numpy(), np.diff(np.searchsorted(places, self._bounds)))
+def in_turn(symbols: np.ndarray, turn: int, passes: int) -> np.ndarray:
+    """Whether each symbol belongs to one of some passes. Its lowest byte decides, as bytes are the fastest to divide."""
+    low = symbols.astype(np.uint8)
+    return low - low // passes * passes == turn
 
 
-def grams_at(symbols: np.ndarray, places: np.ndarray, order: int) -> list[np.ndarray]:
+def grams_at(symbols: np.ndarray | Packed, places: np.ndarray, order: int) -> list[np.ndarray]:
     """The n-grams that end at some places, as columns: their last symbol, and then the earlier ones."""
-    columns = [symbols[places]]
+    columns = [symbols.take(places)]
     while len(columns) < order:
         places = places - (columns[-1] != BEGIN)
-        columns.append(symbols[places])
+        columns.append(symbols.take(places))
     return columns

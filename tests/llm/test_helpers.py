@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -6,12 +7,12 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tallymart.llm import key_tables
+from tallymart.llm import key_tables, tallies
 from tallymart.llm.batches import whole_groups
 from tallymart.llm.components import find_roots, local_roots
-from tallymart.llm.hashing import SortedHashes
+from tallymart.llm.hashing import RankedKeys, SortedHashes, number_keys
 from tallymart.llm.runtime import WORK_SETTINGS, Workspace, maybe_among, ship_package, workspace
-from tallymart.llm.tokens import pack, unpack
+from tallymart.llm.tokens import Packed, pack, unpack
 from tallymart.llm.words import Words
 from tallymart.sources.storage import exists
 from tests.llm.corpus import smallest_reachable
@@ -122,3 +123,39 @@ def test_a_key_is_exploded_once_however_many_passes_look_keys_up(spark, nothing_
 @given(st.lists(KEYS | st.integers(-2, 2) | st.integers(2**24 - 3, 2**24 + 1)))
 def test_packed_integers_come_back_unchanged(values):
     assert unpack(pack(np.array(values, np.int64))).tolist() == values
+
+
+@given(st.lists(st.lists(KEYS | st.integers(-2, 2) | st.integers(2**24 - 3, 2**24 + 1)), min_size=1, max_size=3))
+def test_packed_integers_can_be_taken_singly(runs):
+    packed, values = Packed([pack(np.array(run, np.int64)) for run in runs]), sum(runs, [])
+    assert packed.take(np.arange(len(values))[::-1]).tolist() == values[::-1]
+    assert packed.low_bytes.tolist() == [value & 255 for value in values]
+    assert packed.zeros.tolist() == [place for place, value in enumerate(values) if value == 0]
+
+
+@given(st.lists(KEYS | st.integers(-2, 2)), st.lists(KEYS | st.just(0)))
+def test_keys_are_numbered_and_ranked_exactly(values, others):
+    keys = np.array(values, np.int64)
+    numbers, witnesses = number_keys(keys)
+    assert sorted(keys[witnesses].tolist()) == sorted(set(values))
+    assert keys[witnesses][numbers].tolist() == values
+    ranks, wanted = dict(zip(values, numbers.tolist())), [*values, *others]
+    found = RankedKeys(keys[witnesses]).find(np.array(wanted, np.int64))
+    assert found.tolist() == [ranks.get(key, -1) for key in wanted]
+
+
+def test_packed_tallies_are_exact_however_keys_are_spread_over_tasks(spark):
+    draw = np.random.default_rng(1)
+    parts = [np.append(draw.zipf(1.3, size), [-1] * (size // 100)) for size in (0, 100, 900, 4000, 5000)]
+    rows = spark.createDataFrame([(part.astype(np.int64).tobytes(),) for part in parts], "data binary").repartition(4)
+    seen = Counter(np.concatenate(parts).astype(np.int64).tolist())
+
+    def keys_of(_, data):
+        return np.frombuffer(b"".join(data), np.int64)
+
+    with workspace(spark, "test") as work:
+        frequent = dict(tallies.frequent_keys(rows, keys_of, 0.009, 5, work).collect())
+        halves = tallies.count_marked(rows, lambda *step: np.stack(np.divmod(keys_of(*step), 2)).T, ["half"], 10_000)
+        found = sorted(halves.collect())
+    assert frequent == {key: n for key, n in seen.items() if n >= 0.009 * seen.total()}
+    assert found == sorted({(key // 2, seen[key & -2] + seen[key | 1], seen[key | 1]) for key in seen})

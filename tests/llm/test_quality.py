@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallymart.llm import gram_shards, key_tables, kneser_ney
 from tallymart.llm.quality import COUNTS, drop_low_quality, judge_quality
 from tallymart.llm.queries import quality_verdicts
+from tallymart.llm.runtime import Workspace
 from tallymart.llm.words import Words
 from tests.llm.corpus import DOCUMENT_COLUMNS, ODD_TEXTS, Prose, by_id, documents, with_clashing_columns, words_of
 
@@ -136,6 +137,32 @@ def test_shards_give_the_scores_of_tables_without_a_row_for_each_ngram(spark, mo
     assert 0 < rows < all_rows / 3
 
 
+def test_gains_take_one_row_for_a_text_however_many_passes_there_are(spark, monkeypatch):
+    saved, gains, passes = [], gram_shards.GramShards.gains, 3
+
+    class Watched(Workspace):
+        def save(self, rows):
+            rows = super().save(rows)
+            saved.append(rows.count())
+            return rows
+
+    def watched(shards, unigrams, wanted, discounts, work):
+        return gains(shards, unigrams, wanted, discounts, Watched(work.folder, work.purpose))
+
+    monkeypatch.setattr(gram_shards.GramShards, "passes", passes)
+    monkeypatch.setattr(gram_shards.GramShards, "gains", watched)
+    prose = Prose(14)
+    texts = [prose.text(10) for _ in range(20)]
+    judged = by_id(judge_quality(documents(spark, texts).coalesce(1)))
+    assert sum(saved) == len(texts) + passes
+    grams = Counter(gram for text in texts for gram in word_grams(text))
+    counts = counts_of(grams)
+    assert [row.perplexity for row in judged] == [
+        perplexity_of(textbook(gram, counts_of(grams - Counter([gram])), 2**32, counts) for gram in word_grams(text))
+        for text in texts
+    ]
+
+
 def test_a_recurring_ngram_is_looked_up_once():
     symbols = np.tile([300, 301, -7], 1000)
     grams = [[np.full(len(symbols), model), *(np.roll(symbols, back) for back in range(3))] for model in (10, 11)]
