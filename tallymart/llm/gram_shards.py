@@ -10,7 +10,7 @@ Words too frequent for one shard are `tabled`: the n-grams that have them in tha
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import batched, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -19,16 +19,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.llm.batches import Batches, in_chunks, run_bounds, text_steps
-from tallymart.llm.hashing import HashArray, SortedHashes, mix, number_keys
+from tallymart.llm.hashing import HashArray, SortedHashes, fold, number_keys
 from tallymart.llm.key_tables import passes_for
 from tallymart.llm.runtime import Workspace
-from tallymart.llm.tokens import FIRST_WORD, Tokens, grams_at, in_turn, pack, unpack
+from tallymart.llm.tokens import FIRST_WORD, Tokens, among, grams_at, pack, turn_of, unpack
 from tallymart.operators.frames import union_all
 
 # The occurrences in an average shard, and the most that one word may bring to its shard.
 SHARD_GRAMS, MAX_WORD_GRAMS = 1 << 18, 1 << 20
 # So many packed occurrences take less room in a shuffle than one row.
 GRAMS_PER_ROW = 2
+# Summaries are made while the fewest tables are on disk, so there is room to shuffle several passes at once.
+PASSES_PER_SUMMARY = 2
 TEXTS_PER_BLOCK = 1 << 12
 
 SUMMARY_COLUMNS = """shard long, model long, times array<array<long>>,
@@ -38,13 +40,18 @@ BLOCK_COLUMNS = "block long, places binary, gains binary"
 
 
 class _Order(NamedTuple):
-    """The number of each occurrence's n-gram; for each n-gram, one occurrence, its context's number and its count."""
+    """For each n-gram one occurrence, its context's number, its count and how often it is `seen`.
+
+    `gram` numbers the suffixes of the next order's n-grams, or the occurrences if there is none. `context_gram` has one
+    n-gram of each context.
+    """
 
     gram: np.ndarray
     witness: np.ndarray
     context: np.ndarray
     adjusted: np.ndarray
-    context_witness: np.ndarray
+    seen: np.ndarray
+    context_gram: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -71,9 +78,9 @@ class GramShards:
         def summarise(bundles: pa.Table) -> pa.Table:
             return _summary(bundles, order, tabled)
 
-        shares = (self._bundles(turn, with_rows=False).groupBy("shard") for turn in range(self.passes))
-        saved = (work.save(share.applyInArrow(summarise, SUMMARY_COLUMNS)) for share in shares)
-        return union_all([share.withColumn("turn", F.lit(turn)) for turn, share in enumerate(saved)])
+        shares = (self._bundles(turns, with_rows=False) for turns in batched(range(self.passes), PASSES_PER_SUMMARY))
+        saved = [work.save(share.groupBy("shard").applyInArrow(summarise, SUMMARY_COLUMNS)) for share in shares]
+        return union_all(saved).withColumn("turn", F.col("shard") % self.passes)
 
     def gains(self, unigrams: DataFrame, wanted: DataFrame, discounts: Sequence[Mapping], work: Workspace) -> DataFrame:
         """Per `text_key`, the `gain` in log probability that the shards' n-grams bring over the lowest order.
@@ -92,7 +99,7 @@ class GramShards:
 
         for turn in range(self.passes):
             asked = wanted.where(F.col("turn") == turn).groupBy("shard")
-            shards = self._bundles(turn, with_rows=True).groupBy("shard").cogroup(asked)
+            shards = self._bundles([turn], with_rows=True).groupBy("shard").cogroup(asked)
             blocks = shards.applyInArrow(estimate, BLOCK_COLUMNS).groupBy("block")
             shares.append(work.save(blocks.applyInArrow(_add_up_block, BLOCK_COLUMNS)))
         sums = work.save(union_all(shares).groupBy("block").applyInArrow(_by_row, "row long, gain double"))
@@ -100,68 +107,72 @@ class GramShards:
         # Copies of a text have the same gain.
         return texts.groupBy("text_key").agg(F.max("gain").alias("gain"))
 
-    def _bundles(self, turn: int, with_rows: bool) -> DataFrame:
-        """One pass's occurrences, packed by shard: the steps between their rows and stock flags, and their symbols."""
+    def _bundles(self, turns: Sequence[int], with_rows: bool) -> DataFrame:
+        """Some passes' occurrences, packed by shard: the steps between their rows and stock flags, and their symbols.
+
+        Shards are numbered through the languages, and a shard's pass is the remainder of its number.
+        """
         order, tabled, passes = self.order, self.tabled, self.passes
         languages, sizes = (np.fromiter(values, np.int64) for values in (self.sizes, self.sizes.values()))
-        n_shards = HashArray(languages, sizes // (SHARD_GRAMS * passes) + 1, 1)
-        tabled = tabled[in_turn(tabled, turn, passes)]
-        tabled_bytes = np.unique(tabled.astype(np.uint8))
+        n_shards = sizes // (SHARD_GRAMS * passes) + 1
+        firsts, models = np.cumsum(n_shards) - n_shards, np.repeat(languages, n_shards * passes)
+        firsts, n_shards = HashArray(languages, firsts, 0), HashArray(languages, n_shards, 1)
+        tabled = tabled[np.isin(turn_of(tabled, passes), turns)]
 
         def occurrences(batch: pa.RecordBatch, data: list[bytes]) -> np.ndarray:
             tokens = Tokens(batch, data)
-            taken = in_turn(tokens.symbols.low_bytes, turn, passes)
-            if len(tabled):
-                alike = np.flatnonzero(np.isin(tokens.symbols.low_bytes, tabled_bytes, kind="sort"))
-                taken[alike[np.isin(tokens.symbols.take(alike), tabled)]] = False
-            places = np.flatnonzero(taken) + 1
-            own, symbols = tokens.field("language"), grams_at(tokens.symbols, places, order)
-            models, origins = tokens.spread(own, places), tokens.in_stock.take(places)
+            places = np.flatnonzero(np.isin(turn_of(tokens.symbols.low_bytes, passes), np.uint8(turns), kind="sort"))
+            middle = tokens.symbols.take(places)
+            sharded = np.flatnonzero(~among(middle, tabled))
+            places, middle, own = places.take(sharded) + 1, middle.take(sharded), tokens.field("language")
+            # A text's beginning is tabled, so another symbol of the same text stands before the middle one.
+            symbols = [tokens.symbols.take(places), middle, *grams_at(tokens.symbols, places - 2, order - 2)]
+            origins = tokens.in_stock.take(places)
             if with_rows:
                 origins = tokens.spread(tokens.field("row") << 1, places) | origins
-            shards = models + symbols[1] // passes % tokens.spread(n_shards[own], places)
-            return np.stack([shards, models, origins, *symbols]).T
+            in_pass = tokens.spread(firsts[own], places) + middle // passes % tokens.spread(n_shards[own], places)
+            return np.stack([in_pass * passes + turn_of(middle, passes), origins, *symbols]).T
 
         def bundle(batches: Batches) -> Batches:
             for chunk in in_chunks((occurrences(*step) for step in text_steps(batches)), 2 * SHARD_GRAMS):
                 if len(chunk):
-                    yield _by_shard(*chunk.T)
+                    yield _by_shard(models, *chunk.T)
 
         return self.tokens.select("texts", "data", "in_stock").mapInArrow(bundle, "shard long, model long, data binary")
 
 
-def _by_shard(shards: np.ndarray, models: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
-    """A bundle for each shard, from the origins and the symbols of some occurrences."""
-    codes, witnesses = number_keys(shards)
-    in_order = np.argsort(codes.astype(np.min_scalar_type(len(witnesses))), kind="stable")
-    bounds = np.append(0, np.cumsum(np.bincount(codes)))
+def _by_shard(models: np.ndarray, shards: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+    """A bundle for each shard, from the origins and the symbols of some occurrences. `models` has every shard's."""
+    in_order, sizes = np.argsort(shards.astype(np.min_scalar_type(len(models))), kind="stable"), np.bincount(shards)
+    shards = np.flatnonzero(sizes)
+    bounds = np.append(0, np.cumsum(sizes[shards]))
     origins, *symbols = (column.take(in_order) for column in columns)
     steps = np.diff(origins, prepend=0)
     steps[bounds[:-1]] = origins[bounds[:-1]]
     data = [pack(np.concatenate([own[start:end] for own in (steps, *symbols)])) for start, end in pairwise(bounds)]
-    return pa.record_batch({"shard": shards[witnesses], "model": models[witnesses], "data": data})
+    return pa.record_batch({"shard": shards, "model": models[shards], "data": data})
 
 
 def _count(bundles: pa.Table, order: int) -> tuple[np.ndarray, np.ndarray, list[_Order]]:
     """The row and the symbols of each occurrence in a shard, and the counts of every order from 2."""
     parts = [unpack(data).reshape(order + 1, -1) for data in bundles["data"].to_pylist()]
     origins = np.concatenate([np.cumsum(part[0]) for part in parts])
-    symbols, contexts = np.hstack([part[1:] for part in parts]), [0]
+    symbols, orders = np.hstack([part[1:] for part in parts]), []
     del parts
-    for earlier in symbols[1:]:
-        contexts.append(mix(earlier + contexts[-1]).view(np.int64))
 
-    orders = []
-    for _ in range(1, order):
-        gram, witness = number_keys(contexts[-1] + symbols[0])
-        context, context_witness = number_keys(contexts.pop())
+    for length in range(order, 1, -1):
+        last, *earlier = (column.take(orders[0].witness) if orders else column for column in symbols[:length])
+        contexts = fold(earlier)
+        gram, witness = number_keys(contexts + last)
+        context, context_gram = number_keys(contexts.take(witness))
+        # Below the highest order, an n-gram counts once for each symbol that it was seen after.
+        adjusted = np.bincount(gram)
         if orders:
-            # Below the highest order, an n-gram counts once for each symbol that it was seen after.
-            adjusted = np.bincount(gram.take(orders[0].witness))
+            seen, witness = np.bincount(gram, orders[0].seen), orders[0].witness.take(witness)
         else:
-            adjusted, in_stock = np.bincount(gram), gram[origins & 1 == 1]
+            seen, in_stock = adjusted.astype(np.float64), gram[origins & 1 == 1]
             adjusted[in_stock] -= np.bincount(in_stock).take(in_stock) - 1
-        orders.insert(0, _Order(gram, witness, context.take(witness), adjusted, context_witness))
+        orders.insert(0, _Order(gram, witness, context, adjusted, seen, context_gram))
     return origins >> 1, symbols, orders
 
 
@@ -169,12 +180,12 @@ def _summary(bundles: pa.Table, order: int, tabled: np.ndarray) -> pa.Table:
     """A word's own shard knows all that it was seen after. For a tabled word, every shard knows a part of that."""
     _, (last, middle, *_), orders = _count(bundles, order)
     pairs, triples = orders[:2]
-    last, seen = last.take(pairs.witness), np.bincount(pairs.gram)
-    ends_tabled = np.flatnonzero(np.isin(last, tabled))
+    last, seen = last.take(pairs.witness), pairs.seen
+    ends_tabled = np.flatnonzero(among(last, tabled))
     which, others = number_keys(last[ends_tabled])
-    preceded = pairs.context.take(pairs.gram.take(triples.context_witness))
+    preceded = pairs.context.take(pairs.gram.take(triples.context_gram))
     singles = {
-        "symbol_0": np.append(middle[pairs.context_witness], last[ends_tabled[others]]),
+        "symbol_0": np.append(middle[pairs.witness[pairs.context_gram]], last[ends_tabled[others]]),
         "n": np.append(np.bincount(pairs.context, seen), np.bincount(which, seen[ends_tabled])).astype(np.int64),
         "adjusted": np.append(np.bincount(preceded), np.bincount(which)),
     }
@@ -201,15 +212,14 @@ def _gains(
     Where a pair of words occurs once, the probability of the second cancels out of the gain, and so need not be known.
     """
     rows, (last, *_), orders = _count(bundles, len(discounts) + 1)
-    model, repeated = bundles["model"][0].as_py(), np.flatnonzero(np.bincount(orders[0].gram) > 1)
+    model, repeated = bundles["model"][0].as_py(), np.flatnonzero(orders[0].seen > 1)
     full, used = np.ones((2, len(orders[0].witness)))
     full[repeated], used[repeated] = _unigrams(last[orders[0].witness[repeated]], asked, by_number).T
     lowest = used
 
     for lower, counts, by_model in zip([None, *orders], orders, discounts):
         if lower:
-            suffix = lower.gram.take(counts.witness)
-            full, used, lowest = full.take(suffix), used.take(suffix), lowest.take(suffix)
+            full, used, lowest = full.take(lower.gram), used.take(lower.gram), lowest.take(lower.gram)
         n, context, by_count = counts.adjusted, counts.context, np.array([0, *by_model[model]])
         discount = by_count.take(n, mode="clip")
         total, spare = np.bincount(context, n), np.bincount(context, discount)

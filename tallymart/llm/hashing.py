@@ -4,15 +4,20 @@ from collections.abc import Iterable
 
 import numpy as np
 
+# So many keys stay in a core's nearest caches through all the steps of a hash.
+KEYS_PER_BLOCK = 1 << 15
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers one to one, with the SplitMix64 finaliser."""
     mixed = values.view(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
-    mixed ^= mixed >> np.uint64(30)
-    mixed *= np.uint64(0xBF58476D1CE4E5B9)
-    mixed ^= mixed >> np.uint64(27)
-    mixed *= np.uint64(0x94D049BB133111EB)
-    mixed ^= mixed >> np.uint64(31)
+    for start in range(0, len(mixed), KEYS_PER_BLOCK):
+        block = mixed[start : start + KEYS_PER_BLOCK]
+        block ^= block >> 30
+        block *= 0xBF58476D1CE4E5B9
+        block ^= block >> 27
+        block *= 0x94D049BB133111EB
+        block ^= block >> 31
     return mixed
 
 
@@ -23,6 +28,18 @@ def chain(columns: Iterable[np.ndarray], start: np.ndarray | int = 0) -> np.ndar
     return start
 
 
+def fold(columns: Iterable[np.ndarray]) -> np.ndarray:
+    """A cheaper hash than `chain`, for signed columns whose values are small numbers or hashes already.
+
+    Its multiplier (Steele and Vigna, 2022) keeps rows of small numbers apart.
+    """
+    folded = 0
+    for column in columns:
+        folded += column
+        folded *= 0xD1342543DE82EF95 - (1 << 64)
+    return folded
+
+
 def number_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each 64-bit key a number from 0, the same exactly for equal keys; and one place of each number, ascending."""
     places = _common_places(keys)
@@ -74,12 +91,14 @@ class SortedHashes:
     def find(self, keys: np.ndarray) -> np.ndarray:
         """The place of each key in the array, or -1."""
         wanted = mix(keys)
-        places = self._first[(wanted >> self._shift).view(np.int64)].astype(np.int64)
-        behind = np.flatnonzero(self._hashes[places] < wanted)
+        places = self._first.take((wanted >> self._shift).view(np.int64)).astype(np.int64)
+        found = self._hashes.take(places)
+        behind = np.flatnonzero(found < wanted)
         while len(behind):
-            places[behind] += 1
-            behind = behind[self._hashes[places[behind]] < wanted[behind]]
-        return np.where((self._hashes[places] == wanted) & (places < len(self)), places, -1)
+            places[behind] = further = places.take(behind) + 1
+            found[behind] = reached = self._hashes.take(further)
+            behind = behind.compress(reached < wanted.take(behind))
+        return (places + 1) * ((found == wanted) & (places < len(self))) - 1
 
 
 class HashArray:

@@ -107,7 +107,9 @@ def sum_weights(texts: DataFrame, weights: DataFrame, describe, columns: str, wo
     shares = [f"left_{share}" for share in range(MAX_PASSES)]
     head, tail = split_by_frequency(weights)
     table = SortedHashes(head["key"].to_numpy())
-    values = {name: np.append(head[name].to_numpy()[table.order], 0.0) for name in names}
+    values = np.zeros((len(table) + 1, len(names)))
+    for column, name in zip(values.T, names):
+        column[:-1] = head[name].to_numpy()[table.order]
     shared = texts.sparkSession.sparkContext.broadcast((table, values, None if tail is None else KeyFilter(tail)))
 
     def add_up(batches: Batches) -> Batches:
@@ -116,8 +118,8 @@ def sum_weights(texts: DataFrame, weights: DataFrame, describe, columns: str, wo
             result, keys, bounds = describe(*step)
             held = keys if isinstance(keys, KeySets) else KeySets(keys)
             entries = table.find(held.keys)
-            for name, column in values.items():
-                result[name] = np.add.reduceat(held.by_place(column[entries]), bounds[:-1])
+            for name, column in zip(names, values.take(entries, axis=0).T):
+                result[name] = np.add.reduceat(held.by_place(column), bounds[:-1])
             if in_tail:
                 missing = np.flatnonzero(entries < 0)
                 places, left = held.occurrences(missing[in_tail.passes(held.keys[missing])])

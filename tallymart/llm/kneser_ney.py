@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tallymart.llm.batches import Batches, text_steps
 from tallymart.llm.gram_shards import MAX_WORD_GRAMS, GramShards
-from tallymart.llm.hashing import RankedKeys, SortedHashes, chain, number_keys
+from tallymart.llm.hashing import RankedKeys, SortedHashes, chain, fold, number_keys
 from tallymart.llm.key_tables import KeySets, in_passes, passes_for, split_by_frequency, sum_weights, with_key
 from tallymart.llm.runtime import Workspace, utf8, workspace
 from tallymart.llm.tallies import count_marked, frequent_keys
@@ -36,10 +36,11 @@ from tallymart.llm.tokens import (
     FIRST_WORD,
     TOKEN_COLUMNS,
     Tokens,
+    among,
     grams_at,
-    in_turn,
     pack,
     token_row,
+    turn_of,
     unpack,
 )
 from tallymart.llm.words import Words, window_hashes
@@ -75,12 +76,11 @@ CHARACTER_KINDS = (
 LENGTH_STEPS = (4, 8, 16)
 
 
-def _kind_bits() -> np.ndarray:
+def _kind_bits() -> bytes:
     bits = np.full(256, 1 << len(CHARACTER_KINDS), np.uint8)
-    bits[list(b" \t\n\v\f\r")] = 0
     for kind, characters in enumerate(CHARACTER_KINDS):
         bits[list(characters)] = 1 << kind
-    return bits
+    return bits.tobytes()
 
 
 _KIND_BITS = _kind_bits()
@@ -104,7 +104,7 @@ class Alphabet:
 
     def spell(self, words: Words, hashes: np.ndarray, languages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The symbols and the shapes of each text's beginning, words and end."""
-        kinds = np.bitwise_or.reduceat(_KIND_BITS.take(words.data), words.starts)
+        kinds = words.flags(_KIND_BITS)
         lengths = _LENGTH_CLASSES.take(words.ends - words.starts, mode="clip")
         shapes = FIRST_SHAPE + (lengths << len(CHARACTER_KINDS) + 1 | kinds)
         return _framed(self.symbols(_word_keys(words, hashes, languages)), words), _framed(shapes, words)
@@ -244,7 +244,7 @@ def _framed(values: np.ndarray, words: Words) -> np.ndarray:
 
 
 def _by_model(symbols: np.ndarray, shapes: np.ndarray, small_end: int) -> dict[int, np.ndarray]:
-    return {WORDS: symbols, STYLE: np.where((symbols >= 0) & (symbols < small_end), symbols, shapes)}
+    return {WORDS: symbols, STYLE: shapes + (symbols - shapes) * (symbols.view(np.uint64) < small_end)}
 
 
 def _strings(grams: list[list], shortcuts: Shortcuts | None) -> KeySets:
@@ -252,14 +252,14 @@ def _strings(grams: list[list], shortcuts: Shortcuts | None) -> KeySets:
     keys, sets, picks, n_sets = [], [], [], 0
     for kind, (model, last, *earlier) in enumerate(grams):
         if kind == WORDS and shortcuts:
-            extended = np.isin(last, shortcuts.tabled)
+            extended = among(last, shortcuts.tabled)
             extended |= np.roll(extended, 1)
             keyed = extended | (last < 0)
             names, places = model + np.minimum(last, 0), np.flatnonzero(extended)
-            names[places] = chain((column[places] for column in (last, *earlier)), model[places])
+            names[places] = fold(column.take(places) for column in (model, last, *earlier))
         else:
             extended = keyed = np.ones(len(last), bool)
-            names = chain((last, *earlier), model)
+            names = fold((model, last, *earlier))
         numbers, witnesses = number_keys(names)
         own, strings = n_sets + np.arange(len(witnesses)), chain([model[witnesses]])
         picks.append(n_sets + numbers)
@@ -269,8 +269,8 @@ def _strings(grams: list[list], shortcuts: Shortcuts | None) -> KeySets:
         keys.append(strings[predicted])
         sets.append(own[predicted])
         for needed, columns in ((keyed, [last]), (extended, earlier)):
-            staying = needed[witnesses]
-            own, strings, witnesses = own[staying], strings[staying], witnesses[staying]
+            staying = np.flatnonzero(needed.take(witnesses))
+            own, strings, witnesses = own.take(staying), strings.take(staying), witnesses.take(staying)
             for column in columns:
                 keys.append(strings := chain([column[witnesses]], strings))
                 sets.append(own)
@@ -470,12 +470,12 @@ def _count_grams(
 
     def grams_of(batch: pa.RecordBatch, data: list[bytes]) -> np.ndarray:
         tokens, taken = Tokens(batch, data), []
-        spelt = (np.concatenate([unpack(packed) for packed in own]) for own in (data, batch["shapes"].to_pylist()))
-        for model, symbols in _by_model(*spelt, small_end).items():
+        shapes = np.concatenate([unpack(packed) for packed in batch["shapes"].to_pylist()])
+        for model, symbols in _by_model(tokens.symbols.whole(), shapes, small_end).items():
             deciding = symbols[: len(symbols) - back]
-            places = np.flatnonzero(in_turn(deciding, turn, passes) & (symbols[back:] != BEGIN))
+            places = np.flatnonzero((turn_of(deciding, passes) == turn) & (symbols[back:] != BEGIN))
             if model == WORDS and tabled is not None:
-                places = places[np.isin(deciding[places], tabled)]
+                places = places.compress(among(deciding.take(places), tabled))
             places += back
             models = tokens.spread(tokens.field("language") + model, places)
             taken.append(np.stack([models, *grams_at(symbols, places, order), tokens.in_stock.take(places)]))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.llm.batches import KEYS_PER_TALLY, Batches, in_chunks, release_memory, run_bounds, text_steps
-from tallymart.llm.hashing import chain, number_keys
+from tallymart.llm.hashing import fold, number_keys
 from tallymart.llm.key_tables import KeyFilter
 from tallymart.llm.runtime import Workspace
 from tallymart.llm.tokens import pack, unpack
@@ -58,6 +58,7 @@ def count_marked(rows: DataFrame, tuples_of, names: Sequence[str], size: int) ->
     """Each distinct tuple with its count `n`, and how often it is `marked`, among about `size` tuples in all.
 
     `tuples_of(batch, texts)` gives a 64-bit matrix, with a column for each name and a last one that is 1 for a mark.
+    Its values are small numbers or hashes.
     """
     n_groups = size // TUPLES_PER_GROUP + rows.sparkSession.sparkContext.defaultParallelism
     results = [*names, "n", "marked"]
@@ -69,7 +70,7 @@ def count_marked(rows: DataFrame, tuples_of, names: Sequence[str], size: int) ->
 
     def add_up(tallies: pa.Table) -> pa.Table:
         *columns, n, marked = np.hstack([unpack(own).reshape(len(results), -1) for own in tallies["data"].to_pylist()])
-        numbers, witnesses = number_keys(chain(columns))
+        numbers, witnesses = number_keys(fold(columns))
         sums = (np.bincount(numbers, counts).astype(np.int64) for counts in (n, marked))
         return pa.table([*(column.take(witnesses) for column in columns), *sums], names=results)
 
@@ -79,9 +80,9 @@ def count_marked(rows: DataFrame, tuples_of, names: Sequence[str], size: int) ->
 
 def _by_group(tuples: np.ndarray, n_groups: int) -> pa.RecordBatch:
     *columns, marks = tuples.T
-    numbers, witnesses = number_keys(keys := chain(columns))
+    numbers, witnesses = number_keys(keys := fold(columns))
     counts = np.bincount(numbers), np.bincount(numbers[marks > 0], minlength=len(witnesses))
-    groups = keys.take(witnesses) % n_groups
+    groups = (keys.take(witnesses).view(np.uint64) >> 32).view(np.int64) * n_groups >> 32
     in_order = np.argsort(groups.astype(np.min_scalar_type(n_groups)), kind="stable")
     groups, witnesses = groups.take(in_order), witnesses.take(in_order)
     tallied = np.stack([*(column[witnesses] for column in columns), *(own.take(in_order) for own in counts)])

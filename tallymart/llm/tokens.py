@@ -33,13 +33,21 @@ def _opened(data: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 def unpack(data: bytes) -> np.ndarray:
     planes, wide = _opened(data)
-    low, middle, high = planes.astype(np.int32)
-    narrow = low | middle << 8 | high << 16
-    values = (narrow - 1).astype(np.int64)
-    values[np.flatnonzero(narrow == 0)] = wide
+    values, places = _widened(*planes)
+    values[places] = wide
     return values
 
 
+def _widened(low: np.ndarray, middle: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The integers with these three bytes, and the places of those that do not fit into them."""
+    narrow = high.astype(np.int32)
+    for plane in (middle, low):
+        narrow <<= 8
+        narrow |= plane
+    narrow -= 1
+    return narrow.astype(np.int64), np.flatnonzero(narrow < 0)
+
+
 class Packed:
     """Runs of packed integers, one after the other. Only those that are taken are unpacked in full."""
 
@@ -54,12 +62,15 @@ class Packed:
         self.low_bytes[places], self._wide[places] = wide.astype(np.uint8), wide
 
     def take(self, places: np.ndarray) -> np.ndarray:
-        low, middle, high = (plane.take(places).astype(np.int32) for plane in self._planes)
-        narrow = low | middle << 8 | high << 16
-        values, wide = (narrow - 1).astype(np.int64), np.flatnonzero(narrow == 0)
+        values, wide = _widened(*(plane.take(places) for plane in self._planes))
         values[wide] = self._wide.take(places.take(wide))
         return values
 
+    def whole(self) -> np.ndarray:
+        values, wide = _widened(*self._planes)
+        values[wide] = self._wide.take(wide)
+        return values
+
 
 def token_row(texts: pa.RecordBatch, symbols: np.ndarray, in_stock: np.ndarray) -> dict:
     """The TOKEN_COLUMNS of some texts (row, text_key, language)."""
@@ -91,10 +102,21 @@ class Tokens:
         return np.repeat(values, np.diff(np.searchsorted(places, self._bounds)))
 
 
-def in_turn(symbols: np.ndarray, turn: int, passes: int) -> np.ndarray:
-    """Whether each symbol belongs to one of some passes. Its lowest byte decides, as bytes are the fastest to divide."""
-    low = symbols.astype(np.uint8)
-    return low - low // passes * passes == turn
+def turn_of(symbols: np.ndarray, passes: int) -> np.ndarray:
+    """Which of some passes each symbol belongs to. Its lowest byte decides, as bytes are the fastest to divide."""
+    low = symbols.astype(np.uint8, copy=False)
+    return low - low // passes * passes
+
+
+def among(symbols: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Whether each symbol is one of the chosen. Numbers are looked up directly, and only hashes are searched for."""
+    by_number = np.zeros(chosen.max(initial=0) + 3, bool)
+    by_number[chosen[chosen >= 0] + 1] = True
+    found = by_number.take(np.clip(symbols + 1, 0, len(by_number) - 1))
+    if len(hashes := chosen[chosen < 0]):
+        rare = np.flatnonzero(symbols < 0)
+        found[rare] = np.isin(symbols.take(rare), hashes)
+    return found
 
 
 def grams_at(symbols: np.ndarray | Packed, places: np.ndarray, order: int) -> list[np.ndarray]:

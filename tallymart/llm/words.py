@@ -21,10 +21,11 @@ class Words:
 
     def __init__(self, texts: Sequence[bytes], lower: bool = False):
         joined = b" ".join([b"", *texts, b" " * 8])
-        self.data = np.frombuffer(joined.lower() if lower else joined, np.uint8)
+        self._bytes = joined.lower() if lower else joined
+        self.data = np.frombuffer(self._bytes, np.uint8)
         self.blank = (self.data == 32) | (self.data - np.uint8(9) <= 4)
-        edges = np.flatnonzero(self.blank[1:] != self.blank[:-1]) + 1
-        self.starts, self.ends = edges[::2].copy(), edges[1::2].copy()
+        edges = np.flatnonzero(self.blank[1:] != self.blank[:-1])
+        self.starts, self.ends = edges[::2] + 1, edges[1::2] + 1
         self.text_starts = np.cumsum([1, *(len(text) + 1 for text in texts)])
         self.bounds = np.searchsorted(self.starts, self.text_starts)
         self.counts = np.diff(self.bounds)
@@ -36,16 +37,31 @@ class Words:
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, the same in every process."""
         chunks, lengths = eight_byte_view(self.data), self.ends - self.starts
-        hashes = mix(chunks[self.starts] & _LOW_BYTES[np.minimum(lengths, 8)])
+        hashes = mix(chunks[self.starts] & _LOW_BYTES.take(np.minimum(lengths, 8)))
         longer = np.flatnonzero(lengths > 8)
         for done in range(8, SHORT_WORD, 8):
-            left = lengths[longer] - done
-            hashes[longer] = mix(hashes[longer] ^ chunks[self.starts[longer] + done] & _LOW_BYTES[np.minimum(left, 8)])
-            longer = longer[left > 8]
-        for word in longer:
-            hashes[word] = xxh3_64_intdigest(self.data[self.starts[word] : self.ends[word]])
+            left = lengths.take(longer) - done
+            chunk = chunks[self.starts.take(longer) + done] & _LOW_BYTES.take(np.minimum(left, 8))
+            hashes[longer] = mix(hashes.take(longer) ^ chunk)
+            longer = longer.compress(left > 8)
+        spans = zip(self.starts[longer].tolist(), self.ends[longer].tolist())
+        hashes[longer] = [xxh3_64_intdigest(self._bytes[start:end]) for start, end in spans]
         return mix(hashes + lengths.view(np.uint64))
 
+    def flags(self, by_byte: bytes) -> np.ndarray:
+        """For each word the bits that any of its bytes has, in a table of the 256 values."""
+        bits, lengths = np.frombuffer(self._bytes.translate(by_byte), np.uint8), self.ends - self.starts
+        chunks = eight_byte_view(bits)
+        flags = chunks[self.starts] & _LOW_BYTES.take(np.minimum(lengths, 8))
+        longer = np.flatnonzero(lengths > 8)
+        flags[longer] |= chunks[self.ends.take(longer) - 8]
+        if len(longest := np.flatnonzero(lengths > 16)):
+            edges = np.column_stack([self.starts[longest], self.ends[longest]]).ravel()
+            flags[longest] = np.bitwise_or.reduceat(bits, edges)[::2]
+        for shift in (32, 16, 8):
+            flags |= flags >> shift
+        return flags.astype(np.uint8)
+
 
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """One hash for every run of `width` consecutive hashes, which depends on their order."""

@@ -10,9 +10,9 @@ from hypothesis import strategies as st
 from tallymart.llm import key_tables, tallies
 from tallymart.llm.batches import whole_groups
 from tallymart.llm.components import find_roots, local_roots
-from tallymart.llm.hashing import RankedKeys, SortedHashes, number_keys
+from tallymart.llm.hashing import KEYS_PER_BLOCK, RankedKeys, SortedHashes, fold, mix, number_keys
 from tallymart.llm.runtime import WORK_SETTINGS, Workspace, maybe_among, ship_package, workspace
-from tallymart.llm.tokens import Packed, pack, unpack
+from tallymart.llm.tokens import Packed, among, pack, unpack
 from tallymart.llm.words import Words
 from tallymart.sources.storage import exists
 from tests.llm.corpus import smallest_reachable
@@ -129,6 +129,7 @@ def test_packed_integers_come_back_unchanged(values):
 def test_packed_integers_can_be_taken_singly(runs):
     packed, values = Packed([pack(np.array(run, np.int64)) for run in runs]), sum(runs, [])
     assert packed.take(np.arange(len(values))[::-1]).tolist() == values[::-1]
+    assert packed.whole().tolist() == values
     assert packed.low_bytes.tolist() == [value & 255 for value in values]
     assert packed.zeros.tolist() == [place for place, value in enumerate(values) if value == 0]
 
@@ -159,3 +160,26 @@ def test_packed_tallies_are_exact_however_keys_are_spread_over_tasks(spark):
         found = sorted(halves.collect())
     assert frequent == {key: n for key, n in seen.items() if n >= 0.009 * seen.total()}
     assert found == sorted({(key // 2, seen[key & -2] + seen[key | 1], seen[key | 1]) for key in seen})
+
+
+@given(st.lists(TEXTS, max_size=6))
+def test_a_word_has_the_flags_of_all_its_bytes_and_no_others(texts):
+    by_byte = bytes(1 << b"aA\x00\xc3ho ".find(byte) % 8 for byte in range(256))
+    expected = [sum(set(word.translate(by_byte))) for text in texts for word in text.split()]
+    assert Words(texts).flags(by_byte).tolist() == expected
+
+
+@given(st.lists(st.integers(-5, 20) | st.integers(-(2**63), 0)), st.lists(st.integers(-5, 10)))
+def test_symbols_are_found_among_numbers_and_hashes(symbols, chosen):
+    found = among(np.array(symbols, np.int64), np.array(chosen, np.int64))
+    assert found.tolist() == [symbol in chosen for symbol in symbols]
+
+
+def test_a_hash_does_not_depend_on_its_place_in_a_long_array():
+    assert set(mix(np.zeros(2 * KEYS_PER_BLOCK + 1, np.int64)).tolist()) == {0xE220A8397B1DCDAF}
+
+
+def test_rows_of_small_numbers_fold_to_different_keys():
+    columns = np.indices((30,) * 4).reshape(4, -1)
+    assert len(np.unique(fold(columns))) == 30**4
+    assert columns.max() == 29

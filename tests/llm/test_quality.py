@@ -163,6 +163,23 @@ def test_gains_take_one_row_for_a_text_however_many_passes_there_are(spark, monk
     ]
 
 
+def test_one_read_of_the_tokens_serves_the_summaries_of_two_passes(spark, monkeypatch):
+    prose, reads, bundles = Prose(15), [], gram_shards.GramShards._bundles
+    docs = documents(spark, [prose.text(30) for _ in range(10)] * 2)
+    expected = [row.perplexity for row in by_id(judge_quality(docs))]
+
+    def watched(shards, turns, with_rows):
+        reads.append(with_rows)
+        return bundles(shards, turns, with_rows)
+
+    monkeypatch.setattr(key_tables, "BROADCAST_ENTRIES", 5)
+    monkeypatch.setattr(gram_shards, "SHARD_GRAMS", 50)
+    monkeypatch.setattr(gram_shards.GramShards, "passes", 3)
+    monkeypatch.setattr(gram_shards.GramShards, "_bundles", watched)
+    assert [row.perplexity for row in by_id(judge_quality(docs))] == pytest.approx(expected, rel=1e-9)
+    assert reads.count(False) == 2
+
+
 def test_a_recurring_ngram_is_looked_up_once():
     symbols = np.tile([300, 301, -7], 1000)
     grams = [[np.full(len(symbols), model), *(np.roll(symbols, back) for back in range(3))] for model in (10, 11)]
