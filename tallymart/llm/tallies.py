@@ -11,13 +11,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.llm.batches import KEYS_PER_TALLY, Batches, in_chunks, release_memory, run_bounds, text_steps
+from tallymart.llm.batches import Batches, in_chunks, release_memory, run_bounds, text_steps
 from tallymart.llm.hashing import fold, number_keys
-from tallymart.llm.key_tables import KeyFilter
 from tallymart.llm.runtime import Workspace
 from tallymart.llm.tokens import pack, unpack
 
-KEYS_PER_ROW = 1 << 14
 # The tuples that a task adds up at a time, and those that the tallies of one shuffled group stand for.
 TUPLES_PER_TALLY, TUPLES_PER_GROUP = 1 << 19, 1 << 20
 
@@ -25,37 +23,27 @@ TUPLES_PER_TALLY, TUPLES_PER_GROUP = 1 << 19, 1 << 20
 def frequent_keys(rows: DataFrame, keys_of, share: float, count: int, work: Workspace) -> DataFrame:
     """Each `key` of `keys_of(batch, texts)` that occurs at least `count` times and is `share` of all, with its `n`.
 
-    A key with that share of the whole has it in some part too, so only the keys that reach it in one tally are added
-    up over all.
+    The keys are stored packed, to learn their number, and then added up in groups that hand on only the frequent ones.
+    At most 1 / `share` keys therefore ever get a row, however the input is spread over tasks.
     """
 
-    def tally(batches: Batches) -> Batches:
-        for keys in in_chunks((keys_of(*step) for step in text_steps(batches)), KEYS_PER_TALLY):
-            distinct, counts = np.unique(keys.view(np.int64), return_counts=True)
-            for start in range(0, len(distinct), KEYS_PER_ROW):
-                own, n = distinct[start : start + KEYS_PER_ROW], counts[start : start + KEYS_PER_ROW]
-                # The margin keeps a key whose share is reached only by rounding.
-                likely = own[n >= 0.999 * share * len(keys)]
-                yield pa.record_batch({"total": [n.sum()], "likely": [likely], "data": [pack(np.append(own, n))]})
-
-    tallies = work.save(rows.mapInArrow(tally, "total long, likely array<long>, data binary"))
-    floor = max(count, share * (tallies.agg(F.sum("total")).first()[0] or 0))
-    shared = rows.sparkSession.sparkContext.broadcast(KeyFilter(tallies.select(F.explode("likely").alias("key"))))
+    def store(batches: Batches) -> Batches:
+        for step in text_steps(batches):
+            keys = keys_of(*step).view(np.int64)
+            yield pa.record_batch({"total": [len(keys)], "data": [pack(keys)]})
 
-    def counts_of_likely(batches: Batches) -> Batches:
-        for _, data in text_steps(batches):
-            keys, counts = np.hstack([unpack(packed).reshape(2, -1) for packed in data])
-            passed = shared.value.passes(keys)
-            yield pa.record_batch({"key": keys[passed], "n": counts[passed]})
+    def unmarked(_: pa.RecordBatch, data: list[bytes]) -> np.ndarray:
+        keys = np.concatenate([unpack(packed) for packed in data])
+        return np.stack([keys, np.zeros_like(keys)]).T
 
-    counted = tallies.select("data").mapInArrow(counts_of_likely, "key long, n long")
-    frequent = work.save(counted.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= floor))
-    shared.destroy()
-    return frequent
+    stored = work.save(rows.mapInArrow(store, "total long, data binary"))
+    total = stored.agg(F.sum("total")).first()[0] or 0
+    counted = count_marked(stored.select("data"), unmarked, ["key"], total, floor=max(count, share * total))
+    return work.save(counted.drop("marked"))
 
 
-def count_marked(rows: DataFrame, tuples_of, names: Sequence[str], size: int) -> DataFrame:
-    """Each distinct tuple with its count `n`, and how often it is `marked`, among about `size` tuples in all.
+def count_marked(rows: DataFrame, tuples_of, names: Sequence[str], size: int, floor: float = 1) -> DataFrame:
+    """Each distinct tuple whose count `n` reaches `floor`, and how often it is `marked`, among about `size` in all.
 
     `tuples_of(batch, texts)` gives a 64-bit matrix, with a column for each name and a last one that is 1 for a mark.
     Its values are small numbers or hashes.
@@ -71,8 +59,10 @@ def count_marked(rows: DataFrame, tuples_of, names: Sequence[str], size: int) ->
     def add_up(tallies: pa.Table) -> pa.Table:
         *columns, n, marked = np.hstack([unpack(own).reshape(len(results), -1) for own in tallies["data"].to_pylist()])
         numbers, witnesses = number_keys(fold(columns))
-        sums = (np.bincount(numbers, counts).astype(np.int64) for counts in (n, marked))
-        return pa.table([*(column.take(witnesses) for column in columns), *sums], names=results)
+        n, marked = (np.bincount(numbers, counts).astype(np.int64) for counts in (n, marked))
+        reached = n >= floor
+        witnesses = witnesses[reached]
+        return pa.table([*(column.take(witnesses) for column in columns), n[reached], marked[reached]], names=results)
 
     groups = rows.mapInArrow(tally, "group long, data binary").groupBy("group")
     return groups.applyInArrow(add_up, ", ".join(f"{name} long" for name in results))

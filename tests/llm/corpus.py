@@ -59,6 +59,13 @@ def stored_rows(table: Path) -> list[dict]:
     return [row for file in sorted(table.glob("part-*")) for row in pq.ParquetFile(file).read().to_pylist()]
 
 
+def most_rows_made(plan) -> int:
+    """The most rows that any one step of an executed plan gave. The plan must not be adaptive."""
+    counters = (plan.metrics().get(name) for name in ("numOutputRows", "pythonNumRowsReceived"))
+    own = [counter.get().value() for counter in counters if counter.isDefined()]
+    return max([0, *own, *(most_rows_made(plan.children().apply(n)) for n in range(plan.children().size()))])
+
+
 def words_of(text: str | None, lower: bool = False) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(_LOWER if lower else {}))
 

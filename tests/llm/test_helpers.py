@@ -15,7 +15,7 @@ from tallymart.llm.runtime import WORK_SETTINGS, Workspace, maybe_among, ship_pa
 from tallymart.llm.tokens import Packed, among, pack, unpack
 from tallymart.llm.words import Words
 from tallymart.sources.storage import exists
-from tests.llm.corpus import smallest_reachable
+from tests.llm.corpus import most_rows_made, smallest_reachable
 
 PARTS = st.sampled_from([b"a", b"A", b"\x00", b"\xc3\xa9", b"abcdefghijklmno", b" ", b"\n", b"\x0b"])
 TEXTS = st.lists(PARTS).map(b"".join)
@@ -162,6 +162,27 @@ def test_packed_tallies_are_exact_however_keys_are_spread_over_tasks(spark):
     assert found == sorted({(key // 2, seen[key & -2] + seen[key | 1], seen[key | 1]) for key in seen})
 
 
+def test_rare_keys_get_no_rows_however_small_the_tasks_are(spark, settings, tmp_path):
+    settings("spark.sql.adaptive.enabled", False)
+    ship_package(spark)
+    made = []
+
+    class Watched(Workspace):
+        def save(self, rows):
+            rows.collect()
+            made.append(most_rows_made(rows._jdf.queryExecution().executedPlan()))
+            return super().save(rows)
+
+    def keys_of(batch, _):
+        (task,) = batch["id"].to_pylist()
+        return np.array([*range(1000 * task, 1000 * task + 998), -1, -2 if task < 9 else -3])
+
+    rows = spark.range(0, 16, 1, 16).selectExpr("id", "binary('') AS data")
+    frequent = tallies.frequent_keys(rows, keys_of, 0.0005, 5, Watched(str(tmp_path), "test"))
+    assert dict(frequent.collect()) == {-1: 16, -2: 9}
+    assert 0 < max(made) <= 16 * spark.sparkContext.defaultParallelism
+
+
 @given(st.lists(TEXTS, max_size=6))
 def test_a_word_has_the_flags_of_all_its_bytes_and_no_others(texts):
     by_byte = bytes(1 << b"aA\x00\xc3ho ".find(byte) % 8 for byte in range(256))
