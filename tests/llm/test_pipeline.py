@@ -2,7 +2,16 @@ from collections import Counter
 
 import corpus_pipeline
 from tallymart.llm import bpe
-from tests.llm.corpus import DOCUMENT_COLUMNS, ODD_TEXTS, Prose, documents, stored_rows, with_clashing_columns
+from tallymart.llm.runtime import WORK_SETTINGS, Workspace
+from tests.llm.corpus import (
+    DOCUMENT_COLUMNS,
+    ODD_TEXTS,
+    Prose,
+    documents,
+    most_rows_made,
+    stored_rows,
+    with_clashing_columns,
+)
 
 
 def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
@@ -29,6 +38,26 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     assert sorted((row.position, row.doc_id) for row in results["byte_pair_encoding"]) == list(enumerate(mixed))
 
 
+def test_copies_among_small_partitions_do_not_give_every_phrase_a_row(spark, settings, monkeypatch):
+    settings("spark.sql.shuffle.partitions", 2)
+    monkeypatch.setitem(WORK_SETTINGS, "spark.sql.adaptive.enabled", "false")
+    made, save = [], Workspace.save
+
+    def watched(work, rows):
+        if work.purpose == "phrases":
+            rows.collect()
+            made.append(most_rows_made(rows._jdf.queryExecution().executedPlan()))
+        return save(work, rows)
+
+    monkeypatch.setattr(Workspace, "save", watched)
+    prose = Prose(1)
+    texts = [prose.text(300) for _ in range(100)] + [prose.text(60)] * 20
+    kept = corpus_pipeline.filter_quality(spark, documents(spark, texts).repartition(4), "")
+    assert {row.doc_id for row in kept.collect()} >= set(range(100))
+    # A row for each task and group, or for each document that is read.
+    assert 0 < max(made) <= max(4 * spark.sparkContext.defaultParallelism, len(texts))
+
+
 def test_an_empty_table_passes_through(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
