@@ -3,7 +3,7 @@
 Every job takes a session and the folder that holds documents.parquet, pages.parquet and embeddings.parquet.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.llm import bpe, warc
@@ -87,15 +87,19 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in passages of 400 bytes that occur twice, and a digest of the rest."""
-    cleaned = remove_repeats(_table(spark, data_dir, "documents").select("doc_id", "text"), min_bytes=400)
-    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, run: total + run.end - run.start)
-    return cleaned.select(
+    """How much of each document lies in passages of 400 bytes that occur twice, and a digest of the rest.
+
+    A passage of just over 50 words is usually shorter than that and stays. To show these too, `n_repeated` counts the
+    bytes in passages of 200 bytes that occur twice, removed or not.
+    """
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return remove_repeats(docs, min_bytes=400, report_bytes=200).select(
         "doc_id",
         "n_bytes",
-        n_removed.alias("n_removed"),
+        _bytes_in("removed").alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        _bytes_in("repeated").alias("n_repeated"),
     )
 
 
@@ -111,5 +115,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_documents(_table(spark, data_dir, "documents"), held_out)
 
 
+def _bytes_in(runs: str) -> Column:
+    return F.aggregate(runs, F.lit(0).cast("long"), lambda total, run: total + run.end - run.start)
+
+
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(child(data_dir, f"{name}.parquet"))

@@ -35,7 +35,9 @@ KEY = "row_key struct<id: long, text: long>"
 PIECE_COLUMNS = f"{KEY}, base long, start long, length long, end long, copies long, core long, digest long"
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 400, pieces_per_core: int = PIECES_PER_CORE) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = 400, pieces_per_core: int = PIECES_PER_CORE, report_bytes: int | None = None
+) -> DataFrame:
     """The documents (doc_id, text) without each byte that lies in a string of `min_bytes` that also starts elsewhere.
 
     All occurrences go, also overlapping ones and those within one document, and all are judged on the input. No match
@@ -43,32 +45,58 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, pieces_per_core: int =
     maximal runs, as byte offsets start and end), `kept_bytes`, and `kept_text`, which also lacks what is left of
     characters that a cut went through. Pieces are taken as identical if their 64-bit hashes and cores are.
 
+    `report_bytes` also shows repeats that are too short to go. It adds the column `repeated`, the maximal runs that
+    repeated strings of that length cover, and does not change what is removed.
+
     A null text is empty. Texts shorter than `min_bytes` stay as they are, and long ones are searched whole. Repeated
     rows are separate documents, and so repeat each other; null or equal ids make no difference. An empty table gives an
     empty result. Columns named like a result are replaced.
     """
     if min_bytes < SHORTEST_WINDOW:
         raise ValueError(f"min_bytes must be at least {SHORTEST_WINDOW}.")
+    if report_bytes is not None and not SHORTEST_WINDOW <= report_bytes <= min_bytes:
+        raise ValueError(f"report_bytes must be between {SHORTEST_WINDOW} and min_bytes.")
     keyed = docs.select(packed(), row_key())
-    texts, found = docs.select(row_key(), F.lit(0).cast("long").alias("base"), utf8("text").alias("data")), []
+    texts = docs.select(row_key(), F.lit(0).cast("long").alias("base"), utf8("text").alias("data"))
     with workspace(docs.sparkSession, "repeats") as work:
-        for core_bytes in (min_bytes // 2, min_bytes - min_bytes // 16, min_bytes):
-            spans, texts = _search(texts, min_bytes, core_bytes, pieces_per_core, work)
-            found.append(spans)
-            if texts.isEmpty():
-                break
-        removed = work.keep(_maximal_runs(reduce(DataFrame.unionByName, found)))
+        if report_bytes:
+            repeated = work.save(_repeated_runs(texts, report_bytes, pieces_per_core, work).toDF("row_key", "repeated"))
+            texts = work.save(_long_runs(texts, repeated, min_bytes))
+        removed = _repeated_runs(texts, min_bytes, pieces_per_core, work).toDF("row_key", "removed")
+        found = work.keep(removed.join(repeated, "row_key", "right") if report_bytes else removed)
 
     data = utf8("given.text")
-    marked = keyed.join(removed, "row_key", "left").withColumns(
-        {"n_bytes": F.length(data).cast("long"), "removed": F.coalesce("removed", F.array())}
-    )
+    runs = {name: F.coalesce(name, F.array()) for name in found.columns[1:]}
+    marked = keyed.join(found, "row_key", "left").withColumns({"n_bytes": F.length(data).cast("long"), **runs})
     gaps = _gaps(data, F.col("removed"))
     kept = {
         "kept_bytes": F.array_join(gaps, "").cast("binary"),
         "kept_text": F.array_join(F.transform(gaps, _whole_characters), ""),
     }
-    return unpacked(marked.withColumns(kept), ("n_bytes", "removed", *kept))
+    return unpacked(marked.withColumns(kept), ("n_bytes", *runs, *kept))
+
+
+def _repeated_runs(texts: DataFrame, min_bytes: int, pieces_per_core: int, work: Workspace) -> DataFrame:
+    """The maximal runs (row_key, runs) that repeated windows cover, for the documents that have any."""
+    found = []
+    for core_bytes in (min_bytes // 2, min_bytes - min_bytes // 16, min_bytes):
+        spans, texts = _search(texts, min_bytes, core_bytes, pieces_per_core, work)
+        found.append(spans)
+        if texts.isEmpty():
+            break
+    return _maximal_runs(reduce(DataFrame.unionByName, found))
+
+
+def _long_runs(texts: DataFrame, repeated: DataFrame, min_bytes: int) -> DataFrame:
+    """The runs of shorter repeats that reach `min_bytes`, as texts. Each occurrence of so long a repeat lies in one."""
+    long_enough = F.filter("repeated", lambda run: run.end - run.start >= min_bytes)
+    wanted = repeated.select("row_key", long_enough.alias("runs")).where(F.size("runs") > 0)
+
+    def as_text(data: Column, run: Column) -> Column:
+        return F.struct(run.start.alias("base"), _between(data, run.start, run.end).alias("data"))
+
+    asked = maybe_among(texts, wanted, "row_key").join(wanted, "row_key")
+    return asked.select("row_key", F.inline(_cut_out(F.col("data"), F.col("runs"), as_text)))
 
 
 def _search(
@@ -86,7 +114,7 @@ def _search(
             data, cores = batch["data"].to_pylist(), run_bounds(batch["core"].to_numpy())
             shard_of_core = np.cumsum([0, *map(len, data)])[cores[:-1]] // SHARD_BYTES
             for start, end in pairwise(cores[run_bounds(shard_of_core)]):
-                yield _repeats_in_shard(batch.slice(start, end - start), data[start:end], min_bytes, core_bytes)
+                yield from _repeats_in_shard(batch.slice(start, end - start), data[start:end], min_bytes, core_bytes)
 
     with workspace(texts.sparkSession, "pieces") as brief:
         pieces = brief.save(texts.mapInArrow(cut, PIECE_COLUMNS))
@@ -167,35 +195,58 @@ def _digests(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.array(digests, np.uint64).view(np.int64)
 
 
-def _abridged(pieces: list[bytes], min_bytes: int, core_bytes: int) -> list[bytes]:
-    """The pieces with a short name in place of their core, which all their windows hold and which need not be sorted.
+def _longest_shared(strings: list[bytes]) -> list[int]:
+    """For each string, the most leading bytes that it shares with another."""
+    longest = [0] * len(strings)
+    for left, right in pairwise(sorted(range(len(strings)), key=strings.__getitem__)):
+        size = min(len(strings[left]), len(strings[right]))
+        difference = int.from_bytes(strings[left][:size]) ^ int.from_bytes(strings[right][:size])
+        longest[right] = size - (difference.bit_length() + 7) // 8
+        longest[left] = max(longest[left], longest[right])
+    return longest
 
-    A name is a number between two bytes that UTF-8 never uses, so it can only match itself.
-    """
-    cores = _choose_cores(np.frombuffer(b"".join(pieces), np.uint8), min_bytes, core_bytes)
-    starts, names, abridged = np.cumsum([0, *map(len, pieces[:-1])]), {}, []
-    for piece, at in zip(pieces, (cores[starts] - starts).tolist()):
-        number = names.setdefault(piece[at : at + core_bytes], len(names))
-        abridged.append(piece[:at] + CORE_NAME % number + piece[at + core_bytes :])
-    return abridged
 
+def _abridged(pieces: list[bytes], min_bytes: int, core_bytes: int) -> dict[bytes, list[tuple[int, int]]]:
+    """The distinct parts of the pieces that need sorting, each with its places as (number of the piece, offset).
 
-def _repeats_in_shard(batch: pa.RecordBatch, pieces: list[bytes], min_bytes: int, core_bytes: int) -> pa.RecordBatch:
+    A repeat reaches no further from the core than some other piece agrees, so a part ends there on either side. It has
+    a short name in place of its core, which all its windows hold. A name is a number between two bytes that UTF-8
+    never uses, so it can only match itself.
+    """
+    cores = _choose_cores(np.frombuffer(b"".join(pieces), np.uint8), min_bytes, core_bytes)
+    starts, names, parts = np.cumsum([0, *map(len, pieces[:-1])]), {}, {}
+    anchored = list(zip(pieces, (cores[starts] - starts).tolist()))
+    forwards = _longest_shared([piece[at:] for piece, at in anchored])
+    backwards = _longest_shared([piece[: at + core_bytes][::-1] for piece, at in anchored])
+    for owner, (piece, at) in enumerate(anchored):
+        start, end = at + core_bytes - backwards[owner], at + forwards[owner]
+        if end - start >= min_bytes:
+            name = CORE_NAME % names.setdefault(piece[at : at + core_bytes], len(names))
+            parts.setdefault(piece[start:at] + name + piece[at + core_bytes : end], []).append((owner, start))
+    return parts
+
+
+def _repeats_in_shard(batch: pa.RecordBatch, pieces: list[bytes], min_bytes: int, core_bytes: int) -> Batches:
     """The spans covered by windows that start at two or more places in these pieces."""
-    pieces, width = _abridged(pieces, min_bytes, core_bytes), min_bytes - core_bytes + len(CORE_NAME % 0)
-    data, edges = np.frombuffer(b"".join(pieces), np.uint8), np.cumsum([0, *map(len, pieces)])
-    order = suffix_array(data)
-    # Neighbours in the array that share a window get one number. Only windows that end within their piece count.
+    parts, width = _abridged(pieces, min_bytes, core_bytes), min_bytes - core_bytes + len(CORE_NAME % 0)
+    if not parts:
+        return
+    data, edges = np.frombuffer(b"".join(parts), np.uint8), np.cumsum([0, *map(len, parts)])
+    order, places = suffix_array(data), list(parts.values())
+    # Neighbours in the array that share a window get one number. Only windows that end within their part count.
     windows = np.cumsum((permuted_common_prefixes(data, order) < width)[order])
     whole = (np.repeat(edges[1:], np.diff(edges)) - np.arange(len(data)) >= width)[order]
     order, windows = order[whole], windows[whole]
-    repeated = np.sort(order[np.bincount(windows)[windows] > 1])
+    copies = np.repeat(list(map(len, places)), np.diff(edges))[order]
+    repeated = np.sort(order[np.bincount(windows, copies)[windows] > 1])
 
     runs = run_bounds(repeated - np.arange(len(repeated)))
-    starts, ends = repeated[runs[:-1]], repeated[runs[1:] - 1] + min_bytes
-    owners = np.searchsorted(edges, starts, side="right") - 1
-    shift = batch["base"].to_numpy()[owners] - edges[owners]
-    return pa.record_batch({"row_key": batch["row_key"].take(owners), "start": starts + shift, "end": ends + shift})
+    numbers = np.searchsorted(edges, repeated[runs[:-1]], side="right") - 1
+    found = np.column_stack([numbers, repeated[runs[:-1]] - edges[numbers], np.diff(runs) + min_bytes - 1]).tolist()
+    spans = [(owner, offset + start, length) for number, start, length in found for owner, offset in places[number]]
+    owners, offsets, lengths = np.array(spans, np.int64).reshape(-1, 3).T
+    starts = batch["base"].to_numpy()[owners] + offsets
+    yield pa.record_batch({"row_key": batch["row_key"].take(owners), "start": starts, "end": starts + lengths})
 
 
 def _maximal_runs(spans: DataFrame) -> DataFrame:
@@ -205,7 +256,7 @@ def _maximal_runs(spans: DataFrame) -> DataFrame:
     opened = spans.withColumn("opens", F.when(reached >= F.col("start"), None).otherwise(F.col("start")))
     numbered = opened.withColumn("start", F.max("opens").over(in_order))
     runs = numbered.groupBy("row_key", "start").agg(F.max("end").alias("end"))
-    return runs.groupBy("row_key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed"))
+    return runs.groupBy("row_key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("runs"))
 
 
 def _gaps(data: Column, removed: Column) -> Column:

@@ -66,9 +66,40 @@ def test_sample_digests_match_brute_force(spark, sample):
         (doc.doc_id, size := len(doc.text.encode()), size - len(kept), len(runs), hashlib.sha256(kept).hexdigest())
         for doc, (runs, kept) in zip(docs, by_brute_force([doc.text for doc in docs], 400))
     ]
+    shorter = by_brute_force([doc.text for doc in docs], 200)
+    expected = [(*row, sum(end - start for start, end in runs)) for row, (runs, _) in zip(expected, shorter)]
     assert by_id(repeated_passages(spark, sample)) == expected
 
 
+def test_a_shared_passage_of_51_words_is_reported_though_too_short_to_remove(spark, tmp_path):
+    prose = Prose(3)
+    passage = " ".join(word[:5] for word in prose.text(51).split())
+    texts = [*(f"{prose.text(80)}{edge}{passage}{edge}{prose.text(80)}" for edge in " \n"), prose.text(300)]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    found = by_id(repeated_passages(spark, str(tmp_path)))
+    assert [(row.n_removed, row.n_repeated) for row in found] == [(0, len(passage)), (0, len(passage)), (0, 0)]
+    assert [row.kept_sha256 for row in found] == [hashlib.sha256(text.encode()).hexdigest() for text in texts]
+
+
+def test_reporting_shorter_repeats_does_not_change_what_is_removed(spark, nothing_fits):
+    prose = Prose(4)
+    passage, halves, original, twice = (prose.text(200) for _ in range(4))
+    parts = [prose.text(100)[:length] for length in (199, 200, 399, 400)]
+    texts = [f"{edge}{part}{edge}" for edge in "<>" for part in parts]
+    texts += [f"{prose.text(30)}{passage}{prose.text(30)}" for _ in range(10)]
+    texts += [halves[:500], halves[:300], halves[200:500], *(prose.edited(original, 3) for _ in range(10))]
+    texts += ["a" * 400, "b" * 401, "xyz" * 500, f"é{'ü' * 400}é", f"©{'ü' * 400}è", *ODD_TEXTS, twice, twice]
+    docs = documents(spark, texts, [None] * len(texts))
+    found = remove_repeats(docs, 400, pieces_per_core=2, report_bytes=200).collect()
+    given = [row.text for row in found]
+    assert Counter(given) == Counter(texts)
+    assert [(row.removed, row.kept_bytes) for row in found] == list(by_brute_force(given, 400))
+    assert [row.repeated for row in found] == [runs for runs, _ in by_brute_force(given, 200)]
+    assert remove_repeats(docs.limit(0), report_bytes=200).collect() == []
+    with pytest.raises(ValueError, match="report_bytes"):
+        remove_repeats(docs, 400, report_bytes=401)
+
+
 def test_odd_ids_columns_and_cuts_through_characters(spark):
     a, b, c = (Prose(seed).text(100) for seed in range(3))
     docs = with_clashing_columns(documents(spark, [a, a, b, f"1é{c}é1", f"2©{c}è2", None], [1] * 3 + [None] * 3))
