warehouse_dashboard_refresh: stop repeating work within a run

Symptom: A refresh read its feeds and stored tables many times over and rebuilt snapshots that it then ignored.
Evidence: On 4.3M feed rows it read 67.0M. It counted offered and earlier rows that it never returns, decoded every stored row to find nulls, scanned the ledger once per report, and joined all usage before dropping stored snapshots.
Fix: Skip the unused counts, push the null test down to Parquet, sum the ledger once for all reports, and join usage only to the snapshots that are missing.
Effect: at 1 GB of input CPU 2010 -> 1692 s, shuffle 6.24 -> 4.51 GB, spill 0.00 -> 0.00 GB, read 4.76 -> 2.66 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 5576 -> 4981 s, shuffle 42.10 -> 31.22 GB, spill 0.00 -> 0.00 GB, read 27.54 -> 15.21 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1856 -> 1948 s, shuffle 6.04 -> 4.42 GB, spill 0.00 -> 0.00 GB, read 4.74 -> 2.65 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -48,7 +48,7 @@ class Mart(ABC):
 
     @abstractmethod
     def ledger(self) -> DataFrame:
-        """Each ledger line once: LEDGER_COLUMNS and fiscal_period."""
+        """Each ledger line once: LEDGER_COLUMNS and fiscal_period. Lines alike but for their amount may be summed."""
 
     @abstractmethod
     def latest_period(self, scenario: str, accounts: DataFrame | None = None) -> tuple[Column, DataFrame]:
@@ -166,6 +166,21 @@ class WarehouseMart(Mart):
         counts = self._read(schema.FACT_INVENTORY_SNAPSHOT)
         return counts.where(_is_latest(counts, "snapshot_date_key"))
 
+    def for_many_reports(self, folder):
+        lines = self.ledger()
+        totals = lines.groupBy(lines.drop("amount_usd").columns).agg(F.sum("amount_usd").alias("amount_usd"))
+        return SummedWarehouseMart(self.spark, self.location, materialize(totals, folder))
+
+
+@dataclass(frozen=True)
+class SummedWarehouseMart(WarehouseMart):
+    """The warehouse, with the ledger summed already per period, account, cost center and scenario."""
+
+    ledger_totals: DataFrame
+
+    def ledger(self):
+        return self.ledger_totals
+
 
 def _is_latest(rows: DataFrame, day: str) -> Column:
     return F.col(day) == rows.agg(F.max(day)).scalar()

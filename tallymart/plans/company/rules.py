@@ -115,18 +115,28 @@ def first_readings(usage: DataFrame, keys: list[str]) -> DataFrame:
     return first_per_key(usage, keys, ["usage_key"]).select(*keys, *USAGE_COLUMNS)
 
 
-def snapshot_facts(subscriptions: DataFrame, usage: DataFrame, policy: SnapshotPolicy) -> DataFrame:
-    """One row per subscription and snapshot month.
+def snapshot_months(subscriptions: DataFrame, policy: SnapshotPolicy) -> DataFrame:
+    """One row per subscription and snapshot `month`, with the snapshot's key and what `snapshot_facts` needs."""
+    months = snapshot_spans(subscriptions, policy).withColumn("month", each_month())
+    return months.select(
+        *("subscription_key", "customer_key", "plan_key", "segment_key", "mrr"),
+        *("signup_month", "churn_month", "first_month", "month"),
+        date_key(month_start("month")).alias("snapshot_date_key"),
+    )
+
+
+def snapshot_facts(snapshots: DataFrame, usage: DataFrame) -> DataFrame:
+    """Rows of `snapshot_months` with their churn state, spend and usage.
 
     The fee is constant, so the running spend is a product and needs no window.
     """
-    snapshots = snapshot_spans(subscriptions, policy).withColumn("month", each_month())
     keys = ["subscription_key", "month"]
     readings = first_readings(usage.withColumn("month", month_index("usage_date")), keys)
     with_usage = snapshots.join(readings, keys, "left")
     is_churned = is_churned_in_month()
     return feeds.SAAS_USAGE.with_defaults(with_usage).withColumns(
         {
+            # Computed again here, so that the join need not carry it.
             "snapshot_date_key": date_key(month_start("month")),
             "snapshot_year": F.year(month_start("month")),
             "cohort_date_key": date_key(month_start("signup_month")),

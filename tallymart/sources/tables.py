@@ -1,18 +1,23 @@
 """Stored tables: plain Parquet folders with a declared schema, key and partitioning."""
 
 import secrets
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallymart.functions.conditions import any_of
 from tallymart.operators.constraints import ForeignKey
 from tallymart.operators.key_ranges import near_keys
 from tallymart.session import run_together
 from tallymart.sources.storage import child, exists, require_replaceable, unsorted_writes
 
+# Gives rows that have a table's key the rest of its columns.
+Completion = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Table:
@@ -62,6 +67,15 @@ class Table:
     def read_or_empty(self, spark: SparkSession, location: str) -> DataFrame:
         return self.read(spark, location) if self.exists(spark, location) else self.empty(spark)
 
+    def incomplete(self, rows: DataFrame) -> DataFrame:
+        """Those of the stored rows that lack a required value. By Parquet's statistics, other row groups go unread."""
+        lacks_value = any_of(F.isnull(name) for name in self.required if name != self.partition_by)
+        if self.partition_by not in self.required:
+            return rows.where(lacks_value)
+        # A condition that mixed the partition column with the others would not reach the files.
+        unplaced = F.isnull(self.partition_by)
+        return rows.where(unplaced).union(rows.where(~unplaced & lacks_value))
+
     def replace(self, rows: DataFrame, location: str) -> None:
         """Make these rows the table's whole content."""
         require_replaceable(rows.sparkSession, self.path(location))
@@ -77,15 +91,18 @@ class Table:
         attempt = 1 + secrets.randbelow(2**31 - 2)
         self._write(rows, location, "append", {"mapreduce.job.application.attempt.id": attempt})
 
-    def insert_or_ignore(self, rows: DataFrame, location: str, source: DataFrame | None = None) -> None:
+    def insert_or_ignore(
+        self, rows: DataFrame, location: str, source: DataFrame | None = None, complete: Completion | None = None
+    ) -> None:
         """Add those of the rows, one per key, whose key is not stored yet. Stored rows never change.
 
         The leading key must be an integer. If the rows are costly to compute, its values are read from their `source`.
+        Costly columns can be left to `complete`, which is given only the rows to be added.
         """
         if self.exists(rows.sparkSession, location):
             stored = near_keys(self.read(rows.sparkSession, location), source or rows, self.key[0])
             rows = rows.join(stored, list(self.key), "left_anti")
-        self.append(rows, location)
+        self.append(complete(rows) if complete else rows, location)
 
     def _write(self, rows: DataFrame, location: str, mode: str, options: Mapping[str, object]) -> None:
         writer = self.conform(rows).write.format("parquet").mode(mode).options(**options)

@@ -9,10 +9,11 @@ import pytest
 
 from tallymart.functions.dates import MonthSpan
 from tallymart.plans.company import bridge, dashboard, ledger, refresh, schema, sql, subscriptions, supply, warehouse
+from tallymart.plans.company.mart import open_mart
 from tallymart.plans.company.rules import SnapshotPolicy
 from tallymart.plans.quality.checks import table_row_counts
 from tallymart.session import run_together
-from tallymart.sources.feeds import GL_ENTRIES, SALES_ORDERS
+from tallymart.sources.feeds import GL_ENTRIES, SAAS_USAGE, SALES_ORDERS
 from tests.cases import STATEMENTS, reports_of
 from tests.compare import assert_same, rows_of, run_sql
 from tests.feedfiles import feed_rows, records, write_feeds
@@ -240,6 +241,58 @@ def test_a_publication_merges_each_fact_once(spark, awkward, rows_scanned):
     assert all(count.value == len(feed_rows(awkward, name)) for name, count in scanned.items())
 
 
+def test_a_first_refresh_reads_each_large_feed_once(spark, awkward, tmp_path, rows_scanned):
+    scanned = {feed.name: rows_scanned(feed) for feed in warehouse.DUE_COLUMNS}
+    refresh.refresh(spark, awkward, str(tmp_path / "warehouse"), str(tmp_path / "dashboard.json"))
+    assert all(count.value == len(feed_rows(awkward, name)) for name, count in scanned.items())
+
+
+def test_a_later_load_builds_only_the_missing_snapshots(spark, tmp_path, rows_scanned):
+    held = [subscription(1, 1, "2024-01-15")] * 2 + [subscription(2, None, None)]
+    readings = [(1, 1, "2024-01-31", 1), (2, 1, "2024-02-01", 2), (3, 1, "2024-03-31", 3), (4, 1, "2024-03-01", 4)]
+    usage = records("usage_key subscription_key usage_date support_tickets", *readings, (5, 2, None, 5))
+    feeds = write_feeds(tmp_path / "feeds", saas_subscriptions=held, saas_usage=usage)
+
+    def load(last_month, source=feeds):
+        policy = SnapshotPolicy(MonthSpan("2024-01", last_month))
+        stored = warehouse.load_snapshots(spark, source, str(tmp_path / "warehouse"), policy)
+        return Counter(stored.select("subscription_key", "snapshot_date_key", "support_tickets").collect())
+
+    expected = {(1, 20240101, 1): 2, (1, 20240201, 2): 2, (1, 20240301, 3): 2}
+    expected |= {(2, day, 0): 1 for _, day, _ in expected}
+    load("2024-01")
+    assert load("2024-03") == expected
+    scanned = rows_scanned(SAAS_USAGE)
+    assert load("2024-03") == expected
+    assert scanned.value == 0
+
+    # A null key equals no stored key, so each load adds its row.
+    keyless = write_feeds(tmp_path / "keyless", saas_subscriptions=[subscription(None, 1, "2024-01-01")])
+    assert [load("2024-01", keyless)[None, 20240101, 0] for _ in range(2)] == [1, 2]
+
+
+def test_the_search_for_missing_values_skips_complete_files(spark, tmp_path, settings):
+    settings("spark.sql.adaptive.enabled", "false")
+    table, location = schema.FACT_GL_ENTRIES, str(tmp_path)
+    complete = table.conform(spark.range(10).selectExpr(*(f"1 AS {name}" for name in table.schema.names))).coalesce(1)
+    table.append(complete, location)
+    for names in (["amount_usd"], ["fiscal_period"], ["fiscal_period", "scenario"], ["description"]):
+        table.append(complete.limit(1).drop(*names).selectExpr("*", *(f"NULL AS {name}" for name in names)), location)
+
+    incomplete = table.incomplete(table.read(spark, location))
+    assert len(incomplete.collect()) == 3
+    scans = incomplete._jdf.queryExecution().executedPlan().collectLeaves()
+    assert sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size())) == 3
+
+
+def test_reports_on_a_warehouse_share_one_pass_over_the_ledger(spark, awkward, loaded, tmp_path):
+    shared = open_mart(spark, loaded).for_many_reports(str(tmp_path))
+    for report in reports_of(ledger):
+        result = report(spark, shared)
+        assert not any(schema.FACT_GL_ENTRIES.name in file for file in result.inputFiles())
+        assert_same(result, run_sql(STATEMENTS[report], awkward))
+
+
 def test_row_counts_list_a_loaded_warehouse_in_name_order(spark, awkward, loaded):
     counts = dict(map(tuple, table_row_counts(spark, loaded).collect()))
     assert list(counts) == sorted([*(table.name for table in schema.TABLES), "load_findings"])
